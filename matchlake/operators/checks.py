@@ -60,46 +60,36 @@ class Expectations:
     no_duplicates: bool = False
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
-        """One row per check with its number of `failures`, all from a single scan of `rows`."""
-        grouping = [*([self.key] if self.key else []), *self.accepted]
-        nulls = [F.count_if(F.col(name).isNull()).alias(f"_null_{name}") for name in self._required]
-        counts = rows.groupBy(*grouping).agg(F.count("*").alias("_rows"), *nulls)
-        if self.key and self.accepted:
-            raise ValueError("Declare a relation's key and its accepted values as two expectations")
-        return self._tabulate(counts.agg(self._results(self._measures()).alias("results")))
-
-    def not_evaluated(self, spark: SparkSession) -> DataFrame:
-        """The same rows for a relation that could not be read: no count, and not passed."""
-        unknown = dict.fromkeys(self._measures(), F.lit(None).cast("bigint"))
-        return self._tabulate(spark.range(1).select(self._results(unknown).alias("results")))
-
-    @property
-    def _required(self) -> list[str]:
-        return [*([self.key] if self.key else []), *self.not_null]
-
-    def _measures(self) -> dict[tuple[str, str], Column]:
-        measures = {(name, "not_null"): F.coalesce(F.sum(f"_null_{name}"), F.lit(0)) for name in self._required}
-        repeated = F.col("_rows") > 1
+        """One row per check with its number of `failures`. The key and all nulls are tested in one scan."""
+        keys = [self.key] if self.key else []
+        required = [*keys, *self.not_null]
+        nulls = [F.count_if(F.col(name).isNull()).alias(f"null_{name}") for name in required]
+        per_key = rows.groupBy(keys).agg((F.count("*") > 1).alias("repeated"), *nulls)
+        measures = {(name, "not_null"): F.coalesce(F.sum(f"null_{name}"), F.lit(0)) for name in required}
         if self.key:
-            measures[self.key, "unique"] = F.count_if(repeated & F.col(self.key).isNotNull())
+            measures[self.key, "unique"] = F.count_if(F.col("repeated") & F.col(self.key).isNotNull())
         if self.key and self.no_duplicates:
-            measures[self.key, "no_duplicates"] = F.count_if(repeated)
+            measures[self.key, "no_duplicates"] = F.count_if("repeated")
+
+        results = [self._tabulate(per_key, measures)] if measures else []
         for name, values in self.accepted.items():
-            measures[name, "accepted_values"] = F.count_distinct(F.when(~F.col(name).isin(*values), F.col(name)))
-        return measures
-
-    @staticmethod
-    def _results(measures: Mapping[tuple[str, str], Column]) -> Column:
-        return F.array(
-            *(
-                F.struct(F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), value.alias("failures"))
-                for (column, check), value in measures.items()
-            )
-        )
-
-    def _tabulate(self, results: DataFrame) -> DataFrame:
-        checks = results.select(F.lit(self.relation).alias("relation"), F.inline("results"))
-        return checks.withColumn("passed", F.col("failures").eqNullSafe(0))
+            outside = F.count_if(~F.col(name).isin(*values))
+            results.append(self._tabulate(rows.select(name).distinct(), {(name, "accepted_values"): outside}))
+        return union_all(results)
+
+    def not_evaluated(self, spark: SparkSession) -> DataFrame:
+        """The same rows for a relation that could not be read: no count, and not passed."""
+        columns = filter(None, [self.key, *self.not_null, *self.accepted])
+        checks = self.evaluate(spark.range(0).withColumns(dict.fromkeys(columns, F.lit(""))))
+        return checks.withColumns({"failures": F.lit(None).cast("bigint"), "passed": F.lit(False)})
+
+    def _tabulate(self, rows: DataFrame, measures: Mapping[tuple[str, str], Column]) -> DataFrame:
+        results = [
+            F.struct(F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), value.alias("failures"))
+            for (column, check), value in measures.items()
+        ]
+        checks = rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+        return checks.select(F.lit(self.relation).alias("relation"), "*", F.col("failures").eqNullSafe(0).alias("passed"))
 
 
 def run_expectations(relations: Iterable[tuple[Expectations, DataFrame]]) -> Report:

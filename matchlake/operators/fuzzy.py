@@ -1,14 +1,14 @@
 """The closest candidate for each name by Jaro-Winkler similarity, without scoring every pair.
 
-First a shortlist is scored: the candidates that equal or contain a name, or share one of its rarest
-pieces. The best of them sets a bar. Then a lossless filter finds the few other candidates that
-could still reach the bar. All pairs come from equi-joins on blocking keys, and none is shuffled:
-each task keeps only its best pair per name.
+First a shortlist is scored: the candidates that equal or contain a name, or share a rare piece with
+it. The best of them sets a bar. Then a lossless filter finds the other candidates that could still
+reach the bar, so the shortlist decides the cost and not the result. All pairs come from equi-joins
+on blocking keys, and each task passes on only its best pair per name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.odds import comparable
@@ -21,15 +21,15 @@ from matchlake.sources.scratch import materialize, materialize_measured
 EQUAL_CONFIDENCE, CONTAINED_CONFIDENCE = 100, 95
 
 
-def best_matches(names: DataFrame, candidates: DataFrame, containment: bool, exact: bool = True) -> DataFrame:
+def best_matches(names: DataFrame, candidates: DataFrame, containment: bool, exact_from: int = 0) -> DataFrame:
     """For each distinct `name`, the best `match` among the candidates' names and its `confidence`.
 
     Case is ignored. Confidence is the similarity from 0 to 100; with `containment`, it is 100 for
     names that are equal but for outer spaces, and 95 where one contains the other. Ties go to the
     higher similarity, then to the smallest candidate. Without candidates there are no rows.
 
-    Unless `exact`, only the shortlist is scored. That costs about as much as reading the names, and
-    may leave a name with a worse match, or none.
+    A name whose best confidence is below `exact_from` may get a worse match. Such names cause most of
+    the work, because a low bar filters out little.
     """
     names = materialize(names.dropna().distinct().withColumn("left", F.lower("name")))
     offered, found = materialize_measured(
@@ -38,26 +38,29 @@ def best_matches(names: DataFrame, candidates: DataFrame, containment: bool, exa
     )
     if found["smallest"] is None:
         names = names.limit(0)
-    wanted = names.select("left").distinct()
-    unsettled = materialize(wanted.join(offered, F.col("left") == F.col("right"), "left_anti"))
 
-    shortlist = [wanted.join(offered, F.trim("left") == F.trim("right")), blocking.sharing_rare_piece(unsettled, offered)]
-    if containment:
-        shortlist.append(blocking.one_inside_other(unsettled, offered))
-    if exact:
-        # The smallest candidate wins wherever all of them score 0.
-        smallest = F.lit(found["smallest"]).cast("string")
-        shortlist.append(unsettled.withColumns({"right": F.lower(smallest), "match": smallest}))
-    best = _best(_scored(union_all(shortlist), containment))
-
-    if exact:
-        best = materialize(best)
-        bars = best.where(F.col("left") != F.col("right")).select("left", _bar().alias("bar"))
-        rivals = _scored(blocking.able_to_reach_bar(bars, offered), containment)
-        best = _best(best.unionByName(rivals.where(F.col("similarity") >= F.col("bar")).drop("bar")))
+    shortlist = _shortlist(names.select("left").distinct(), offered, found["smallest"], containment)
+    leaders = materialize(_best(_scored(shortlist, containment)))
+    bars = leaders.where(F.col("left") != F.col("right")).select("left", _bar(exact_from).alias("bar"))
+    rivals = _scored(blocking.able_to_reach_bar(bars, offered), containment)
+    best = _best(leaders.unionByName(rivals.where(F.col("similarity") >= F.col("bar")).drop("bar")))
     return lookup(names, best, ["left"]).select("name", "match", "confidence")
 
 
+def _shortlist(wanted: DataFrame, offered: DataFrame, smallest: str | None, containment: bool) -> DataFrame:
+    unsettled = wanted.join(offered, F.col("left") == F.col("right"), "left_anti")
+    # The smallest candidate wins wherever all of them score 0.
+    fallback = F.lit(smallest).cast("string")
+    pairs = [
+        wanted.join(offered, F.trim("left") == F.trim("right")),
+        blocking.sharing_rare_piece(unsettled, offered),
+        unsettled.withColumns({"right": F.lower(fallback), "match": fallback}),
+    ]
+    if containment:
+        pairs.append(blocking.one_inside_other(unsettled, offered))
+    return union_all(pairs)
+
+
 def _scored(pairs: DataFrame, containment: bool) -> DataFrame:
     left, right = F.col("left"), F.col("right")
     confidence = F.round(F.round(100 * F.col("similarity"), 6)).cast("int")
@@ -74,7 +77,8 @@ def _best(scored: DataFrame) -> DataFrame:
     return top_per_key(scored, ["left"], [F.desc("confidence"), comparable(F.col("similarity")).desc(), "match"])
 
 
-def _bar():
-    """The least similarity at which a rival could tie with the best pair, less a rounding margin."""
+def _bar(exact_from: int) -> Column:
+    """The least similarity at which a rival could tie with the leader and matter, less a small margin."""
     lowest, highest = ((F.col("confidence") + half) / 100 for half in (-0.5, 0.5))
-    return F.least(F.greatest("similarity", lowest), highest) - 1e-7
+    to_tie = F.least(F.greatest("similarity", lowest), highest)
+    return F.greatest(to_tie, F.lit((exact_from - 0.5) / 100)) - 1e-7

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.skew import measure_skew
+from matchlake.operators.skew import measure_skew, spread
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -59,9 +59,7 @@ def fan_out_join(
     salt = F.pmod(F.xxhash64(*right.columns), count).cast("int")
     salted = lookup(right, hot, keys).withColumns({"_salt": salt, "_found": F.lit(True)}).drop("_parts")
     copies = lookup(left, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    spark = left.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    copies, salted = (side.repartition(tasks, *keys, "_salt") for side in (copies, salted))
+    copies, salted = (spread(side, *keys, "_salt") for side in (copies, salted))
     return (
         copies.join(salted.hint("merge"), [*keys, "_salt"], how)
         .where(F.col("_found") | F.col("_parts").isNull())

@@ -1,4 +1,4 @@
-"""Measuring which keys are too large for one task."""
+"""Keeping tasks even: measuring which keys are too large for one, and spreading costly steps."""
 
 from __future__ import annotations
 
@@ -32,3 +32,10 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], max_rows: int | None = No
     parts = stored.groupBy(*keys).agg(F.ceil(F.count("*") / limit).cast("int").alias("parts"))
     hot, found = materialize_measured(parts.where(F.col("parts") > 1), parts=F.sum("parts"))
     return Skew(stored, hot, found["parts"]) if found["parts"] else Skew(stored, None)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` over all cores, for a step that costs far more than its few input bytes suggest."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)

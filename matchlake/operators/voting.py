@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import fan_out_join, lookup, union_all
+from matchlake.operators.joins import exclude, fan_out_join, lookup, union_all
 from matchlake.operators.latest import top_per_key
 from matchlake.sources.scratch import materialize
 
@@ -15,12 +15,33 @@ from matchlake.sources.scratch import materialize
 def elect(subjects: DataFrame, ballots: DataFrame, box: Sequence[str]) -> DataFrame:
     """For each `subject`, the `choice` with the most `votes` over its boxes, and the `total` of all votes.
 
-    `subjects` lists each subject's distinct boxes; `ballots` has the votes per box and choice. Ties go
+    `subjects` lists each subject's distinct boxes, and `ballots` the votes per box and choice. Ties go
     to the smallest choice.
+
+    A subject's fullest box is never spelt out. A choice found only there cannot beat that box's leader,
+    so it is enough to look up the leader and the choices of the subject's other boxes in it.
     """
-    tallies = fan_out_join(subjects, ballots, box).groupBy("subject", "choice").agg(F.sum("votes").alias("votes"))
-    return tallies.groupBy("subject").agg(
-        F.min(F.struct(-F.col("votes"), "choice"))["choice"].alias("choice"),
-        F.max("votes").alias("votes"),
-        F.sum("votes").alias("total"),
+    ballots = materialize(ballots)
+    summaries = ballots.groupBy(*box).agg(
+        F.count("*").alias("choices"), F.sum("votes").alias("total"), _leader().alias("leader")
+    )
+    placed = materialize(lookup(subjects, summaries, box, "inner"))
+    fullest = top_per_key(placed, ["subject"], [F.desc("choices"), *box])
+    others = exclude(placed, fullest.select("subject", *box)).select("subject", *box)
+    nominees = (
+        union_all([fan_out_join(others, ballots, box), fullest.select("subject", F.col("leader").alias("choice"))])
+        .groupBy("subject", "choice")
+        .agg(F.sum("votes").alias("elsewhere"))
+    )
+    winners = (
+        lookup(lookup(nominees, fullest, ["subject"]), ballots, [*box, "choice"])
+        .fillna(0, ["votes", "elsewhere"])
+        .withColumn("votes", F.col("votes") + F.col("elsewhere"))
+        .groupBy("subject")
+        .agg(_leader().alias("choice"), F.max("votes").alias("votes"))
     )
+    return winners.join(placed.groupBy("subject").agg(F.sum("total").alias("total")), "subject")
+
+
+def _leader() -> Column:
+    return F.min(F.struct(-F.col("votes"), "choice"))["choice"]

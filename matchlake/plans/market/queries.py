@@ -69,7 +69,7 @@ def approx_price_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 
 def flat_stake_returns(spark: SparkSession, source: Source) -> DataFrame:
     """What one unit on every home side, away side, draw or favourite returned at each sportsbook."""
-    links, quotes = Relations(spark, source).get("nearest_links", "closing_quotes")
+    links, quotes = Relations(spark, source).sharing("odds_events_latest").get("nearest_links", "closing_quotes")
     return settlement.flat_stakes(played_matches(links), quotes)
 
 

@@ -28,13 +28,15 @@ def diag_missing_team_mappings(spark: SparkSession, source: Source) -> DataFrame
 
 def diag_missing_participant_mappings(spark: SparkSession, source: Source) -> DataFrame:
     """Market participants that are neither an event's team nor mapped, with the closest team, surest first."""
-    found = proposals.participant_proposals(*Relations(spark, source).get(*_PARTICIPANT_INPUTS))
+    relations = Relations(spark, source).sharing("stg_odds_events")
+    found = proposals.participant_proposals(*relations.get(*_PARTICIPANT_INPUTS))
     return found.orderBy(F.desc("confidence"), "unmatched_name")
 
 
 def team_mappings_approx(spark: SparkSession, source: Source) -> DataFrame:
-    """Official names for unmapped teams from a shortlist only, for name lists too long to search exactly."""
-    return proposals.team_proposals(*Relations(spark, source).get(*_TEAM_INPUTS), exact=False)
+    """Official names for unmapped teams in long name lists: the best if it scores 90 or more, else a guess."""
+    inputs = Relations(spark, source).get(*_TEAM_INPUTS)
+    return proposals.team_proposals(*inputs, exact_from=proposals.ACCEPTED_CONFIDENCE)
 
 
 def team_mappings_by_fixture(spark: SparkSession, source: Source) -> DataFrame:
@@ -52,7 +54,8 @@ def team_name_matcher(spark: SparkSession, source: Source) -> DataFrame:
 
 def participant_mapping_backfill(spark: SparkSession, source: Source, seed_path: str | None = None) -> DataFrame:
     """Write the participant map with its confident proposals as a new seed, and show the odds that change."""
-    prices, events, old_map = Relations(spark, source).sharing("stg_odds_market_lines").get(*_PARTICIPANT_INPUTS)
+    relations = Relations(spark, source).sharing("stg_odds_market_lines", "stg_odds_events")
+    prices, events, old_map = relations.get(*_PARTICIPANT_INPUTS)
     seed_path = seed_path or f"{scratch.new_path(spark, 'seeds')}/{PARTICIPANT_MAP.table}.csv"
     found = proposals.participant_proposals(prices, events, old_map)
     write_seed(proposals.extended_map(old_map, found), PARTICIPANT_MAP, seed_path)

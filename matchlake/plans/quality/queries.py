@@ -46,7 +46,7 @@ def bronze_batch_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 def feed_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The fixtures that only one feed has, and those on whose score or kick-off the feeds disagree."""
-    relations = Relations(spark, source).sharing("nearest_links")
+    relations = Relations(spark, source).sharing("odds_events_latest", "nearest_links")
     return reconciliation.disagreements(*relations.get("nearest_links", "odds_events_latest"))
 
 

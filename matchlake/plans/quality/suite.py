@@ -34,7 +34,7 @@ SUITE = (
     Expectations("dim_date", "calendar_date"),
 )
 
-_READ_BY_OTHERS = {"stg_matches", "stg_odds_market_lines", "int_matches_with_odds"}
+_READ_BY_OTHERS = {"stg_matches", "stg_odds_events", "stg_odds_market_lines", "int_matches_with_odds"}
 
 
 def run_suite(relations: Relations) -> Report:

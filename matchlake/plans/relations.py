@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +21,15 @@ class Relation:
     """`build` applied to the relations named in `inputs`.
 
     One with a `layer` can be published; its files are then sorted by `sort_by`, so that readers can
-    skip them by their statistics. One that is `shared` is materialized once for its several readers.
+    skip them by their statistics. What several of its inputs are built on is named in `shares`, and
+    computed once for all of them.
     """
 
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
     layer: str | None = None
     sort_by: Sequence[str] = ()
-    shared: bool = False
+    shares: Sequence[str] = ()
 
 
 # Every relation comes after its inputs.
@@ -39,7 +40,7 @@ RELATIONS = {
     "quotes": Relation(payloads.quotes, ["odds_raw"]),
     "stg_matches": Relation(staging.current_matches, ["match_versions"], SILVER),
     "stg_teams": Relation(staging.current_teams, ["team_versions"], SILVER),
-    "stg_odds_events": Relation(staging.greatest_event_values, ["event_snapshots"], SILVER, shared=True),
+    "stg_odds_events": Relation(staging.greatest_event_values, ["event_snapshots"], SILVER),
     "stg_odds_market_lines": Relation(staging.market_lines, ["quotes", "map_participants"], SILVER),
     "int_team_mapping": Relation(lambda team_map: team_map, ["map_teams"], SILVER),
     "int_matches_normalized": Relation(linking.normalized_matches, ["stg_matches", "int_team_mapping"], SILVER),
@@ -48,7 +49,9 @@ RELATIONS = {
     ),
     "closing_moneyline": Relation(facts.average_closing_odds, ["stg_odds_market_lines", "stg_odds_events"]),
     "fct_matches": Relation(facts.match_facts, ["int_matches_with_odds"], GOLD, ["competition", "match_at_pl"]),
-    "fct_match_vs_odds": Relation(facts.matches_against_odds, ["int_matches_with_odds", "closing_moneyline"], GOLD),
+    "fct_match_vs_odds": Relation(
+        facts.matches_against_odds, ["int_matches_with_odds", "closing_moneyline"], GOLD, shares=["stg_odds_events"]
+    ),
     "fct_team_match_stats": Relation(
         facts.team_match_stats, ["int_matches_with_odds"], GOLD, ["competition", "match_id"]
     ),
@@ -58,11 +61,13 @@ RELATIONS = {
     "dim_competition": Relation(dimensions.competitions, ["stg_matches"], GOLD, ["competition_code"]),
     "dim_date": Relation(dimensions.calendar, ["stg_matches"], GOLD),
     "played_matches": Relation(played.played_matches, ["stg_matches"]),
-    "odds_events_latest": Relation(staging.current_events, ["event_snapshots"], shared=True),
+    "odds_events_latest": Relation(staging.current_events, ["event_snapshots"]),
     "named_matches": Relation(linking.with_link_names, ["stg_matches", "map_teams"]),
     "nearest_links": Relation(linking.with_nearest_event, ["named_matches", "odds_events_latest"]),
     "closing_quotes": Relation(closing.closing_quotes, ["stg_odds_market_lines", "odds_events_latest"]),
-    "evaluated_matches": Relation(closing.evaluated_matches, ["nearest_links", "closing_quotes"]),
+    "evaluated_matches": Relation(
+        closing.evaluated_matches, ["nearest_links", "closing_quotes"], shares=["odds_events_latest"]
+    ),
     "priced_matches": Relation(closing.priced_matches, ["evaluated_matches"]),
     "price_updates": Relation(movement.price_updates, ["odds_raw"]),
     "price_periods": Relation(movement.price_periods, ["price_updates"]),
@@ -82,7 +87,7 @@ class Relations:
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._get(name, shared=name in RELATIONS and RELATIONS[name].shared)
+        return self._get(name, shared=False)
 
     def get(self, *names: str) -> list[DataFrame]:
         return [self[name] for name in names]
@@ -96,7 +101,7 @@ class Relations:
     def derive(self, name: str) -> DataFrame:
         """A relation's plan over its inputs, whether or not it is published."""
         relation = RELATIONS[name]
-        return relation.build(*self.get(*relation.inputs))
+        return relation.build(*self.sharing(*relation.shares).get(*relation.inputs))
 
     def publish(self, name: str, lake: Lake) -> DataFrame:
         """Build a relation into `lake`. From then on it is read from there."""
@@ -116,6 +121,8 @@ class Relations:
 
     def _stored(self, name: str) -> DataFrame | None:
         source = self._source
+        if isinstance(source, Mapping):
+            return source[name] if name in INPUTS else source.get(name)
         if not isinstance(source, Lake):
             return read_input(self.spark, source, name) if name in INPUTS else None
         if name in INPUTS:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-import threading
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.session import apply_defaults
-from matchlake.sources import scratch
+from matchlake.sources import files, scratch
 from matchlake.sources.bronze import Bronze
 from matchlake.sources.feeds import INPUTS, Feed
 from matchlake.sources.tables import Table
@@ -16,8 +16,6 @@ from matchlake.sources.tables import Table
 SILVER, GOLD, UTIL = "silver", "gold", "util"
 PRODUCTION = "prod"
 
-_catalog_lock = threading.Lock()
-
 
 class Lake:
     """The bronze tables under `root`, and the layers that one target builds from them.
@@ -30,7 +28,7 @@ class Lake:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", target):
             raise ValueError(f"A target is named with lower-case letters, digits and _, not {target!r}")
         self.spark = apply_defaults(spark)
-        self.root = root.rstrip("/")
+        self.root = files.qualified(spark, root)
         self.target = target
         self.bronze = Bronze(spark, f"{self.root}/bronze")
 
@@ -60,14 +58,13 @@ class Lake:
         table = self.table(layer, name)
         table.replace(rows)
         schema, folder = self.schema(layer), table.folder(table.commits()[-1])
-        with _catalog_lock:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{folder}`")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :home", {"home": f"{self.root}/{schema}"})
+        self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{folder}`")
         return table.read()
 
 
-# What a job reads: a folder that holds `<table>.parquet` for each input, or a lake.
-Source = str | Lake
+# What a job reads: a lake, a folder that holds `<table>.parquet` for each input, or DataFrames by name.
+Source = Lake | str | Mapping[str, DataFrame]
 
 
 def output_lake(spark: SparkSession, source: Source, lake: Lake | None = None) -> Lake:

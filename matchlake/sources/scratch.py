@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from matchlake.sources import files
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
@@ -61,15 +61,16 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    root = _shared_root(spark)
+    owner = (spark.sparkContext.applicationId, root)
     with _lock:
-        if application not in _application_folders:
-            folder = files.qualified(spark, f"{_shared_root(spark)}/matchlake-{uuid.uuid4().hex}")
+        if owner not in _application_folders:
+            folder = files.qualified(spark, f"{root}/matchlake-{uuid.uuid4().hex}")
             system, path = files.resolve(spark, folder)
             system.mkdirs(path)
             system.deleteOnExit(path)
-            _application_folders[application] = folder
-        return _application_folders[application]
+            _application_folders[owner] = folder
+        return _application_folders[owner]
 
 
 def _shared_root(spark: SparkSession) -> str:

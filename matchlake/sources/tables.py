@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchlake.operators.joins import lookup, restrict
+from matchlake.operators.joins import lookup
+from matchlake.operators.keyset import KeySet
 from matchlake.sources import files
 
 COMMIT = "commit"
@@ -134,13 +135,13 @@ class MergedTable(Table):
         """Every version since the last compaction, current or not."""
         return super().read()
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `wanted`. Only their versions are merged."""
+    def read_matching(self, wanted: KeySet) -> DataFrame:
+        """The current rows that `wanted` picks, by any of their columns. Only their versions are merged."""
         versions = self.versions()
-        if set(wanted.columns) <= set(self.keys):
-            return self._merge(restrict(versions, wanted))
-        keys = restrict(versions, wanted).select(*self.keys)
-        return restrict(self._merge(restrict(versions, keys)), wanted)
+        if set(wanted.keys.columns) <= set(self.keys):
+            return self._merge(wanted.pick(versions))
+        ever_matched = KeySet.of(wanted.pick(versions).select(*self.keys))
+        return wanted.pick(self._merge(ever_matched.pick(versions)))
 
     def compact_if_due(self, after: int = COMPACT_AFTER) -> None:
         tags = self.tags()

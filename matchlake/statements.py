@@ -13,6 +13,11 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def stated() -> list[str]:
+    """The names of all statements."""
+    return sorted(_texts())
+
+
 def statement(name: str) -> str:
     """The statement in `<name>.sql`, made self-contained."""
     return self_contained(_texts()[name])

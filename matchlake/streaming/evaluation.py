@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.operators.joins import restrict, union_all
+from matchlake.operators.joins import union_all
+from matchlake.operators.keyset import KeySet
 from matchlake.plans.market import closing
 from matchlake.plans.results.played import played_matches
 from matchlake.plans.warehouse import linking, payloads, staging
@@ -48,24 +49,25 @@ class LiveEvaluation(LiveJob):
             self.events.upsert(staging.current_events(payloads.event_snapshots(odds_raw))),
             self.prices.upsert(staging.market_lines(identified_quotes(odds_raw), self.map_participants)),
         )
-        self.evaluation.replace_groups(affected, self._evaluate(affected))
+        self.evaluation.replace_groups(affected.keys, self._evaluate(affected))
         for table in (self.matches, self.events, self.prices, self.evaluation):
             table.compact_if_due()
 
     def read(self) -> DataFrame:
         return self.evaluation.read()
 
-    def _affected_matches(self, matches: DataFrame, events: DataFrame, prices: DataFrame) -> DataFrame:
+    def _affected_matches(self, matches: DataFrame, events: DataFrame, prices: DataFrame) -> KeySet:
         """Follow what arrived from prices to events to team names, through old versions as well as new."""
-        repriced = restrict(self.prices.versions(), prices.select("price_id"))
-        event_ids = events.select("odds_event_id").union(repriced.select("odds_event_id"))
-        pairings = restrict(self.events.versions(), event_ids).select(*linking.EVENT_LINK).toDF(*linking.LINK)
-        relinked = restrict(self.matches.versions(), pairings.dropna())
-        return materialize(matches.select("match_id").union(relinked.select("match_id")).distinct())
+        repriced = KeySet.of(prices.select("price_id")).pick(self.prices.versions())
+        event_ids = KeySet.of(events.select("odds_event_id").union(repriced.select("odds_event_id")))
+        pairings = event_ids.pick(self.events.versions()).select(*linking.EVENT_LINK).toDF(*linking.LINK)
+        relinked = KeySet.of(pairings.dropna()).pick(self.matches.versions())
+        return KeySet.of(matches.select("match_id").union(relinked.select("match_id")))
 
-    def _evaluate(self, match_ids: DataFrame) -> DataFrame:
+    def _evaluate(self, match_ids: KeySet) -> DataFrame:
         matches = materialize(played_matches(self.matches.read_matching(match_ids)))
-        events = materialize(self.events.read_matching(matches.select(*linking.LINK).toDF(*linking.EVENT_LINK)))
-        quotes = closing.closing_quotes(self.prices.read_matching(events.select("odds_event_id")), events)
+        pairings = KeySet.of(matches.select(*linking.LINK).toDF(*linking.EVENT_LINK).dropna())
+        events = materialize(self.events.read_matching(pairings))
+        quotes = closing.closing_quotes(self.prices.read_matching(KeySet.of(events.select("odds_event_id"))), events)
         evaluated = closing.evaluated_matches(linking.with_nearest_event(matches, events), quotes)
         return evaluated.select(*closing.EVALUATION_COLUMNS)

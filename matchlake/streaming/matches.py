@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.clock import local_date
 from matchlake.functions.football import FINISHED
-from matchlake.operators.joins import restrict
+from matchlake.operators.keyset import KeySet
 from matchlake.operators.latest import latest_loaded
 from matchlake.plans.warehouse import facts, payloads, staging
-from matchlake.sources.scratch import materialize
 from matchlake.sources.tables import GroupedTable, MergedTable
 from matchlake.streaming.live import LiveJob
 
@@ -57,9 +56,9 @@ class LiveMatchGroups(LiveJob):
     def update(self, batch: DataFrame, batch_number: int) -> None:
         arrived = self.members.upsert(latest_loaded(batch, self.members.keys))
         # Superseded versions are included, because the groups that they leave have changed too.
-        versions = restrict(self.members.versions(), arrived.select("match_id"))
-        touched = materialize(versions.select(*self.groups.keys).distinct())
-        self.groups.replace_groups(touched, self.compute(self.members.read_matching(touched)))
+        versions = KeySet.of(arrived.select("match_id")).pick(self.members.versions())
+        touched = KeySet.of(versions.select(*self.groups.keys))
+        self.groups.replace_groups(touched.keys, self.compute(self.members.read_matching(touched)))
         self.members.compact_if_due()
         self.groups.compact_if_due()
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.clock import hour_start
 from matchlake.functions.odds import comparable, implied_probability
 from matchlake.operators.joins import union_all
+from matchlake.operators.keyset import KeySet
 from matchlake.operators.latest import top_per_key
 from matchlake.operators.sequences import OrderedGroups
 from matchlake.plans.market.movement import main_moneyline
@@ -34,17 +35,17 @@ def identified_quotes(odds_raw: DataFrame) -> DataFrame:
 
 
 class LiveOddsEvents(LiveJob):
-    """One row per odds event. A greatest value merges with the next one, so history is never read again."""
+    """One row per odds event, aggregated in Spark's state store, so history is never read again."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(apply_defaults(spark, DISK_BACKED_STATE), folder)
         self.events = MergedTable(spark, f"{self.folder}/events", ["odds_event_id"], staging.greatest_event_values)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return payloads.event_snapshots(stream).dropna(subset=["odds_event_id"])
+        return staging.greatest_event_values(payloads.event_snapshots(stream).dropna(subset=["odds_event_id"]))
 
     def update(self, batch: DataFrame, batch_number: int) -> None:
-        self.events.upsert(staging.greatest_event_values(batch))
+        self.events.upsert(batch)
         self.events.compact_if_due()
 
     def read(self) -> DataFrame:
@@ -71,27 +72,40 @@ class LiveMarketLines(LiveJob):
 
 
 class LivePriceActivity(LiveJob):
-    """Distinct price updates per sportsbook and hour, deduplicated and counted in Spark's state store."""
+    """Distinct price updates per sportsbook and hour. The hours that a micro-batch touches are counted anew.
+
+    The updates seen so far are kept in a table. A streaming `dropDuplicates` would shuffle every
+    repeat and keep every update in its state for ever.
+    """
+
+    HOUR = ("sportsbook_id", "hour_start")
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(apply_defaults(spark, DISK_BACKED_STATE), folder)
-        keys = ["sportsbook_id", "hour_start"]
+        super().__init__(spark, folder)
+        # The day is stored because files can be skipped by dates, though not by zone-less times.
+        update = [*self.HOUR, "day", "price_id", "odds_updated_at"]
+        self.seen = MergedTable(spark, f"{self.folder}/updates", update, lambda updates: updates.distinct())
         # An hour's count only grows, so its newest row is the one with the most updates.
-        newest = partial(top_per_key, keys=keys, order=[F.desc("updates")])
-        self.hours = MergedTable(spark, f"{self.folder}/hours", keys, newest)
+        newest = partial(top_per_key, keys=self.HOUR, order=[F.desc("updates")])
+        self.hours = MergedTable(spark, f"{self.folder}/hours", self.HOUR, newest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         updated = F.col("odds_updated_at")
-        return (
-            payloads.quotes(stream, ["price_id", "sportsbook_id", "odds_updated_at"])
-            .dropna()
-            .dropDuplicates()
-            .groupBy("sportsbook_id", hour_start(updated).alias("hour_start"))
-            .agg(F.count("*").alias("updates"), F.min(updated).alias("first_update_at"), F.max(updated).alias("last_update_at"))
-        )
+        updates = payloads.quotes(stream, ["price_id", "sportsbook_id", "odds_updated_at"]).dropna()
+        return updates.withColumns({"hour_start": hour_start(updated), "day": updated.cast("date")})
 
     def update(self, batch: DataFrame, batch_number: int) -> None:
-        self.hours.upsert(batch)
+        touched = KeySet.of(self.seen.upsert(batch.distinct()).select(*self.HOUR, "day"))
+        self.hours.upsert(
+            self.seen.read_matching(touched)
+            .groupBy(*self.HOUR)
+            .agg(
+                F.count("*").alias("updates"),
+                F.min("odds_updated_at").alias("first_update_at"),
+                F.max("odds_updated_at").alias("last_update_at"),
+            )
+        )
+        self.seen.compact_if_due()
         self.hours.compact_if_due()
 
     def read(self) -> DataFrame:
@@ -138,7 +152,7 @@ class LivePriceAlerts(LiveJob):
         updated = F.col("odds_updated_at")
         first_of_update = partial(top_per_key, keys=["price_id", "odds_updated_at"], order=["batch_id", F.desc("odds_price")])
         arrived = materialize(first_of_update(quotes), self.spark)
-        remembered = self.last_accepted.read_matching(arrived.select("price_id"))
+        remembered = self.last_accepted.read_matching(KeySet.of(arrived.select("price_id")))
         return (
             OrderedGroups.of(first_of_update(union_all([arrived, remembered])), ["price_id"], ["batch_id", updated])
             .running_max({"latest_update": updated})
