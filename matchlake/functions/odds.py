@@ -14,6 +14,9 @@ MONEYLINE, HANDICAP, TOTALS = 1, 2, 3
 TEAM_TYPE, RESULT_TYPE = "TYPE_TEAM", "TYPE_RESULT"
 DRAW_NAME = "Draw"
 
+# The odds feed's status of an event that is over.
+FINAL = "FINAL"
+
 
 def implied_probability(price: Column) -> Column:
     """The chance at which a bet at `price` breaks even; null for a price of 0."""
@@ -41,8 +44,3 @@ def favourite(home: Column, away: Column, draw: Column) -> Column:
         .when(away < F.least(home, draw), AWAY_WIN)
         .otherwise(DRAW)
     )
-
-
-def comparable(value: Column) -> Column:
-    """A probability at nine decimals, so that floating-point noise cannot decide a comparison."""
-    return F.round(value, 9)

@@ -88,8 +88,11 @@ class Expectations:
             F.struct(F.lit(column).alias("column_name"), F.lit(check).alias("check_name"), value.alias("failures"))
             for (column, check), value in measures.items()
         ]
-        checks = rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
-        return checks.select(F.lit(self.relation).alias("relation"), "*", F.col("failures").eqNullSafe(0).alias("passed"))
+        return (
+            rows.agg(F.array(*results).alias("results"))
+            .select(F.lit(self.relation).alias("relation"), F.inline("results"))
+            .withColumn("passed", F.col("failures") == 0)
+        )
 
 
 def run_expectations(relations: Iterable[tuple[Expectations, DataFrame]]) -> Report:

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.odds import comparable
+from matchlake.functions.numbers import comparable
 from matchlake.functions.similarity import jaro_winkler
 from matchlake.operators import blocking
 from matchlake.operators.joins import lookup, union_all
 from matchlake.operators.latest import top_per_key
+from matchlake.operators.prefix_filter import able_to_reach_bar
 from matchlake.sources.scratch import materialize, materialize_measured
 
 EQUAL_CONFIDENCE, CONTAINED_CONFIDENCE = 100, 95
@@ -42,7 +43,7 @@ def best_matches(names: DataFrame, candidates: DataFrame, containment: bool, exa
     shortlist = _shortlist(names.select("left").distinct(), offered, found["smallest"], containment)
     leaders = materialize(_best(_scored(shortlist, containment)))
     bars = leaders.where(F.col("left") != F.col("right")).select("left", _bar(exact_from).alias("bar"))
-    rivals = _scored(blocking.able_to_reach_bar(bars, offered), containment)
+    rivals = _scored(able_to_reach_bar(bars, offered), containment)
     best = _best(leaders.unionByName(rivals.where(F.col("similarity") >= F.col("bar")).drop("bar")))
     return lookup(names, best, ["left"]).select("name", "match", "confidence")
 

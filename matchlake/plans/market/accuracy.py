@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.football import AWAY_WIN, DRAW, HOME, HOME_WIN, OUTCOMES
-from matchlake.functions.odds import comparable
+from matchlake.functions.numbers import comparable
 from matchlake.operators.latest import top_per_key
 from matchlake.plans.market.closing import fair, fair_of, forecasts
 from matchlake.plans.results.played import result_counts
@@ -33,7 +33,11 @@ def calibration(priced: DataFrame, bands: int = 10) -> DataFrame:
     return (
         forecasts(priced)
         .groupBy("outcome", band.alias("band"))
-        .agg(F.count("*").alias("forecasts"), F.count_if("happened").alias("happened"), F.avg("fair_prob").alias("mean_prob"))
+        .agg(
+            F.count("*").alias("forecasts"),
+            F.count_if("happened").alias("happened"),
+            F.avg("fair_prob").alias("mean_prob"),
+        )
         .withColumn("observed_rate", F.col("happened") / F.col("forecasts"))
     )
 
@@ -42,9 +46,9 @@ def upsets(priced: DataFrame, top: int = 10) -> DataFrame:
     """The `top` wins in each competition that the market thought least likely."""
     surprises = priced.where((F.col("actual_result") != DRAW) & ~F.col("market_correct"))
     rated = surprises.withColumn("winner_prob", fair_of(F.col("actual_result")))
-    return top_per_key(rated, ["competition"], [comparable(F.col("winner_prob")), "match_id"], top, "upset_rank").select(
-        "competition", "upset_rank", "match_id", "home_team_name", "away_team_name", "home_score", "away_score", "winner_prob"
-    )
+    ranked = top_per_key(rated, ["competition"], [comparable(F.col("winner_prob")), "match_id"], top, "upset_rank")
+    match = ["match_id", "home_team_name", "away_team_name", "home_score", "away_score"]
+    return ranked.select("competition", "upset_rank", *match, "winner_prob")
 
 
 def points_against_expectation(priced: DataFrame) -> DataFrame:
@@ -74,5 +78,9 @@ def results_by_form_gap(priced: DataFrame, form: DataFrame) -> DataFrame:
     return (
         priced.join(gaps, "match_id")
         .groupBy("form_gap")
-        .agg(*result_counts(), F.sum(fair("home")).alias("expected_home_wins"), F.count_if("market_correct").alias("market_hits"))
+        .agg(
+            *result_counts(),
+            F.sum(fair("home")).alias("expected_home_wins"),
+            F.count_if("market_correct").alias("market_hits"),
+        )
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions import odds
 from matchlake.functions.football import OUTCOMES
+from matchlake.functions.numbers import comparable
 from matchlake.operators.joins import lookup
 from matchlake.plans.results.played import played_matches
 from matchlake.plans.warehouse.facts import closed_moneyline
@@ -62,7 +63,7 @@ def evaluated_matches(links: DataFrame, quotes: DataFrame) -> DataFrame:
     consensus = quotes.groupBy("odds_event_id").agg(
         F.count("*").alias("sportsbooks"), *(F.avg(name).alias(name) for name in IMPLIED)
     )
-    predicted = odds.favourite(*(-odds.comparable(F.col(name)) for name in IMPLIED))
+    predicted = odds.favourite(*(-comparable(F.col(name)) for name in IMPLIED))
     return (
         lookup(played_matches(links), consensus, ["odds_event_id"])
         .fillna({"sportsbooks": 0})

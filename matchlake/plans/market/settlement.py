@@ -10,8 +10,6 @@ from matchlake.functions.football import OUTCOMES
 from matchlake.operators.joins import lookup
 from matchlake.plans.market.closing import PRICES
 
-FINAL = "FINAL"
-
 # A plain decimal number that is a multiple of a half. Quarter lines split the stake, and are left out.
 WHOLE_OR_HALF_LINE = r"^[+-]?(\d+(\.[05]0*)?|\.[05]0*)\z"
 
@@ -29,10 +27,11 @@ def flat_stakes(played: DataFrame, quotes: DataFrame) -> DataFrame:
         return F.struct(F.lit(strategy).alias("strategy"), wins.alias("wins"), returned.alias("returned"))
 
     favoured = odds.favourite(*map(F.col, PRICES))
-    on_favourite = F.coalesce(*(F.when(favoured == result, bet("FAVOURITE", side)) for side, result in OUTCOMES.items()))
+    on_favourite = [F.when(favoured == result, bet("FAVOURITE", side)) for side, result in OUTCOMES.items()]
+    strategies = F.array(*(bet(side.upper(), side) for side in OUTCOMES), F.coalesce(*on_favourite))
     return (
         lookup(quotes, results, ["odds_event_id"], "inner")
-        .select("sportsbook_id", "bets", F.inline(F.array(*(bet(side.upper(), side) for side in OUTCOMES), on_favourite)))
+        .select("sportsbook_id", "bets", F.inline(strategies))
         .groupBy("sportsbook_id", "strategy")
         .agg(*(F.sum(name).alias(name) for name in ("bets", "wins", "returned")))
         .withColumn("return_rate", F.col("returned") / F.col("bets"))
@@ -42,12 +41,13 @@ def flat_stakes(played: DataFrame, quotes: DataFrame) -> DataFrame:
 def settled_lines(prices: DataFrame, events: DataFrame) -> DataFrame:
     """Every closed handicap and totals price of a finished event as WON, LOST or PUSH."""
     scores = (
-        events.where(F.col("match_status") == FINAL)
+        events.where(F.col("match_status") == odds.FINAL)
         .select("odds_event_id", "home_team_name", "away_team_name", "home_goals", "away_goals")
         .dropna(subset=["home_goals", "away_goals"])
     )
     closed = (
-        prices.where(F.col("market_id").isin(odds.HANDICAP, odds.TOTALS) & F.col("line_value").rlike(WHOLE_OR_HALF_LINE))
+        prices.where(F.col("market_id").isin(odds.HANDICAP, odds.TOTALS))
+        .where(F.col("line_value").rlike(WHOLE_OR_HALF_LINE))
         .dropna(subset=["price_id", "odds_closed_at"])
         .withColumn("line", F.col("line_value").try_cast("double"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.functions import odds
 from matchlake.functions.clock import month_start
 from matchlake.functions.football import OUTCOMES
+from matchlake.functions.numbers import comparable
 from matchlake.operators.joins import lookup
 from matchlake.operators.ranking import exact_median
 from matchlake.plans.market.closing import PRICES
@@ -26,7 +27,7 @@ def best_prices(quotes: DataFrame) -> DataFrame:
         quotes.groupBy("odds_event_id")
         .agg(F.count("*").alias("sportsbooks"), *best)
         .withColumn("best_overround", sum(odds.implied_probability(F.col(price)) for price in PRICES))
-        .withColumn("is_arbitrage", odds.comparable(F.col("best_overround")) < 1)
+        .withColumn("is_arbitrage", comparable(F.col("best_overround")) < 1)
     )
 
 

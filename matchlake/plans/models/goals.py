@@ -56,16 +56,14 @@ class GoalModel:
         )
 
     def _rescaled(self, pairings: DataFrame, prior_goals: float) -> DataFrame:
+        def evidence(factor: str, scorer: str) -> Column:
+            """A factor's value, the goals that it answers for, and those expected if it were 1."""
+            if_average = F.col("matches") * F.col(f"expected_{scorer}_goals") / F.col(factor)
+            return F.struct(F.col(factor).alias("now"), F.col(scorer).alias("goals"), if_average.alias("if_average"))
+
         def view(own: str, other: str) -> Column:
-            evidence = [
-                F.struct(
-                    F.col(f"{own}_{factor}").alias("now"),
-                    F.col(scorer).alias("goals"),
-                    (F.col("matches") * F.col(f"expected_{scorer}_goals") / F.col(f"{own}_{factor}")).alias("if_average"),
-                ).alias(factor)
-                for factor, scorer in (("attack", own), ("leak", other))
-            ]
-            return F.struct(F.col(f"{own}_team_id").alias("team_id"), *evidence)
+            attack, leak = evidence(f"{own}_attack", own), evidence(f"{own}_leak", other)
+            return F.struct(F.col(f"{own}_team_id").alias("team_id"), attack.alias("attack"), leak.alias("leak"))
 
         def rescaled(factor: str) -> Column:
             # Decimals add up alike in any order, so the same input gives the same model.

@@ -9,7 +9,8 @@ from matchlake.functions.football import HOME, OUTCOMES
 from matchlake.operators.regression import SoftmaxModel
 from matchlake.plans.warehouse.facts import FORM_MATCHES
 
-FEATURES = ("home_market", "away_market", "unpriced", "points_gap", "goals_gap", "unpriced_points_gap", "unpriced_goals_gap")
+FORM_GAPS = ("points_gap", "goals_gap")
+FEATURES = ("home_market", "away_market", "unpriced", *FORM_GAPS, *(f"unpriced_{gap}" for gap in FORM_GAPS))
 PROBABILITIES = [f"{side}_prob" for side in OUTCOMES]
 PENALTY = 4.0
 
@@ -39,9 +40,8 @@ def examples(evaluated: DataFrame, form: DataFrame) -> DataFrame:
             against_draw("home"),
             against_draw("away"),
             unpriced.alias("unpriced"),
-            "points_gap",
-            "goals_gap",
-            *((unpriced * F.col(gap)).alias(f"unpriced_{gap}") for gap in ("points_gap", "goals_gap")),
+            *FORM_GAPS,
+            *((unpriced * F.col(gap)).alias(f"unpriced_{gap}") for gap in FORM_GAPS),
         )
         .fillna(0.0, FEATURES)
     )
@@ -55,6 +55,7 @@ def fit(training: DataFrame) -> SoftmaxModel:
 
 def predict(model: SoftmaxModel, matches: DataFrame) -> DataFrame:
     """The probabilities of each of the `examples`, and the likeliest result; the first of equals."""
-    likeliest = [F.when(F.col(p) == F.greatest(*PROBABILITIES), result) for p, result in zip(PROBABILITIES, OUTCOMES.values())]
+    highest = F.greatest(*PROBABILITIES)
+    likeliest = [F.when(F.col(f"{side}_prob") == highest, result) for side, result in OUTCOMES.items()]
     scored = model.with_probabilities(matches, PROBABILITIES)
     return scored.select("match_id", "actual_result", *PROBABILITIES, F.coalesce(*likeliest).alias("predicted_result"))

@@ -11,6 +11,7 @@ from matchlake.plans.models import anomalies, outcomes, recalibration
 from matchlake.plans.models.goals import GoalModel
 from matchlake.plans.relations import Relations
 from matchlake.plans.results.form import form_before_fixtures
+from matchlake.plans.warehouse.facts import average_closing_odds, closed_moneyline
 from matchlake.sources.lake import Source
 from matchlake.sources.scratch import materialize
 
@@ -38,8 +39,14 @@ def odds_recalibration(spark: SparkSession, source: Source) -> DataFrame:
 
 def price_anomaly_model(spark: SparkSession, source: Source) -> DataFrame:
     """Every current price judged OK, STALE, DISPUTED or MISTYPED by its sportsbook's learned habits."""
-    context = anomalies.with_context(*Relations(spark, source).get("stg_odds_market_lines", "price_updates"))
-    return anomalies.judge(context, anomalies.learn_habits(context))
+    return anomalies.judge_prices(*Relations(spark, source).get("stg_odds_market_lines", "price_updates"))
+
+
+def closing_moneyline_screened(spark: SparkSession, source: Source) -> DataFrame:
+    """Each event's mean closing prices without those that the anomaly model distrusts."""
+    relations = Relations(spark, source).sharing("stg_odds_market_lines")
+    prices, updates, events = relations.get("stg_odds_market_lines", "price_updates", "stg_odds_events")
+    return average_closing_odds(anomalies.trusted_prices(closed_moneyline(prices), updates), events)
 
 
 def _split(matches: DataFrame, cut: date) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.odds import comparable
+from matchlake.functions.numbers import comparable
 from matchlake.plans.market.closing import forecasts
 
 
@@ -23,14 +23,16 @@ def monotone_correction(priced: DataFrame) -> DataFrame:
     ascending = Window.partitionBy("outcome").orderBy("market_percent")
     totals = {name: F.sum(name).over(ascending) for name in ("forecasts", "happened")}
 
-    def hit_rate(start: Column, end: Column) -> Column:
-        return (end["happened"] - start["happened"]) / (end["forecasts"] - start["forecasts"])
+    def least_rate(start: Column) -> Column:
+        def rate(end: Column) -> Column:
+            return (end["happened"] - start["happened"]) / (end["forecasts"] - start["forecasts"])
+
+        return F.array_min(F.transform("ends", rate))
 
-    fit = F.array_max(F.transform("starts", lambda start: F.array_min(F.transform("ends", lambda end: hit_rate(start, end)))))
     return (
         counts.withColumn("before", F.struct(*((total - F.col(name)).alias(name) for name, total in totals.items())))
         .withColumn("after", F.struct(*(total.alias(name) for name, total in totals.items())))
         .withColumn("starts", F.collect_list("before").over(ascending))
         .withColumn("ends", F.collect_list("after").over(ascending.rowsBetween(0, Window.unboundedFollowing)))
-        .select(*counts.columns, fit.alias("calibrated_prob"))
+        .select(*counts.columns, F.array_max(F.transform("starts", least_rate)).alias("calibrated_prob"))
     )

@@ -22,7 +22,8 @@ def fixture_votes(named_matches: DataFrame, events: DataFrame, team_map: DataFra
     mirrored = F.col("home_team_name") == F.col("away_team_name")
     views = (("home", "away"), ("away", "home"))
     match_sides = [
-        entry(F.when(mirrored, "either").otherwise(own), f"{own}_team_name", f"{other}_link_name") for own, other in views
+        entry(F.when(mirrored, "either").otherwise(own), f"{own}_team_name", f"{other}_link_name")
+        for own, other in views
     ]
     event_sides = [
         entry(side, f"{own}_team_name", f"{other}_team_name") for own, other in views for side in (own, "either")

@@ -70,4 +70,5 @@ def team_mapping_closure(spark: SparkSession, source: Source) -> DataFrame:
 
 def team_alias_groups(spark: SparkSession, source: Source) -> DataFrame:
     """All spellings of each club across both feeds and both maps, through any chain of links."""
-    return aliases.alias_groups(*Relations(spark, source).get("team_versions", "odds_raw", "map_teams", "map_participants"))
+    inputs = Relations(spark, source).get("team_versions", "odds_raw", "map_teams", "map_participants")
+    return aliases.alias_groups(*inputs)

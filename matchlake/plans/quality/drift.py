@@ -79,7 +79,8 @@ def _count_paths(rows: DataFrame) -> DataFrame:
                 for (path, kind), occurrences in counts.items()
             ]
             if found:
-                yield pa.record_batch(list(map(list, zip(*found))), ["batch_id", "field_path", "json_kind", "occurrences"])
+                yield pa.record_batch([list(column) for column in zip(*found)], list(columns))
 
-    schema = "batch_id string, field_path string, json_kind string, occurrences bigint"
+    columns = {"batch_id": "string", "field_path": "string", "json_kind": "string", "occurrences": "bigint"}
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
     return rows.select("batch_id", "data").dropna().mapInArrow(count, schema)

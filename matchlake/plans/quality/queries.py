@@ -53,7 +53,8 @@ def feed_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 def odds_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Why each played match without complete odds has none."""
     relations = Relations(spark, source).sharing("stg_odds_market_lines")
-    return reconciliation.coverage_gaps(*relations.get("evaluated_matches", "odds_events_latest", "stg_odds_market_lines"))
+    evaluated, events, prices = relations.get("evaluated_matches", "odds_events_latest", "stg_odds_market_lines")
+    return reconciliation.coverage_gaps(evaluated, events, prices)
 
 
 def _bronze(spark: SparkSession, source: Source) -> dict[Feed, DataFrame]:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.football import FINISHED
-from matchlake.functions.odds import MONEYLINE
+from matchlake.functions.odds import FINAL, MONEYLINE
 from matchlake.operators.joins import exclude, lookup, union_all
-from matchlake.plans.market.settlement import FINAL
 from matchlake.plans.warehouse.linking import LINK, event_team_names
 
 
@@ -26,8 +25,9 @@ def disagreements(links: DataFrame, events: DataFrame) -> DataFrame:
         .when(F.col("match_at_utc") != F.col("event_at_utc"), "TIME_DIFFERS")
     )
     # Two joins instead of a full outer one, in which the many matches without event could not be split.
-    pairs = union_all([lookup(links, event_side, ["odds_event_id"]), exclude(event_side, links.select("odds_event_id"))])
-    return pairs.select(
+    linked = lookup(links, event_side, ["odds_event_id"])
+    unlinked = exclude(event_side, links.select("odds_event_id"))
+    judged = union_all([linked, unlinked]).select(
         "match_id",
         "odds_event_id",
         finding.alias("finding"),
@@ -37,7 +37,8 @@ def disagreements(links: DataFrame, events: DataFrame) -> DataFrame:
         "away_score",
         "home_goals",
         "away_goals",
-    ).dropna(subset=["finding"])
+    )
+    return judged.dropna(subset=["finding"])
 
 
 def coverage_gaps(evaluated: DataFrame, events: DataFrame, prices: DataFrame) -> DataFrame:
@@ -49,8 +50,9 @@ def coverage_gaps(evaluated: DataFrame, events: DataFrame, prices: DataFrame) ->
         .agg(F.count("odds_closed_at").alias("closed_prices"))
     )
     gaps = lookup(evaluated.where(~F.col("has_complete_odds")), moneylines, ["odds_event_id"])
+    known = event_team_names(events).withColumn("known", F.lit(True))
     for link in LINK:
-        gaps = lookup(gaps, event_team_names(events).select(F.col("name").alias(link), F.lit(True).alias(f"{link}_known")), [link])
+        gaps = lookup(gaps, known.toDF(link, f"{link}_known"), [link])
     reason = (
         F.when(F.col("home_team_name").isNull() | F.col("away_team_name").isNull(), "NO_TEAM_NAME")
         .when(F.col("home_link_name_known").isNull() | F.col("away_link_name_known").isNull(), "UNKNOWN_NAME")

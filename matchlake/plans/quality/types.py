@@ -22,53 +22,60 @@ CHECKED_FIELDS = {
 CHECKED_PRICE_FIELDS = ("price", "updated_at", "closed_at")
 TIME_FIELDS = {"utcDate", "event_date", "updated_at", "closed_at"}
 
-FINDINGS = ("missing", "unreadable", "not_utc")
-_MISSING, _UNREADABLE, _NOT_UTC, _SOUND = range(4)
+SOUND, MISSING, UNREADABLE, NOT_UTC = "sound", "missing", "unreadable", "not_utc"
 _INTEGER = r"^[+-]?\d+\z"
 
 
 def check_types(tables: Mapping[Feed, DataFrame]) -> Report:
     """Count the missing, unreadable and non-UTC values of each typed field. Unreadable ones fail the report."""
-    counts = union_all(_field_counts(rows, feed) for feed, rows in tables.items())
-    return report("fields on which a strict typed read would fail", counts, F.col("unreadable") > 0)
+    counts = union_all(_tally(_findings(rows, feed), feed) for feed, rows in tables.items())
+    return report("fields on which a strict typed read would fail", counts, F.col(UNREADABLE) > 0)
 
 
-def _field_counts(rows: DataFrame, feed: Feed) -> DataFrame:
+def _findings(rows: DataFrame, feed: Feed) -> DataFrame:
+    """One column per checked field, which holds each of its findings once and is null otherwise."""
     # VARIANT leaves tell a number from quoted text, which leaves parsed as text do not.
     paths = CHECKED_FIELDS[feed]
     nested = payloads.markets_shape(CHECKED_PRICE_FIELDS, leaf="variant") if feed is ODDS else {}
-    rows = with_payload(rows, shape_of(paths, nested, "variant"))
-    rows = rows.withColumns({path: _finding(F.col(f"{PAYLOAD}.{path}"), path) for path in paths})
-    findings = {path: F.col(f"`{path}`") for path in paths}
-    if feed is ODDS:
-        # One pass serves both grains: a payload's own fields count on its first price entry only.
-        entries = payloads.price_entries(F.col(f"{PAYLOAD}.markets"))
-        rows = rows.select(*findings.values(), F.posexplode_outer(entries).alias("place", "entry"))
-        of_entry = {
-            "key": F.when(F.col("entry.key").rlike(_INTEGER), _SOUND).otherwise(_UNREADABLE),
-            **{name: _finding(F.col(f"entry.value.{name}"), name) for name in CHECKED_PRICE_FIELDS},
-        }
-        findings = {
-            **{path: F.when(F.coalesce("place", F.lit(0)) == 0, found) for path, found in findings.items()},
-            **{f"prices.{name}": F.when(F.col("place").isNotNull(), found) for name, found in of_entry.items()},
-        }
-
-    def tally(field: str) -> Column:
-        found = F.col(f"`{field}`")
-        counts = [F.count_if(found == code).alias(name) for code, name in enumerate(FINDINGS)]
-        return F.struct(F.lit(field).alias("field"), F.count(found).alias("checked"), *counts)
+    parsed = with_payload(rows, shape_of(paths, nested, "variant"))
+    of_payload = [_finding(PAYLOAD, path).alias(path) for path in paths]
+    if feed is not ODDS:
+        return parsed.select(*of_payload)
 
-    return (
-        rows.select(*(found.alias(field) for field, found in findings.items()))
-        .agg(F.array(*map(tally, findings)).alias("fields"))
-        .select(F.lit(feed.table).alias("source_table"), F.inline("fields"))
+    # One pass serves both grains: a payload's own findings are kept on its first exploded row only.
+    exploded = parsed.select(*of_payload, F.col(PAYLOAD).alias("part"), F.lit(True).alias("first"))
+    for level in (*payloads.MARKET_LEVELS, "prices"):
+        parts = F.map_entries("part.prices") if level == "prices" else F.col(f"part.{level}")
+        exploded = (
+            exploded.select("*", F.posexplode_outer(parts))
+            .withColumns({"part": F.col("col"), "first": F.col("first") & (F.coalesce("pos", F.lit(0)) == 0)})
+            .drop("pos", "col")
+        )
+    of_price = {
+        "key": F.when(F.col("part.key").rlike(_INTEGER), SOUND).otherwise(UNREADABLE),
+        **{name: _finding("part.value", name) for name in CHECKED_PRICE_FIELDS},
+    }
+    return exploded.select(
+        *(F.when(F.col("first"), F.col(f"`{path}`")).alias(path) for path in paths),
+        *(F.when(F.col("part").isNotNull(), found).alias(f"prices.{name}") for name, found in of_price.items()),
     )
 
 
-def _finding(value: Column, path: str) -> Column:
+def _finding(parent: str, path: str) -> Column:
+    value = F.col(f"{parent}.{path}")
     text = value.try_cast("string")
-    absent = F.when(text.isNull(), _MISSING)
+    absent = F.when(value.isNull() | F.is_variant_null(value), MISSING)
     if path in TIME_FIELDS:
-        return absent.when(as_time(text).isNull(), _UNREADABLE).when(text.endswith("Z"), _SOUND).otherwise(_NOT_UTC)
+        return absent.when(as_time(text).isNull(), UNREADABLE).when(text.endswith("Z"), SOUND).otherwise(NOT_UTC)
     is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return absent.when(text.rlike(_INTEGER) | is_number, _SOUND).otherwise(_UNREADABLE)
+    return absent.when(text.rlike(_INTEGER), SOUND).when(is_number, SOUND).otherwise(UNREADABLE)
+
+
+def _tally(findings: DataFrame, feed: Feed) -> DataFrame:
+    def counts(field: str) -> Column:
+        found = F.col(f"`{field}`")
+        faults = [F.count_if(found == fault).alias(fault) for fault in (MISSING, UNREADABLE, NOT_UTC)]
+        return F.struct(F.lit(field).alias("field"), F.count(found).alias("checked"), *faults)
+
+    totals = findings.agg(F.array(*map(counts, findings.columns)).alias("fields"))
+    return totals.select(F.lit(feed.table).alias("source_table"), F.inline("fields"))

@@ -43,7 +43,7 @@ def streaks(played: DataFrame) -> DataFrame:
     def since(*kinds: str) -> Column:
         return number - F.array_max(F.array(*(f"last_{kind}" for kind in kinds)))
 
-    current = F.when(result == WIN, since(DRAW, LOSS)).when(result == DRAW, since(WIN, LOSS)).otherwise(since(WIN, DRAW))
+    current = F.greatest(since(DRAW, LOSS), since(WIN, LOSS), since(WIN, DRAW))
     return (
         groups.numbered("number")
         .running_max(last_seen)

@@ -18,9 +18,11 @@ def state_history(versions: DataFrame) -> DataFrame:
     state = F.col("state")
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
-        return {"changed": ~state.eqNullSafe(F.lag(state).over(window)), "next_batch_id": F.lead("batch_id").over(window)}
+        unchanged = state.eqNullSafe(F.lag(state).over(window))
+        return {"changed": ~unchanged, "next_batch_id": F.lead("batch_id").over(window)}
 
-    polls = versions.dropna(subset=["match_id"]).groupBy("match_id", "batch_id").agg(F.max(F.struct(*STATE)).alias("state"))
+    identified = versions.dropna(subset=["match_id"])
+    polls = identified.groupBy("match_id", "batch_id").agg(F.max(F.struct(*STATE)).alias("state"))
     return (
         OrderedGroups.of(polls, ["match_id"], ["batch_id"])
         .nearby(1, neighbours)

@@ -84,7 +84,8 @@ def monthly_rollup(played: DataFrame) -> DataFrame:
     """Results, teams and mean goals by competition and local month, with subtotals and a grand total."""
     once = F.col("side") == 0
     # Both sides of a match count as teams, but only the first carries its result and score.
-    appearances = played.select("*", F.posexplode(F.array("home_team_id", "away_team_id")).alias("side", "team_id")).select(
+    teams = F.posexplode(F.array("home_team_id", "away_team_id")).alias("side", "team_id")
+    appearances = played.select("*", teams).select(
         "competition",
         clock.month_start(clock.local_date(F.col("match_at_utc"))).alias("month_pl"),
         "team_id",

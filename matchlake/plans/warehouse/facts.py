@@ -162,8 +162,9 @@ def team_form(team_matches: DataFrame) -> DataFrame:
 
     shown = [*FORM_GROUP, "match_at_utc", "match_result", "points"]
     newest_first = [F.desc_nulls_first(name) for name in ("match_at_utc", "match_id", "match_location")]
+    results = team_matches.select(*shown, "match_id", "match_location", "goals_for")
     return (
-        OrderedGroups.of(team_matches.select(*shown, "match_id", "match_location", "goals_for"), FORM_GROUP, newest_first)
+        OrderedGroups.of(results, FORM_GROUP, newest_first)
         .numbered("match_number_desc")
         .nearby(FORM_MATCHES - 1, last_five)
         .rows.select(*shown, "points_last_5", "avg_goals_last_5", "match_number_desc")

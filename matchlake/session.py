@@ -20,8 +20,10 @@ RUNTIME_DEFAULTS = {
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression slows down planning.
+    # Recording the call site of every expression and a full description of every plan slows planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Iterative jobs and micro-batches run the same stages again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import threading
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,9 @@ from matchlake.sources.tables import Table
 SILVER, GOLD, UTIL = "silver", "gold", "util"
 PRODUCTION = "prod"
 
+# Spark replaces a view in two steps, which two threads must not interleave.
+_view_locks: defaultdict[tuple[str, str], threading.Lock] = defaultdict(threading.Lock)
+
 
 class Lake:
     """The bronze tables under `root`, and the layers that one target builds from them.
@@ -59,7 +64,8 @@ class Lake:
         table.replace(rows)
         schema, folder = self.schema(layer), table.folder(table.commits()[-1])
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :home", {"home": f"{self.root}/{schema}"})
-        self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{folder}`")
+        with _view_locks[schema, name]:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{folder}`")
         return table.read()
 
 

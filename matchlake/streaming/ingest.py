@@ -37,6 +37,10 @@ class LiveIngest(LiveJob):
             self.bronze.table(feed)
             .read()
             .groupBy(F.lit(feed.table).alias("target_table"), "batch_id", F.col(feed.competition).alias("competition"))
-            .agg(F.count("*").alias("row_count"), F.count("data").alias("payloads"), F.max("loaded_at").alias("last_loaded_at"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.count("data").alias("payloads"),
+                F.max("loaded_at").alias("last_loaded_at"),
+            )
             for feed in self.policy.feeds
         )

@@ -12,10 +12,10 @@ from matchlake.sources import scratch
 from matchlake.sources.feeds import Feed
 
 
-def bronze_stream(spark: SparkSession, feed: Feed, path: str, max_files: int = 10_000) -> DataFrame:
-    """The rows of a feed's Parquet files under `path`, at most `max_files` files per micro-batch."""
-    reader = spark.readStream.schema(feed.schema).options(recursiveFileLookup="true", maxFilesPerTrigger=max_files)
-    return reader.parquet(path)
+def bronze_stream(spark: SparkSession, feed: Feed, path: str, max_files: int | None = None) -> DataFrame:
+    """The rows of a feed's Parquet files under `path`. A limit on the files per micro-batch may split a poll."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.schema(feed.schema).options(recursiveFileLookup="true", **limit).parquet(path)
 
 
 class LiveJob(ABC):

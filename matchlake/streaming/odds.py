@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.clock import hour_start
-from matchlake.functions.odds import comparable, implied_probability
+from matchlake.functions.numbers import comparable
+from matchlake.functions.odds import implied_probability
 from matchlake.operators.joins import union_all
 from matchlake.operators.keyset import KeySet
 from matchlake.operators.latest import top_per_key
@@ -150,7 +151,8 @@ class LivePriceAlerts(LiveJob):
     def _accepted(self, quotes: DataFrame) -> DataFrame:
         """The accepted quotes with their `previous_price`. A remembered quote has no batch, and sorts first."""
         updated = F.col("odds_updated_at")
-        first_of_update = partial(top_per_key, keys=["price_id", "odds_updated_at"], order=["batch_id", F.desc("odds_price")])
+        order = [F.asc_nulls_first("batch_id"), F.desc("odds_price")]
+        first_of_update = partial(top_per_key, keys=["price_id", "odds_updated_at"], order=order)
         arrived = materialize(first_of_update(quotes), self.spark)
         remembered = self.last_accepted.read_matching(KeySet.of(arrived.select("price_id")))
         return (

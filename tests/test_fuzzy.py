@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlake.functions.similarity import jaro_winkler
-from matchlake.operators import blocking
 from matchlake.operators.fuzzy import best_matches
+from matchlake.operators.prefix_filter import able_to_reach_bar
 from matchlake.plans.names.queries import team_mappings_approx
 from matchlake.statements import statement
 from tests.comparison import rows_of, run_duckdb
@@ -82,7 +82,7 @@ def test_without_candidates_there_are_no_rows(spark):
 def test_a_high_bar_leaves_few_pairs_and_loses_none(spark):
     names, candidates = random_names(4, 100), random_names(5, 400)
     wanted = frame(spark, names, "left").withColumn("bar", F.lit(0.9))
-    pairs = rows_of(blocking.able_to_reach_bar(wanted, frame(spark, candidates, "right")), "left", "right")
+    pairs = rows_of(able_to_reach_bar(wanted, frame(spark, candidates, "right")), "left", "right")
     assert {(a, b) for a in names for b in candidates if plain_similarity(a, b) >= 0.9} <= set(pairs)
     assert len(pairs) < 0.02 * len(names) * len(candidates)
 

@@ -122,12 +122,13 @@ def test_a_plain_file_is_stamped_with_the_time_of_the_load_and_left_in_the_inbox
 
 
 def test_a_poll_in_hand_loads_once_per_batch_id(spark, lake):
+    day = date(2025, 1, 10)
     poll = {
         MATCHES: spark.createDataFrame([(json.dumps(match(1)), "PL")], ["data", "competition"]),
         TEAMS: spark.createDataFrame([], "data string, competition string"),
-        ODDS: spark.createDataFrame([(json.dumps(event("e")), "PL", date(2025, 1, 10))], ["data", "sport", "event_date"]),
+        ODDS: spark.createDataFrame([(json.dumps(event("e")), "PL", day)], ["data", "sport", "event_date"]),
     }
     for batch in (batch_id(0), batch_id(0), None):
         assert ingest_poll(poll, lake.bronze, batch).passed
     assert sizes(lake.bronze) == [2, 0, 2]
-    assert set(rows_of(lake.bronze.records(ODDS), "record_id", "sport", "event_date")) == {("e", "PL", date(2025, 1, 10))}
+    assert set(rows_of(lake.bronze.records(ODDS), "record_id", "sport", "event_date")) == {("e", "PL", day)}

@@ -66,11 +66,12 @@ def test_strength_ratings_ignore_a_team_that_plays_itself(spark, tables):
 
 def test_coverage_estimates_are_close(spark, sample_folder):
     seen = defaultdict(list)
-    for book, day, *ids in stated_rows("quotes", sample_folder, "sportsbook_id", "event_date", "odds_event_id", "price_id"):
+    quotes = stated_rows("quotes", sample_folder, "sportsbook_id", "event_date", "odds_event_id", "price_id")
+    for book, day, *ids in quotes:
         for month in (day.replace(day=1), None) if book else ():
             seen[book, month].append(ids)
     found = rows_of(approx_sportsbook_coverage(spark, sample_folder))
-    assert {(book, month): quotes for book, month, quotes, *_ in found} == {key: len(ids) for key, ids in seen.items()}
+    assert {(book, month): size for book, month, size, *_ in found} == {key: len(ids) for key, ids in seen.items()}
     for book, month, _, *estimates in found:
         exact = [len(set(ids) - {None}) for ids in zip(*seen[book, month])]
         assert estimates == pytest.approx(exact, rel=0.05, abs=2)
@@ -87,8 +88,8 @@ def test_price_quantiles_are_within_a_percent_of_their_rank(spark, sample_folder
         values = prices[market_id, book]
         assert (size, least, greatest) == (len(values), values[0], values[-1])
         for share, value in zip((0.05, 0.5, 0.95), quantiles):
-            assert value in values
-            assert bisect_left(values, value) - size / 100 <= share * size <= bisect_right(values, value) + size / 100 + 1
+            first, last = bisect_left(values, value) + 1, bisect_right(values, value)
+            assert min(abs(place - share * size) for place in range(first, last + 1)) <= size / 100 + 1
 
 
 def test_the_outcome_model_beats_the_base_rates_and_repeats_itself(spark, sample_folder):
@@ -135,7 +136,7 @@ def test_planted_price_faults_are_found_and_a_dear_sportsbook_is_not_one(spark,
         usual = {book: 200 * (0.6 if book == "4" else 1) + random.randint(-5, 5) for book in books}
         prices = {book: price(f"{number}-{book}", value, f"2025-01-10T{hour}:00:00Z") for book, value in usual.items()}
         prices["1"].update(planted)
-        return row(event(f"e{number}", markets=[market(1, {"Ash": prices})]), poll)
+        return row(event(str(number), markets=[market(1, {"Ash": prices})]), poll)
 
     # The faults are planted on purpose.
     faults = [
@@ -146,7 +147,8 @@ def test_planted_price_faults_are_found_and_a_dear_sportsbook_is_not_one(spark,
         snapshot("alone", "1", price=-200),
     ]
     normal = [snapshot(number, poll=poll, hour=10 + poll) for number in range(150) for poll in range(2)]
-    verdicts = models.price_anomaly_model(spark, tables(odds_raw=normal + faults))
+    source = tables(odds_raw=normal + faults)
+    verdicts = models.price_anomaly_model(spark, source)
     assert rows_of(verdicts.where("verdict != 'OK'"), "price_id", "verdict") == [
         ("alone-1", "MISTYPED"),
         ("extra zero-1", "MISTYPED"),
@@ -154,3 +156,6 @@ def test_planted_price_faults_are_found_and_a_dear_sportsbook_is_not_one(spark,
         ("two books-1", "DISPUTED"),
         ("two books-2", "DISPUTED"),
     ]
+    screened = dict(rows_of(models.closing_moneyline_screened(spark, source), "odds_event_id", "home_odds"))
+    assert screened["extra zero"] == pytest.approx((200 + 200 + 120) / 3, abs=5)
+    assert screened["7"] == pytest.approx((200 + 200 + 200 + 120) / 4, abs=5)

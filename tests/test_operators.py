@@ -87,7 +87,8 @@ def test_key_set_picks_exactly_its_keys(spark, skewed, wanted):
 def test_nearest_equals_brute_force(spark):
     def frame(values, name, time):
         moment = F.lit("1969-12-25").cast("timestamp_ntz") + hours(F.col("hour"))
-        return spark.createDataFrame(values, f"{name} int, key string, hour int").select(name, "key", moment.alias(time))
+        hourly = spark.createDataFrame(values, f"{name} int, key string, hour int")
+        return hourly.select(name, "key", moment.alias(time))
 
     random = Random(5)
     rows, targets = (
@@ -128,8 +129,8 @@ def test_election_equals_brute_force(spark, any_group_size):
 def test_chains_are_followed_to_their_end_or_into_their_loop(spark):
     chain = {n: n + 1 for n in range(70)}
     loop_with_tail = {**{n: n + 1 for n in range(100, 120)}, 120: 113}
-    links = spark.createDataFrame([*chain.items(), *loop_with_tail.items(), (200, 200), (201, 200)], ["node", "successor"])
-    assert rows_of(follow_chains(links)) == [
+    links = [*chain.items(), *loop_with_tail.items(), (200, 200), (201, 200)]
+    assert rows_of(follow_chains(spark.createDataFrame(links, ["node", "successor"]))) == [
         *((n, 70, 70 - n) for n in chain),
         *((n, None, None) for n in loop_with_tail),
         (200, 200, 0),

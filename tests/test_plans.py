@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators import blocking
 from matchlake.operators.joins import lookup
+from matchlake.operators.prefix_filter import able_to_reach_bar
 from matchlake.plans.relations import Relations
 from matchlake.plans.results.queries import head_to_head
 from matchlake.plans.warehouse import payloads
@@ -47,9 +48,10 @@ def test_nothing_is_broadcast_beyond_the_size_limit(spark, awkward_folder, plan,
     assert "Broadcast" not in text and "Cartesian" not in text
 
 
-@pytest.mark.parametrize("pairs", [blocking.sharing_rare_piece, blocking.one_inside_other, blocking.able_to_reach_bar])
+@pytest.mark.parametrize("pairs", [blocking.sharing_rare_piece, blocking.one_inside_other, able_to_reach_bar])
 def test_names_are_paired_by_equi_joins_only(spark, plan, pairs):
-    wanted, offered = spark.createDataFrame([("ash", 0.9)], ["left", "bar"]), spark.createDataFrame([("elm",)], ["right"])
+    wanted = spark.createDataFrame([("ash", 0.9)], ["left", "bar"])
+    offered = spark.createDataFrame([("elm",)], ["right"])
     assert not re.search("Cartesian|NestedLoop", plan(pairs(wanted, offered)))
 
 

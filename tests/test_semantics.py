@@ -25,7 +25,8 @@ def test_the_latest_load_wins_and_a_missing_stamp_is_the_latest(spark, tables):
         row(match(2, score=(3, 3)), poll=0, loaded_at=None),
         row(match(2, score=(4, 4)), poll=9),
     ]
-    assert rows_of(queries.stg_matches(spark, tables(matches_raw=versions)), "match_id", "home_score") == [(1, 0), (2, 3)]
+    staged = queries.stg_matches(spark, tables(matches_raw=versions))
+    assert rows_of(staged, "match_id", "home_score") == [(1, 0), (2, 3)]
 
 
 def test_staged_events_keep_greatest_values_while_latest_events_follow_corrections(spark, tables):

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what DuckDB computes from its statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from matchlake.catalog import QUERIES
@@ -21,23 +23,27 @@ WITH_SPLIT_GROUPS = [
 ]
 
 
-def check(spark, name, folder):
-    expected = run_duckdb(statement(name), folder)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, folder), expected)
+@pytest.fixture(scope="module", params=["awkward_folder", "sample_folder"])
+def folder(request):
+    return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables(spark, awkward_folder, name):
-    check(spark, name, awkward_folder)
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    """The selected queries, run side by side: on tables this small each keeps only one core busy."""
+    selected = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in selected}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_folder, name):
-    check(spark, name, sample_folder)
+def test_a_query_equals_its_statement(results, folder, name):
+    expected = run_duckdb(statement(name), folder)
+    assert expected.num_rows > 0
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", WITH_SPLIT_GROUPS)
-def test_when_groups_are_too_large_for_one_task(spark, awkward_folder, configure, name):
+def test_also_when_groups_are_too_large_for_one_task(spark, awkward_folder, configure, name):
     configure(MAX_GROUP_ROWS, 5)
-    check(spark, name, awkward_folder)
+    assert_same_rows(QUERIES[name](spark, awkward_folder), run_duckdb(statement(name), awkward_folder))
