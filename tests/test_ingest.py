@@ -101,6 +101,7 @@ def test_a_restart_finishes_an_interrupted_load(lake, inbox, monkeypatch, owner,
     with pytest.raises(InterruptedError):
         ingest(str(inbox), lake.bronze)
     land_run(inbox, 2)
+    ingest(str(inbox), lake.bronze, LoadPolicy([TEAMS]))
     assert statuses(ingest(str(inbox), lake.bronze), 0) == ["LOADED"] * 3
     assert sizes(lake.bronze) == [3, 3, 2]
     assert lake.bronze.unloaded.read().count() == 2

@@ -13,7 +13,7 @@ from matchlake.plans.models import queries as models
 from matchlake.plans.names.queries import team_name_matcher
 from matchlake.plans.results.queries import team_elo_ratings, team_strength_ratings
 from matchlake.statements import statement
-from tests.builders import event, market, match, price, row
+from tests.builders import event, market, match, price, row, team
 from tests.comparison import rows_of, run_duckdb
 
 
@@ -129,6 +129,19 @@ def test_the_name_matcher_agrees_with_the_fixtures(spark, sample_folder):
     assert len(verdicts) >= 10 and np.mean(verdicts) >= 0.9
 
 
+def test_the_name_matcher_learns_its_fillers_from_the_map(spark, tables):
+    trees = ["Ashford", "Birchley", "Cedarton", "Elmwood", "Firbank", "Hazelby"]
+    official = [*(f"Verein {tree} 19{n}0" for n, tree in enumerate(trees)), "Verein Lärchmont 2001", "Larchmont II"]
+    source = tables(
+        teams_raw=[row(team(name)) for name in official],
+        odds_raw=[row(event("e", "LARCHMONT", "Xyzzy"))],
+        map_teams=dict(zip(official, trees)),
+    )
+    larchmont, unknown = rows_of(team_name_matcher(spark, source))
+    assert larchmont[1] == "Verein Lärchmont 2001" and larchmont[2] > 0.5
+    assert unknown == ("Xyzzy", None, None)
+
+
 def test_planted_price_faults_are_found_and_a_dear_sportsbook_is_not_one(spark, tables):
     random = Random(9)
 
@@ -138,6 +151,9 @@ def test_planted_price_faults_are_found_and_a_dear_sportsbook_is_not_one(spark,
         prices["1"].update(planted)
         return row(event(str(number), markets=[market(1, {"Ash": prices})]), poll)
 
+    def totals(name, first=-110):
+        return {"1": price(f"{name}-1", first), "2": price(f"{name}-2", -110)}
+
     # The faults are planted on purpose.
     faults = [
         snapshot("extra zero", price=2000),
@@ -145,6 +161,7 @@ def test_planted_price_faults_are_found_and_a_dear_sportsbook_is_not_one(spark,
         snapshot("two books", "12", price=-200),
         snapshot("alone", "1", poll=0, hour=10),
         snapshot("alone", "1", price=-200),
+        row(event("broken margin", markets=[market(3, {"Over": totals("over", -1100), "Under": totals("under")})])),
     ]
     normal = [snapshot(number, poll=poll, hour=10 + poll) for number in range(150) for poll in range(2)]
     source = tables(odds_raw=normal + faults)
@@ -153,6 +170,7 @@ def test_planted_price_faults_are_found_and_a_dear_sportsbook_is_not_one(spark,
         ("alone-1", "MISTYPED"),
         ("extra zero-1", "MISTYPED"),
         ("forgotten-1", "STALE"),
+        ("over-1", "MISTYPED"),
         ("two books-1", "DISPUTED"),
         ("two books-2", "DISPUTED"),
     ]
