@@ -14,11 +14,12 @@ from matchlake.functions.registry import register_sql_functions
 from matchlake.operators.checks import DataQualityError, Report
 from matchlake.plans.quality.quarantine import screen_bronze
 from matchlake.plans.quality.suite import run_suite
+from matchlake.plans.quality.types import check_types
 from matchlake.plans.relations import Relations
 from matchlake.plans.warehouse import incremental, transform
 from matchlake.plans.warehouse.refresh import refresh
 from matchlake.session import build_session
-from matchlake.sources.feeds import FEEDS, INPUTS
+from matchlake.sources.feeds import FEEDS, SEEDS
 from matchlake.sources.ingest import LOADED, ingest
 from matchlake.sources.lake import UTIL, Lake, Source
 from matchlake.sources.seeds import load_seeds
@@ -58,9 +59,11 @@ def _ingest(lake: Lake, options: argparse.Namespace) -> bool:
 def _transform(lake: Lake, options: argparse.Namespace) -> bool:
     """Rebuild silver and gold, or the named relations."""
     source: Source = lake
+    bronze = {feed: lake.read_input(feed.table) for feed in FEEDS}
+    if options.strict_types:
+        check_types(bronze).raise_if_failed()
     if options.quarantine:
-        inputs = {name: lake.read_input(name) for name in INPUTS}
-        source = inputs | screen_bronze({feed: inputs[feed.table] for feed in FEEDS}, lake).sound
+        source = {**screen_bronze(bronze, lake).sound, **{seed.table: lake.read_input(seed.table) for seed in SEEDS}}
     _show(transform.row_counts(transform.build_relations(source, lake, options.relations or transform.REGULAR)))
     return True
 
@@ -142,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     parsers[_seed].add_argument("folder", help="the folder with map_teams.csv and map_participants.csv")
     parsers[_transform].add_argument("relations", nargs="*", help="by default, all regular relations")
     parsers[_transform].add_argument("--quarantine", action="store_true", help="set aside rows without a key first")
+    parsers[_transform].add_argument("--strict-types", action="store_true", help="stop if any value is unreadable")
     parsers[_query].add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     parsers[_query].add_argument("--output", help="a new Parquet folder for the whole result")
     parsers[_stream].add_argument("table", choices=LIVE_TABLES)

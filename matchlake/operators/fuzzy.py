@@ -17,6 +17,7 @@ from matchlake.operators import blocking
 from matchlake.operators.joins import lookup, union_all
 from matchlake.operators.latest import top_per_key
 from matchlake.operators.prefix_filter import able_to_reach_bar
+from matchlake.operators.skew import spread
 from matchlake.sources.scratch import materialize, materialize_measured
 
 EQUAL_CONFIDENCE, CONTAINED_CONFIDENCE = 100, 95
@@ -33,10 +34,8 @@ def best_matches(names: DataFrame, candidates: DataFrame, containment: bool, exa
     the work, because a low bar filters out little.
     """
     names = materialize(names.dropna().distinct().withColumn("left", F.lower("name")))
-    offered, found = materialize_measured(
-        candidates.dropna().groupBy(F.lower("name").alias("right")).agg(F.min("name").alias("match")),
-        smallest=F.min("match"),
-    )
+    folded = candidates.dropna().groupBy(F.lower("name").alias("right")).agg(F.min("name").alias("match"))
+    offered, found = materialize_measured(spread(folded, "right"), smallest=F.min("match"))
     if found["smallest"] is None:
         names = names.limit(0)
 

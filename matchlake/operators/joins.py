@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.skew import measure_skew, spread
@@ -36,35 +36,27 @@ def exclude(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     return lookup(rows, unwanted.distinct(), unwanted.columns, "left_anti")
 
 
-def fan_out_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    max_rows: int | None = None,
-) -> DataFrame:
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which a key may have many rows on both sides; null keys never match.
 
-    The right rows of a hot key are salted into parts of about `max_rows`, and its left rows visit
-    every part. Adaptive execution cannot do this: it never splits the right side of a left join,
-    and it weighs a key by what goes in, not by what comes out.
+    Keys that are hot on the right are salted. Adaptive execution cannot stand in for that: it never
+    splits the right side of a left join, and it weighs a key by what goes in, not by what comes out.
     """
-    keys = list(keys)
-    right, hot, _ = measure_skew(right.dropna(subset=keys), keys, max_rows)
+    right, hot, _ = measure_skew(right.dropna(subset=keys), keys)
     if hot is None:
-        return left.join(right, keys, how)
-
-    hot = hot.withColumnRenamed("parts", "_parts")
-    count = F.coalesce("_parts", F.lit(1))
-    salt = F.pmod(F.xxhash64(*right.columns), count).cast("int")
-    salted = lookup(right, hot, keys).withColumns({"_salt": salt, "_found": F.lit(True)}).drop("_parts")
-    copies = lookup(left, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    copies, salted = (spread(side, *keys, "_salt") for side in (copies, salted))
-    return (
-        copies.join(salted.hint("merge"), [*keys, "_salt"], how)
-        .where(F.col("_found") | F.col("_parts").isNull())
-        .drop("_salt", "_parts", "_found")
-    )
+        return left.join(right, list(keys), how)
+    left, right = (lookup(side, hot.toDF(*keys, "_parts"), keys).fillna({"_parts": 1}) for side in (left, right))
+    parts = F.col("_parts")
+    joined = salted_join(left, right.withColumn("_found", F.lit(True)), [*keys, "_parts"], parts, how)
+    return joined.where(F.col("_found") | (parts == 1)).drop("_parts", "_found")
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], parts: Column, how: str = "inner") -> DataFrame:
+    """Join on all cores, with each key's right rows hashed into `parts` that each of its left rows visits."""
+    copies = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    salted = right.withColumn("_salt", F.pmod(F.xxhash64(*right.columns), parts).cast("int"))
+    keys = [*keys, "_salt"]
+    return spread(copies, *keys).join(spread(salted, *keys).hint("merge"), keys, how).drop("_salt")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

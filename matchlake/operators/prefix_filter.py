@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.similarity import MAX_PREFIX, PREFIX_WEIGHT
-from matchlake.operators.joins import fan_out_join, lookup
-from matchlake.sources.scratch import materialize
+from matchlake.operators.joins import lookup, salted_join
+from matchlake.operators.skew import task_count
+from matchlake.sources.scratch import materialize_measured
 
-# Offered texts that share a blocking key are salted into parts of about this many.
+# Every probe of a block meets all of its texts, so blocks are salted into parts of about this size.
 BLOCK_ROWS = 5_000
 
 # Code points are folded into classes, which can only overstate what two texts share. With 32 classes
@@ -29,7 +30,9 @@ _HEAD_BITS = 15
 
 def able_to_reach_bar(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     """A superset of the pairs of `left` and `right` whose similarity is positive and at least `bar`."""
-    left, right = _with_profile(wanted, "left"), materialize(_with_profile(offered, "right"))
+    left = _with_profile(wanted, "left")
+    right, size = materialize_measured(_with_profile(offered, "right"), texts=F.count("*"))
+    parts = min(size["texts"] // BLOCK_ROWS + 1, task_count(offered.sparkSession))
     index = right.withColumn("key", F.explode(F.array_append("right_tokens", _initial("right"))))
     probes = _rarest_tokens(left, index).unionByName(left.withColumn("key", _initial("left")), allowMissingColumns=True)
 
@@ -40,7 +43,7 @@ def able_to_reach_bar(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     # A pair counts in one block only: that of its initial, or else that of its rarest shared token.
     first_meeting = (F.col("key") < 0) | ((prefix == 0) & (_shared_with_right("rarer_bits") == 0))
     return (
-        fan_out_join(probes.drop("left_tokens"), index.drop("right_tokens"), ["key"], max_rows=BLOCK_ROWS)
+        salted_join(probes.drop("left_tokens"), index.drop("right_tokens"), ["key"], F.lit(parts))
         .where(first_meeting & (jaro + prefix * PREFIX_WEIGHT * (1 - jaro) >= F.col("bar")))
         .select(*wanted.columns, *offered.columns)
     )

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.sources.scratch import materialize_measured
 
+# A session setting that fixes the size above which a group is hot.
 MAX_GROUP_ROWS = "spark.matchlake.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 50_000
+
+# A group up to this size is never worth cutting.
+SMALL_GROUP_ROWS = 50_000
 
 
 class Skew(NamedTuple):
@@ -22,12 +25,16 @@ class Skew(NamedTuple):
     total_parts: int = 0
 
 
-def measure_skew(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> Skew:
-    """Find the keys with more than `max_rows` rows, by default `spark.matchlake.maxGroupRows`."""
-    configured = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    limit = min(max_rows or configured, configured)
-    stored, size = materialize_measured(rows, rows_written=F.count("*"))
-    if size["rows_written"] <= limit:
+def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
+    """Find the keys that are not small and hold over half of one task's fair share of the rows.
+
+    By this rule the numbers of hot keys and of parts follow the number of tasks, not of rows.
+    """
+    spark = rows.sparkSession
+    stored, size = materialize_measured(rows, total=F.count("*"))
+    fair_share = size["total"] // task_count(spark)
+    limit = int(spark.conf.get(MAX_GROUP_ROWS, None) or max(SMALL_GROUP_ROWS, fair_share // 2))
+    if size["total"] <= limit:
         return Skew(stored, None)
     parts = stored.groupBy(*keys).agg(F.ceil(F.count("*") / limit).cast("int").alias("parts"))
     hot, found = materialize_measured(parts.where(F.col("parts") > 1), parts=F.sum("parts"))
@@ -36,6 +43,9 @@ def measure_skew(rows: DataFrame, keys: Sequence[str], max_rows: int | None = No
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over all cores, for a step that costs far more than its few input bytes suggest."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle has to spread its rows over."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

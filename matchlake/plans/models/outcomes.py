@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.football import HOME, OUTCOMES
+from matchlake.functions.numbers import comparable
 from matchlake.operators.regression import SoftmaxModel
 from matchlake.plans.warehouse.facts import FORM_MATCHES
 
@@ -29,7 +30,7 @@ def examples(evaluated: DataFrame, form: DataFrame) -> DataFrame:
     unpriced = (~F.col("has_complete_odds")).cast("double")
 
     def against_draw(side: str) -> Column:
-        return F.ln(F.col(f"{side}_implied_prob") / F.col("draw_implied_prob")).alias(f"{side}_market")
+        return comparable(F.ln(F.col(f"{side}_implied_prob") / F.col("draw_implied_prob"))).alias(f"{side}_market")
 
     return (
         evaluated.join(gaps, "match_id")

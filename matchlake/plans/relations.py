@@ -41,7 +41,9 @@ RELATIONS = {
     "stg_matches": Relation(staging.current_matches, ["match_versions"], SILVER),
     "stg_teams": Relation(staging.current_teams, ["team_versions"], SILVER),
     "stg_odds_events": Relation(staging.greatest_event_values, ["event_snapshots"], SILVER),
-    "stg_odds_market_lines": Relation(staging.market_lines, ["quotes", "map_participants"], SILVER),
+    "stg_odds_market_lines": Relation(
+        staging.market_lines, ["quotes", "map_participants"], SILVER, ["market_id", "odds_event_id"]
+    ),
     "int_team_mapping": Relation(lambda team_map: team_map, ["map_teams"], SILVER),
     "int_matches_normalized": Relation(linking.normalized_matches, ["stg_matches", "int_team_mapping"], SILVER),
     "int_matches_with_odds": Relation(

@@ -40,6 +40,12 @@ def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
 
 
+@pytest.fixture(scope="module", params=["awkward_folder", "sample_folder"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """Run a test on the awkward tables and on the sample tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Write the given rows as input tables into a new folder. Tables that are not given are empty."""

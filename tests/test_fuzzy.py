@@ -67,8 +67,9 @@ def test_similarity_equals_the_plain_definition(spark):
         assert similarity == plain_similarity(a, b)
 
 
-@pytest.mark.parametrize("containment", [True, False])
-def test_best_match_equals_scoring_every_pair(spark, any_group_size, containment):
+@pytest.mark.parametrize("containment, block_rows", [(True, 7), (False, 1000)])
+def test_best_match_equals_scoring_every_pair(spark, monkeypatch, containment, block_rows):
+    monkeypatch.setattr("matchlake.operators.prefix_filter.BLOCK_ROWS", block_rows)
     names = {*random_names(2, 80), *ODD_NAMES[::2], "KÖLN ", "東"}
     candidates = {*random_names(3, 60), *ODD_NAMES[3::2], "köln", "Köln", "東京都"}
     found = best_matches(frame(spark, [*names, None]), frame(spark, [*candidates, None]), containment)
@@ -87,9 +88,9 @@ def test_a_high_bar_leaves_few_pairs_and_loses_none(spark):
     assert len(pairs) < 0.02 * len(names) * len(candidates)
 
 
-def test_approximate_proposals_are_exact_where_they_are_confident(spark, sample_folder):
-    exact = rows_of(run_duckdb(statement("diag_missing_team_mappings"), sample_folder))
-    approximate = rows_of(team_mappings_approx(spark, sample_folder))
+def test_approximate_proposals_are_exact_where_they_are_confident(spark, folder):
+    exact = rows_of(run_duckdb(statement("diag_missing_team_mappings"), folder))
+    approximate = rows_of(team_mappings_approx(spark, folder))
     assert [row[0] for row in approximate] == [row[0] for row in exact]
     for (name, proposal, confidence), best in zip(approximate, exact):
         assert confidence == plain_score(name, proposal, containment=True)[0]

@@ -3,6 +3,8 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -13,6 +15,7 @@ from matchlake.plans.models import queries as models
 from matchlake.plans.names.queries import team_name_matcher
 from matchlake.plans.results.queries import team_elo_ratings, team_strength_ratings
 from matchlake.statements import statement
+from tests import awkward
 from tests.builders import event, market, match, price, row, team
 from tests.comparison import rows_of, run_duckdb
 
@@ -32,6 +35,23 @@ def training_matches(folder, *columns):
     return [values for at, *values in played if at.date() < models.DEFAULT_CUT]
 
 
+@pytest.fixture(scope="module")
+def league_rows():
+    """A made-up league whose clubs differ in strength, among the awkward rows."""
+    random, clubs = np.random.default_rng(11), dict(zip("ABCDEFGH", np.linspace(-0.5, 0.5, 8)))
+    rows = awkward.tables(seed=5)
+    for number, (home, away) in enumerate(random.permutation(list(permutations(clubs, 2)) * 10).tolist()):
+        goals = random.poisson(1.4 * np.exp([clubs[home] - clubs[away], clubs[away] - clubs[home]])).tolist()
+        kickoff = datetime(2024, 10, 1) + timedelta(hours=12 * number)
+        rows["matches_raw"].append(row(match(number, home, away, goals, kickoff.isoformat())))
+    return rows
+
+
+@pytest.fixture(params=["made-up league", "sample"])
+def season(request, tables, league_rows):
+    return request.getfixturevalue("sample_folder") if request.param == "sample" else tables(**league_rows)
+
+
 def test_elo_equals_rating_month_by_month(spark, awkward_folder):
     results = results_by_side(awkward_folder)
     ratings, expected = defaultdict(lambda: 1500.0), {}
@@ -47,42 +67,36 @@ def test_elo_equals_rating_month_by_month(spark, awkward_folder):
     assert {tuple(key): rating for *key, rating in found} == pytest.approx(expected, abs=1e-9)
 
 
-def test_strength_ratings_solve_colleys_system(spark, sample_folder):
-    results = results_by_side(sample_folder)
+def test_strength_ratings_solve_colleys_system(spark, folder):
+    results = results_by_side(folder)
     place = {club: n for n, club in enumerate(sorted({result[1] for result in results}))}
     matrix, constants = 2 * np.eye(len(place)), np.ones(len(place))
     for _, club, opponent, score in results:
         matrix[place[club], [place[club], place[opponent]]] += 1, -1
         constants[place[club]] += score - 0.5
-    found = dict(rows_of(team_strength_ratings(spark, sample_folder), "team_id", "rating"))
+    found = dict(rows_of(team_strength_ratings(spark, folder), "team_id", "rating"))
     assert found == pytest.approx(dict(zip(place, np.linalg.solve(matrix, constants))), abs=1e-9)
 
 
-def test_strength_ratings_ignore_a_team_that_plays_itself(spark, tables):
-    source = tables(matches_raw=[row(match(1)), row(match(2, "Ash", "Ash")), row(match(3, "Elm", "Fir", (0, 0)))])
-    found = rows_of(team_strength_ratings(spark, source), "wins", "losses", "rating")
-    assert np.allclose(found, [(0, 0, 0.5), (0, 0, 0.5), (0, 1, 0.375), (1, 0, 0.625)])
-
-
-def test_coverage_estimates_are_close(spark, sample_folder):
+def test_coverage_estimates_are_close(spark, folder):
     seen = defaultdict(list)
-    quotes = stated_rows("quotes", sample_folder, "sportsbook_id", "event_date", "odds_event_id", "price_id")
+    quotes = stated_rows("quotes", folder, "sportsbook_id", "event_date", "odds_event_id", "price_id")
     for book, day, *ids in quotes:
         for month in (day.replace(day=1), None) if book else ():
             seen[book, month].append(ids)
-    found = rows_of(approx_sportsbook_coverage(spark, sample_folder))
+    found = rows_of(approx_sportsbook_coverage(spark, folder))
     assert {(book, month): size for book, month, size, *_ in found} == {key: len(ids) for key, ids in seen.items()}
     for book, month, _, *estimates in found:
         exact = [len(set(ids) - {None}) for ids in zip(*seen[book, month])]
         assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_price_quantiles_are_within_a_percent_of_their_rank(spark, sample_folder):
+def test_price_quantiles_are_within_a_percent_of_their_rank(spark, folder):
     prices = defaultdict(list)
-    for market_id, book, value in stated_rows("quotes", sample_folder, "market_id", "sportsbook_id", "odds_price"):
+    for market_id, book, value in stated_rows("quotes", folder, "market_id", "sportsbook_id", "odds_price"):
         if market_id and book and value:
             prices[market_id, book].append(value)
-    found = rows_of(approx_price_quantiles(spark, sample_folder))
+    found = rows_of(approx_price_quantiles(spark, folder))
     assert len(found) == len(prices)
     for market_id, book, size, least, *quantiles, greatest in found:
         values = prices[market_id, book]
@@ -92,9 +106,9 @@ def test_price_quantiles_are_within_a_percent_of_their_rank(spark, sample_folder
             assert min(abs(place - share * size) for place in range(first, last + 1)) <= size / 100 + 1
 
 
-def test_the_outcome_model_beats_the_base_rates_and_repeats_itself(spark, sample_folder):
-    shares = Counter(result for result, in training_matches(sample_folder, "actual_result"))
-    predictions = rows_of(models.match_outcome_model(spark, sample_folder))
+def test_the_outcome_model_beats_the_base_rates(spark, season):
+    shares = Counter(result for result, in training_matches(season, "actual_result"))
+    predictions = rows_of(models.match_outcome_model(spark, season))
     loss = base_loss = 0.0
     for _, actual, *chances, predicted in predictions:
         chance = dict(zip(("HOME_WIN", "AWAY_WIN", "DRAW"), chances))
@@ -102,18 +116,24 @@ def test_the_outcome_model_beats_the_base_rates_and_repeats_itself(spark, sample
         loss -= math.log(chance[actual])
         base_loss -= math.log(shares[actual] / shares.total())
     assert loss < 0.98 * base_loss
-    assert rows_of(models.match_outcome_model(spark, sample_folder)) == predictions
 
 
-def test_the_goal_model_beats_the_mean_scores_and_repeats_itself(spark, sample_folder):
+def test_the_goal_model_beats_the_mean_scores(spark, season):
     def deviance(goals, expected):
         return np.sum(goals * np.log(np.maximum(goals, 1) / expected) - goals + expected)
 
-    means = np.mean(training_matches(sample_folder, "home_score", "away_score"), axis=0)
-    predictions = rows_of(models.team_goal_model(spark, sample_folder))
+    means = np.mean(training_matches(season, "home_score", "away_score"), axis=0)
+    predictions = rows_of(models.team_goal_model(spark, season))
     goals, expected = np.hsplit(np.array(predictions)[:, 1:], 2)
     assert deviance(goals, expected) < 0.97 * deviance(goals, means)
-    assert rows_of(models.team_goal_model(spark, sample_folder)) == predictions
+
+
+@pytest.mark.parametrize("model", [models.match_outcome_model, models.team_goal_model])
+def test_a_model_does_not_depend_on_row_order_or_partitioning(spark, tables, league_rows, configure, model):
+    first = rows_of(model(spark, tables(**league_rows)))
+    configure("spark.sql.shuffle.partitions", 3)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    assert rows_of(model(spark, tables(**{**league_rows, "matches_raw": league_rows["matches_raw"][::-1]}))) == first
 
 
 def test_matches_after_the_cut_teach_the_models_nothing(spark, tables):
@@ -177,3 +197,10 @@ def test_planted_price_faults_are_found_and_a_dear_sportsbook_is_not_one(spark,
     screened = dict(rows_of(models.closing_moneyline_screened(spark, source), "odds_event_id", "home_odds"))
     assert screened["extra zero"] == pytest.approx((200 + 200 + 120) / 3, abs=5)
     assert screened["7"] == pytest.approx((200 + 200 + 200 + 120) / 4, abs=5)
+
+
+def test_every_usable_price_gets_one_verdict(spark, awkward_folder):
+    needed = ["price_id", "odds_price", "odds_event_id", "participant_name", "sportsbook_id", "market_id"]
+    usable = [line[:2] for line in stated_rows("stg_odds_market_lines", awkward_folder, *needed) if all(line)]
+    verdicts = models.price_anomaly_model(spark, awkward_folder).dropna(subset=["verdict"])
+    assert rows_of(verdicts, "price_id", "odds_price") == usable

@@ -23,11 +23,6 @@ WITH_SPLIT_GROUPS = [
 ]
 
 
-@pytest.fixture(scope="module", params=["awkward_folder", "sample_folder"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def results(request, spark, folder):
     """The selected queries, run side by side: on tables this small each keeps only one core busy."""
