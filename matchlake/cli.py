@@ -88,12 +88,14 @@ def _refresh(lake: Lake, options: argparse.Namespace) -> bool:
 
 def _query(lake: Lake, options: argparse.Namespace) -> bool:
     """Run a diagnostic, an analysis or a model."""
-    rows = QUERIES[options.name](lake.spark, lake)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        _show(rows)
-    return True
+    return _deliver(QUERIES[options.name](lake.spark, lake), options.output)
+
+
+def _sql(lake: Lake, options: argparse.Namespace) -> bool:
+    """Run SQL over the lake's tables, with the library's functions."""
+    lake.attach()
+    register_sql_functions(lake.spark)
+    return _deliver(lake.spark.sql(options.statement), options.output)
 
 
 def _watch(lake: Lake, options: argparse.Namespace) -> bool:
@@ -107,6 +109,14 @@ def _stream(lake: Lake, options: argparse.Namespace) -> bool:
     return _run_live(*open_live_table(lake, options.table), options.every)
 
 
+def _deliver(rows: DataFrame, output: str | None) -> bool:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+    return True
+
+
 def _run_live(job: LiveJob, stream: DataFrame, every: str | None) -> bool:
     if every:
         job.start(stream, processingTime=every).awaitTermination()
@@ -138,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     parsers = {}
-    for command in (_seed, _ingest, _transform, _update, _test, _refresh, _query, _watch, _stream):
+    for command in (_seed, _ingest, _transform, _update, _test, _refresh, _query, _sql, _watch, _stream):
         parsers[command] = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         parsers[command].set_defaults(command=command)
 
@@ -147,10 +157,12 @@ def _parser() -> argparse.ArgumentParser:
     parsers[_transform].add_argument("--quarantine", action="store_true", help="set aside rows without a key first")
     parsers[_transform].add_argument("--strict-types", action="store_true", help="stop if any value is unreadable")
     parsers[_query].add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
-    parsers[_query].add_argument("--output", help="a new Parquet folder for the whole result")
+    parsers[_sql].add_argument("statement")
     parsers[_stream].add_argument("table", choices=LIVE_TABLES)
     for command in (_ingest, _refresh, _watch):
         parsers[command].add_argument("inbox", help="the folder into which collectors drop files")
+    for command in (_query, _sql):
+        parsers[command].add_argument("--output", help="a new Parquet folder for the whole result")
     for command in (_watch, _stream):
         parsers[command].add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     return parser

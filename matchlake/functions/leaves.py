@@ -39,5 +39,5 @@ def as_time(leaf: Column) -> Column:
 
 
 def _as_integer(leaf: Column, width: str) -> Column:
-    # Decimals round exactly where a double would lose the low bits of a long id.
+    # A decimal stays exact where a double would lose the low bits of a long id.
     return F.coalesce(leaf.try_cast(width), leaf.try_cast("decimal(38,0)").try_cast(width))

@@ -38,8 +38,8 @@ def odds_recalibration(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def price_anomaly_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Every current price judged OK, STALE, DISPUTED or MISTYPED by its sportsbook's learned habits."""
-    return anomalies.judge_prices(*Relations(spark, source).get("stg_odds_market_lines", "price_updates"))
+    """Every current price rated OK, STALE, DISPUTED or MISTYPED by its sportsbook's learned habits."""
+    return anomalies.assess_prices(*Relations(spark, source).get("stg_odds_market_lines", "price_updates"))
 
 
 def closing_moneyline_screened(spark: SparkSession, source: Source) -> DataFrame:

@@ -29,7 +29,7 @@ def screen_bronze(tables: Mapping[Feed, DataFrame], lake: Lake) -> Screening:
     The sound rows keep their table's columns, so staging can be run on them instead. They are a
     filter on bronze, not a copy of it.
     """
-    judged = {feed: with_fault(rows, feed) for feed, rows in tables.items()}
+    checked = {feed: with_fault(rows, feed) for feed, rows in tables.items()}
     faulty = union_all(
         rows.dropna(subset=["reason"]).select(
             F.lit(feed.table).alias("source_table"),
@@ -38,9 +38,9 @@ def screen_bronze(tables: Mapping[Feed, DataFrame], lake: Lake) -> Screening:
             "reason",
             "data",
         )
-        for feed, rows in judged.items()
+        for feed, rows in checked.items()
     )
-    sound = {feed.table: rows.where(F.col("reason").isNull()).drop("reason") for feed, rows in judged.items()}
+    sound = {feed.table: rows.where(F.col("reason").isNull()).drop("reason") for feed, rows in checked.items()}
     for table, rows in sound.items():
         rows.createOrReplaceTempView(f"{table}_sound")
     return Screening(lake.publish(UTIL, "quarantine", faulty), sound)

@@ -27,7 +27,7 @@ def disagreements(links: DataFrame, events: DataFrame) -> DataFrame:
     # Two joins instead of a full outer one, in which the many matches without event could not be split.
     linked = lookup(links, event_side, ["odds_event_id"])
     unlinked = exclude(event_side, links.select("odds_event_id"))
-    judged = union_all([linked, unlinked]).select(
+    checked = union_all([linked, unlinked]).select(
         "match_id",
         "odds_event_id",
         finding.alias("finding"),
@@ -38,7 +38,7 @@ def disagreements(links: DataFrame, events: DataFrame) -> DataFrame:
         "home_goals",
         "away_goals",
     )
-    return judged.dropna(subset=["finding"])
+    return checked.dropna(subset=["finding"])
 
 
 def coverage_gaps(evaluated: DataFrame, events: DataFrame, prices: DataFrame) -> DataFrame:

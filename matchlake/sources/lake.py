@@ -8,11 +8,12 @@ from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.session import apply_defaults
 from matchlake.sources import files, scratch
 from matchlake.sources.bronze import Bronze
-from matchlake.sources.feeds import INPUTS, Feed
+from matchlake.sources.feeds import FEEDS, INPUTS, Feed
 from matchlake.sources.tables import Table
 
 SILVER, GOLD, UTIL = "silver", "gold", "util"
@@ -62,11 +63,26 @@ class Lake:
         """Replace a table whole, point the view `<schema>.<name>` at it, and read it back."""
         table = self.table(layer, name)
         table.replace(rows)
+        self._point_view(layer, name, table)
+        return table.read()
+
+    def attach(self) -> None:
+        """Make the lake queryable in SQL from a session whose catalog does not know it yet.
+
+        Bronze tables become temporary views with `data` as VARIANT, so that `data:homeTeam.name` works.
+        """
+        for feed in FEEDS:
+            self.read_input(feed.table).withColumn("data", F.try_parse_json("data")).createOrReplaceTempView(feed.table)
+        for layer in (SILVER, GOLD, UTIL):
+            for path in files.matching(self.spark, self.path(layer, "*")):
+                if (table := Table(self.spark, path)).exists():
+                    self._point_view(layer, path.rpartition("/")[2], table)
+
+    def _point_view(self, layer: str, name: str, table: Table) -> None:
         schema, folder = self.schema(layer), table.folder(table.commits()[-1])
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :home", {"home": f"{self.root}/{schema}"})
         with _view_locks[schema, name]:
             self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{folder}`")
-        return table.read()
 
 
 # What a job reads: a lake, a folder that holds `<table>.parquet` for each input, or DataFrames by name.

@@ -29,7 +29,7 @@ def test_from_landed_files_to_gold(spark, tmp_path, capsys):
     assert run("watch", inbox) == 0
     assert run("transform", "stg_matches") == 0
     assert run("test") == 1
-    assert run("transform", "--quarantine") == 0
+    assert run("transform", "--quarantine", "--strict-types") == 0
     assert run("test") == 0
     assert rows_of(spark.sql(evaluation)) == [(-150.0, False, 1)]
 
@@ -39,3 +39,7 @@ def test_from_landed_files_to_gold(spark, tmp_path, capsys):
     capsys.readouterr()
     assert run("stream", "daily_competition") == 0
     assert "2025-01-10" in capsys.readouterr().out
+
+    spark.sql("DROP VIEW gold.dim_team")
+    assert run("sql", "SELECT data:area.name::string FROM teams_raw JOIN gold.dim_team ON team_id = data:id::long") == 0
+    assert "Woodland" in capsys.readouterr().out
