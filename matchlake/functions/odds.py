@@ -26,9 +26,9 @@ def implied_probability(price: Column) -> Column:
 
 
 def price_at(probability: Column) -> Column:
-    """The whole price that implies `probability`."""
-    against = (1 - probability) / probability
-    return F.round(F.when(against >= 1, 100 * against).otherwise(-100 / against)).try_cast("int")
+    """The whole price that implies `probability`; null for a certainty."""
+    against, on = F.try_divide(1 - probability, probability), F.try_divide(probability, 1 - probability)
+    return F.round(100 * F.when(probability <= 0.5, against).otherwise(-on)).try_cast("int")
 
 
 def payout(price: Column) -> Column:

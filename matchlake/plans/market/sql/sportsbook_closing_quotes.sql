@@ -18,9 +18,9 @@ SELECT
     last(odds_price ORDER BY price_id) FILTER (side = 'home') AS home_price,
     last(odds_price ORDER BY price_id) FILTER (side = 'away') AS away_price,
     last(odds_price ORDER BY price_id) FILTER (side = 'draw') AS draw_price,
-    if(home_price < 0, -home_price, 100) / (abs(home_price::DOUBLE) + 100) AS home_implied_prob,
-    if(away_price < 0, -away_price, 100) / (abs(away_price::DOUBLE) + 100) AS away_implied_prob,
-    if(draw_price < 0, -draw_price, 100) / (abs(draw_price::DOUBLE) + 100) AS draw_implied_prob,
+    if(home_price < 0, -home_price::DOUBLE, 100) / (abs(home_price::DOUBLE) + 100) AS home_implied_prob,
+    if(away_price < 0, -away_price::DOUBLE, 100) / (abs(away_price::DOUBLE) + 100) AS away_implied_prob,
+    if(draw_price < 0, -draw_price::DOUBLE, 100) / (abs(draw_price::DOUBLE) + 100) AS draw_implied_prob,
     home_implied_prob + away_implied_prob + draw_implied_prob AS overround
 FROM sides
 GROUP BY odds_event_id, sportsbook_id

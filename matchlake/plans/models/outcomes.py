@@ -14,6 +14,7 @@ FORM_GAPS = ("points_gap", "goals_gap")
 FEATURES = ("home_market", "away_market", "unpriced", *FORM_GAPS, *(f"unpriced_{gap}" for gap in FORM_GAPS))
 PROBABILITIES = [f"{side}_prob" for side in OUTCOMES]
 PENALTY = 4.0
+MAX_BALANCE = 5.0
 
 
 def examples(evaluated: DataFrame, form: DataFrame) -> DataFrame:
@@ -23,7 +24,9 @@ def examples(evaluated: DataFrame, form: DataFrame) -> DataFrame:
     says far more about a match that has no odds than about one whose odds already reflect it.
     """
     weight = F.when(F.col("match_location") == HOME, 1).otherwise(-1) / FORM_MATCHES
-    goal_balance = F.col("matches_before") * (F.col("avg_goals_for") - F.col("avg_goals_against"))
+    # Squashed, so that one mistyped score cannot outweigh all other examples.
+    per_match = MAX_BALANCE * F.tanh((F.col("avg_goals_for") - F.col("avg_goals_against")) / MAX_BALANCE)
+    goal_balance = F.col("matches_before") * per_match
     gaps = form.groupBy("match_id").agg(
         F.sum(weight * F.col("points_before")).alias("points_gap"), F.sum(weight * goal_balance).alias("goals_gap")
     )

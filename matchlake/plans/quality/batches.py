@@ -1,4 +1,4 @@
-"""What each polling run brought into bronze."""
+"""What the polling runs brought into bronze, and what they missed."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions import clock
+from matchlake.functions.football import FINISHED
 from matchlake.functions.leaves import as_long, as_text
 from matchlake.operators.joins import union_all
 from matchlake.operators.parsing import Field, read_fields
@@ -17,6 +18,9 @@ from matchlake.sources.scratch import materialize
 
 BATCH = ["source_table", "batch_id"]
 
+# The statuses of matches for which no result is due.
+CALLED_OFF = ("POSTPONED", "CANCELLED", "AWARDED")
+
 
 def batch_audit(tables: Mapping[Feed, DataFrame], late_after_hours: int = 1) -> DataFrame:
     """Rows, records, first-time records, loads and late rows of every batch of every table."""
@@ -47,6 +51,24 @@ def batch_audit(tables: Mapping[Feed, DataFrame], late_after_hours: int = 1) ->
     )
 
 
+def overdue_matches(matches: DataFrame, matches_raw: DataFrame, lookback_days: int = 1) -> DataFrame:
+    """The matches that still lack a result although their day lies before the window of the latest poll.
+
+    Regular polls will not ask for those days again, so these matches stay open until they are fetched.
+    """
+    polled_at = clock.compact_time(F.col("batch_id"))
+    latest_poll = matches_raw.select("batch_id").distinct().agg(F.max(polled_at).cast("date")).first()[0]
+    status = F.col("match_status")
+    has_result = (status == FINISHED) & F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
+    age = F.date_diff(F.lit(latest_poll), F.col("match_at_utc").cast("date"))
+    return (
+        matches.dropna(subset=["match_id"])
+        .where((age > lookback_days) & (status.isNull() | ~(has_result | status.isin(*CALLED_OFF))))
+        .select("match_id", "competition", "match_at_utc", status, polled_at.alias("last_polled_at"))
+        .withColumn("days_since_kickoff", age)
+    )
+
+
 def _record_ids(rows: DataFrame, feed: Feed) -> DataFrame:
     ids = read_fields(rows, [Field("record_id", feed.record_id, as_text if feed is ODDS else as_long)], LINEAGE)
     return ids.withColumns({"source_table": F.lit(feed.table), "record_id": F.col("record_id").cast("string")})

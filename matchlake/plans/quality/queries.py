@@ -44,12 +44,23 @@ def bronze_batch_audit(spark: SparkSession, source: Source) -> DataFrame:
     return batches.batch_audit(_bronze(spark, source))
 
 
+def overdue_results(spark: SparkSession, source: Source, lookback_days: int = 1) -> DataFrame:
+    """The matches whose result the polls have missed, and that must be fetched again."""
+    return batches.overdue_matches(*Relations(spark, source).get("stg_matches", "matches_raw"), lookback_days)
+
+
 def feed_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The fixtures that only one feed has, and those on whose score or kick-off the feeds disagree."""
     relations = Relations(spark, source).sharing("odds_events_latest", "nearest_links")
     return reconciliation.disagreements(*relations.get("nearest_links", "odds_events_latest"))
 
 
+def swapped_fixtures(spark: SparkSession, source: Source) -> DataFrame:
+    """The unlinked matches that the odds feed lists with home and away the other way about."""
+    relations = Relations(spark, source).sharing("odds_events_latest")
+    return reconciliation.swapped_sides(*relations.get("nearest_links", "odds_events_latest"))
+
+
 def odds_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Why each played match without complete odds has none."""
     relations = Relations(spark, source).sharing("stg_odds_market_lines")

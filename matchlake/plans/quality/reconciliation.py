@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.football import FINISHED
 from matchlake.functions.odds import FINAL, MONEYLINE
 from matchlake.operators.joins import exclude, lookup, union_all
-from matchlake.plans.warehouse.linking import LINK, event_team_names
+from matchlake.plans.warehouse.linking import LINK, event_team_names, with_nearest_event
 
 
 def disagreements(links: DataFrame, events: DataFrame) -> DataFrame:
@@ -41,6 +41,14 @@ def disagreements(links: DataFrame, events: DataFrame) -> DataFrame:
     return checked.dropna(subset=["finding"])
 
 
+def swapped_sides(links: DataFrame, events: DataFrame) -> DataFrame:
+    """The matches without an event that would have one if home and away changed places."""
+    unlinked = links.where(F.col("candidates") == 0)
+    match = ["match_id", "competition", "match_at_utc", "home_team_name", "away_team_name"]
+    turned = with_nearest_event(unlinked.select(*match, *reversed(LINK)).toDF(*match, *LINK), events)
+    return turned.where(F.col("candidates") > 0).select(*match, "odds_event_id", "odds_event_at_utc")
+
+
 def coverage_gaps(evaluated: DataFrame, events: DataFrame, prices: DataFrame) -> DataFrame:
     """For each played match without complete odds, the first broken link from its names to closing prices."""
     moneylines = (

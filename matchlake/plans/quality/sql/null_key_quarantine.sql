@@ -7,7 +7,7 @@ SELECT
     CASE
         WHEN json_type(payload) IS DISTINCT FROM 'OBJECT' THEN 'NO_PAYLOAD'
         WHEN source_table <> 'odds_raw'
-            THEN if(regexp_full_match(payload ->> '$.id', '[+-]?\d{1,18}(\.0*)?'), NULL, 'NO_ID')
+            THEN if(TRY_CAST(payload ->> '$.id' AS BIGINT) = TRY_CAST(payload ->> '$.id' AS DOUBLE), NULL, 'NO_ID')
         WHEN (payload ->> '$.event_id') IS NULL THEN 'NO_ID'
         WHEN len(json_extract(payload, '$.teams[*]')) = 0 THEN 'NO_TEAMS'
         WHEN list_bool_or([

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ def run_suite(relations: Relations) -> Report:
             if expectations.relation in _READ_BY_OTHERS:
                 relations.sharing(expectations.relation)
             return expectations.evaluate(relations[expectations.relation])
-        except (PySparkException, FileNotFoundError) as error:
+        except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
             logger.error("Cannot test %s: %s", expectations.relation, error)
             return expectations.not_evaluated(relations.spark)
 

@@ -143,9 +143,10 @@ class MergedTable(Table):
         ever_matched = KeySet.of(wanted.pick(versions).select(*self.keys))
         return wanted.pick(self._merge(ever_matched.pick(versions)))
 
-    def compact_if_due(self, after: int = COMPACT_AFTER) -> None:
+    def compact_if_due(self) -> None:
+        """Fold the commits into one if there are too many."""
         tags = self.tags()
-        if len(tags) > after:
+        if len(tags) > COMPACT_AFTER:
             self.replace(self.read(), tags[-1])
 
 
@@ -172,8 +173,9 @@ class GroupedTable(Table):
             .drop(COMMIT, WITHDRAWN, "newest_commit")
         )
 
-    def compact_if_due(self, after: int = COMPACT_AFTER) -> None:
-        if len(self.commits()) > after:
+    def compact_if_due(self) -> None:
+        """Fold the commits into one if there are too many."""
+        if len(self.commits()) > COMPACT_AFTER:
             self.replace(self.read().withColumn(WITHDRAWN, F.lit(False)))
 
 

@@ -71,6 +71,7 @@ def interrupt(job, stream, monkeypatch):
 
 @pytest.mark.parametrize("name", [name for name in LIVE_TABLES if name != "price_move_alerts"])
 def test_a_live_table_equals_its_batch_result(spark, arrive, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("matchlake.sources.tables.COMPACT_AFTER", 1)
     given = awkward.tables(seed=2)
     folder = write_tables(tmp_path, **given)
     job_type, feeds, seeds = LIVE_TABLES[name]

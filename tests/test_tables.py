@@ -46,26 +46,28 @@ def test_files_without_their_marker_are_never_read(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
-def test_a_merged_table_ignores_order_and_repeats_and_survives_compaction(spark, tmp_path):
+def test_a_merged_table_ignores_order_and_repeats_and_survives_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("matchlake.sources.tables.COMPACT_AFTER", 2)
     table = MergedTable(spark, str(tmp_path), ["id"], partial(top_per_key, keys=["id"], order=[F.desc("version")]))
     for rows in ([(1, 2, "new"), (2, 1, "old")], [(1, 1, "old")], [(2, 1, "old"), (3, 1, "new")]):
         table.upsert(spark.createDataFrame(rows, ["id", "version", "shelf"]))
     assert rows_of(table.read_matching(KeySet.of(spark.createDataFrame([("old",)], ["shelf"])))) == [(2, 1, "old")]
     expected = [(1, 2, "new"), (2, 1, "old"), (3, 1, "new")]
     assert rows_of(table.read()) == expected
-    table.compact_if_due(after=2)
+    table.compact_if_due()
     assert len(table.commits()) == 1
     assert rows_of(table.read()) == expected
 
 
 @pytest.mark.parametrize("compact_after", [1, 100])
-def test_groups_are_replaced_and_withdrawn(spark, tmp_path, compact_after):
+def test_groups_are_replaced_and_withdrawn(spark, tmp_path, monkeypatch, compact_after):
+    monkeypatch.setattr("matchlake.sources.tables.COMPACT_AFTER", compact_after)
     table = GroupedTable(spark, str(tmp_path), ["key"])
     for contents in ({"a": [1, 2], "b": [3], None: [4], "c": [5]}, {"a": [6], "b": []}, {None: [7, 8]}):
         groups = spark.createDataFrame([(key,) for key in contents], "key string")
         rows = [(key, value) for key, values in contents.items() for value in values]
         table.replace_groups(groups, spark.createDataFrame(rows, "key string, value int"))
-        table.compact_if_due(compact_after)
+        table.compact_if_due()
     assert rows_of(table.read()) == [(None, 7), (None, 8), ("a", 6), ("c", 5)]
 
 
