@@ -33,6 +33,7 @@ SHOWN_ROWS = 50
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("matchlake").setLevel(logging.INFO)

@@ -32,6 +32,7 @@ class Report:
         return self.failures == 0
 
     def raise_if_failed(self) -> Report:
+        """Raise `DataQualityError` if there are failures."""
         if not self.passed:
             raise DataQualityError(f"{self.subject}: {self.failures}")
         return self

@@ -24,6 +24,7 @@ class KeySet:
 
     @classmethod
     def of(cls, rows: DataFrame) -> KeySet:
+        """The distinct `rows` as keys."""
         # The extremes travel as text, which no time zone can shift.
         measures = {"low": F.min, "high": F.max, "null": lambda column: F.bool_or(column.isNull())}
         keys, found = materialize_measured(

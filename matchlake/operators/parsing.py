@@ -27,6 +27,7 @@ class Field(NamedTuple):
     read: Callable[[Column], Column] = as_text
 
     def of(self, parent: str = PAYLOAD) -> Column:
+        """The typed value, from the parsed object in the column `parent`."""
         return self.read(F.col(f"{parent}.{self.path}")).alias(self.name)
 
 

@@ -33,6 +33,7 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
+        """Materialize `rows`, and slice the groups that turn out to be hot."""
         rows, hot, parts = measure_skew(rows, keys)
         if hot is None:
             return cls(rows, keys, order, sliced=False)
@@ -46,9 +47,11 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with all columns added so far."""
         return self.frame.drop(_SLICE)
 
     def where(self, condition: Column) -> OrderedGroups:
+        """Keep some rows; later steps see only these as neighbours."""
         return replace(self, frame=self.frame.where(condition))
 
     def numbered(self, name: str) -> OrderedGroups:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions.clock import epoch_micros
@@ -34,49 +34,13 @@ def with_nearest(
     """
     rows = materialize(rows)
     reach = tolerance // timedelta(microseconds=1)
-    width = max(_STRETCH * reach, 1)
-    at, stretch = F.col("_at"), F.col("_stretch")
-
-    def start(micros):
-        return micros - F.pmod(micros, F.lit(width))
-
-    asked = (
-        rows.dropna(subset=[*keys, row_time])
-        .select(*keys, row_time, epoch_micros(F.col(row_time)).alias("_at"))
-        .withColumn("_stretch", start(at))
-    )
-    offered = (
-        targets.dropna(subset=[*keys, target_time, target_id])
-        .select(*keys, target_id, target_time, epoch_micros(F.col(target_time)).alias("_at"))
-        .withColumn("_stretch", F.explode(F.sequence(start(at - reach), start(at + reach), F.lit(width))))
-    )
-    instants = (
-        union_all([asked, offered])
-        .groupBy(*keys, stretch, at)
-        .agg(F.count(target_id).alias("_targets"), *(F.min(c).alias(c) for c in (row_time, target_id, target_time)))
-    )
-
-    forwards, backwards = (Window.partitionBy(*keys, stretch).orderBy(way) for way in (at.asc(), at.desc()))
-    target = F.when(F.col("_targets") > 0, F.struct(at, target_id, target_time))
-
-    def targets_up_to(offset):
-        return F.coalesce(F.sum("_targets").over(forwards.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
-
-    def neighbour(way):
-        found = F.last(target, ignorenulls=True).over(way.rowsBetween(Window.unboundedPreceding, 0))
-        gap = F.abs(found["_at"] - at)
-        return F.when(gap <= reach, F.struct(gap.alias("gap"), *(found[c].alias(c) for c in (target_id, target_time))))
-
-    answers = instants.select(
-        *keys,
-        row_time,
-        F.least(neighbour(forwards), neighbour(backwards)).alias("_nearest"),
-        (targets_up_to(reach) - targets_up_to(-reach - 1)).alias("candidates"),
-    ).where(F.col(row_time).isNotNull() & (F.col("candidates") > 0))
-    return lookup(rows, answers, [*keys, row_time]).select(
+    asked = rows.select(*keys, F.col(row_time).alias("_time")).dropna()
+    offered = targets.select(*keys, F.col(target_time).alias("_time"), F.col(target_id).alias("_id")).dropna()
+    answers = _nearest_on_timeline(_timeline(asked, offered, keys, reach), keys, reach)
+    return lookup(rows, answers.withColumnRenamed("_time", row_time), [*keys, row_time]).select(
         *rows.columns,
-        f"_nearest.{target_id}",
-        f"_nearest.{target_time}",
+        F.col("_nearest.id").alias(target_id),
+        F.col("_nearest.time").alias(target_time),
         F.coalesce("candidates", F.lit(0)).alias("candidates"),
     )
 
@@ -97,3 +61,47 @@ def with_previous(
     is_history = F.col("_state").isNotNull()
     groups = OrderedGroups.of(timeline, keys, [time, is_history])
     return groups.running_max({name: F.col("_state")}).rows.where(~is_history).drop("_state")
+
+
+def _timeline(asked: DataFrame, offered: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """One row per key, stretch and instant: whether it was `_asked`, its `_targets` and their least `_id`."""
+    width = F.lit(max(_STRETCH * reach, 1))
+
+    def stretch(offset: int) -> Column:
+        micros = epoch_micros(F.col("_time")) + offset
+        return micros - F.pmod(micros, width)
+
+    questions = asked.withColumn("_stretch", stretch(0))
+    targets = offered.withColumn("_stretch", F.explode(F.sequence(stretch(-reach), stretch(reach), width)))
+    return (
+        union_all([questions, targets])
+        .groupBy(*keys, "_stretch", "_time")
+        .agg(
+            F.bool_or(F.col("_id").isNull()).alias("_asked"),
+            F.count("_id").alias("_targets"),
+            F.min("_id").alias("_id"),
+        )
+        .withColumn("_at", epoch_micros(F.col("_time")))
+    )
+
+
+def _nearest_on_timeline(timeline: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """The `_nearest` target and the number of `candidates` of each asked instant that has any."""
+    at = F.col("_at")
+    forwards, backwards = (Window.partitionBy(*keys, "_stretch").orderBy(way) for way in (at.asc(), at.desc()))
+
+    def targets_up_to(offset: int) -> Column:
+        return F.coalesce(F.sum("_targets").over(forwards.rangeBetween(Window.unboundedPreceding, offset)), F.lit(0))
+
+    def last_passed(way: WindowSpec) -> Column:
+        target = F.when(F.col("_targets") > 0, F.struct(at, "_id", "_time"))
+        found = F.last(target, ignorenulls=True).over(way.rowsBetween(Window.unboundedPreceding, 0))
+        gap = F.abs(found["_at"] - at)
+        return F.when(gap <= reach, F.struct(gap.alias("gap"), found["_id"].alias("id"), found["_time"].alias("time")))
+
+    nearest = F.least(last_passed(forwards), last_passed(backwards))
+    return (
+        timeline.withColumns({"_nearest": nearest, "candidates": targets_up_to(reach) - targets_up_to(-reach - 1)})
+        .where(F.col("_asked") & (F.col("candidates") > 0))
+        .select(*keys, "_time", "_nearest", "candidates")
+    )

@@ -41,9 +41,7 @@ RELATIONS = {
     "stg_matches": Relation(staging.current_matches, ["match_versions"], SILVER),
     "stg_teams": Relation(staging.current_teams, ["team_versions"], SILVER),
     "stg_odds_events": Relation(staging.greatest_event_values, ["event_snapshots"], SILVER),
-    "stg_odds_market_lines": Relation(
-        staging.market_lines, ["quotes", "map_participants"], SILVER, ["market_id", "odds_event_id"]
-    ),
+    "stg_odds_market_lines": Relation(staging.market_lines, ["quotes", "map_participants"], SILVER, ["market_id"]),
     "int_team_mapping": Relation(lambda team_map: team_map, ["map_teams"], SILVER),
     "int_matches_normalized": Relation(linking.normalized_matches, ["stg_matches", "int_team_mapping"], SILVER),
     "int_matches_with_odds": Relation(
@@ -52,7 +50,10 @@ RELATIONS = {
     "closing_moneyline": Relation(facts.average_closing_odds, ["stg_odds_market_lines", "stg_odds_events"]),
     "fct_matches": Relation(facts.match_facts, ["int_matches_with_odds"], GOLD, ["competition", "match_at_pl"]),
     "fct_match_vs_odds": Relation(
-        facts.matches_against_odds, ["int_matches_with_odds", "closing_moneyline"], GOLD, shares=["stg_odds_events"]
+        facts.matches_against_odds,
+        ["int_matches_with_odds", "closing_moneyline"],
+        GOLD,
+        shares=["stg_odds_events", "int_matches_with_odds"],
     ),
     "fct_team_match_stats": Relation(
         facts.team_match_stats, ["int_matches_with_odds"], GOLD, ["competition", "match_id"]
@@ -92,6 +93,7 @@ class Relations:
         return self._get(name, shared=False)
 
     def get(self, *names: str) -> list[DataFrame]:
+        """Several relations at once."""
         return [self[name] for name in names]
 
     def sharing(self, *names: str) -> Relations:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from matchlake.functions import clock, football, odds
@@ -75,21 +75,17 @@ def matches_against_odds(linked: DataFrame, closing_odds: DataFrame) -> DataFram
 
     A match with k events has k equal rows in the match fact, and each of them is set against all k
     events. Repeating every linked row k times gives those rows without joining the fact to itself.
+    A match without an id is paired with nothing.
     """
-    match_id = F.col("match_id")
-    events = F.count("*").over(Window.partitionBy(match_id))
-    paired = linked.withColumns(
-        {
-            "odds_event_id": F.when(match_id.isNotNull(), F.col("odds_event_id")),
-            "copies": F.when(match_id.isNotNull(), events).otherwise(1),
-        }
-    )
+    identified = F.col("match_id").isNotNull()
+    repeats = linked.where(identified).groupBy("match_id").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    paired = linked.withColumn("odds_event_id", F.when(identified, F.col("odds_event_id")))
     prices = {side: F.col(f"{side}_odds") for side in OUTCOMES}
     actual = football.match_result(F.col("home_score"), F.col("away_score"))
     predicted = odds.favourite(**prices)
     return (
-        lookup(paired, closing_odds, ["odds_event_id"])
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        lookup(lookup(paired, repeats, ["match_id"]), closing_odds, ["odds_event_id"])
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))))
         .select(
             "match_id",
             "competition",

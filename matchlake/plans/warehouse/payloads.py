@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +96,7 @@ def event_snapshots(odds_raw: DataFrame) -> DataFrame:
     """One typed row per snapshot that lists teams, with its home and away side as columns."""
     teams = F.col(f"{PAYLOAD}.teams")
 
-    def of_side(side: str, read) -> Column:
+    def of_side(side: str, read: Callable[[Column], Column]) -> Column:
         return F.array_max(F.transform(teams, lambda team: F.when(as_flag(team[f"is_{side}"]), read(team))))
 
     shape = shape_of((field.path for field in (*EVENT_FIELDS, *EVENT_STATE_FIELDS)), EVENT_TEAMS)
@@ -147,7 +147,7 @@ def markets_shape(price_paths: Sequence[str], columns: Sequence[str] = (), leaf:
 def price_entries(markets: Column) -> Column:
     """All entries of all `prices` objects of one payload, as one array of `key` and `value`."""
 
-    def gather(parents: Column, children) -> Column:
+    def gather(parents: Column, children: Callable[[Column], Column]) -> Column:
         return F.flatten(F.array_compact(F.transform(parents, children)))
 
     participants = gather(markets, lambda market: market["participants"])

@@ -29,6 +29,7 @@ class Feed:
 
     @property
     def columns(self) -> list[str]:
+        """The columns that every bronze table of this feed has."""
         return ["data", *self.envelope, "loaded_at"]
 
     @property

@@ -44,6 +44,7 @@ class Lake:
         return cls(spark, scratch.new_path(spark, "lake"), "adhoc")
 
     def schema(self, layer: str) -> str:
+        """This target's name for a layer, both in the catalog and as a folder."""
         return layer if self.target == PRODUCTION else f"{self.target}_{layer}"
 
     def path(self, layer: str, name: str) -> str:

@@ -68,6 +68,7 @@ class Table:
         return [_tag(name) for name in self.commits()]
 
     def read(self) -> DataFrame:
+        """The current contents."""
         return self._scan(self.commits()).drop(COMMIT)
 
     def read_tagged(self, tag: str) -> DataFrame:
@@ -75,9 +76,11 @@ class Table:
         return self._scan([name for name in self.commits() if _tag(name) == tag]).drop(COMMIT)
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
+        """Make `rows` the whole table, all at once."""
         self._write(rows, FULL, tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
+        """Add `rows`, all or none."""
         self._write(rows, APPEND, tag)
 
     def _folders(self) -> list[str]:
