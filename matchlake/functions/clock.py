@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The zone of all `_pl` columns.
 LOCAL_ZONE = "Europe/Warsaw"
 
 

@@ -20,6 +20,7 @@ from matchlake.operators.prefix_filter import able_to_reach_bar
 from matchlake.operators.skew import spread
 from matchlake.sources.scratch import materialize, materialize_measured
 
+# The confidence of two names that are equal, and of two of which one contains the other.
 EQUAL_CONFIDENCE, CONTAINED_CONFIDENCE = 100, 95
 
 

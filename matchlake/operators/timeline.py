@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from matchlake.functions.clock import epoch_micros
 from matchlake.operators.joins import lookup, union_all
 from matchlake.operators.sequences import OrderedGroups
-from matchlake.sources.scratch import materialize
 
 # The timeline is cut into stretches of this many tolerances; targets near an end also join the next.
 _STRETCH = 4
@@ -30,9 +29,9 @@ def with_nearest(
 
     A candidate lies at most `tolerance` before or after the row. Ties go to the smallest id, and
     nulls never match. Both sides are first reduced to distinct instants, so a window holds only the
-    instants of one key in a few days, however many rows share them.
+    instants of one key in a few days, however many rows share them. `rows` is read twice; where it
+    ends in a shuffle, as staged tables do, Spark reuses that shuffle.
     """
-    rows = materialize(rows)
     reach = tolerance // timedelta(microseconds=1)
     asked = rows.select(*keys, F.col(row_time).alias("_time")).dropna()
     offered = targets.select(*keys, F.col(target_time).alias("_time"), F.col(target_id).alias("_id")).dropna()

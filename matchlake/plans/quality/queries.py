@@ -57,15 +57,14 @@ def feed_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 def swapped_fixtures(spark: SparkSession, source: Source) -> DataFrame:
     """The unlinked matches that the odds feed lists with home and away the other way about."""
-    relations = Relations(spark, source).sharing("odds_events_latest")
+    relations = Relations(spark, source).sharing("odds_events_latest", "nearest_links")
     return reconciliation.swapped_sides(*relations.get("nearest_links", "odds_events_latest"))
 
 
 def odds_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Why each played match without complete odds has none."""
-    relations = Relations(spark, source).sharing("stg_odds_market_lines")
-    evaluated, events, prices = relations.get("evaluated_matches", "odds_events_latest", "stg_odds_market_lines")
-    return reconciliation.coverage_gaps(evaluated, events, prices)
+    inputs = Relations(spark, source).get("evaluated_matches", "odds_events_latest", "stg_odds_market_lines")
+    return reconciliation.coverage_gaps(*inputs)
 
 
 def _bronze(spark: SparkSession, source: Source) -> dict[Feed, DataFrame]:

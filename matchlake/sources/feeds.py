@@ -51,6 +51,7 @@ class Seed:
         return f"{self.source} string, {self.target} string"
 
 
+# Each feed's bronze table, file prefix, envelope field of the record, id field and routing columns.
 MATCHES = Feed("matches_raw", "matches_batch_", "match", "id", (("competition", "string"),))
 TEAMS = Feed("teams_raw", "teams_weekly_", "team", "id", (("competition", "string"),))
 ODDS = Feed("odds_raw", "odds_batch_", "event", "event_id", (("sport", "string"), ("event_date", "date")))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from matchlake.operators import blocking
 from matchlake.operators.joins import lookup
 from matchlake.operators.prefix_filter import able_to_reach_bar
+from matchlake.plans.market.queries import flat_stake_returns, match_vs_odds_strict
+from matchlake.plans.quality.queries import odds_coverage_gaps
 from matchlake.plans.relations import Relations
 from matchlake.plans.results.queries import head_to_head
 from matchlake.plans.warehouse import payloads
@@ -36,6 +38,16 @@ def test_staging_parses_once_and_reduces_before_it_shuffles(spark, awkward_folde
     assert "Python" not in text
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("query", [match_vs_odds_strict, flat_stake_returns, odds_coverage_gaps])
+def test_readers_of_one_staged_relation_share_its_parse(spark, awkward_folder, plan, configure, query, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = query(spark, awkward_folder)
+    rows.collect()
+    executed = plan(rows).partition("== Initial Plan ==")[0]
+    assert executed.count("from_json(") == len(["matches", "events", "prices"])
+
+
 def test_only_the_wanted_fields_of_a_quote_are_parsed(spark, awkward_folder, plan):
     text = plan(payloads.quotes(read_input(spark, awkward_folder, ODDS.table), ["price_id"]))
     assert "ReadSchema: struct<data:string>" in text

@@ -24,7 +24,7 @@ def test_every_name_survives_the_trip_through_csv(spark, tmp_path):
 
 def test_a_file_saved_by_a_spreadsheet_replaces_the_stored_map(spark, lake, tmp_path):
     load(lake, tmp_path, f"{HEADER}\nElm FC,Elm\n")
-    stored = load(lake, tmp_path, f'﻿{HEADER}\r\nAsh FC,Ash\r\n"Birch, FC",Birch')
+    stored = load(lake, tmp_path, f'\ufeff{HEADER}\r\nAsh FC,Ash\r\n"Birch, FC",Birch')
     assert rows_of(spark.table("dev_util.map_teams")) == [("Ash FC", "Ash"), ("Birch, FC", "Birch")]
     assert rows_of(stored[PARTICIPANT_MAP]) == [("ASH", "Ash")]
 
