@@ -35,6 +35,8 @@ class Table:
         schema: StructType | str | None = None,
         partition_by: Sequence[str] = (),
     ):
+        if files.literal(path) != path:
+            raise ValueError(f"Spark would read the table path {path!r} as a glob pattern")
         self.spark = spark
         self.path = files.qualified(spark, path)
         self._schema = schema

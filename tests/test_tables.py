@@ -29,6 +29,11 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_declared(spark, tmp_p
         Table(spark, str(tmp_path)).read()
 
 
+def test_a_path_that_looks_like_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="glob"):
+        Table(spark, str(tmp_path / "lake [old]"))
+
+
 def test_a_failed_write_leaves_the_previous_contents(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(1))
