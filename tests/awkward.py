@@ -55,6 +55,8 @@ def tables(seed: int) -> dict:
     teams = [team(name, tla=random.choice(["ABC", "XYZ"])) for name in CLUBS for _ in range(6)]
     bronze = {"matches_raw": matches, "teams_raw": teams, "odds_raw": events}
     rows = {table: _delivered(random, payloads) for table, payloads in bronze.items()}
+    rows["matches_raw"].append(row(match(99, "Ash FC", "Cédar 1899")))
+    rows["odds_raw"].append(row(event("sides swapped", "Cedar", "Ash")))
     return {**rows, "map_teams": TEAM_MAP, "map_participants": PARTICIPANT_MAP}
 
 
