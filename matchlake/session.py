@@ -11,6 +11,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Compressed JSON is dear to parse per byte, so even a small file is worth spreading out.
     "spark.sql.files.openCostInBytes": str(512 * 1024),
+    # Payloads run to many kilobytes, so the default batch of 4096 rows needs very large arrays.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # By default, reading a list of files starts one task per file only to look up its size.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A payload that repeats a key is still JSON; the last value counts.

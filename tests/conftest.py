@@ -17,6 +17,8 @@ from tests.builders import write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.driver.memory": "4g",
+        # Java 17 can give up on an allocation, with memory to spare, while codecs hold off the collector.
+        "spark.driver.extraJavaOptions": "-XX:+UnlockDiagnosticVMOptions -XX:GCLockerRetryAllocationCount=100",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
