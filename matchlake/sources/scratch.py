@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -21,6 +22,7 @@ from matchlake.sources import files
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def new_path(spark: SparkSession, label: str) -> str:
@@ -28,6 +30,11 @@ def new_path(spark: SparkSession, label: str) -> str:
     return f"{_workspace.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing has used and that outlives the current workspace."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder that takes all scratch data of the block, and is removed when the block ends."""
@@ -37,8 +44,7 @@ def workspace(spark: SparkSession, label: str) -> Iterator[str]:
         yield folder
     finally:
         _workspace.reset(token)
-        system, path = files.resolve(spark, folder)
-        system.delete(path, True)
+        _remove(spark, folder)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -50,7 +56,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = new_path(spark, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -60,6 +68,18 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
+def release(*frames: DataFrame) -> None:
+    """Remove the files behind results of `materialize` that nothing will read again. Other frames are left alone."""
+    for frame in frames:
+        if path := _stored_at.pop(frame, None):
+            _remove(frame.sparkSession, path)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    system, path = files.resolve(spark, folder)
+    system.delete(path, True)
+
+
 def _application_folder(spark: SparkSession) -> str:
     root = _shared_root(spark)
     owner = (spark.sparkContext.applicationId, root)
