@@ -58,8 +58,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("plain", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
-    docs = read_table(spark, folder, "documents")
-    found = PiiDetector.fit(synthetic_examples(spark, 8_000)).find(docs)
+    found = pii_detector(spark).find(read_table(spark, folder, "documents"))
     return found.withColumn("plain", F.filter("spans", lambda span: span.plain)).select(
         "doc_id",
         *map(count, KINDS),
@@ -92,6 +91,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def pii_detector(spark: SparkSession) -> PiiDetector:
+    """A detector trained on synthetic examples, since no table labels personal data."""
+    return PiiDetector.fit(synthetic_examples(spark, 8_000))
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model that has seen four fifths of the labels, so that the rest can measure it."""
     return ToxicityModel.fit(docs, labels.where(~_held_out()))
