@@ -11,6 +11,7 @@ those that this leaves undecided are compared with all their candidates.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -28,6 +29,9 @@ from matchlake.sources.scratch import materialize, materialize_measured, release
 # Unless told otherwise, a bucket is sliced beyond half a task's share of all entries, kept within these bounds.
 BUCKET_ROWS = (1_000, 500_000)
 
+# The first search notes this many candidates per bucket. A line that needs more is searched for again.
+FIRST_CANDIDATES = 4
+
 
 def drop_repeated_lines(
     docs: DataFrame,
@@ -119,27 +123,38 @@ class _LineIndex:
         """Every `line` that is similar to an earlier one."""
         own_slice = F.pmod(F.xxhash64("line"), F.col("slices"))
         entries = self._entries(self.lines).withColumn("slice", own_slice)
-        hopes = self._candidates(_in_buckets(entries, probes=True, indexed=True), first_only=True)
-        closest = F.min(F.struct("distance", "partner"))["partner"]
-        tried = self._verified(hopes.groupBy("line").agg(closest.alias("partner")))
-        matched = tried.where("similar").select("line")
+        candidates = self._candidates(_in_buckets(entries, probes=True, indexed=True), FIRST_CANDIDATES)
+        closest_first = F.sort_array(F.collect_set(F.struct("distance", "partner")))["partner"]
+        hopes = materialize(
+            candidates.groupBy("line").agg(closest_first.alias("partners"), F.bool_or("cut_short").alias("cut_short"))
+        )
+        matched = self._similar(hopes.select("line", F.get("partners", 0).alias("partner")))
 
-        # A line is undecided if its partner fell short, or if it has seen only one slice of a bucket.
+        # An unmatched line tries its other candidates, and looks for more if it has not seen all of a bucket.
+        unmatched = hopes.join(matched, "line", "left_anti")
+        rest = unmatched.select("line", F.explode(F.slice("partners", 2, F.size("partners"))).alias("partner"))
         sliced = _common_words(self.lines).join(broadcast_if_few(self.crowded, self.n_crowded), "word", "left_semi")
-        doubts, size = materialize_measured(
-            tried.select("line").union(sliced.select("line")).subtract(matched), lines=F.count("*")
-        )
-        if not size["lines"]:
-            return matched
-        probes, size = materialize_measured(
-            self._entries(self.lines.join(broadcast_if_few(doubts, size["lines"]), "line", "left_semi")),
-            entries=F.count("*"),
+        unfinished = hopes.where("cut_short").select("line").union(sliced.select("line")).subtract(matched)
+        unfinished, size = materialize_measured(unfinished, lines=F.count("*"))
+        if size["lines"]:
+            probes = self.lines.join(broadcast_if_few(unfinished, size["lines"]), "line", "left_semi")
+            rest = rest.union(self._all_candidates(self._entries(probes), entries))
+        return matched.union(self._similar(rest.distinct()))
+
+    def _all_candidates(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
+        """Search every slice for the `probes`, fetching only the entries that are early enough and of a fitting size."""
+        probes, size = materialize_measured(probes, entries=F.count("*"))
+        above, below = self.threshold.as_integer_ratio()
+        wanted = probes.groupBy(F.col("word").alias("wanted")).agg(
+            F.floor(F.min("size") * (above / below)).alias("shortest"),
+            F.ceil(F.max((F.col("size") - F.col("place")) * (1 + below / above) - F.col("size"))).alias("longest"),
+            F.max("line").alias("last"),
         )
-        asked = entries.join(broadcast_if_few(probes.select("word").distinct(), size["entries"]), "word", "left_semi")
+        fits = F.expr("word = wanted and size between shortest and longest and line < `last`")
+        asked = entries.join(broadcast_if_few(wanted, size["entries"]), fits, "left_semi")
         everywhere = probes.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         both = _in_buckets(asked, probes=False, indexed=True).union(_in_buckets(everywhere, probes=True, indexed=False))
-        rest = self._candidates(both, first_only=False).select("line", "partner").distinct()
-        return matched.union(self._verified(rest).where("similar").select("line"))
+        return self._candidates(both).select("line", "partner")
 
     def _entries(self, lines: DataFrame) -> DataFrame:
         """A row for each `word` in the prefix of each line, with the number of `slices` of its bucket."""
@@ -150,13 +165,15 @@ class _LineIndex:
             .fillna({"slices": 1})
         )
 
-    def _candidates(self, entries: DataFrame, first_only: bool) -> DataFrame:
-        search = partial(sketches.candidate_pairs, threshold=self.threshold, first_only=first_only)
+    def _candidates(self, entries: DataFrame, enough: float = math.inf) -> DataFrame:
+        search = partial(sketches.candidate_pairs, threshold=self.threshold, enough=enough)
         return map_partitions(entries.repartition("bucket").sortWithinPartitions("bucket"), search, sketches.CANDIDATE)
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """For each pair of `line` and `partner`, the line and whether the two are `similar`."""
+    def _similar(self, pairs: DataFrame) -> DataFrame:
+        """The `line` of each pair whose words prove it similar to its `partner`."""
         pairs, size = materialize_measured(pairs, lines=2 * F.count("*"))
+        if not size["lines"]:
+            return pairs.select("line")
         wanted = pairs.select(F.explode(F.array("line", "partner")).alias("line")).distinct()
         places = (
             self.lines.join(broadcast_if_few(wanted, size["lines"]), "line", "left_semi")
@@ -181,7 +198,7 @@ class _LineIndex:
             .select("line", (shared * (above + below) >= total * above).alias("similar"))
         )
         release(pairs, words)
-        return verdicts
+        return verdicts.where("similar").select("line")
 
 
 def _lines_of(text: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
@@ -22,7 +23,7 @@ SKETCH = (
     f"key {KEY_TYPE}, line_no int, set_low bigint, set_high bigint, size int, prefix array<int>, n_rare int, "
     "bitmaps array<binary>"
 )
-CANDIDATE = "line bigint, partner bigint, distance bigint"
+CANDIDATE = "line bigint, partner bigint, distance bigint, cut_short boolean"
 
 _PAIRS_AT_ONCE = 1 << 18
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
@@ -107,11 +108,11 @@ def sketch_lines(batch: pa.RecordBatch, levels: np.ndarray, common_level: int, t
     ]
 
 
-def candidate_pairs(entries: Iterator[pa.RecordBatch], threshold: Fraction, first_only: bool) -> Iterator[list]:
+def candidate_pairs(entries: Iterator[pa.RecordBatch], threshold: Fraction, enough: float = math.inf) -> Iterator[list]:
     """Pair each entry that `probes` with earlier `indexed` lines of its bucket that no filter rules out.
 
-    Entries arrive sorted by `bucket`. With `first_only` an entry stops at its first such line, so that a
-    large group of similar lines costs little more than its size.
+    Entries arrive sorted by `bucket`. An entry that has found `enough` lines stops and is marked as
+    `cut_short`, so that a large group of similar lines costs little more than its size.
     """
     for buckets in _whole_buckets(entries):
         numbers = np.cumsum(run_starts(buckets["bucket"].to_numpy())) << 32
@@ -127,7 +128,7 @@ def candidate_pairs(entries: Iterator[pa.RecordBatch], threshold: Fraction, firs
         low = np.searchsorted(sorted_sizes, (numbers | _shortest_partner(size, threshold))[probes])
         high = np.searchsorted(sorted_sizes, (numbers | longest)[probes], side="right")
 
-        stride = 8
+        stride, found = 8, np.zeros(len(line), dtype=np.int64)
         while (searching := low < high).any():
             probes, low, high = probes[searching], low[searching], high[searching]
             for some in np.array_split(np.arange(len(probes)), len(probes) * stride // _PAIRS_AT_ONCE + 1):
@@ -141,11 +142,12 @@ def candidate_pairs(entries: Iterator[pa.RecordBatch], threshold: Fraction, firs
                 # Positional filter for the partner. Every differing bit stands for a word that only one line has.
                 distance = sum(np.bitwise_count(lane[x] ^ lane[y]).astype(np.int16) for lane in bitmaps)
                 passed = np.flatnonzero((left[y] >= overlap) & (distance <= total - 2 * overlap))
-                if first_only:
-                    passed = passed[run_starts(asking[passed])]
-                    high[asking[passed]] = 0
-                if len(passed):
-                    yield [line[x[passed]], line[y[passed]], distance[passed]]
+                asking = asking[passed]
+                nth = found[probes[asking]] + np.arange(len(asking)) - np.searchsorted(asking, asking) + 1
+                np.add.at(found, probes[asking], 1)
+                high[asking[nth >= enough]] = 0
+                if len(passed := passed[nth <= enough]):
+                    yield [line[x[passed]], line[y[passed]], distance[passed], nth[nth <= enough] == enough]
             low, stride = low + stride, min(4 * stride, _PAIRS_AT_ONCE)
 
 

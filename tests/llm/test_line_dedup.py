@@ -61,7 +61,7 @@ def test_a_large_group_of_similar_lines_is_not_paired_off():
     count = 20_000
     same = {"bucket": 1, "size": 10, "place": 0, "bitmap": bytes(16), "probes": True, "indexed": True}
     entries = pa.table({"line": range(count), **{name: [value] * count for name, value in same.items()}})
-    found = candidate_pairs(iter(entries.to_batches(3000)), Fraction(4, 5), first_only=True)
+    found = candidate_pairs(iter(entries.to_batches(3000)), Fraction(4, 5), enough=1)
     assert sum(len(lines) for lines, *_ in found) == count - 1
 
 
