@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from matchlake.llm.arrays import offsets_of, run_starts
+from matchlake.llm.arrays import offsets_of
 from matchlake.llm.counters import count_hashes
 from matchlake.llm.documents import text_of
 from matchlake.llm.tasks import broadcast_if_few, map_partitions, pieces, prepare_executors
@@ -31,9 +31,12 @@ from matchlake.sources.scratch import materialize, materialize_measured, release
 NGRAM_LENGTHS = range(3, 9)
 HASH_BITS = 22
 
-# An n-gram becomes a feature if its log-count ratio and its G statistic (6.63 is p < 0.01) exceed these.
+# An n-gram becomes a feature if its log-count ratio and its G statistic (10.83 is p < 0.001) exceed these.
 MIN_LOG_RATIO = 1.0
-MIN_SIGNIFICANCE = 6.63
+MIN_SIGNIFICANCE = 10.83
+
+# An insult tends to recur within its text, which tells it from chance. But no one text may dominate the counts.
+COUNTED_REPEATS = 3
 
 # Counts are scaled by the square root of TYPICAL_WORDS / (words + PRIOR_WORDS).
 TYPICAL_WORDS = 300
@@ -58,7 +61,7 @@ class ToxicityModel:
         labels: DataFrame,
         max_training_rows: int = 100_000,
         max_features: int = 20_000,
-        penalty: float = 30.0,
+        penalty: float = 10.0,
         id_column: str = "doc_id",
         text_column: str = "text",
         label_column: str = "toxic",
@@ -151,13 +154,13 @@ def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
 def _telling_ngrams(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams that are most clearly commoner in toxic texts, and their naive Bayes log-count ratios."""
 
-    def once_per_text(batch: pa.RecordBatch) -> np.ndarray:
+    def sightings(batch: pa.RecordBatch) -> np.ndarray:
         ngrams = _Ngrams(batch["text"])
         pairs = np.sort(np.concatenate([ngrams.owners(at) << HASH_BITS | hashes for at, hashes in ngrams]))
-        pairs = pairs[run_starts(pairs)]
+        pairs = np.delete(pairs, np.flatnonzero(pairs[COUNTED_REPEATS:] == pairs[:-COUNTED_REPEATS]))
         return batch["label"].to_numpy()[pairs >> HASH_BITS] << HASH_BITS | pairs & ((1 << HASH_BITS) - 1)
 
-    clean, toxic = count_hashes(examples, once_per_text, 2 << HASH_BITS).reshape(2, -1)
+    clean, toxic = count_hashes(examples, sightings, 2 << HASH_BITS).reshape(2, -1)
     share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     seen = np.flatnonzero(toxic)
     clean, toxic = clean[seen], toxic[seen]
