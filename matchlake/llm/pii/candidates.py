@@ -87,8 +87,10 @@ def _format_features(value: str) -> list:
         sizes[-1],
         min(sizes),
         max(sizes),
-        len(set(digits)),
-        int(digits[:2] or -1),
+        sizes[len(sizes) // 2],
+        digits.startswith("0"),
+        digits.startswith("1"),
+        digits.startswith(("3", "4", "5", "6")),
         *(value.count(mark) for mark in (" ", ".", "-", "/", ":", "::", "@", "[")),
         value.count("(") - value.count(")"),
         value.startswith("+"),

@@ -75,7 +75,7 @@ def example(random: Random) -> tuple[str, list[Span]]:
         if kind != "email" and random.random() < 0.25:
             lookalike = kind if kind != "other" else random.choice(["card", "phone"])
             pattern, announced = random.choice(AMBIGUOUS_FORMATS[lookalike]), announced or kind != "other"
-        text += _filled("W " * random.randint(0 if not text else 1, 8), random)
+        text += _filled("W " * random.randint(0, 8), random)
         if announced:
             text += random.choice(CUES[kind].split()) + random.choice([" ", ": ", " is ", " number ", " no. ", " me on "])
         value = _filled(pattern, random)
