@@ -2,6 +2,9 @@
 
 Feeds quote integers, send fractions for them and put words such as "TBD" where a time belongs.
 Every reader gives null for what it cannot read, so one bad leaf never costs its row.
+
+As text, "2.5" and 2.5 or "[]" and [] would look alike. So `mark_quoted` first puts a mark in front of
+each string that could pass for another kind of value, and the readers go by that.
 """
 
 from __future__ import annotations
@@ -9,13 +12,51 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A code point that Unicode reserves for use inside programs.
+QUOTED = "\ufdd0"
+
 # An ISO 8601 date or timestamp; the group is the clock time without its offset.
-ISO_TIME = r"^(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?$"
+ISO_TIME = r"^\ufdd0?(\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|[+-]\d\d(?::?\d\d)?)?$"
+
+_INTEGER = r"^[+-]?\d+\z"
+_NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+
+# What follows here can only be the inside of a string, so the quote is an opening one.
+_LOOK_ALIKE = r':\s*"(?=[\[{\ufdd0]|true"|false"|[-+\d]*+(?:\\|[.eE ][-+.\deE ]*+["\\]))'
+
+# All from the end of the last match up to the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}\]])'
+
+
+def mark_quoted(document: Column) -> Column:
+    """JSON text with `QUOTED` at the start of each field's string that resembles a fraction, flag or container."""
+    return F.regexp_replace(document, _LOOK_ALIKE, f"$0{QUOTED}")
+
+
+def spell_numbers(document: Column) -> Column:
+    """Marked JSON text with its numbers in quotes, for a parser that would otherwise turn 2.0 into 2."""
+    return F.regexp_replace(document, _NEXT_NUMBER, '$1"$2"')
 
 
 def as_text(leaf: Column) -> Column:
-    """The leaf unchanged; a number reads as its text."""
-    return leaf
+    """A string unchanged, or a number as its text."""
+    other_kind = leaf.startswith("{") | leaf.startswith("[") | leaf.isin("true", "false")
+    return F.when(leaf.startswith(QUOTED), F.substr(leaf, F.lit(2))).when(~other_kind, leaf)
+
+
+def is_numeric(leaf: Column) -> Column:
+    """Whether a leaf is of a kind that the integer readers accept: a JSON number or a quoted integer."""
+    return leaf.rlike(_NUMBER) | spells_integer(as_text(leaf))
+
+
+def spells_integer(text: Column) -> Column:
+    """Whether a string, such as an object's key, is nothing but an integer."""
+    return text.rlike(_INTEGER)
+
+
+def key_as_int(key: Column) -> Column:
+    """An object's key as a 32-bit integer."""
+    return F.when(spells_integer(key), key.try_cast("int"))
 
 
 def as_int(leaf: Column) -> Column:
@@ -40,4 +81,5 @@ def as_time(leaf: Column) -> Column:
 
 def _as_integer(leaf: Column, width: str) -> Column:
     # A decimal stays exact where a double would lose the low bits of a long id.
-    return F.coalesce(leaf.try_cast(width), leaf.try_cast("decimal(38,0)").try_cast(width))
+    rounded = as_text(leaf).try_cast("decimal(38,0)").try_cast(width)
+    return F.coalesce(leaf.try_cast(width), F.when(is_numeric(leaf), rounded))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.leaves import as_text
+from matchlake.functions.leaves import as_text, mark_quoted, spell_numbers
 
 PAYLOAD = "payload"
 
+# A field name that no input can know.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -31,34 +35,39 @@ class Field(NamedTuple):
         return self.read(F.col(f"{parent}.{self.path}")).alias(self.name)
 
 
-def shape_of(paths: Iterable[str], nested: Mapping[str, str] | None = None, leaf: str = "string") -> str:
-    """The struct type that has a `leaf` at each dotted path, plus the `nested` fields as given."""
+def shape_of(paths: Iterable[str], nested: Mapping[str, str] | None = None) -> str:
+    """The struct type that has text at each dotted path, plus the `nested` fields as given."""
     children: dict[str, list[str]] = {}
     for path in paths:
         head, _, rest = path.partition(".")
         children.setdefault(head, []).extend([rest] if rest else [])
-    types = {name: shape_of(rest, leaf=leaf) if rest else leaf for name, rest in children.items()}
+    types = {name: shape_of(rest) if rest else "string" for name, rest in children.items()}
     return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in {**types, **(nested or {})}.items()) + ">"
 
 
-def with_payload(rows: DataFrame, shape: str, text: str = "data") -> DataFrame:
+def with_payload(rows: DataFrame, shape: str, text: Column | None = None) -> DataFrame:
     """Add the column `payload`: the JSON in `text` as a struct of type `shape`.
 
-    The payload is null unless the text is exactly one JSON object. A part of the wrong kind, such
-    as a number in a list of objects, is null while its siblings survive.
+    By default the text is the column `data`, marked for the readers of `functions.leaves`. The payload
+    is null unless the text is exactly one JSON object. A part of the wrong kind, such as a number in a
+    list of objects, is null while its siblings survive.
     """
-    # Spark's parsers stop after the first value. Inside a frame, trailing text is a syntax error.
-    framed = F.concat(F.lit('{"documents":['), F.col(text), F.lit('],"closed":true}'))
-    frame = f"documents: array<{shape}>, closed: boolean, misfit: string"
+    misfit = F.col("_frame.misfit")
+    if text is None:
+        text, misfit = mark_quoted(F.col("data")), spell_numbers(misfit)
+    # Spark's parsers stop after the first value. So the text goes into a list, and must be followed there by a seal.
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    frame = f"{_SEAL}: array<{shape.removesuffix('>')}, {_SEAL}: boolean>>, misfit: string"
     parsed = F.from_json(framed, f"struct<{frame}>", _STRICT_JSON)
     # `from_json` is fast, but drops a whole list for one odd element; such rows go through VARIANT.
-    repaired = F.try_variant_get(F.try_parse_json("_frame.misfit"), "$", f"struct<{frame}>")
-    whole = F.col("_frame.closed") & (F.size("_frame.documents") == 1)
+    repaired = F.try_variant_get(F.try_parse_json(misfit), "$", f"struct<{frame}>")
+    values = F.col("_frame")[_SEAL]
+    whole = (F.size(values) == 2) & F.get(values, 1)[_SEAL]
     return (
         # A generator keeps the optimizer from copying the parse into the filters above it.
         rows.withColumn("_frame", F.explode(F.array(parsed)))
         .withColumn("_frame", F.when(F.col("_frame.misfit").isNull(), F.col("_frame")).otherwise(repaired))
-        .withColumn(PAYLOAD, F.explode(F.array(F.when(whole, F.get("_frame.documents", 0)))))
+        .withColumn(PAYLOAD, F.explode(F.array(F.when(whole, F.get(values, 0).dropFields(_SEAL)))))
         .drop("_frame")
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.leaves import as_long
+from matchlake.functions.leaves import as_long, as_text
 from matchlake.operators.graph import connected_components, follow_chains
 from matchlake.operators.joins import lookup, union_all
 from matchlake.operators.parsing import PAYLOAD, shape_of, with_payload
@@ -31,7 +31,7 @@ def alias_groups(team_versions: DataFrame, odds_raw: DataFrame, *maps: DataFrame
     event_teams = with_payload(odds_raw, shape_of([], EVENT_TEAMS)).select(F.inline(f"{PAYLOAD}.teams"))
     spellings = materialize(
         team_versions.select(F.lit("matches").alias("feed"), "team_id", F.col("team_name").alias("a"))
-        .union(event_teams.select(F.lit("odds"), as_long(F.col("team_id")), "name"))
+        .union(event_teams.select(F.lit("odds"), as_long(F.col("team_id")), as_text(F.col("name"))))
         .where(F.col("a") != "")
         .distinct()
     )

@@ -61,6 +61,5 @@ def with_fault(rows: DataFrame, feed: Feed) -> DataFrame:
         )
     else:
         nested = {}
-        is_integer = as_long(record_id) == record_id.try_cast("decimal(38,18)")
-        reason = reason.when(~F.coalesce(is_integer, F.lit(False)), "NO_ID")
+        reason = reason.when(as_long(record_id).isNull(), "NO_ID")
     return with_payload(rows, shape_of([feed.record_id], nested)).select(*rows.columns, reason.alias("reason"))

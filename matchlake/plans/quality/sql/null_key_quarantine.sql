@@ -6,8 +6,10 @@ SELECT
     loaded_at,
     CASE
         WHEN json_type(payload) IS DISTINCT FROM 'OBJECT' THEN 'NO_PAYLOAD'
-        WHEN source_table <> 'odds_raw'
-            THEN if(TRY_CAST(payload ->> '$.id' AS BIGINT) = TRY_CAST(payload ->> '$.id' AS DOUBLE), NULL, 'NO_ID')
+        WHEN source_table <> 'odds_raw' THEN CASE
+            WHEN TRY_CAST(payload ->> '$.id' AS BIGINT) IS NULL THEN 'NO_ID'
+            WHEN json_type(payload, '$.id') = 'VARCHAR' AND (payload ->> '$.id') !~ '[+-]?\d+' THEN 'NO_ID'
+        END
         WHEN (payload ->> '$.event_id') IS NULL THEN 'NO_ID'
         WHEN len(json_extract(payload, '$.teams[*]')) = 0 THEN 'NO_TEAMS'
         WHEN list_bool_or([

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.leaves import as_time
+from matchlake.functions.leaves import as_time, is_numeric, spells_integer
 from matchlake.operators.checks import Report, report
 from matchlake.operators.joins import union_all
 from matchlake.operators.parsing import PAYLOAD, shape_of, with_payload
@@ -23,7 +23,6 @@ CHECKED_PRICE_FIELDS = ("price", "updated_at", "closed_at")
 TIME_FIELDS = {"utcDate", "event_date", "updated_at", "closed_at"}
 
 SOUND, MISSING, UNREADABLE, NOT_UTC = "sound", "missing", "unreadable", "not_utc"
-_INTEGER = r"^[+-]?\d+\z"
 
 
 def check_types(tables: Mapping[Feed, DataFrame]) -> Report:
@@ -34,10 +33,9 @@ def check_types(tables: Mapping[Feed, DataFrame]) -> Report:
 
 def _findings(rows: DataFrame, feed: Feed) -> DataFrame:
     """One column per checked field, which holds each of its findings once and is null otherwise."""
-    # VARIANT leaves tell a number from quoted text, which leaves parsed as text do not.
     paths = CHECKED_FIELDS[feed]
-    nested = payloads.markets_shape(CHECKED_PRICE_FIELDS, leaf="variant") if feed is ODDS else {}
-    parsed = with_payload(rows, shape_of(paths, nested, "variant"))
+    nested = payloads.markets_shape(CHECKED_PRICE_FIELDS) if feed is ODDS else {}
+    parsed = with_payload(rows, shape_of(paths, nested))
     of_payload = [_finding(PAYLOAD, path).alias(path) for path in paths]
     if feed is not ODDS:
         return parsed.select(*of_payload)
@@ -52,7 +50,7 @@ def _findings(rows: DataFrame, feed: Feed) -> DataFrame:
             .drop("pos", "col")
         )
     of_price = {
-        "key": F.when(F.col("part.key").rlike(_INTEGER), SOUND).otherwise(UNREADABLE),
+        "key": F.when(spells_integer(F.col("part.key")), SOUND).otherwise(UNREADABLE),
         **{name: _finding("part.value", name) for name in CHECKED_PRICE_FIELDS},
     }
     return exploded.select(
@@ -62,13 +60,11 @@ def _findings(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _finding(parent: str, path: str) -> Column:
-    value = F.col(f"{parent}.{path}")
-    text = value.try_cast("string")
-    absent = F.when(value.isNull() | F.is_variant_null(value), MISSING)
+    leaf = F.col(f"{parent}.{path}")
+    absent = F.when(leaf.isNull(), MISSING)
     if path in TIME_FIELDS:
-        return absent.when(as_time(text).isNull(), UNREADABLE).when(text.endswith("Z"), SOUND).otherwise(NOT_UTC)
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return absent.when(text.rlike(_INTEGER), SOUND).when(is_number, SOUND).otherwise(UNREADABLE)
+        return absent.when(as_time(leaf).isNull(), UNREADABLE).when(leaf.endswith("Z"), SOUND).otherwise(NOT_UTC)
+    return absent.when(is_numeric(leaf), SOUND).otherwise(UNREADABLE)
 
 
 def _tally(findings: DataFrame, feed: Feed) -> DataFrame:

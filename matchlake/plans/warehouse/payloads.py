@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.functions.leaves import as_flag, as_int, as_long, as_time
+from matchlake.functions.leaves import as_flag, as_int, as_long, as_text, as_time, key_as_int
 from matchlake.operators.parsing import PAYLOAD, Field, read_fields, shape_of, with_payload
 
 LINEAGE = ("batch_id", "loaded_at")
@@ -106,7 +106,7 @@ def event_snapshots(odds_raw: DataFrame) -> DataFrame:
         .where(F.size(teams) > 0)
         .select(
             *(field.of() for field in EVENT_FIELDS),
-            *(of_side(side, lambda team: team["name"]).alias(f"{side}_team_name") for side in sides),
+            *(of_side(side, lambda team: as_text(team["name"])).alias(f"{side}_team_name") for side in sides),
             *(of_side(side, lambda team: as_long(team["team_id"])).alias(f"{side}_team_odds_id") for side in sides),
             *(field.of() for field in EVENT_STATE_FIELDS),
             *LINEAGE,
@@ -131,16 +131,16 @@ def quotes(odds_raw: DataFrame, columns: Sequence[str] = QUOTE_COLUMNS) -> DataF
     return (
         rows.select("*", *(field.of(parent) for field in wanted(fields)))
         .select("*", F.explode(f"{parent}.prices").alias("book", "price"))
-        .select("*", as_int(F.col("book")).alias("sportsbook_id"), *(f.of("price") for f in wanted(PRICE_FIELDS)))
+        .select("*", key_as_int(F.col("book")).alias("sportsbook_id"), *(f.of("price") for f in wanted(PRICE_FIELDS)))
         .select(*columns)
     )
 
 
-def markets_shape(price_paths: Sequence[str], columns: Sequence[str] = (), leaf: str = "string") -> dict[str, str]:
+def markets_shape(price_paths: Sequence[str], columns: Sequence[str] = ()) -> dict[str, str]:
     """The type of `markets` with the given fields of each price, and `columns` of the levels above."""
-    nested = {"prices": f"map<string, {shape_of(price_paths, leaf=leaf)}>"}
+    nested = {"prices": f"map<string, {shape_of(price_paths)}>"}
     for level, fields in reversed(MARKET_LEVELS.items()):
-        nested = {level: f"array<{shape_of((f.path for f in fields if f.name in columns), nested, leaf)}>"}
+        nested = {level: f"array<{shape_of((f.path for f in fields if f.name in columns), nested)}>"}
     return nested
 
 

@@ -39,7 +39,7 @@ def open_envelopes(lines: DataFrame) -> DataFrame:
             "blank": F.coalesce(~F.col("line_text").rlike(r"(?U)\S"), F.lit(True)),
         }
     ).where(F.col("target_table").isNotNull())
-    return with_payload(routed, ENVELOPE_SCHEMA, "line_text").select(
+    return with_payload(routed, ENVELOPE_SCHEMA, F.col("line_text")).select(
         "file_path",
         "landed_at",
         "target_table",

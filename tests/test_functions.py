@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions import clock, football, leaves, odds
 from matchlake.functions.registry import register_sql_functions
-from matchlake.operators.parsing import with_payload
+from matchlake.operators.parsing import Field, read_fields, with_payload
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -24,6 +24,23 @@ def test_integers_may_be_fractional_but_not_words_or_too_large(spark):
     assert applied(spark, leaves.as_int, expected) == expected
 
 
+@pytest.mark.parametrize(
+    "read, expected",
+    [
+        (leaves.as_int, {"2.5": 3, '"12"': 12, '"2.5"': None, '"1e1"': None, '" 3"': None, r'"2\u002e5"': None}),
+        (leaves.as_flag, {"true": True, "false": False, '"true"': None, "1": None}),
+        (leaves.as_text, {'{"a":1}': None, "[]": None, "true": None, "2.0": "2.0", '"2.5"': "2.5", '"true"': "true"}),
+        (leaves.as_text, {r'"{\"a\":\"[\"}"': '{"a":"["}', '"a:"': "a:", '"\ufdd0e"': "\ufdd0e", r'"\u005b"': "["}),
+    ],
+)
+def test_a_leaf_is_read_by_its_json_kind(spark, read, expected):
+    # A list where an object belongs sends the second of each two rows through the slower parser.
+    texts = [(leaf, f'{{"leaf": {leaf},"other":{other}}}') for leaf in expected for other in ("{}", "[1]")]
+    fields = [Field("value", "leaf", read), Field("unread", "other.id")]
+    found = read_fields(spark.createDataFrame(texts, ["written", "data"]), fields, ["written"])
+    assert set(rows_of(found, "written", "value")) == set(expected.items())
+
+
 def test_long_ids_keep_every_digit(spark):
     expected = {"9007199254740993": 9007199254740993, "9007199254740993.0": 9007199254740993}
     assert applied(spark, leaves.as_long, expected) == expected
@@ -101,6 +118,7 @@ def test_sql_functions_agree_with_the_column_functions(spark, schema):
 def test_only_one_whole_json_object_is_a_payload(spark):
     # Deliberately corrupted JSON, made up for the test.
     broken = ["", "null", "7", '[{"id":1}]', '{"id":1', '{"id":1} x', '{"id":1},{"id":2}', '{"id":1}]}', "{'id':1}"]
+    broken += ['{"id":1}],"closed":true} garbage', '{"id":1}],"more":[1', '{"id":1},{"closed":true}]} garbage']
     expected = {**dict.fromkeys([None, *broken], False), "{}": True, ' {"id":1} ': True, '{"id":1,"id":2}': True}
     rows = with_payload(spark.createDataFrame([(text,) for text in expected], "data string"), "struct<id: string>")
     assert dict(rows_of(rows.select("data", F.col("payload").isNotNull()))) == expected
