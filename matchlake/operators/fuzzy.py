@@ -24,15 +24,15 @@ from matchlake.sources.scratch import materialize, materialize_measured
 EQUAL_CONFIDENCE, CONTAINED_CONFIDENCE = 100, 95
 
 
-def best_matches(names: DataFrame, candidates: DataFrame, containment: bool, exact_from: int = 0) -> DataFrame:
+def best_matches(names: DataFrame, candidates: DataFrame, containment: bool, exact: bool = True) -> DataFrame:
     """For each distinct `name`, the best `match` among the candidates' names and its `confidence`.
 
     Case is ignored. Confidence is the similarity from 0 to 100; with `containment`, it is 100 for
     names that are equal but for outer spaces, and 95 where one contains the other. Ties go to the
     higher similarity, then to the smallest candidate. Without candidates there are no rows.
 
-    A name whose best confidence is below `exact_from` may get a worse match. Such names cause most of
-    the work, because a low bar filters out little.
+    Unless `exact`, only the shortlist is scored. The work is then linear in the two lists, and a name
+    that has a close match nearly always gets it.
     """
     names = materialize(names.dropna().distinct().withColumn("left", F.lower("name")))
     folded = candidates.dropna().groupBy(F.lower("name").alias("right")).agg(F.min("name").alias("match"))
@@ -41,10 +41,12 @@ def best_matches(names: DataFrame, candidates: DataFrame, containment: bool, exa
         names = names.limit(0)
 
     shortlist = _shortlist(names.select("left").distinct(), offered, found["smallest"], containment)
-    leaders = materialize(_best(_scored(shortlist, containment)))
-    bars = leaders.where(F.col("left") != F.col("right")).select("left", _bar(exact_from).alias("bar"))
-    rivals = _scored(able_to_reach_bar(bars, offered), containment)
-    best = _best(leaders.unionByName(rivals.where(F.col("similarity") >= F.col("bar")).drop("bar")))
+    best = _best(_scored(shortlist, containment))
+    if exact:
+        leaders = materialize(best)
+        bars = leaders.where(F.col("left") != F.col("right")).select("left", _bar().alias("bar"))
+        rivals = _scored(able_to_reach_bar(bars, offered), containment)
+        best = _best(leaders.unionByName(rivals.where(F.col("similarity") >= F.col("bar")).drop("bar")))
     return lookup(names, best, ["left"]).select("name", "match", "confidence")
 
 
@@ -78,8 +80,7 @@ def _best(scored: DataFrame) -> DataFrame:
     return top_per_key(scored, ["left"], [F.desc("confidence"), comparable(F.col("similarity")).desc(), "match"])
 
 
-def _bar(exact_from: int) -> Column:
-    """The least similarity at which a rival could tie with the leader and matter, less a small margin."""
+def _bar() -> Column:
+    """The least similarity at which a rival could tie with the leader, less a small margin."""
     lowest, highest = ((F.col("confidence") + half) / 100 for half in (-0.5, 0.5))
-    to_tie = F.least(F.greatest("similarity", lowest), highest)
-    return F.greatest(to_tie, F.lit((exact_from - 0.5) / 100)) - 1e-7
+    return F.least(F.greatest("similarity", lowest), highest) - 1e-7

@@ -3,9 +3,11 @@
 With m matching characters, the Jaro similarity is at most (m/|left| + m/|right| + 1) / 3. And m is at
 most the number of tokens that the two texts share, a token being the n-th occurrence of a character.
 
-Texts with different initials get no prefix bonus. To reach a bar they need m >= (3 * bar - 2) * |left|,
-so they must share one of the |left| - m + 1 rarest tokens of the left text. These tokens and the
-initial are therefore complete blocking keys. Inside a block, bit sets of tokens test the bound itself.
+Blocks hold texts of one length. For each length, the bar tells a left text how many matches it needs
+without a prefix bonus, and so how many of its rarest tokens a partner must share one of; and how long
+a common prefix would have to be to make up for the difference in length. Those tokens and that prefix
+are complete blocking keys. Where the bar is so low that the tokens would reach half of all texts, the
+left text meets the texts of that length once instead. Inside a block, bit sets test the bound itself.
 """
 
 from __future__ import annotations
@@ -30,39 +32,66 @@ _HEAD_BITS = 15
 
 def able_to_reach_bar(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     """A superset of the pairs of `left` and `right` whose similarity is positive and at least `bar`."""
-    left = _with_profile(wanted, "left")
-    right, size = materialize_measured(_with_profile(offered, "right"), texts=F.count("*"))
-    parts = min(size["texts"] // BLOCK_ROWS + 1, task_count(offered.sparkSession))
-    index = right.withColumn("key", F.explode(F.array_append("right_tokens", _initial("right"))))
-    probes = _rarest_tokens(left, index).unionByName(left.withColumn("key", _initial("left")), allowMissingColumns=True)
-
     difference = F.col("left_head").bitwiseXOR(F.col("right_head"))
     prefix = sum((difference < 1 << place * _HEAD_BITS).cast("int") for place in range(MAX_PREFIX))
     matches = _shared_with_right("left_bits") + F.least("left_spill", "right_spill")
     jaro = (matches / F.col("left_size") + matches / F.col("right_size") + 1) / 3
-    # A pair counts in one block only: that of its initial, or else that of its rarest shared token.
+    # A pair counts in one block only: that of its prefix, or else that of its rarest shared token.
     first_meeting = (F.col("key") < 0) | ((prefix == 0) & (_shared_with_right("rarer_bits") == 0))
-    return (
-        salted_join(probes.drop("left_tokens"), index.drop("right_tokens"), ["key"], F.lit(parts))
-        .where(first_meeting & (jaro + prefix * PREFIX_WEIGHT * (1 - jaro) >= F.col("bar")))
-        .select(*wanted.columns, *offered.columns)
+    reachable = meetings(wanted, offered).where(first_meeting & (_with_bonus(jaro, prefix) >= F.col("bar")))
+    return reachable.select(*wanted.columns, *offered.columns)
+
+
+def meetings(wanted: DataFrame, offered: DataFrame) -> DataFrame:
+    """A row for every block that a wanted and an offered text share. This is the work that the filter does."""
+    right, found = materialize_measured(
+        _with_profile(offered, "right"), texts=F.count("*"), sizes=F.collect_set("right_size")
     )
+    prefixes = F.array(*(_prefix_key("right", F.lit(length)) for length in range(MAX_PREFIX + 1)))
+    index = right.withColumn("key", F.explode(F.concat("right_tokens", prefixes))).drop("right_tokens")
+
+    own, other, place = F.col("left_size"), F.col("right_size"), F.col("place")
+    best_jaro = (2 + F.least(own, other) / F.greatest(own, other)) / 3
+    least_prefix = F.coalesce(*(F.when(_with_bonus(best_jaro, n) >= F.col("bar"), n) for n in range(MAX_PREFIX + 1)))
+    least_matches = F.greatest(F.ceil((3 * F.col("bar") - 1) / (1 / own + 1 / other)), F.lit(1))
+    tokens = F.when(least_prefix == 0, own - least_matches + 1).otherwise(0)
+    wide = tokens > F.col("selective")
+    keys = F.array(
+        F.when(~wide & (place <= tokens), F.col("key")),
+        F.when(place == 1, _prefix_key("left", F.when(wide, 0).otherwise(F.greatest(least_prefix, F.lit(1))))),
+    )
+    probes = (
+        _by_rarity(_with_profile(wanted, "left"), index, found["texts"])
+        .withColumn("right_size", F.explode(F.lit(sorted(found["sizes"])).cast("array<int>")))
+        .where(least_prefix.isNotNull())
+        .withColumn("key", F.explode(keys))
+        .dropna(subset=["key"])
+    )
+    parts = min(found["texts"] // BLOCK_ROWS + 1, task_count(offered.sparkSession))
+    return salted_join(probes, index, ["key", "right_size"], F.lit(parts))
 
 
-def _rarest_tokens(left: DataFrame, index: DataFrame) -> DataFrame:
-    """One row per token that a text must probe with, and the bit set of its tokens that are rarer still."""
+def _by_rarity(left: DataFrame, index: DataFrame, texts: int) -> DataFrame:
+    """One row per token of a text: its `place` by rarity, the bit set of rarer ones, and how many are `selective`."""
     holders = index.groupBy("key").agg(F.count("*").alias("holders"))
-    rarest_first = Window.partitionBy("left").orderBy(F.asc_nulls_first("holders"), "key")
+    rarest_first = Window.partitionBy("left").orderBy("holders", "key")
     rarer = rarest_first.rowsBetween(Window.unboundedPreceding, -1)
-    rarer_bits = {f"rarer_bits_{word}": F.bit_or(_bit(F.col("key"), word)).over(rarer) for word in _WORDS}
+    token = F.col("key").cast("int")
+    rarer_bits = {f"rarer_bits_{word}": F.bit_or(_bit(token, word)).over(rarer) for word in _WORDS}
+    reached = F.sum("holders").over(rarest_first)
     return (
-        lookup(left.withColumn("key", F.explode_outer("left_tokens")), holders, ["key"])
-        .withColumns({"place": F.row_number().over(rarest_first), **rarer_bits})
+        lookup(left.withColumn("key", F.explode_outer("left_tokens")).drop("left_tokens"), holders, ["key"])
+        .fillna(0, ["holders"])
+        .withColumns({"place": F.row_number().over(rarest_first), "reached": reached, **rarer_bits})
         .fillna(0, list(rarer_bits))
-        .where(F.col("place") <= 3 * (1 - F.col("bar")) * F.col("left_size") + 1)
+        .withColumn("selective", F.count_if(2 * F.col("reached") < texts).over(Window.partitionBy("left")))
     )
 
 
+def _with_bonus(jaro: Column, prefix: Column | int) -> Column:
+    return jaro + prefix * PREFIX_WEIGHT * (1 - jaro)
+
+
 def _with_profile(texts: DataFrame, side: str) -> DataFrame:
     """Add a text's tokens, size, packed first characters, token bit set and number of tokens beyond it."""
     codes, tokens = F.col("codes"), F.col(f"{side}_tokens")
@@ -92,9 +121,10 @@ def _with_profile(texts: DataFrame, side: str) -> DataFrame:
     )
 
 
-def _initial(side: str) -> Column:
-    """A text's first character as a blocking key: negative, unlike the tokens."""
-    return (-1 - F.shiftright(f"{side}_head", (MAX_PREFIX - 1) * _HEAD_BITS)).cast("int")
+def _prefix_key(side: str, length: Column) -> Column:
+    """A text's first `length` characters as a blocking key: negative, unlike the tokens."""
+    start = F.call_function("shiftright", F.col(f"{side}_head"), (MAX_PREFIX - length) * _HEAD_BITS)
+    return -1 - length - start * (MAX_PREFIX + 1)
 
 
 def _bit(token: Column, word: int) -> Column:

@@ -34,9 +34,8 @@ def diag_missing_participant_mappings(spark: SparkSession, source: Source) -> Da
 
 
 def team_mappings_approx(spark: SparkSession, source: Source) -> DataFrame:
-    """Official names for unmapped teams in long name lists: the best if it scores 90 or more, else a guess."""
-    inputs = Relations(spark, source).get(*_TEAM_INPUTS)
-    return proposals.team_proposals(*inputs, exact_from=proposals.ACCEPTED_CONFIDENCE)
+    """Official names for unmapped teams in long name lists: a shortlist per name, at linear cost."""
+    return proposals.team_proposals(*Relations(spark, source).get(*_TEAM_INPUTS), exact=False)
 
 
 def team_mappings_by_fixture(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchlake.functions.similarity import jaro_winkler
+from matchlake.operators import blocking
 from matchlake.operators.fuzzy import best_matches
-from matchlake.operators.prefix_filter import able_to_reach_bar
+from matchlake.operators.prefix_filter import able_to_reach_bar, meetings
+from matchlake.plans.names.matcher import NameMatcher
 from matchlake.plans.names.queries import team_mappings_approx
 from matchlake.statements import statement
 from tests.comparison import rows_of, run_duckdb
@@ -51,6 +53,16 @@ def random_names(seed: int, count: int) -> set[str]:
     return {"".join(random.choices("aabcdeEfghé 1", k=random.randint(3, 14))) for _ in range(count)}
 
 
+def clubs(count: int) -> tuple[list[str], list[str]]:
+    """Official names, a third of them with the same first word, and every tenth of them misspelt."""
+    random = Random(count)
+    syllables = [first + second for first in "bdfghklmnprstvw" for second in ("a", "e", "i", "o", "u", "an", "er")]
+    towns = {"".join(random.choices(syllables, k=4)) for _ in range(count)}
+    official = [random.choice(["sporting {}", "{} united", "{}"]).format(town) for town in sorted(towns)]
+    places = [random.randrange(len(name)) for name in official]
+    return official, [f"{name[:at]}x{name[at + 1 :]}" for name, at in zip(official[::10], places[::10])]
+
+
 def frame(spark, names, column="name"):
     return spark.createDataFrame([(name,) for name in names], f"{column} string")
 
@@ -88,6 +100,37 @@ def test_a_high_bar_leaves_few_pairs_and_loses_none(spark):
     assert len(pairs) < 0.02 * len(names) * len(candidates)
 
 
+def test_the_shortlist_grows_in_step_with_the_lists_and_holds_the_close_names(spark):
+    sizes = []
+    for official, misspelt in (clubs(1000), clubs(10_000)):
+        sides = frame(spark, misspelt, "left"), frame(spark, official, "right")
+        pairs = rows_of(blocking.sharing_rare_piece(*sides).union(blocking.one_inside_other(*sides)))
+        assert len(set(zip(misspelt, official[::10])) - set(pairs)) <= 0.05 * len(misspelt)
+        sizes.append(len(pairs))
+    assert sizes[1] < 20 * sizes[0]
+
+
+@pytest.mark.parametrize("bar, share", [(0.95, 0.25), (0.3, 1.0)])
+def test_the_exact_search_joins_fewer_rows_than_a_cross_join(spark, bar, share):
+    official, misspelt = clubs(2000)
+    joined = meetings(frame(spark, misspelt, "left").withColumn("bar", F.lit(bar)), frame(spark, official, "right"))
+    assert joined.count() <= share * len(official) * len(misspelt)
+
+
+def test_the_name_model_proposes_its_likeliest_candidate_among_any_number_of_look_alikes(spark):
+    official, misspelt = clubs(300)
+    team_map = spark.createDataFrame(list(zip(official[::10], misspelt)), ["football_api_name", "odds_api_name"])
+    matcher, names = NameMatcher.fit(team_map), ["northamberlant", "umber", *misspelt[:5]]
+    for look_alikes in (29, 30, 300):
+        candidates = ["northamberland", "plant", *(f"northamberlan{n}x{n}" for n in range(look_alikes)), *official[::7]]
+        cores = [[" ".join(sorted(name.split())) for name in side] for side in (names, candidates)]
+        every_pair = spark.createDataFrame([(a, b) for a in cores[0] for b in cores[1]], ["left", "right"])
+        best = {a: (a, p) for p, a in rows_of(matcher.score(every_pair), "probability", "left")}
+        found = matcher.match(*(frame(spark, side) for side in cores)).toArrow()
+        assert rows_of(found, "name", "probability") == sorted(best.values())
+        assert ("northamberlant", "northamberland") in rows_of(found, "name", "match")
+
+
 def test_approximate_proposals_are_exact_where_they_are_confident(spark, folder):
     exact = rows_of(run_duckdb(statement("diag_missing_team_mappings"), folder))
     approximate = rows_of(team_mappings_approx(spark, folder))
