@@ -12,7 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchlake.operators.skew import measure_skew, spread
+from matchlake.operators.skew import group_limit, spread
+from matchlake.sources.scratch import materialize, materialize_measured
+
+# Up to this many partners per row, a key's output follows its input, by which adaptive execution splits it.
+MILD_FAN_OUT = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,16 +43,43 @@ def exclude(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which a key may have many rows on both sides; null keys never match.
 
-    Keys that are hot on the right are salted. Adaptive execution cannot stand in for that: it never
-    splits the right side of a left join, and it weighs a key by what goes in, not by what comes out.
+    A key is weighed by the pairs that it puts out. A heavy one becomes a grid: each side is cut into
+    parts, and each pair of parts is joined in a cell of its own. Adaptive execution cannot stand in for
+    that: it never splits the right side of a left join, and it weighs a key by what goes in.
     """
-    right, hot, _ = measure_skew(right.dropna(subset=keys), keys)
-    if hot is None:
-        return left.join(right, list(keys), how)
-    left, right = (lookup(side, hot.toDF(*keys, "_parts"), keys).fillna({"_parts": 1}) for side in (left, right))
-    parts = F.col("_parts")
-    joined = salted_join(left, right.withColumn("_found", F.lit(True)), [*keys, "_parts"], parts, how)
-    return joined.where(F.col("_found") | (parts == 1)).drop("_parts", "_found")
+    spark, keys = left.sparkSession, list(keys)
+    right = materialize(right.dropna(subset=keys))
+    counted = right.groupBy(*keys).agg(F.count("*").alias("_rights"))
+    crowded = counted.where(F.col("_rights") > min(MILD_FAN_OUT, group_limit(spark, 0)))
+    if crowded.isEmpty():
+        return left.join(right, keys, how)
+
+    left = materialize(left)
+    pairs = F.col("_lefts").cast("double") * F.col("_rights")
+    sizes, total = materialize_measured(
+        left.groupBy(*keys).agg(F.count("*").alias("_lefts")).join(crowded, keys), pairs=F.sum(pairs), most=F.max(pairs)
+    )
+    # Cells reach tasks by hash, so it takes several per task to keep all of them busy.
+    cell_pairs = group_limit(spark, int(total["pairs"] or 0) // 8)
+    if (total["most"] or 0) <= cell_pairs:
+        return left.join(right, keys, how)
+    cells = F.ceil(pairs / cell_pairs)
+    across = F.least(F.ceil(F.sqrt(cells * F.col("_rights") / F.col("_lefts"))), cells)
+    grids = sizes.where(cells > 1).select(*keys, F.ceil(cells / across).alias("_down"), across.alias("_across"))
+
+    def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+        return spread(
+            lookup(side, grids, keys)
+            .fillna(1, [own, other])
+            .withColumn(f"{own}_at", F.pmod(F.xxhash64(*side.columns), F.col(own)))
+            .withColumn(f"{other}_at", F.explode(F.sequence(F.lit(0), F.col(other) - 1))),
+            *cell,
+        )
+
+    cell = [*keys, "_down", "_across", "_down_at", "_across_at"]
+    offered = placed(right, "_across", "_down").withColumn("_found", F.lit(True)).hint("merge")
+    joined = placed(left, "_down", "_across").join(offered, cell, how)
+    return joined.where(F.col("_found") | (F.col("_across") == 1)).drop(*cell[len(keys) :], "_found")
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], parts: Column, how: str = "inner") -> DataFrame:

@@ -30,10 +30,8 @@ def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
 
     By this rule the numbers of hot keys and of parts follow the number of tasks, not of rows.
     """
-    spark = rows.sparkSession
     stored, size = materialize_measured(rows, total=F.count("*"))
-    fair_share = size["total"] // task_count(spark)
-    limit = int(spark.conf.get(MAX_GROUP_ROWS, None) or max(SMALL_GROUP_ROWS, fair_share // 2))
+    limit = group_limit(rows.sparkSession, size["total"])
     if size["total"] <= limit:
         return Skew(stored, None)
     parts = stored.groupBy(*keys).agg(F.ceil(F.count("*") / limit).cast("int").alias("parts"))
@@ -41,6 +39,11 @@ def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew:
     return Skew(stored, hot, found["parts"]) if found["parts"] else Skew(stored, None)
 
 
+def group_limit(spark: SparkSession, total_rows: int) -> int:
+    """The most rows, out of `total_rows`, that a group may have without being cut."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, None) or max(SMALL_GROUP_ROWS, total_rows // task_count(spark) // 2))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over all cores, for a step that costs far more than its few input bytes suggest."""
     return rows.repartition(task_count(rows.sparkSession), *keys)

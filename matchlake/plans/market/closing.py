@@ -47,9 +47,12 @@ def closing_quotes(prices: DataFrame, events: DataFrame) -> DataFrame:
         .when(is_team & (name == F.col("away_team_name")), "away")
         .when((F.col("participant_type") == odds.RESULT_TYPE) & (name == odds.DRAW_NAME), "draw")
     )
-    by_side = [F.max_by("odds_price", F.when(backed == side, F.col("price_id"))) for side in OUTCOMES]
+    by_side = [F.max(F.when(backed == side, F.col("last")))["odds_price"] for side in OUTCOMES]
+    # With one row left per offer no event is hot, and the join and all later groupings share one shuffle.
     return (
-        lookup(usable, events.select("odds_event_id", "home_team_name", "away_team_name"), ["odds_event_id"], "inner")
+        usable.groupBy(*QUOTE, name, "participant_type")
+        .agg(F.max(F.struct("price_id", "odds_price")).alias("last"))
+        .join(events.select("odds_event_id", "home_team_name", "away_team_name"), "odds_event_id")
         .groupBy(*QUOTE)
         .agg(*(price.alias(column) for price, column in zip(by_side, PRICES)))
         .dropna(subset=PRICES)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +37,8 @@ SUITE = (
     Expectations("dim_date", "calendar_date"),
 )
 
-_READ_BY_OTHERS = {"stg_matches", "stg_odds_events", "stg_odds_market_lines", "int_matches_with_odds"}
+_STAGED = ("stg_matches", "stg_odds_events", "stg_odds_market_lines")
+_READ_BY_OTHERS = (*_STAGED, "int_matches_with_odds")
 
 
 def run_suite(relations: Relations) -> Report:
@@ -50,6 +53,10 @@ def run_suite(relations: Relations) -> Report:
             logger.error("Cannot test %s: %s", expectations.relation, error)
             return expectations.not_evaluated(relations.spark)
 
+    # Staged relations do not depend on each other. One that fails here fails again, and is reported, below.
+    with ThreadPoolExecutor() as pool:
+        for name in _STAGED:
+            pool.submit(inheritable_thread_target(relations.spark)(relations.sharing), name)
     return report_checks(map(results, SUITE))
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from matchlake.functions import clock, football, odds
 from matchlake.functions.football import AWAY, FINISHED, HOME, OUTCOMES
-from matchlake.operators.joins import lookup
+from matchlake.operators.joins import MILD_FAN_OUT, lookup
 from matchlake.operators.sequences import OrderedGroups
+from matchlake.operators.skew import spread
 
 FORM_MATCHES = 5
 FORM_GROUP = ["team", "competition"]
@@ -57,9 +58,9 @@ def average_closing_odds(prices: DataFrame, events: DataFrame) -> DataFrame:
     """Each event's mean closing price for its home team, its away team and the draw."""
     names = {"home": F.col("home_team_name"), "away": F.col("away_team_name"), "draw": odds.DRAW_NAME}
     means = closed_moneyline(prices).groupBy("odds_event_id", "participant_name").agg(F.avg("odds_price").alias("mean"))
-    teams = events.select("odds_event_id", "home_team_name", "away_team_name").dropna(subset=["odds_event_id"])
+    teams = events.select("odds_event_id", "home_team_name", "away_team_name")
     return (
-        lookup(means, teams, ["odds_event_id"], "inner")
+        means.join(teams, "odds_event_id")
         .groupBy("odds_event_id")
         .agg(
             *(
@@ -79,28 +80,42 @@ def matches_against_odds(linked: DataFrame, closing_odds: DataFrame) -> DataFram
     """
     identified = F.col("match_id").isNotNull()
     repeats = linked.where(identified).groupBy("match_id").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    paired = linked.withColumn("odds_event_id", F.when(identified, F.col("odds_event_id")))
+    paired = lookup(linked.withColumn("odds_event_id", F.when(identified, F.col("odds_event_id"))), repeats, ["match_id"])
+    evaluated = against_odds(paired, closing_odds, "odds_event_id", "copies")
+    if not repeats.where(F.col("copies") > MILD_FAN_OUT).isEmpty():
+        evaluated = spread(evaluated, "match_id", "odds_event_id")
+    copy = F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))
+    return evaluated.withColumn("copy", copy).drop("odds_event_id", "copies", "copy")
+
+
+def stored_facts_against_odds(match_fact: DataFrame, linked: DataFrame, closing_odds: DataFrame) -> DataFrame:
+    """The same for a match fact with one row per id, so that k events give a match k rows."""
+    return against_odds(match_fact.join(linked.select("match_id", "odds_event_id"), "match_id", "left"), closing_odds)
+
+
+def against_odds(paired: DataFrame, closing_odds: DataFrame, *keep: str) -> DataFrame:
+    """Set each match row against the closing odds of its `odds_event_id`."""
     prices = {side: F.col(f"{side}_odds") for side in OUTCOMES}
     actual = football.match_result(F.col("home_score"), F.col("away_score"))
     predicted = odds.favourite(**prices)
-    return (
-        lookup(lookup(paired, repeats, ["match_id"]), closing_odds, ["odds_event_id"])
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))))
-        .select(
-            "match_id",
-            "competition",
-            clock.local_date(F.col("match_at_utc")).alias("match_date_pl"),
-            "home_team_name",
-            "away_team_name",
-            "home_score",
-            "away_score",
-            actual.alias("actual_result"),
-            *prices.values(),
-            *(odds.implied_probability(price).alias(f"{side}_implied_prob") for side, price in prices.items()),
-            predicted.alias("market_predicted_result"),
-            (predicted == actual).alias("market_correct"),
-            predicted.isNotNull().alias("has_complete_odds"),
-        )
+    # The many matches without an event are dealt out by their own id, instead of meeting in one task.
+    dealt = paired.withColumn("dealt_by", F.coalesce("odds_event_id", F.col("match_id").cast("string")))
+    offered = closing_odds.withColumn("dealt_by", F.col("odds_event_id"))
+    return lookup(dealt, offered, ["odds_event_id", "dealt_by"]).select(
+        "match_id",
+        "competition",
+        clock.local_date(F.col("match_at_utc")).alias("match_date_pl"),
+        "home_team_name",
+        "away_team_name",
+        "home_score",
+        "away_score",
+        actual.alias("actual_result"),
+        *prices.values(),
+        *(odds.implied_probability(price).alias(f"{side}_implied_prob") for side, price in prices.items()),
+        predicted.alias("market_predicted_result"),
+        (predicted == actual).alias("market_correct"),
+        predicted.isNotNull().alias("has_complete_odds"),
+        *keep,
     )
 
 

@@ -40,7 +40,9 @@ def greatest_event_values(snapshots: DataFrame) -> DataFrame:
 
 def current_events(snapshots: DataFrame) -> DataFrame:
     """The latest loaded snapshot of each event that has an id; one without a load time is the oldest."""
-    return latest_loaded(snapshots.dropna(subset=["odds_event_id"]), ["odds_event_id"], unstamped_wins=False)
+    # Spelt like the filter that a join on the id implies, so that all readers of the events share one plan.
+    identified = snapshots.where(F.col("odds_event_id").isNotNull())
+    return latest_loaded(identified, ["odds_event_id"], unstamped_wins=False)
 
 
 def market_lines(quotes: DataFrame, map_participants: DataFrame) -> DataFrame:

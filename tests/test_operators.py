@@ -14,7 +14,7 @@ from matchlake.operators.joins import fan_out_join
 from matchlake.operators.keyset import KeySet
 from matchlake.operators.ranking import exact_median, with_rank
 from matchlake.operators.sequences import OrderedGroups
-from matchlake.operators.skew import MAX_GROUP_ROWS
+from matchlake.operators.skew import MAX_GROUP_ROWS, task_count
 from matchlake.operators.timeline import with_nearest
 from matchlake.operators.voting import elect
 from tests.comparison import assert_same_rows, rows_of
@@ -78,7 +78,16 @@ def test_fan_out_join_equals_a_plain_join(spark, skewed, any_group_size, how):
     assert_same_rows(fan_out_join(left, skewed, ["key"], how), left.join(skewed, "key", how))
 
 
-@pytest.mark.parametrize("wanted", [[], [None], ["cold 3", "cold 5"], ["hot", None]])
+def test_a_key_that_is_small_on_both_sides_but_large_in_the_output_is_spread(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    left, right = (spark.range(3000).select(F.lit("derby").alias("key"), F.col("id").alias(name)) for name in "ab")
+    tasks = fan_out_join(left, right, ["key"], "left").groupBy(F.spark_partition_id())
+    _, sizes, sums = zip(*rows_of(tasks.agg(F.count("*"), F.sum(F.col("a") * F.col("b")))))
+    assert (sum(sizes), sum(sums)) == (3000**2, sum(range(3000)) ** 2)
+    assert len(sizes) == task_count(spark) and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
+@pytest.mark.parametrize("wanted", [[], [None], ["cold 3", "cold 5", "it's ${odd}\\"], ["hot", None]])
 def test_key_set_picks_exactly_its_keys(spark, skewed, wanted):
     keys = KeySet.of(spark.createDataFrame([(key,) for key in wanted], "key string"))
     assert rows_of(keys.pick(skewed)) == [row for row in rows_of(skewed) if row[0] in wanted]
