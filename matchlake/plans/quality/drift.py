@@ -2,85 +2,100 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import union_all
+from matchlake.operators.parsing import PAYLOAD, shape_of, with_payload
 from matchlake.sources.feeds import Feed
+from matchlake.sources.scratch import materialize_measured
 
 # The keys of this object are data, not field names, and are all written as `*`.
 KEYED_BY_DATA = "prices"
 
-JSON_KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+# How many levels one pass opens. That reaches the fields of a price; deeper values take further passes.
+LEVELS_PER_PASS = 9
+
+_SIGHTINGS = ["source_table", "occurrences", "first_batch_id", "last_batch_id"]
 
 
 def field_drift(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     """Every field path at any depth with each JSON kind that it had, and its first and last batch."""
-    counts = union_all(
-        _count_paths(rows).withColumn("source_table", F.lit(feed.table)) for feed, rows in tables.items()
+    values = union_all(_roots(rows, feed) for feed, rows in tables.items())
+    passes = []
+    while True:
+        for _ in range(LEVELS_PER_PASS):
+            values = _opened(values)
+        # Values are counted before they are stored. Only containers that are still shut keep their JSON.
+        counted, left = materialize_measured(
+            _summed(values.withColumn("shut", F.to_json("shut")), "keyed_by_data", "shut"), containers=F.count("shut")
+        )
+        passes.append(counted.where("shut is null and field_path is not null"))
+        if not left["containers"]:
+            return _summed(union_all(passes))
+        values = counted.where("shut is not null").withColumn("shut", F.parse_json("shut"))
+
+
+def _roots(rows: DataFrame, feed: Feed) -> DataFrame:
+    objects = with_payload(rows, shape_of([feed.record_id]), F.col("data")).where(F.col(PAYLOAD).isNotNull())
+    return objects.select(
+        F.lit(feed.table).alias("source_table"),
+        F.lit(1).alias("occurrences"),
+        F.col("batch_id").alias("first_batch_id"),
+        F.col("batch_id").alias("last_batch_id"),
+        F.lit(None).cast("string").alias("field_path"),
+        F.lit("object").alias("json_kind"),
+        F.lit(False).alias("keyed_by_data"),
+        F.try_parse_json("data").alias("shut"),
     )
-    return counts.groupBy("source_table", "field_path", "json_kind").agg(
+
+
+def _opened(values: DataFrame) -> DataFrame:
+    """Keep every value, and add a row for each child of the containers that are `shut`."""
+    kind, path, key, child = map(F.col, ("json_kind", "field_path", "key", "value"))
+    elements = F.transform(_elements(F.col("shut")), lambda value: _entry(F.lit(None), value))
+    children = F.when(kind == "object", F.map_entries(_fields(F.col("shut")))).otherwise(elements)
+    itself = F.array(_entry(F.lit(None), F.lit(None)))
+    rows = values.select("*", F.inline(F.when(F.col("shut").isNull(), itself).otherwise(F.concat(itself, children))))
+
+    name = F.when(F.col("keyed_by_data"), "*").otherwise(key)
+    child_path = F.when(kind == "array", F.concat(path, F.lit("[]"))).otherwise(F.concat_ws(".", path, name))
+    return rows.select(
+        *_SIGHTINGS,
+        F.when(child.isNull(), path).otherwise(child_path).alias("field_path"),
+        F.when(child.isNull(), kind).otherwise(_kind(child)).alias("json_kind"),
+        name.eqNullSafe(KEYED_BY_DATA).alias("keyed_by_data"),
+        child.alias("shut"),
+    ).withColumn("shut", F.when(kind.isin("object", "array"), F.col("shut")))
+
+
+def _summed(values: DataFrame, *also_by: str) -> DataFrame:
+    return values.groupBy("source_table", "field_path", "json_kind", *also_by).agg(
         F.sum("occurrences").alias("occurrences"),
-        F.min("batch_id").alias("first_batch_id"),
-        F.max("batch_id").alias("last_batch_id"),
+        F.min("first_batch_id").alias("first_batch_id"),
+        F.max("last_batch_id").alias("last_batch_id"),
     )
 
 
-def _count_paths(rows: DataFrame) -> DataFrame:
-    """Count values per batch, path and kind inside each task.
-
-    Spark has no recursive generator, and exploding level by level would copy every subtree once per
-    level above it. One walk per payload that emits only counts is far cheaper.
-    """
-
-    def reject(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def walk(payload: dict, counts: Counter) -> None:
-        pending = [(key, value, key) for key, value in payload.items()]
-        while pending:
-            path, value, name = pending.pop()
-            kind = type(value)
-            counts[path, kind] += 1
-            if kind is list:
-                pending += [(f"{path}[]", element, None) for element in value]
-            elif kind is dict and name == KEYED_BY_DATA:
-                pending += [(f"{path}.*", child, None) for child in value.values()]
-            elif kind is dict:
-                pending += [(f"{path}.{key}", child, key) for key, child in value.items()]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_constant=reject)
-        for batch in batches:
-            polls: dict[str, Counter] = {}
-            for batch_id, text in zip(batch["batch_id"].to_pylist(), batch["data"].to_pylist()):
-                try:
-                    payload = decoder.decode(text)
-                except (ValueError, RecursionError):
-                    continue
-                if type(payload) is dict:
-                    walk(payload, polls.setdefault(batch_id, Counter()))
-            found = [
-                (batch_id, path.encode(errors="replace").decode(), JSON_KINDS[kind], occurrences)
-                for batch_id, counts in polls.items()
-                for (path, kind), occurrences in counts.items()
-            ]
-            if found:
-                yield pa.record_batch([list(column) for column in zip(*found)], list(columns))
-
-    columns = {"batch_id": "string", "field_path": "string", "json_kind": "string", "occurrences": "bigint"}
-    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
-    return rows.select("batch_id", "data").dropna().mapInArrow(count, schema)
+def _kind(value: Column) -> Column:
+    # Containers are told apart first, because their schema would take a walk over all that they hold.
+    scalars = F.create_map(*map(F.lit, ("STRING", "string", "BOOLEAN", "boolean", "VOID", "null")))
+    return (
+        F.when(_fields(value).isNotNull(), "object")
+        .when(_elements(value).isNotNull(), "array")
+        .otherwise(F.coalesce(F.try_element_at(scalars, F.schema_of_variant(value)), F.lit("number")))
+    )
+
+
+def _fields(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string, variant>")
+
+
+def _elements(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
+def _entry(key: Column, value: Column) -> Column:
+    return F.struct(key.cast("string").alias("key"), value.cast("variant").alias("value"))

@@ -9,6 +9,7 @@ from matchlake.operators import blocking
 from matchlake.operators.joins import lookup
 from matchlake.operators.prefix_filter import able_to_reach_bar
 from matchlake.plans.market.queries import flat_stake_returns, match_vs_odds_strict
+from matchlake.plans.quality import drift
 from matchlake.plans.quality.queries import odds_coverage_gaps
 from matchlake.plans.relations import Relations
 from matchlake.plans.results.queries import head_to_head
@@ -48,6 +49,26 @@ def test_readers_of_one_staged_relation_share_its_parse(spark, awkward_folder, p
     assert executed.count("from_json(") == len(["matches", "events", "prices"])
 
 
+@pytest.mark.parametrize("name, most", [("closing_moneyline", 6), ("closing_quotes", 6), ("evaluated_matches", 20)])
+def test_joins_reuse_the_partitioning_of_their_inputs(spark, awkward_folder, plan, configure, name, most):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = Relations(spark, awkward_folder)[name]
+    rows.collect()
+    assert plan(rows).partition("== Initial Plan ==")[0].count("+- Exchange ") <= most
+
+
+def test_field_drift_stays_in_the_jvm(spark, awkward_folder, monkeypatch):
+    plans, materialize = [], drift.materialize_measured
+
+    def recording(rows, **measures):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows, **measures)
+
+    monkeypatch.setattr(drift, "materialize_measured", recording)
+    drift.field_drift({ODDS: read_input(spark, awkward_folder, ODDS.table)})
+    assert len(plans) == 1 and not re.search("Python|Arrow", plans[0])
+
+
 def test_only_the_wanted_fields_of_a_quote_are_parsed(spark, awkward_folder, plan):
     text = plan(payloads.quotes(read_input(spark, awkward_folder, ODDS.table), ["price_id"]))
     assert "ReadSchema: struct<data:string>" in text
