@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import lookup
-from matchlake.sources.scratch import materialize, materialize_measured
+from matchlake.sources.scratch import materialize, materialize_measured, release
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -28,11 +28,13 @@ def follow_chains(links: DataFrame) -> DataFrame:
             F.coalesce("ahead.done", F.lit(True)).alias("done"),
             F.lit(True).alias("moved"),
         )
+        earlier = walks
         walks, progress = materialize_measured(
             walks.where("done").withColumn("moved", F.lit(False)).unionByName(moved),
             arrived=F.count_if(F.col("moved") & F.col("done")),
             walking=F.count_if(~F.col("done")),
         )
+        release(earlier)
         # A chain has a node at every distance from its end, so if none arrived only loops are left.
         if not progress["arrived"] or not progress["walking"]:
             return walks.select("node", *(F.when(F.col("done"), F.col(c)).alias(c) for c in ("end", "hops")))
@@ -52,7 +54,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = [F.struct(F.xxhash64(F.lit(len(levels)), end).alias("draw"), F.col(end).alias("end")) for end in "ab"]
         merged = materialize(arcs.groupBy("node").agg(F.min(F.least(*ends))["end"].alias("component")))
         levels.append(merged)
+        earlier = edges
         edges, left = _simplified(_relabelled(_relabelled(edges, "a", merged), "b", merged))
+        release(earlier)
 
     components = levels.pop()
     for level in reversed(levels):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +11,17 @@ from pyspark.sql import functions as F
 from matchlake.operators.joins import lookup
 from matchlake.sources.scratch import materialize_measured
 
+# Up to this many keys are handed to the Parquet reader one by one.
+LISTED_KEYS = 5_000
+
 
 @dataclass(frozen=True)
 class KeySet:
     """Distinct `keys`, and the condition that a row lies within their `bounds`.
 
     The keys are materialized, so Spark knows their size and broadcasts them if it allows. The bounds
-    reach the Parquet scan, which skips the files whose ids or dates lie outside them.
+    reach the Parquet scan, which skips the row groups whose ids or dates lie outside them. Ids and names
+    are scattered, so a small set also lists them, for the reader to try on each row group's Bloom filter.
     """
 
     keys: DataFrame
@@ -29,18 +34,29 @@ class KeySet:
         measures = {"low": F.min, "high": F.max, "null": lambda column: F.bool_or(column.isNull())}
         keys, found = materialize_measured(
             rows.distinct(),
+            keys=F.count("*"),
             **{
                 f"{kind}_{name}": measure(F.col(name)).cast("string")
                 for name in rows.columns
                 for kind, measure in measures.items()
             },
         )
+        listed = keys.toArrow() if 0 < found["keys"] <= LISTED_KEYS else None
         bounds = F.lit(True)
         for name, kind in rows.dtypes:
             within = F.col(name).between(*(F.lit(found[f"{end}_{name}"]).cast(kind) for end in ("low", "high")))
+            if listed and kind in ("string", "bigint") and (values := listed[name].drop_null().unique().to_pylist()):
+                within = F.expr(f"`{name}` IN ({', '.join(map(_sql_literal, values))})")
             bounds &= within | F.col(name).isNull() if found[f"null_{name}"] == "true" else within
         return cls(keys, bounds)
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
         return lookup(rows.where(self.bounds), self.keys, self.keys.columns, "left_semi")
+
+
+def _sql_literal(value: str | int) -> str:
+    """A value as SQL text, which is far quicker than building thousands of literal columns."""
+    if isinstance(value, int):
+        return f"{value}L"
+    return f"'{value}'" if re.fullmatch(r"[\w .:-]*", value) else f"CAST(X'{value.encode().hex()}' AS STRING)"

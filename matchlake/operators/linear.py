@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import lookup, union_all
-from matchlake.sources.scratch import materialize_measured
+from matchlake.sources.scratch import materialize_measured, release
 
 _STATE = ("diagonal", "solution", "residual", "direction", "direction_image")
 
@@ -47,6 +47,7 @@ def conjugate_gradient(
         terms = lookup(off_diagonal, vector, ["column"], "inner").select(
             "row", (F.col("value") * F.col("scaled")).alias("image")
         )
+        earlier = state
         state, measured = materialize_measured(
             union_all([moved.withColumn("image", F.col("residual")), terms])
             .groupBy("row")
@@ -55,6 +56,7 @@ def conjugate_gradient(
             energy=F.sum(scaled * F.col("residual")),
             curvature=F.sum(scaled * F.col("image")),
         )
+        release(earlier)
         if (measured["worst"] or 0.0) <= tolerance:
             return state.select("row", "solution")
         momentum = measured["energy"] / energy if energy else 0.0

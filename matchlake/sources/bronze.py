@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.functions.clock import month_start
+from matchlake.sources import files
 from matchlake.sources.feeds import Feed
 from matchlake.sources.tables import MergedTable, Table
 
 DELIVERY = ["file_path", "landed_at"]
 
+# A notice says that a table's loads with numbers above `after` and up to `through` are complete.
+NOTICE_SCHEMA = "source_table string, after bigint, through bigint"
+
 _DELIVERY_SCHEMA = "file_path string, landed_at timestamp_ntz"
-_LEDGER_SCHEMA = f"{_DELIVERY_SCHEMA}, target_table string, lines bigint, bad_lines bigint, loaded boolean"
+_LEDGER_SCHEMA = f"{_DELIVERY_SCHEMA}, target_table string, lines bigint, bad_lines bigint, loaded boolean, poll string"
 _UNLOADED_SCHEMA = (
     f"{_DELIVERY_SCHEMA}, target_table string, fault string, faulty_text string, "
     "data string, competition string, sport string, event_date date, batch_id string"
@@ -22,16 +26,36 @@ _UNLOADED_SCHEMA = (
 
 
 class Bronze:
-    """The bronze layer under one folder. A table is created by its first load and never emptied."""
+    """The bronze layer under one folder. A table is created by its first load."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def table(self, feed: Feed) -> Table:
-        """A feed's rows, each with the delivery that it came from."""
-        schema = f"{feed.schema}, {_DELIVERY_SCHEMA}, load_date date, load_month date"
-        return Table(self.spark, f"{self.root}/{feed.table}", schema, ["load_month"])
+        """A feed's rows, each with the delivery that it came from and the number of its load."""
+        return Table(self.spark, f"{self.root}/{feed.table}", _row_schema(feed), ["load_month"])
+
+    def withdrawn(self, feed: Feed) -> Table:
+        """The rows that rollbacks have taken out of a feed's table."""
+        return Table(self.spark, f"{self.root}/withdrawn/{feed.table}", _row_schema(feed))
+
+    def notices(self, feed: Feed) -> str:
+        """The folder in which a feed's complete loads are announced, for streams to follow."""
+        return files.make_folder(self.spark, f"{self.root}/notices/{feed.table}")
+
+    def announce(self, feed: Feed) -> None:
+        """Write a notice for the loads that are complete and have none yet."""
+        folder, through = self.notices(feed), self.table(feed).version()
+        after = max((int(path.rpartition("/")[2]) for path in files.matching(self.spark, f"{folder}/[0-9]*")), default=0)
+        if through > after:
+            files.write_text(self.spark, f"{folder}/{through}", f"{feed.table},{after},{through}\n")
+
+    def loads(self, feed: Feed, after: int, through: int) -> DataFrame:
+        """The rows that a notice announces, even if their commits have since been folded."""
+        number = F.col("load_number")
+        announced = number.between(after + 1, through) | (number.isNull() & F.lit(after == 0 < through))
+        return self.table(feed).read_after(after).where(announced).select(*feed.columns)
 
     @property
     def ledger(self) -> MergedTable:
@@ -52,11 +76,14 @@ class Bronze:
         """Add rows that have the feed's columns and those of their delivery, all or none."""
         loaded_at = F.col("loaded_at")
         dates = [loaded_at.cast("date").alias("load_date"), month_start(loaded_at).alias("load_month")]
-        self.table(feed).append(rows.select(*feed.columns, *DELIVERY, *dates), tag)
+        table = self.table(feed)
+        number = F.lit(table.version() + 1).cast("bigint").alias("load_number")
+        table.append(rows.select(*feed.columns, *DELIVERY, number, *dates), tag)
+        self.announce(feed)
 
     def import_history(self, feed: Feed, rows: DataFrame) -> None:
         """Copy in the rows that an earlier system loaded. A second call does nothing."""
-        if "history" not in self.table(feed).tags():
+        if self.table(feed).read().where(F.col("file_path").isNull()).isEmpty():
             unknown = {"file_path": F.lit(None).cast("string"), "landed_at": F.lit(None).cast("timestamp_ntz")}
             self.append(feed, rows.withColumns(unknown), "history")
 
@@ -84,3 +111,7 @@ def loaded_since(rows: DataFrame, mark: datetime, inclusive: bool) -> Column:
 def unstamped(rows: DataFrame) -> Column:
     """The condition that a bronze row has no load time, in a form that prunes folders where it can."""
     return F.col("load_month" if "load_month" in rows.columns else "loaded_at").isNull()
+
+
+def _row_schema(feed: Feed) -> str:
+    return f"{feed.schema}, {_DELIVERY_SCHEMA}, load_number bigint, load_date date, load_month date"

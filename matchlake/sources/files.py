@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -17,7 +18,46 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern, sorted."""
     system, path = resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
+    statuses = system.globStatus(path)
+    if not statuses:
+        return []
+    # Fetched as one text, since every call into the JVM is a round trip.
+    paths = spark._jvm.scala.Predef.genericWrapArray(spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    return sorted(paths.mkString("\0").split("\0"))
+
+
+def behind(rows: DataFrame) -> DataFrame:
+    """The `location` of every file in the index that Spark made for `rows`. The list stays in the JVM."""
+    spark = rows.sparkSession
+    locations = spark._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).toSeq()
+    dataset = spark._jsparkSession.createDataset(locations, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark).toDF("location")
+
+
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    system, path = resolve(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create `folder` unless it exists, and return it."""
+    system, path = resolve(spark, folder)
+    system.mkdirs(path)
+    return folder
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that is complete from the moment at which it appears."""
+    system, draft = resolve(spark, f"{location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    stream = system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    _, path = resolve(spark, location)
+    if not system.rename(draft, path) and not system.exists(path):
+        raise OSError(f"Cannot create {location}")
 
 
 def qualified(spark: SparkSession, location: str) -> str:

@@ -1,15 +1,15 @@
 """Parquet tables that readers never see half written.
 
-Every write goes to a new numbered folder, a commit, and counts only once Spark has put its
-`_SUCCESS` marker there. A table is its last full commit plus the appends after it, so an
-interrupted write leaves the previous contents in place. A table has one writer at a time.
+Every write goes to a new numbered folder, a commit, and counts only once its `_SUCCESS` marker is
+there, so an interrupted write leaves the previous contents in place. A commit adds rows, replaces all
+commits before it, or replaces those from a given number on. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,12 +18,15 @@ from matchlake.operators.keyset import KeySet
 from matchlake.sources import files
 
 COMMIT = "commit"
-FULL, APPEND = "full", "append"
+FULL, APPEND, FROM = "full", "append", "from"
 WITHDRAWN = "withdrawn"
 
-# Readers of a merged table resolve its appends; after this many they are folded into one commit.
+# With more commits than this, the latest are folded into one.
 COMPACT_AFTER = 32
 
+# Lookups in a merged table skip its rows in groups of this many.
+ROW_GROUP_ROWS = 8192
+
 
 class Table:
     """A table that is replaced whole or appended to. With a `schema`, it reads as empty until written."""
@@ -45,18 +48,21 @@ class Table:
     def commits(self) -> list[str]:
         """The names of the commits that make up the table, oldest first."""
         marked = files.matching(self.spark, f"{self.path}/{COMMIT}=*/_SUCCESS")
-        names = [_commit_name(path.removesuffix("/_SUCCESS")) for path in marked]
-        start = max((i for i, name in enumerate(names) if name.split("-")[1] == FULL), default=0)
-        return names[start:]
+        current: list[str] = []
+        for name in (_commit_name(path.removesuffix("/_SUCCESS")) for path in reversed(marked)):
+            if not current or _number(name) < _first_number(current[-1]):
+                current.append(name)
+        return current[::-1]
 
     def folder(self, commit: str) -> str:
         """Where the files of a commit lie."""
         return f"{self.path}/{COMMIT}={commit}"
 
     def superseded(self) -> list[str]:
-        """Folders older than the table's contents, for a retention policy to expire."""
+        """Folders that later commits have made obsolete, for a retention policy to expire."""
         current = self.commits()
-        return [path for path in self._folders() if current and _commit_name(path) < current[0]]
+        older = (path for path in self._folders() if current and _commit_name(path) < current[-1])
+        return [path for path in older if _commit_name(path) not in current]
 
     def exists(self) -> bool:
         return bool(self.commits())
@@ -77,6 +83,10 @@ class Table:
         """The rows of the commits that were written with `tag`."""
         return self._scan([name for name in self.commits() if _tag(name) == tag]).drop(COMMIT)
 
+    def read_after(self, version: int) -> DataFrame:
+        """The rows of the commits that were written after the table had `version`."""
+        return self._scan([name for name in self.commits() if _number(name) > version]).drop(COMMIT)
+
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make `rows` the whole table, all at once."""
         self._write(rows, FULL, tag)
@@ -85,15 +95,54 @@ class Table:
         """Add `rows`, all or none."""
         self._write(rows, APPEND, tag)
 
+    def draft(self, rows: DataFrame, tag: str = "") -> tuple[str, DataFrame]:
+        """Write a replacement that does not count until it is confirmed. Returns its commit and its rows."""
+        commit = self._write(rows, FULL, tag, marked=False)
+        return commit, self._scan([commit]).drop(COMMIT)
+
+    def confirm(self, commit: str) -> None:
+        """Let a draft take effect."""
+        files.write_text(self.spark, f"{self.folder(commit)}/_SUCCESS", "")
+
+    def delete(self, condition: Column) -> None:
+        """Take out the rows that meet `condition`. Commits before the first such row are not written again."""
+        commits = self.commits()
+        if first := self._scan(commits).where(condition).agg(F.min(COMMIT)).first()[0]:
+            affected = commits[commits.index(first) :]
+            self._rewrite(affected, self._scan(affected).drop(COMMIT).where(~condition.eqNullSafe(True)))
+
+    def compact_if_due(self) -> None:
+        """If there are too many commits, fold the latest into one.
+
+        An older commit is taken along only once all later ones together are as large as it is. A row is
+        thus rewritten a logarithmic number of times, however long the history grows.
+        """
+        commits = self.commits()
+        if len(commits) > COMPACT_AFTER:
+            sizes = [files.size(self.spark, self.folder(name)) for name in commits]
+            start = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), -2)
+            self._rewrite(commits[start:], self._folded(commits[start:]))
+
+    def _folded(self, commits: Sequence[str]) -> DataFrame:
+        """The rows of one commit that has the effect of all these."""
+        return self._scan(commits).drop(COMMIT)
+
+    def _rewrite(self, latest: Sequence[str], rows: DataFrame) -> None:
+        self._write(rows, f"{FROM}{_first_number(latest[0])}", _tag(latest[-1]))
+
     def _folders(self) -> list[str]:
         return files.matching(self.spark, f"{self.path}/{COMMIT}=*")
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _write(self, rows: DataFrame, kind: str, tag: str, marked: bool = True) -> str:
         number = 1 + max((_number(_commit_name(path)) for path in self._folders()), default=0)
         name = f"{number:08d}-{kind}-{tag}" if tag else f"{number:08d}-{kind}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = self._writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked)
         writer.parquet(self.folder(name), partitionBy=self._partition_by or None)
         self._schema = rows.schema
+        return name
 
     def _scan(self, commits: Sequence[str]) -> DataFrame:
         if not commits:
@@ -103,7 +152,9 @@ class Table:
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is not None:
             reader = reader.schema(self._schema)
-        return reader.parquet(*map(self.folder, commits))
+        rows = reader.parquet(*map(self.folder, commits))
+        # Commits without a single file give Spark no folder name to take the column from.
+        return rows if COMMIT in rows.columns else rows.withColumn(COMMIT, F.lit(""))
 
 
 class MergedTable(Table):
@@ -112,6 +163,9 @@ class MergedTable(Table):
     An upsert only appends the new versions, so its cost follows the change and not the table.
     Readers apply `merge`, which reduces any set of versions to the current rows. As long as `merge`
     ignores order and repeats, so does the table, and an upsert can safely be run again.
+
+    Records that change together lie close in time, whatever their ids. So files are sorted by the column
+    `time`, and carry Bloom filters on the columns in `indexed` with which a `KeySet` skips the rest.
     """
 
     def __init__(
@@ -121,10 +175,14 @@ class MergedTable(Table):
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         schema: StructType | str | None = None,
+        time: str | None = None,
+        indexed: Sequence[str] = (),
     ):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._merge = merge
+        self._time = time
+        self._indexed = indexed
 
     def upsert(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Insert or update `rows`, which must already be merged among themselves; return them as stored."""
@@ -148,11 +206,18 @@ class MergedTable(Table):
         ever_matched = KeySet.of(wanted.pick(versions).select(*self.keys))
         return wanted.pick(self._merge(ever_matched.pick(versions)))
 
-    def compact_if_due(self) -> None:
-        """Fold the commits into one if there are too many."""
-        tags = self.tags()
-        if len(tags) > COMPACT_AFTER:
-            self.replace(self.read(), tags[-1])
+    def _folded(self, commits: Sequence[str]) -> DataFrame:
+        return self._merge(super()._folded(commits))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self._time:
+            return rows.write
+        writer = rows.sortWithinPartitions(self._time).write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+        for name in self._indexed:
+            # A lookup tries thousands of keys, and one false hit among them costs the whole row group.
+            for setting, value in {"enabled": True, "expected.ndv": ROW_GROUP_ROWS, "fpp": "1e-7"}.items():
+                writer = writer.option(f"parquet.bloom.filter.{setting}#{name}", value)
+        return writer
 
 
 class GroupedTable(Table):
@@ -168,7 +233,9 @@ class GroupedTable(Table):
         self.append(rows.withColumn(WITHDRAWN, F.lit(False)).unionByName(markers, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
-        commits = self.commits()
+        return self._current(self.commits())
+
+    def _current(self, commits: Sequence[str]) -> DataFrame:
         stored = self._scan(commits)
         markers = stored.where(F.col(WITHDRAWN) & (F.col(COMMIT) > commits[0]))
         newest = markers.groupBy(*self.keys).agg(F.max(COMMIT).alias("newest_commit"))
@@ -178,10 +245,10 @@ class GroupedTable(Table):
             .drop(COMMIT, WITHDRAWN, "newest_commit")
         )
 
-    def compact_if_due(self) -> None:
-        """Fold the commits into one if there are too many."""
-        if len(self.commits()) > COMPACT_AFTER:
-            self.replace(self.read().withColumn(WITHDRAWN, F.lit(False)))
+    def _folded(self, commits: Sequence[str]) -> DataFrame:
+        # The markers stay, because they also hide rows of the commits before these.
+        markers = super()._folded(commits).where(WITHDRAWN).distinct()
+        return self._current(commits).withColumn(WITHDRAWN, F.lit(False)).unionByName(markers)
 
 
 def _commit_name(folder: str) -> str:
@@ -192,5 +259,11 @@ def _number(commit: str) -> int:
     return int(commit.split("-")[0])
 
 
+def _first_number(commit: str) -> int:
+    """The number of the earliest commit that this one stands for."""
+    kind = commit.split("-")[1]
+    return _number(commit) if kind == APPEND else 0 if kind == FULL else int(kind.removeprefix(FROM))
+
+
 def _tag(commit: str) -> str:
     return "-".join(commit.split("-")[2:])

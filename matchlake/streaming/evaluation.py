@@ -12,7 +12,7 @@ from matchlake.plans.results.played import played_matches
 from matchlake.plans.warehouse import linking, payloads, staging
 from matchlake.sources.feeds import MATCHES, ODDS
 from matchlake.sources.scratch import materialize
-from matchlake.sources.tables import GroupedTable, MergedTable
+from matchlake.sources.tables import GroupedTable
 from matchlake.streaming.live import LiveJob
 from matchlake.streaming.matches import identified_matches
 from matchlake.streaming.odds import identified_quotes
@@ -36,9 +36,9 @@ class LiveEvaluation(LiveJob):
         super().__init__(spark, folder)
         self.map_teams = map_teams
         self.map_participants = map_participants
-        self.matches = MergedTable(spark, f"{self.folder}/matches", ["match_id"], staging.current_matches)
-        self.events = MergedTable(spark, f"{self.folder}/events", ["odds_event_id"], staging.current_events)
-        self.prices = MergedTable(spark, f"{self.folder}/prices", ["price_id"], staging.current_prices)
+        self.matches = self.state("matches", ["match_id"], staging.current_matches, "match_at_utc", linking.LINK)
+        self.events = self.state("events", ["odds_event_id"], staging.current_events, "event_at_utc", linking.EVENT_LINK)
+        self.prices = self.state("prices", ["price_id"], staging.current_prices, "event_at_utc", ["odds_event_id"])
         self.evaluation = GroupedTable(spark, f"{self.folder}/evaluation", ["match_id"])
 
     def update(self, batch: DataFrame, batch_number: int) -> None:

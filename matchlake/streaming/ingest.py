@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.operators.joins import union_all
 from matchlake.sources import landing
 from matchlake.sources.bronze import Bronze
-from matchlake.sources.ingest import LoadPolicy, load_lines
+from matchlake.sources.ingest import LoadPolicy, load_lines, load_unseen
 from matchlake.streaming.live import LiveJob
 
 
@@ -17,19 +17,31 @@ class LiveIngest(LiveJob):
 
     The checkpoint remembers which deliveries were read, and the ledger which files were loaded. A
     bad delivery is set aside and the stream goes on.
+
+    Spark's file source never reads a path twice, so it misses a file that is sent again under its old
+    name. Such files are found by their modification time after every micro-batch and every scheduled run.
     """
 
     def __init__(self, bronze: Bronze, policy: LoadPolicy = LoadPolicy()):
         super().__init__(bronze.spark, bronze.root)
         self.bronze = bronze
         self.policy = policy
+        self._inboxes: set[str] = set()
 
     def watch(self, inbox: str) -> DataFrame:
         """The stream of the lines that land under `inbox`."""
+        self._inboxes.add(inbox)
         return landing.stream_lines(self.spark, inbox, self.policy.feeds, self.policy.max_files)
 
     def update(self, batch: DataFrame, batch_number: int) -> None:
         load_lines(batch, self.bronze, self.policy)
+        self._load_sent_again()
+
+    def catch_up(self, stream: DataFrame) -> None:
+        query = self.start(stream, availableNow=True)
+        query.awaitTermination()
+        if not any(progress.numInputRows for progress in query.recentProgress):
+            self._load_sent_again()
 
     def read(self) -> DataFrame:
         """What bronze holds, per table, polling run and competition."""
@@ -44,3 +56,7 @@ class LiveIngest(LiveJob):
             )
             for feed in self.policy.feeds
         )
+
+    def _load_sent_again(self) -> None:
+        for inbox in self._inboxes:
+            load_unseen(inbox, self.bronze, self.policy)

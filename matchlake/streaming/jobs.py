@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from matchlake.sources.feeds import MATCHES, ODDS, PARTICIPANT_MAP, TEAM_MAP
 from matchlake.sources.lake import Lake
-from matchlake.streaming.evaluation import LiveEvaluation, both_feeds
-from matchlake.streaming.live import LiveJob, bronze_stream
+from matchlake.streaming.evaluation import LiveEvaluation
+from matchlake.streaming.live import BronzeLoads, LiveJob
 from matchlake.streaming.matches import LiveDailyCompetition, LiveMatchFact, LiveTeamForm
 from matchlake.streaming.odds import LiveMarketLines, LiveOddsEvents, LivePriceActivity, LivePriceAlerts
 
@@ -26,9 +24,8 @@ LIVE_TABLES = {
 }
 
 
-def open_live_table(lake: Lake, name: str) -> tuple[LiveJob, DataFrame]:
-    """The job that keeps a live table in `lake`, and the stream of bronze rows to run it on."""
+def open_live_table(lake: Lake, name: str) -> tuple[LiveJob, BronzeLoads]:
+    """The job that keeps a live table in `lake`, and the stream of bronze loads to run it on."""
     job, feeds, seeds = LIVE_TABLES[name]
     maps = [lake.read_input(seed.table) for seed in seeds]
-    streams = [bronze_stream(lake.spark, feed, lake.bronze.table(feed).path) for feed in feeds]
-    return job(lake.spark, lake.path(LIVE, name), *maps), both_feeds(*streams) if len(streams) > 1 else streams[0]
+    return job(lake.spark, lake.path(LIVE, name), *maps), BronzeLoads(lake.bronze, feeds)

@@ -3,21 +3,55 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matchlake.operators.joins import union_all
 from matchlake.session import apply_defaults
 from matchlake.sources import scratch
+from matchlake.sources.bronze import NOTICE_SCHEMA, Bronze
 from matchlake.sources.feeds import Feed
+from matchlake.sources.tables import MergedTable
 
 
 def bronze_stream(spark: SparkSession, feed: Feed, path: str, max_files: int | None = None) -> DataFrame:
-    """The rows of a feed's Parquet files under `path`. A limit on the files per micro-batch may split a poll."""
+    """The rows of a feed's Parquet files in a plain folder. A limit on the files per micro-batch may split a poll."""
     limit = {"maxFilesPerTrigger": max_files} if max_files else {}
     return spark.readStream.schema(feed.schema).options(recursiveFileLookup="true", **limit).parquet(path)
 
 
+@dataclass(frozen=True)
+class BronzeLoads:
+    """The complete loads of some `feeds` as a stream.
+
+    It follows the notices that bronze writes after each commit, not the data files. So it never sees
+    a load that is unfinished or has failed, and a micro-batch always holds whole loads.
+    """
+
+    bronze: Bronze
+    feeds: Sequence[Feed]
+
+    def notices(self) -> DataFrame:
+        """The stream of notices."""
+        for feed in self.feeds:
+            self.bronze.announce(feed)
+        reader = self.bronze.spark.readStream.schema(NOTICE_SCHEMA)
+        return union_all(reader.csv(self.bronze.notices(feed)) for feed in self.feeds)
+
+    def rows(self, notices: DataFrame) -> DataFrame:
+        """The rows that a micro-batch of notices announces, each with its `source_table`."""
+        spans = notices.groupBy("source_table").agg(F.struct(F.min("after"), F.max("through")))
+        announced = dict(spans.collect())
+        return union_all(
+            self.bronze.loads(feed, *announced.get(feed.table, (0, 0))).withColumn("source_table", F.lit(feed.table))
+            for feed in self.feeds
+        )
+
+
 class LiveJob(ABC):
     """A job that keeps its tables and its checkpoint under one `folder` on shared storage.
 
@@ -29,8 +63,20 @@ class LiveJob(ABC):
         self.spark = apply_defaults(spark)
         self.folder = folder.rstrip("/")
 
+    def state(
+        self,
+        name: str,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        time: str,
+        also_by: Iterable[str] = (),
+        schema: str | None = None,
+    ) -> MergedTable:
+        """A table of the job in which micro-batches look rows up, by their `keys` and `also_by` other columns."""
+        return MergedTable(self.spark, f"{self.folder}/{name}", keys, merge, schema, time, [*keys, *also_by])
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs inside the streaming query."""
+        """The part of the work that can run inside the streaming query."""
         return stream
 
     @abstractmethod
@@ -41,17 +87,19 @@ class LiveJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as it is stored now."""
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame | BronzeLoads) -> None:
         """Process what has arrived since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+    def start(self, stream: DataFrame | BronzeLoads, **trigger: str | bool) -> StreamingQuery:
         """Start the query with any trigger, such as `processingTime="5 minutes"`."""
+        by_notice = isinstance(stream, BronzeLoads)
 
         def apply(batch: DataFrame, batch_number: int) -> None:
             with scratch.workspace(self.spark, "micro-batch"):
-                self.update(batch, batch_number)
+                self.update(self.prepare(stream.rows(batch)) if by_notice else batch, batch_number)
 
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(apply)
+        source = stream.notices() if by_notice else self.prepare(stream)
+        writer = source.writeStream.outputMode("update").foreachBatch(apply)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()

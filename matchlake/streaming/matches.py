@@ -46,7 +46,7 @@ class LiveMatchGroups(LiveJob):
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], group: Sequence[str]):
         super().__init__(spark, folder)
-        self.members = MergedTable(spark, f"{self.folder}/matches", keys, partial(latest_loaded, keys=keys))
+        self.members = self.state("matches", keys, partial(latest_loaded, keys=keys), "match_at_utc", group)
         self.groups = GroupedTable(spark, f"{self.folder}/result", group)
 
     @abstractmethod

@@ -85,7 +85,7 @@ class LivePriceActivity(LiveJob):
         super().__init__(spark, folder)
         # The day is stored because files can be skipped by dates, though not by zone-less times.
         update = [*self.HOUR, "day", "price_id", "odds_updated_at"]
-        self.seen = MergedTable(spark, f"{self.folder}/updates", update, lambda updates: updates.distinct())
+        self.seen = MergedTable(spark, f"{self.folder}/updates", update, lambda updates: updates.distinct(), time="day")
         # An hour's count only grows, so its newest row is the one with the most updates.
         newest = partial(top_per_key, keys=self.HOUR, order=[F.desc("updates")])
         self.hours = MergedTable(spark, f"{self.folder}/hours", self.HOUR, newest)
@@ -128,7 +128,7 @@ class LivePriceAlerts(LiveJob):
         self.alerts = Table(spark, f"{self.folder}/alerts")
         self._newest = partial(top_per_key, keys=["price_id"], order=[F.desc("odds_updated_at")])
         schema = "price_id string, odds_updated_at timestamp_ntz, odds_price int"
-        self.last_accepted = MergedTable(spark, f"{self.folder}/last_accepted", ["price_id"], self._newest, schema)
+        self.last_accepted = self.state("last_accepted", ["price_id"], self._newest, "odds_updated_at", schema=schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         quotes = main_moneyline(payloads.quotes(stream, [*self.QUOTE, "market_id", "is_main_line"]))
@@ -144,6 +144,7 @@ class LivePriceAlerts(LiveJob):
             self.alerts.append(moves.where(comparable(F.abs("prob_change")) >= self.min_move), tag)
         self.last_accepted.upsert(self._newest(accepted.select("price_id", "odds_updated_at", "odds_price")))
         self.last_accepted.compact_if_due()
+        self.alerts.compact_if_due()
 
     def read(self) -> DataFrame:
         return self.alerts.read()

@@ -1,5 +1,6 @@
 """Each live table equals its batch result, although rows come out of order and a micro-batch stops half way."""
 
+import os
 from random import Random
 
 import pytest
@@ -11,10 +12,11 @@ from matchlake.plans.market.queries import match_vs_odds_strict
 from matchlake.plans.relations import Relations
 from matchlake.plans.warehouse import facts
 from matchlake.sources.feeds import MATCHES, ODDS, TEAMS, read_input
+from matchlake.sources.ingest import ingest
 from matchlake.sources.tables import Table
 from matchlake.streaming.evaluation import LiveEvaluation, both_feeds
 from matchlake.streaming.ingest import LiveIngest
-from matchlake.streaming.jobs import LIVE_TABLES
+from matchlake.streaming.jobs import LIVE_TABLES, open_live_table
 from matchlake.streaming.live import bronze_stream
 from matchlake.streaming.odds import LivePriceAlerts
 from tests import awkward
@@ -125,3 +127,36 @@ def test_streamed_files_load_once_and_a_bad_one_does_not_end_the_stream(lake, tm
     job.catch_up(job.watch(str(inbox)))
     assert rows_of(job.read(), "target_table", "row_count", "payloads") == [("matches_raw", 1, 1), ("teams_raw", 2, 1)]
     assert rows_of(lake.bronze.unloaded.read(), "faulty_text") == [("deliberately not JSON",)]
+
+
+def test_a_broken_file_that_is_sent_again_under_its_own_name_loads_once(lake, tmp_path):
+    file, job = tmp_path / "inbox" / "matches_batch_1.json", LiveIngest(lake.bronze)
+    file.parent.mkdir()
+    for minute, line in enumerate(["deliberately not JSON", envelope(MATCHES, match(1)), envelope(MATCHES, match(2))]):
+        file.write_text(line)
+        os.utime(file, (0, 1_700_000_000 + 60 * minute))
+        job.catch_up(job.watch(str(file.parent)))
+    assert rows_of(lake.bronze.records(MATCHES), "record_id") == [("1",)]
+
+
+def test_a_live_table_of_a_lake_sees_each_finished_load_and_no_other(lake, tmp_path, monkeypatch):
+    def load(poll):
+        land(tmp_path / "inbox", MATCHES, [envelope(MATCHES, match(poll), poll)], poll)
+        ingest(str(tmp_path / "inbox"), lake.bronze)
+
+    def live_ids():
+        job, stream = open_live_table(lake, "fct_matches")
+        job.catch_up(stream)
+        return rows_of(job.matches.versions(), "match_id")
+
+    bronze = lake.bronze.table(MATCHES)
+    load(1)
+    bronze.draft(bronze.read().withColumn("data", F.lit('{"id": 99}')))
+    assert live_ids() == [(1,)]
+
+    with monkeypatch.context() as patch:
+        patch.setattr("matchlake.sources.tables.COMPACT_AFTER", 1)
+        patch.setattr("matchlake.sources.bronze.Bronze.announce", lambda *_: None)
+        load(2)
+    assert len(bronze.commits()) == 1
+    assert live_ids() == rows_of(bronze.read().selectExpr("bigint(get_json_object(data, '$.id'))")) == [(1,), (2,)]

@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.keyset import KeySet
 from matchlake.operators.latest import top_per_key
+from matchlake.operators.linear import conjugate_gradient
 from matchlake.sources import scratch
-from matchlake.sources.tables import GroupedTable, MergedTable, Table
+from matchlake.sources.tables import ROW_GROUP_ROWS, GroupedTable, MergedTable, Table
 from tests.comparison import rows_of
 
 
+def rows_scanned(rows) -> int:
+    """How many rows the Parquet reader hands over for a plan that only scans and filters."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def test_a_table_is_its_last_replacement_and_the_appends_after_it(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.append(spark.range(0, 2))
@@ -76,6 +83,38 @@ def test_groups_are_replaced_and_withdrawn(spark, tmp_path, monkeypatch, compact
     assert rows_of(table.read()) == [(None, 7), (None, 8), ("a", 6), ("c", 5)]
 
 
+def test_folding_leaves_a_large_history_alone_and_still_hides_its_withdrawn_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("matchlake.sources.tables.COMPACT_AFTER", 3)
+    table = GroupedTable(spark, str(tmp_path), ["id"])
+    table.replace_groups(spark.range(50_000), spark.range(50_000))
+    [history] = table.commits()
+    for groups, rows in ((spark.range(5), spark.range(0)), (spark.range(2), spark.range(2)), (spark.range(1), spark.range(0))):
+        table.replace_groups(groups, rows)
+        table.compact_if_due()
+    assert (table.commits()[0], len(table.commits()), len(table.superseded())) == (history, 2, 3)
+    assert rows_of(table.read().where("id < 7")) == [(1,), (5,), (6,)]
+
+
+def test_a_lookup_of_recent_keys_reads_no_more_of_a_longer_history(spark, tmp_path):
+    def rows_read(history: int) -> int:
+        prices = spark.range(history, numPartitions=2).selectExpr("md5(string(id)) AS price_id", "id AS time")
+        table = MergedTable(spark, f"{tmp_path}/{history}", ["price_id"], lambda rows: rows, None, "time", ["price_id"])
+        table.upsert(prices)
+        found = table.read_matching(KeySet.of(prices.where(F.col("time") >= history - 500).select("price_id")))
+        assert len(found.collect()) == 500
+        return rows_scanned(table.versions().where(KeySet.of(found.select("price_id")).bounds))
+
+    assert max(rows_read(40_000), rows_read(400_000)) <= 2 * ROW_GROUP_ROWS
+
+
+def test_an_iteration_keeps_only_its_last_state(spark):
+    equations = spark.createDataFrame([(n, 3.0, float(n)) for n in range(4)], ["row", "diagonal", "constant"])
+    links = spark.createDataFrame([(n + a, n + 1 - a, -1.0) for n in range(3) for a in (0, 1)], ["row", "column", "value"])
+    with scratch.workspace(spark, "solver") as folder:
+        assert conjugate_gradient(equations, links, 1e-9).count() == 4
+        assert len(list(Path(folder.removeprefix("file:")).iterdir())) == 1
+
+
 def test_a_workspace_lies_in_the_checkpoint_folder_and_removes_only_itself(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.workspace(spark, "job") as folder:
