@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import lookup
-from matchlake.sources.scratch import materialize, materialize_measured
+from matchlake.sources.scratch import materialize_measured, release
 
 PAIRING = ["home_team_id", "away_team_id"]
 
@@ -22,11 +22,12 @@ class GoalModel:
     teams: DataFrame
 
     @classmethod
-    def fit(cls, played: DataFrame, prior_goals: float = 12.0, passes: int = 4) -> GoalModel:
-        """Scale each team's factors towards the goals that it really scored and conceded, several times over.
+    def fit(cls, played: DataFrame, prior_goals: float = 12.0, tolerance: float = 0.01) -> GoalModel:
+        """Scale each team's factors towards the goals that it really scored and conceded.
 
         Every team starts with `prior_goals` scored and conceded at the average rate, so that a short
-        record moves it only a little. Each pass is one join and one aggregation over the pairings.
+        record moves it only a little. Each pass is one join and one aggregation over the pairings, and
+        passes go on until no factor changes by more than the share `tolerance`.
         """
         goals = {side: F.greatest(f"{side}_score", F.lit(0)) for side in ("home", "away")}
         pairings, total = materialize_measured(
@@ -36,9 +37,15 @@ class GoalModel:
         nobody = pairings.limit(0).select("home_team_id", F.lit(1.0), F.lit(1.0)).toDF("team_id", "attack", "leak")
         # One imagined 1-1 draw keeps both means positive, and makes them 1 if nothing was played.
         model = cls(*((total[side] + 1) / (total["matches"] + 1) for side in goals), nobody)
-        for _ in range(passes):
-            model = replace(model, teams=materialize(model._rescaled(pairings, prior_goals)))
-        return model
+        stored = nobody
+        while True:
+            earlier = stored
+            stored, moved = materialize_measured(model._rescaled(pairings, prior_goals), most=F.max("change"))
+            release(earlier)
+            model = replace(model, teams=stored.drop("change"))
+            if (moved["most"] or 0.0) <= tolerance:
+                release(pairings)
+                return model
 
     def predict(self, matches: DataFrame) -> DataFrame:
         """Add `expected_home_goals` and `expected_away_goals`. A team that the model never saw is average."""
@@ -70,7 +77,9 @@ class GoalModel:
             if_average = F.sum(F.col(f"{factor}.if_average").cast("decimal(28,9)")).cast("double")
             best = (F.sum(f"{factor}.goals") + prior_goals) / (if_average + prior_goals)
             # Attack and defence both answer for the same goals, and would overshoot with a full step.
-            return ((2 * best + F.max(f"{factor}.now")) / 3).alias(factor)
+            return (2 * best + F.max(f"{factor}.now")) / 3
 
         views = self._with_expectations(pairings).select(F.inline(F.array(view("home", "away"), view("away", "home"))))
-        return views.groupBy("team_id").agg(rescaled("attack"), rescaled("leak"))
+        factors = {factor: rescaled(factor) for factor in ("attack", "leak")}
+        change = F.greatest(*(F.abs(value / F.max(f"{factor}.now") - 1) for factor, value in factors.items()))
+        return views.groupBy("team_id").agg(*(v.alias(factor) for factor, v in factors.items()), change.alias("change"))

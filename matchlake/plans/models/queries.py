@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchlake.plans.models import anomalies, outcomes, recalibration
+from matchlake.plans.models import anomalies, outcomes, recalibration, seasons
 from matchlake.plans.models.goals import GoalModel
 from matchlake.plans.relations import Relations
 from matchlake.plans.results.form import form_before_fixtures
@@ -37,8 +37,13 @@ def odds_recalibration(spark: SparkSession, source: Source) -> DataFrame:
     return recalibration.monotone_correction(Relations(spark, source)["priced_matches"])
 
 
+def season_title_chances(spark: SparkSession, source: Source) -> DataFrame:
+    """Each team's chances of finishing top or bottom, and its mean position, if its season were played again."""
+    return seasons.title_chances(Relations(spark, source)["evaluated_matches"])
+
+
 def price_anomaly_model(spark: SparkSession, source: Source) -> DataFrame:
-    """Every current price rated OK, STALE, DISPUTED or MISTYPED by its sportsbook's learned habits."""
+    """Every current price rated OK, STALE, DISPUTED, MISTYPED or IMPOSSIBLE by its sportsbook's learned habits."""
     return anomalies.assess_prices(*Relations(spark, source).get("stg_odds_market_lines", "price_updates"))
 
 

@@ -4,7 +4,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from itertools import permutations
+from itertools import permutations, product
 from random import Random
 
 import numpy as np
@@ -16,7 +16,7 @@ from matchlake.plans.names.queries import team_name_matcher
 from matchlake.plans.results.queries import team_elo_ratings, team_strength_ratings
 from matchlake.statements import statement
 from tests import awkward
-from tests.builders import event, market, match, price, row, team
+from tests.builders import club_id, event, market, match, price, row, team
 from tests.comparison import rows_of, run_duckdb
 
 
@@ -142,6 +142,32 @@ def test_matches_after_the_cut_teach_the_models_nothing(spark, tables):
     assert rows_of(models.match_outcome_model(spark, source)) == [(1, "HOME_WIN", 1 / 3, 1 / 3, 1 / 3, "HOME_WIN")]
 
 
+def test_title_chances_are_close_to_those_of_every_possible_season(spark, tables):
+    priced = {("Ash", "Birch"): (-200, 500, 300), ("Birch", "Cedar"): (150, 150, 200), ("Cedar", "Ash"): (100, 300, 250)}
+    events = [
+        event(home, home, away, markets=[market(1, {n: {"3": price(home + n, p)} for n, p in zip((home, away, "Draw"), ps)})])
+        for (home, away), ps in priced.items()
+    ]
+    # Without odds, the draw between Elm and Ash stands.
+    matches = [*(match(number, *sides) for number, sides in enumerate(priced)), match(9, "Elm", "Ash", (2, 2))]
+    expected = defaultdict(lambda: np.zeros(3))
+    for outcomes in product(range(3), repeat=3):
+        points, chance = Counter(Ash=1, Elm=1), 1.0
+        for (sides, prices), outcome in zip(priced.items(), outcomes):
+            implied = [-p / (100 - p) if p < 0 else 100 / (100 + p) for p in prices]
+            chance *= implied[outcome] / sum(implied)
+            points.update(dict(zip(sides, [(3, 0), (0, 3), (1, 1)][outcome])))
+        for club, own in points.items():
+            position = 1 + sum(other > own for other in points.values())
+            expected[club_id(club)] += chance * np.array([position == 1, own == min(points.values()), position])
+
+    found = rows_of(models.season_title_chances(spark, tables(matches_raw=[*map(row, matches)], odds_raw=[*map(row, events)])))
+    real = {"Ash": 4, "Birch": 3, "Cedar": 3, "Elm": 1}
+    assert {line[:4] for line in found} == {("PL", 2024, club_id(club), points) for club, points in real.items()}
+    for _, _, club, _, *estimates in found:
+        assert estimates == pytest.approx(expected[club], abs=0.05)
+
+
 def test_the_name_matcher_agrees_with_the_fixtures(spark, sample_folder):
     votes = stated_rows("team_mappings_by_fixture", sample_folder)
     found = {name: proposal for name, proposal, _ in rows_of(team_name_matcher(spark, sample_folder))}
@@ -177,6 +203,7 @@ def test_planted_price_faults_are_found_and_a_dear_sportsbook_is_not_one(spark,
     # The faults are planted on purpose.
     faults = [
         snapshot("extra zero", price=2000),
+        snapshot("zero", price=0),
         snapshot("forgotten", price=290, updated_at="2025-01-07T17:00:00Z"),
         snapshot("two books", "12", price=-200),
         snapshot("alone", "1", poll=0, hour=10),
@@ -193,14 +220,16 @@ def test_planted_price_faults_are_found_and_a_dear_sportsbook_is_not_one(spark,
         ("over-1", "MISTYPED"),
         ("two books-1", "DISPUTED"),
         ("two books-2", "DISPUTED"),
+        ("zero-1", "IMPOSSIBLE"),
     ]
     screened = dict(rows_of(models.closing_moneyline_screened(spark, source), "odds_event_id", "home_odds"))
     assert screened["extra zero"] == pytest.approx((200 + 200 + 120) / 3, abs=5)
+    assert screened["zero"] == pytest.approx((200 + 200 + 120) / 3, abs=5)
     assert screened["7"] == pytest.approx((200 + 200 + 200 + 120) / 4, abs=5)
 
 
 def test_every_usable_price_gets_one_verdict(spark, awkward_folder):
     needed = ["price_id", "odds_price", "odds_event_id", "participant_name", "sportsbook_id", "market_id"]
     usable = [line[:2] for line in stated_rows("stg_odds_market_lines", awkward_folder, *needed) if all(line)]
-    verdicts = models.price_anomaly_model(spark, awkward_folder).dropna(subset=["verdict"])
+    verdicts = models.price_anomaly_model(spark, awkward_folder).where("verdict != 'IMPOSSIBLE'")
     assert rows_of(verdicts, "price_id", "odds_price") == usable
