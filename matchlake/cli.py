@@ -16,8 +16,9 @@ from matchlake.plans.quality.quarantine import screen_bronze
 from matchlake.plans.quality.suite import run_suite
 from matchlake.plans.quality.types import check_types
 from matchlake.plans.relations import Relations
-from matchlake.plans.warehouse import incremental, transform
+from matchlake.plans.warehouse import daily, incremental, transform
 from matchlake.plans.warehouse.refresh import refresh
+from matchlake.plans.warehouse.rollback import withdraw_batches
 from matchlake.session import build_session
 from matchlake.sources.feeds import FEEDS, SEEDS
 from matchlake.sources.ingest import LOADED, ingest
@@ -25,7 +26,7 @@ from matchlake.sources.lake import UTIL, Lake, Source
 from matchlake.sources.seeds import load_seeds
 from matchlake.streaming.ingest import LiveIngest
 from matchlake.streaming.jobs import LIVE_TABLES, open_live_table
-from matchlake.streaming.live import LiveJob
+from matchlake.streaming.live import BronzeLoads, LiveJob
 
 logger = logging.getLogger(__name__)
 
@@ -65,14 +66,25 @@ def _transform(lake: Lake, options: argparse.Namespace) -> bool:
         check_types(bronze).raise_if_failed()
     if options.quarantine:
         source = {**screen_bronze(bronze, lake).sound, **{seed.table: lake.read_input(seed.table) for seed in SEEDS}}
-    _show(transform.row_counts(transform.build_relations(source, lake, options.relations or transform.REGULAR)))
+    _show(transform.row_counts(transform.build_relations(source, lake, options.relations or transform.PUBLISHED)))
     return True
 
 
 def _update(lake: Lake, options: argparse.Namespace) -> bool:
-    """Bring the incremental match and price tables up to date."""
-    incremental.update_match_fact(lake.read_input("matches_raw"), lake)
-    incremental.update_market_lines(lake.read_input("odds_raw"), lake.read_input("map_participants"), lake)
+    """Bring silver and gold up to date from the newly loaded bronze rows."""
+    if options.only == "matches":
+        incremental.update_match_fact(lake.read_input("matches_raw"), lake)
+    elif options.only == "prices":
+        incremental.update_market_lines(lake.read_input("odds_raw"), lake.read_input("map_participants"), lake)
+    else:
+        daily.update_lake(lake, lake)
+        _show(daily.days_in_gold(lake).orderBy(F.desc("match_date_pl"), "competition"))
+    return True
+
+
+def _rollback(lake: Lake, options: argparse.Namespace) -> bool:
+    """Withdraw a range of faulty batches, and repair silver and gold."""
+    _show(withdraw_batches(lake, options.first, options.before).groupBy("relation", "change").count())
     return True
 
 
@@ -95,6 +107,7 @@ def _query(lake: Lake, options: argparse.Namespace) -> bool:
 def _sql(lake: Lake, options: argparse.Namespace) -> bool:
     """Run SQL over the lake's tables, with the library's functions."""
     lake.attach()
+    incremental.attach_market_lines(lake)
     register_sql_functions(lake.spark)
     return _deliver(lake.spark.sql(options.statement), options.output)
 
@@ -118,7 +131,7 @@ def _deliver(rows: DataFrame, output: str | None) -> bool:
     return True
 
 
-def _run_live(job: LiveJob, stream: DataFrame, every: str | None) -> bool:
+def _run_live(job: LiveJob, stream: DataFrame | BronzeLoads, every: str | None) -> bool:
     if every:
         job.start(stream, processingTime=every).awaitTermination()
     else:
@@ -149,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     parsers = {}
-    for command in (_seed, _ingest, _transform, _update, _test, _refresh, _query, _sql, _watch, _stream):
+    for command in (_seed, _ingest, _transform, _update, _rollback, _test, _refresh, _query, _sql, _watch, _stream):
         parsers[command] = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
         parsers[command].set_defaults(command=command)
 
@@ -157,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     parsers[_transform].add_argument("relations", nargs="*", help="by default, all regular relations")
     parsers[_transform].add_argument("--quarantine", action="store_true", help="set aside rows without a key first")
     parsers[_transform].add_argument("--strict-types", action="store_true", help="stop if any value is unreadable")
+    parsers[_update].add_argument("--only", choices=("matches", "prices"), help="upsert just the match or price table")
+    parsers[_rollback].add_argument("first", help="the least batch id to withdraw, or its start, such as 20250901")
+    parsers[_rollback].add_argument("before", help="the least batch id after them that stays")
     parsers[_query].add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     parsers[_sql].add_argument("statement")
     parsers[_stream].add_argument("table", choices=LIVE_TABLES)

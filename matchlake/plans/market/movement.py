@@ -23,20 +23,24 @@ def main_moneyline(prices: DataFrame) -> DataFrame:
 
 def price_updates(odds_raw: DataFrame) -> DataFrame:
     """The value of each price from each of its update times on; the greatest where snapshots disagree."""
-    return (
-        payloads.quotes(odds_raw, ["price_id", "odds_updated_at", "odds_price"])
+    return merge_updates(
+        payloads.quotes(odds_raw, ["price_id", "odds_updated_at", "odds_price", "loaded_at"])
         .where(F.col("price_id").isNotNull() & (F.col("odds_price") != 0))
-        .groupBy("price_id", F.col("odds_updated_at").alias("valid_from"))
-        .agg(F.max("odds_price").alias("odds_price"))
-        .dropna()
+        .withColumnRenamed("odds_updated_at", "valid_from")
     )
 
 
+def merge_updates(updates: DataFrame) -> DataFrame:
+    """One row for each price and update time, with the time at which it was last loaded."""
+    greatest = [F.max(name).alias(name) for name in ("odds_price", "loaded_at")]
+    return updates.groupBy("price_id", "valid_from").agg(*greatest).dropna(subset=["valid_from", "odds_price"])
+
+
 def price_periods(updates: DataFrame) -> DataFrame:
     """One row per period in which a price kept its value, with the value before it."""
     price = F.col("odds_price")
     return (
-        OrderedGroups.of(updates, ["price_id"], ["valid_from"])
+        OrderedGroups.of(updates.drop("loaded_at"), ["price_id"], ["valid_from"])
         .nearby(1, lambda window: {"previous_price": F.lag(price).over(window)})
         .where(~price.eqNullSafe(F.col("previous_price")))
         .nearby(1, lambda window: {"valid_to": F.lead("valid_from").over(window)})

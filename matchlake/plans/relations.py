@@ -12,7 +12,7 @@ from matchlake.plans.results import played
 from matchlake.plans.warehouse import dimensions, facts, linking, payloads, staging
 from matchlake.session import apply_defaults
 from matchlake.sources.feeds import INPUTS, read_input
-from matchlake.sources.lake import GOLD, SILVER, Lake, Source
+from matchlake.sources.lake import GOLD, SILVER, Edition, Lake, Source
 from matchlake.sources.scratch import materialize
 
 
@@ -64,13 +64,13 @@ RELATIONS = {
     "dim_competition": Relation(dimensions.competitions, ["stg_matches"], GOLD, ["competition_code"]),
     "dim_date": Relation(dimensions.calendar, ["stg_matches"], GOLD),
     "played_matches": Relation(played.played_matches, ["stg_matches"]),
-    "odds_events_latest": Relation(staging.current_events, ["event_snapshots"]),
-    "named_matches": Relation(linking.with_link_names, ["stg_matches", "map_teams"]),
+    "odds_events_latest": Relation(staging.current_events, ["event_snapshots"], SILVER),
+    "named_matches": Relation(linking.with_link_names, ["stg_matches", "int_team_mapping"]),
     "nearest_links": Relation(linking.with_nearest_event, ["named_matches", "odds_events_latest"]),
     "closing_quotes": Relation(closing.closing_quotes, ["stg_odds_market_lines", "odds_events_latest"]),
     "evaluated_matches": Relation(closing.evaluated_matches, ["nearest_links", "closing_quotes"]),
     "priced_matches": Relation(closing.priced_matches, ["evaluated_matches"]),
-    "price_updates": Relation(movement.price_updates, ["odds_raw"]),
+    "price_updates": Relation(movement.price_updates, ["odds_raw"], SILVER),
     "price_periods": Relation(movement.price_periods, ["price_updates"]),
 }
 
@@ -105,7 +105,7 @@ class Relations:
         relation = RELATIONS[name]
         return relation.build(*self.sharing(*relation.shares).get(*relation.inputs))
 
-    def publish(self, name: str, lake: Lake) -> DataFrame:
+    def publish(self, name: str, lake: Lake | Edition) -> DataFrame:
         """Build a relation into `lake`. From then on it is read from there."""
         relation, rows = RELATIONS[name], self.derive(name)
         if relation.sort_by:

@@ -9,15 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.functions.registry import register_sql_functions
-from matchlake.plans.relations import Relations
+from matchlake.plans.relations import RELATIONS, Relations
 from matchlake.plans.warehouse import compaction, dimensions, transform
 from matchlake.sources.lake import Lake, Source, output_lake
 from matchlake.sources.tables import Table
 
 
 def transform_run(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
-    """Build and publish all fourteen regular relations, and count the rows of each."""
-    return transform.row_counts(transform.build_relations(source, output_lake(spark, source, lake)))
+    """Build and publish all fourteen regular relations, and count the rows of each.
+
+    Their companions are built too if the lake is its own source or already holds them.
+    """
+    lake = output_lake(spark, source, lake)
+    held = [name for name in transform.COMPANIONS if source is lake or lake.table(RELATIONS[name].layer, name).exists()]
+    built = transform.build_relations(source, lake, [*transform.REGULAR, *held])
+    return transform.row_counts({name: built[name] for name in transform.REGULAR})
 
 
 def stg_matches(spark: SparkSession, source: Source, lake: Lake | None = None) -> DataFrame:
@@ -102,7 +108,7 @@ def closing_moneyline(spark: SparkSession, source: Source) -> DataFrame:
 
 def odds_events_latest(spark: SparkSession, source: Source) -> DataFrame:
     """Each odds event as its latest snapshot has it, so final statuses and corrected scores show."""
-    return Relations(spark, source).derive("odds_events_latest")
+    return Relations(spark, source)["odds_events_latest"]
 
 
 def matches_with_odds_nearest(spark: SparkSession, source: Source) -> DataFrame:

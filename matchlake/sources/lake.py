@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 import threading
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +39,10 @@ class Lake:
         self.target = target
         self.bronze = Bronze(spark, f"{self.root}/bronze")
 
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> Lake:
+    @staticmethod
+    def temporary(spark: SparkSession) -> Lake:
         """An empty lake in scratch space, for results that need not outlive the application."""
-        return cls(spark, scratch.new_path(spark, "lake"), "adhoc")
+        return _TemporaryLake(spark, scratch.new_path(spark, "lake"), "adhoc")
 
     def schema(self, layer: str) -> str:
         """This target's name for a layer, both in the catalog and as a folder."""
@@ -67,6 +68,16 @@ class Lake:
         self._point_view(layer, name, table)
         return table.read()
 
+    @contextmanager
+    def edition(self) -> Iterator[Edition]:
+        """Publish several tables together: none changes for its readers unless the whole block succeeds."""
+        edition = Edition(self)
+        yield edition
+        for layer, name, commit in edition.drafts:
+            self.table(layer, name).confirm(commit)
+        for layer, name, _ in edition.drafts:
+            self._point_view(layer, name, self.table(layer, name))
+
     def attach(self) -> None:
         """Make the lake queryable in SQL from a session whose catalog does not know it yet.
 
@@ -86,6 +97,28 @@ class Lake:
             self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{folder}`")
 
 
+class Edition:
+    """Tables that are written into a lake but do not count yet."""
+
+    def __init__(self, lake: Lake):
+        self.spark = lake.spark
+        self.drafts: list[tuple[str, str, str]] = []
+        self._lake = lake
+
+    def publish(self, layer: str, name: str, rows: DataFrame, tag: str = "") -> DataFrame:
+        """Write a table's next contents, and read them back."""
+        commit, stored = self._lake.table(layer, name).draft(rows, tag)
+        self.drafts.append((layer, name, commit))
+        return stored
+
+
+class _TemporaryLake(Lake):
+    """Its files end with the application, so its views are temporary too, and named `<schema>_<name>`."""
+
+    def _point_view(self, layer: str, name: str, table: Table) -> None:
+        table.read().createOrReplaceTempView(f"{self.schema(layer)}_{name}")
+
+
 # What a job reads: a lake, a folder that holds `<table>.parquet` for each input, or DataFrames by name.
 Source = Lake | str | Mapping[str, DataFrame]
 

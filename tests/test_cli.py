@@ -2,7 +2,7 @@
 
 from matchlake.cli import main
 from matchlake.sources.feeds import MATCHES, ODDS, TEAMS
-from tests.builders import envelope, event, land, market, match, price, team
+from tests.builders import batch_id, envelope, event, land, market, match, price, team
 from tests.comparison import rows_of
 
 
@@ -23,6 +23,7 @@ def test_from_landed_files_to_gold(spark, tmp_path, capsys):
     assert run("refresh", inbox) == 0
     assert rows_of(spark.sql(evaluation)) == [(-150.0, True, 3)]
     assert spark.table("util.quality_report").count() == 39
+    assert spark.table("gold.dim_date").count() == 1
 
     corrected, without_id = match(1, "Ash FC", score=(1, 1)), match(None, "Elm", "Fir")
     land(inbox, MATCHES, [envelope(MATCHES, payload, poll=1) for payload in (corrected, without_id)], poll=1)
@@ -43,3 +44,6 @@ def test_from_landed_files_to_gold(spark, tmp_path, capsys):
     spark.sql("DROP VIEW gold.dim_team")
     assert run("sql", "SELECT data:area.name::string FROM teams_raw JOIN gold.dim_team ON team_id = data:id::long") == 0
     assert "Woodland" in capsys.readouterr().out
+
+    assert run("rollback", batch_id(1), batch_id(2)) == 0
+    assert rows_of(spark.sql(evaluation)) == [(-150.0, True, 3)]

@@ -34,6 +34,12 @@ def test_targets_are_published_apart_and_replaced_whole(spark, tables, tmp_path)
     assert rows_of(spark.table("dev_gold.dim_team"), "team_name") == [("Cedar",)]
 
 
+def test_a_temporary_lake_leaves_nothing_in_the_catalog(spark, tables):
+    queries.dim_team(spark, tables(teams_raw=[row(team("Ash"))]))
+    assert spark.catalog.getTable("adhoc_gold_dim_team").isTemporary
+    assert not spark.catalog.databaseExists("adhoc_gold")
+
+
 def test_a_failure_skips_what_depends_on_it_and_nothing_else(lake, awkward_folder, monkeypatch):
     def failing(versions):
         return versions.where(F.raise_error("made-up failure").isNull())
@@ -100,6 +106,7 @@ def test_the_incremental_match_fact_equals_a_full_build(spark, lake, awkward_fol
     for cut in cuts:
         incremental.update_match_fact(loaded_before(bronze, cut), lake)
     assert_same_rows(incremental.update_match_fact(bronze, lake), with_id("match_facts", "match_id", awkward_folder))
+    assert_same_rows(spark.table("dev_gold.fct_matches"), with_id("match_facts", "match_id", awkward_folder))
 
 
 @pytest.mark.parametrize("cuts", [(-1, 20), (7, 41, 99)])
@@ -109,6 +116,7 @@ def test_the_incremental_price_table_equals_a_full_build(spark, lake, awkward_fo
         incremental.update_market_lines(loaded_before(bronze, cut), names, lake)
     expected = with_id("stg_odds_market_lines", "price_id", awkward_folder)
     assert_same_rows(incremental.update_market_lines(bronze, names, lake), expected)
+    assert spark.table("market_lines").count() == expected.num_rows
 
 
 def test_old_odds_are_not_read_again_until_the_participant_map_changes(spark, lake, awkward_folder):
