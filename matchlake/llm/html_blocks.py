@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import count
 
 # Elements that start and end a block, that have no content, and whose content is never shown as prose.
 BLOCK_TAGS = frozenset(
@@ -18,6 +19,7 @@ UNSEEN_TAGS = frozenset(
     "audio button canvas datalist iframe label noframes noscript object option script select style svg template "
     "textarea title video".split()
 )
+CONTAINER_TAGS = frozenset("article div main section td".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements whose end tag may be left out, and the open ones that each of them closes.
@@ -36,10 +38,10 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
 FURNITURE_NAMES = frozenset(
-    "ad ads adsense advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer disqus foot footer gdpr login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply respond share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs byline comment "
+    "comments consent cookie cookies copyright disclaimer disqus foot footer gdpr legal login masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 ARTICLE_NAMES = frozenset("article content entry main post story".split())
 
@@ -54,15 +56,18 @@ class Context:
 
     `claim` is how firmly it is marked as the article: 3 by <article>, 2 by <main>, 1 by a class name or id.
     `suspect` counts the forms around it and the elements whose names suggest furniture.
+    `container` numbers the innermost element that groups blocks, or is 0.
     """
 
     tag: str = ""
     claim: int = 0
+    container: int = 0
     unseen: bool = False
     furniture: bool = False
     suspect: int = 0
     header: bool = False
     heading: bool = False
+    title: bool = False
     link: bool = False
 
 
@@ -91,6 +96,7 @@ class _BlockReader(HTMLParser):
         self._open: Counter[str] = Counter()
         self._runs: list[tuple[str, Context]] = []
         self._after_break = False
+        self._numbers = count(1)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS or (tag == "br" and self._after_break):
@@ -103,7 +109,7 @@ class _BlockReader(HTMLParser):
         while self._stack[-1].tag in CLOSES.get(tag, ()):
             self._close(self._stack[-1].tag)
         if tag not in VOID_TAGS:
-            self._stack.append(_entered(self._stack[-1], tag, dict(attrs)))
+            self._stack.append(_entered(self._stack[-1], tag, dict(attrs), next(self._numbers)))
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -145,7 +151,7 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, linked / len(text), context))
 
 
-def _entered(outer: Context, tag: str, attrs: dict[str, str | None]) -> Context:
+def _entered(outer: Context, tag: str, attrs: dict[str, str | None], number: int) -> Context:
     names, role, hidden = set(), attrs.get("role"), False
     if attrs and tag not in ("html", "body"):
         # The id of a heading is usually made from its words, and says nothing about its part in the page.
@@ -162,10 +168,12 @@ def _entered(outer: Context, tag: str, attrs: dict[str, str | None]) -> Context:
     return Context(
         tag,
         claim=max(outer.claim, claim),
+        container=number if tag in CONTAINER_TAGS else outer.container,
         unseen=outer.unseen or hidden or tag in UNSEEN_TAGS,
         furniture=outer.furniture or tag in FURNITURE_TAGS or role in FURNITURE_ROLES,
         suspect=outer.suspect + (tag == "form" or not names.isdisjoint(FURNITURE_NAMES)),
         header=outer.header or tag == "header" or "header" in names,
         heading=outer.heading or tag in HEADING_TAGS,
+        title=outer.title or tag == "h1",
         link=outer.link or (tag == "a" and "href" in attrs),
     )

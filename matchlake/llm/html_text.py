@@ -8,7 +8,9 @@ neighbours, so that its heading and its short last lines stay.
 
 from __future__ import annotations
 
+import re
 import string
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
@@ -35,6 +37,11 @@ STOP_WORDS = frozenset(
 )
 _PUNCTUATION = string.punctuation + "«»“”„‘’¿¡…"
 
+# Headings under which readers' comments begin.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(?:(?:reader )?comments?|leave a (?:comment|reply)|kommentare?|commentaires?|comentarios?)[\W\d]*", re.I
+)
+
 
 class Label(Enum):
     BAD = "bad"
@@ -77,36 +84,56 @@ def extract_main_text(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks = split_blocks(html)
+    possible = _may_be_content(blocks)
+    claim = _credible_claim([block for block, may in zip(blocks, possible) if may], rules)
+    in_article = [claim > 0 and block.context.claim == claim for block in blocks]
+    labels = [
+        _first_pass(block, inside, rules) if may and (inside or not claim or block.context.title) else Label.BAD
+        for block, may, inside in zip(blocks, possible, in_article)
+    ]
+    kept = _second_pass(blocks, labels, in_article if claim else _beside_most_prose(blocks, labels))
+    return "\n".join(block.text for block, stays in zip(blocks, kept) if stays)
+
+
+def _may_be_content(blocks: list[Block]) -> list[bool]:
+    """False for the blocks that their markup, or a heading before them, shows to be furniture or comments."""
     # Some sites wrap the whole page, article included, in a form or an element with a name like furniture.
     in_page = [block.context for block in blocks if not block.context.furniture]
     wrappers = min((context.suspect for context in in_page), default=0)
     wrappers *= any(context.suspect == wrappers and context.claim > 1 for context in in_page)
-    possible = [_may_be_content(block, wrappers) for block in blocks]
-    claims = [
-        block.context.claim
-        for block, may in zip(blocks, possible)
-        if may and block.link_density <= rules.max_article_link_density
-    ]
-    claim = max(claims, default=0)
 
-    labels = [
-        _first_pass(block, rules) if may and (claim < 2 or block.context.claim == claim) else Label.BAD
-        for block, may in zip(blocks, possible)
-    ]
-    marked = [claim > 0 and block.context.claim == claim for block in blocks]
-    return "\n".join(block.text for block, kept in zip(blocks, _second_pass(blocks, labels, marked)) if kept)
+    possible, in_comments = [], False
+    for block in blocks:
+        context = block.context
+        in_page_header = context.header and not (context.heading and context.claim)
+        may = not (context.furniture or context.suspect > wrappers or in_page_header)
+        in_comments |= may and context.heading and not context.title and bool(_COMMENTS_HEADING.fullmatch(block.text))
+        possible.append(may and not in_comments)
+    return possible
+
+
+def _credible_claim(blocks: list[Block], rules: BlockRules) -> int:
+    """The firmest marking as the article that covers a title or a third of the text; 0 if none does."""
+    sizes, titled = Counter(), set()
+    for block in blocks:
+        if block.link_density <= rules.max_article_link_density:
+            sizes[block.context.claim] += len(block.text)
+            titled |= {block.context.claim} if block.context.title else set()
+    return max((claim for claim, size in sizes.items() if claim in titled or 3 * size >= sizes.total()), default=0)
 
 
-def _may_be_content(block: Block, wrappers: int) -> bool:
-    context = block.context
-    in_page_header = context.header and not (context.heading and context.claim)
-    return not (context.furniture or context.suspect > wrappers or in_page_header)
+def _beside_most_prose(blocks: list[Block], labels: list[Label]) -> list[bool]:
+    """Where nothing marks the article, the element that holds the most good text stands in for it."""
+    prose = Counter()
+    for block, label in zip(blocks, labels):
+        prose[block.context.container] += len(block.text) * (label is Label.GOOD)
+    container = max(+prose, key=prose.get, default=0)
+    return [container > 0 and block.context.container == container for block in blocks]
 
 
-def _first_pass(block: Block, rules: BlockRules) -> Label:
-    claimed = block.context.claim > 0
+def _first_pass(block: Block, claimed: bool, rules: BlockRules) -> Label:
     if block.link_density > (rules.max_article_link_density if claimed else rules.max_link_density):
-        return Label.SHORT if block.context.heading and block.context.claim == 3 else Label.BAD
+        return Label.SHORT if claimed and block.context.title else Label.BAD
     if not claimed and "©" in block.text:
         return Label.BAD
     if len(block.text) < rules.short_length:

@@ -54,6 +54,16 @@ def test_furniture_goes_however_much_it_reads_like_prose(article):
     assert main_text(page).split("\n") == ["Flood", FIRST, "Short.", "The end."]
 
 
+def test_an_unmarked_article_keeps_its_short_ends_and_loses_its_comments():
+    article = paragraphs("Monday.", FIRST, "The end.")
+    page = f"<div>Welcome</div><div>{article}</div><div>Print</div><h3>2 Comments</h3><div>{SECOND}</div>"
+    assert main_text(page).split("\n") == ["Monday.", FIRST, "The end."]
+
+
+def test_a_teaser_that_is_marked_as_an_article_does_not_displace_the_text():
+    assert main_text(paragraphs(FIRST, SECOND, LINKS, "<article>Next week: drought</article>")) == f"{FIRST}\n{SECOND}"
+
+
 def test_a_form_around_the_whole_page_hides_nothing():
     assert main_text(f"<form><nav>Menu</nav><main><p>{FIRST}</p><form>{SECOND}</form></main></form>") == FIRST
 
