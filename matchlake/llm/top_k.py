@@ -57,10 +57,9 @@ def top_k_inner_product(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    sides = replicate(
-        *(_usable(side, id_column, vector_column) for side in (queries, data)), k, exclude_own_id, max_pivots, group_rows
-    )
-    asking, answering = (spread(side, "query_group", "data_group").groupBy("query_group", "data_group") for side in sides)
+    queries, data = (_usable(side, id_column, vector_column) for side in (queries, data))
+    sides, tile = replicate(queries, data, k, exclude_own_id, max_pivots, group_rows), ["query_group", "data_group"]
+    asking, answering = (spread(side, *tile).groupBy(*tile) for side in sides)
 
     def solve(some_queries: pa.Table, some_data: pa.Table) -> pa.Table:
         return _solve(some_queries, some_data, k, exclude_own_id)
@@ -80,7 +79,7 @@ def replicate(
     """The rows of both sides, by `id` and `vector`, once for each `query_group` and `data_group` that needs them."""
     spark = data.sparkSession
     share = spark.sparkContext.broadcast
-    pivots = share(_pivots(data, min(max_pivots, 4 * math.isqrt(data.count()))))
+    pivots = share(_pivots(data, max_pivots))
     data = _placed(data, pivots)
     foremost = F.row_number().over(Window.partitionBy("cell").orderBy(F.desc(F.col("norm") * F.cos("angle")), "id"))
     witnesses = share(data.select("id", "vector", foremost.alias("place")).where(F.col("place") <= k + 1).toArrow())
@@ -134,9 +133,11 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return narrow.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _pivots(data: DataFrame, count: int) -> np.ndarray:
-    """The directions of up to `count` random rows, chained so that consecutive ones are close."""
-    sample = data.orderBy(F.xxhash64("id", "vector")).limit(count).toArrow()
+def _pivots(data: DataFrame, limit: int) -> np.ndarray:
+    """The directions of up to `limit` random rows, chained so that consecutive ones are close."""
+    rows, draw = data.count(), F.xxhash64("id")
+    count = min(limit, 4 * math.isqrt(rows) + 1)
+    sample = data.where(F.pmod(draw, F.lit(rows + 1)) < 2 * count).orderBy(draw).limit(count).toArrow()
     vectors = _matrix(sample["vector"].combine_chunks())
     directions = np.unique(_directions(vectors[vectors.any(axis=1)])[0], axis=0)
     if not len(directions):
