@@ -28,7 +28,8 @@ def text_of(text_column: str) -> Column:
 
 def key_of(id_column: str, text_column: str) -> Column:
     """A document's key. Keys sort by id, null first."""
-    return F.struct(F.col(id_column).cast("bigint").alias("doc_id"), F.xxhash64(text_of(text_column)).alias("text_hash"))
+    doc_id, text_hash = F.col(id_column).cast("bigint"), F.xxhash64(text_of(text_column))
+    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash"))
 
 
 def keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

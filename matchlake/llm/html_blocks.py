@@ -83,7 +83,7 @@ class Block:
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with character references decoded."""
     reader = _BlockReader()
-    reader.feed(html.removeprefix("﻿"))
+    reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     return reader.blocks
 

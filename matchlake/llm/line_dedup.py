@@ -24,7 +24,7 @@ from matchlake.llm.counters import count_hashes
 from matchlake.llm.documents import WORD, first_per_key, keyed_texts, words_of
 from matchlake.llm.tasks import broadcast_if_few, map_batches, map_partitions, short_lived_shuffles
 from matchlake.operators.skew import task_count
-from matchlake.sources.scratch import materialize, materialize_measured, release
+from matchlake.sources.scratch import materialize, materialize_measured, new_path, release, workspace
 
 # Unless told otherwise, a bucket is sliced beyond half a task's share of all entries, kept within these bounds.
 BUCKET_ROWS = (1_000, 500_000)
@@ -54,12 +54,14 @@ def drop_repeated_lines(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    texts = keyed_texts(docs, id_column, text_column)
-    with short_lived_shuffles(docs.sparkSession):
+    spark, texts = docs.sparkSession, keyed_texts(docs, id_column, text_column)
+    verdicts = new_path(spark, "kept-lines")
+    with short_lived_shuffles(spark), workspace(spark, "line-index"):
         index = _LineIndex.build(texts, Fraction(threshold).limit_denominator(10_000), 1 << counter_bits, bucket_rows)
         originals = index.lines.join(index.later_matches(), "line", "left_anti")
-        kept = materialize(originals.groupBy("key").agg(F.collect_list("line_no").alias("kept")))
-        release(index.lines, index.crowded)
+        kept = originals.groupBy("key").agg(F.collect_list("line_no").alias("kept"))
+        kept.write.parquet(verdicts)
+    kept = spark.read.schema(kept.schema).parquet(verdicts)
 
     blank = F.array_compact(F.transform("lines", lambda line, number: F.when(~line.rlike(WORD), number)))
     staying = F.transform(F.sort_array(F.concat("kept", "blank")), lambda number: F.get("lines", number))
@@ -142,7 +144,7 @@ class _LineIndex:
         return matched.union(self._similar(rest.distinct()))
 
     def _all_candidates(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
-        """Search every slice for the `probes`, fetching only the entries that are early enough and of a fitting size."""
+        """Search every slice for the `probes`, fetching only entries that are early enough and of a fitting size."""
         probes, size = materialize_measured(probes, entries=F.count("*"))
         above, below = self.threshold.as_integer_ratio()
         wanted = probes.groupBy(F.col("word").alias("wanted")).agg(

@@ -177,7 +177,8 @@ def _lanes(bitmaps: pa.BinaryArray) -> np.ndarray:
     """Bitmaps of one width as a matrix with a row per lane."""
     lanes = len(bitmaps[0].as_py()) // 8
     fixed = bitmaps.cast(pa.binary(8 * lanes))
-    return np.frombuffer(fixed.buffers()[1], np.uint64, len(fixed) * lanes, fixed.offset * 8 * lanes).reshape(-1, lanes).T
+    flat = np.frombuffer(fixed.buffers()[1], np.uint64, len(fixed) * lanes, fixed.offset * 8 * lanes)
+    return flat.reshape(-1, lanes).T
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

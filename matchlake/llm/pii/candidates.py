@@ -36,7 +36,7 @@ _DOMAIN = re.compile(rf"[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{1,8}}")
 _DOTTED_LABEL = re.compile(rf"{_DOT}[\w-]+")
 _IP_V4 = re.compile(rf"[0-9](?<![0-9]{{2}})(?=([0-9]{{0,2}}(?:{_DOT}[0-9]{{1,3}}){{3}})(?![0-9]))")
 _IP_V6 = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])")
-_NUMBER = re.compile(r"[0-9][0-9]*(?:[  ()./-]{1,3}[0-9]+)*")
+_NUMBER = re.compile(r"[0-9][0-9]*(?:[ \u00a0()./-]{1,3}[0-9]+)*")
 _LONGEST_LOCAL_PART = 64
 
 

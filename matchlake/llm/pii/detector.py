@@ -80,7 +80,7 @@ class PiiDetector:
         return found.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
     def redact(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-        """`docs` with a mark such as [EMAIL] for each span of `find`, and one for spans that overlap. Null stays null."""
+        """`docs` with a mark such as [EMAIL] for each span of `find` or run of overlapping ones. Null stays null."""
 
         @F.arrow_udf("string")
         def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -88,7 +88,8 @@ class PiiDetector:
 
         spans = self._spans_by_key(keyed_texts(docs, id_column, text_column))
         row = F.col("row").withField(text_column, masked(F.col("row")[text_column], "spans"))
-        return keyed_rows(docs, id_column, text_column).join(spans, "key", "left").select(row.alias("row")).select("row.*")
+        joined = keyed_rows(docs, id_column, text_column).join(spans, "key", "left")
+        return joined.withColumn("row", row).select("row.*")
 
     def _spans_by_key(self, texts: DataFrame) -> DataFrame:
         found = materialize(_all_spans(texts, plain_too=True))

@@ -53,6 +53,7 @@ AMBIGUOUS_FORMATS = {
     "phone": ("N#########", "N##-####", "0N#########", "N## ### ###", "N#######"),
 }
 
+_LINKS = (" ", ": ", " is ", " number ", " no. ", " me on ")
 _LETTERS = string.ascii_lowercase * 3 + "äéñóü"
 _DOMAINS = sorted(TOP_LEVEL_DOMAINS)
 
@@ -77,7 +78,7 @@ def example(random: Random) -> tuple[str, list[Span]]:
             pattern, announced = random.choice(AMBIGUOUS_FORMATS[lookalike]), announced or kind != "other"
         text += _filled("W " * random.randint(0, 8), random)
         if announced:
-            text += random.choice(CUES[kind].split()) + random.choice([" ", ": ", " is ", " number ", " no. ", " me on "])
+            text += random.choice(CUES[kind].split()) + random.choice(_LINKS)
         value = _filled(pattern, random)
         value = value.upper() if random.random() < 0.1 else value
         if kind != "other":

@@ -69,7 +69,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
-    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantized(F.col("embedding"), 256).alias("vector"))
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 256).alias("vector"))
     return top_k_inner_product(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, exclude_own_id=True)
 
 

@@ -14,7 +14,9 @@ def sum_before(value: Column | str, groups: Sequence[str], order: Sequence[Colum
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
-def with_prefix_sum(rows: DataFrame, name: str, value: Column, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_prefix_sum(
+    rows: DataFrame, name: str, value: Column, groups: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Add the sum of `value` over the earlier rows of a group, ordered by the column `part` and then by `order`.
 
     Each part is summed on its own and only the parts' totals meet, so no task sees a whole group.

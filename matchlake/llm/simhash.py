@@ -81,7 +81,9 @@ def drop_near_duplicates(
     return take_rows(docs, leaders, id_column, text_column)
 
 
-def hamming_components(fingerprints: DataFrame, count: int, max_distance: int, shard_size: int = SHARD_SIZE) -> DataFrame:
+def hamming_components(
+    fingerprints: DataFrame, count: int, max_distance: int, shard_size: int = SHARD_SIZE
+) -> DataFrame:
     """For each of `count` distinct values of `fingerprint` that has a close one, the `root` of its component."""
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")

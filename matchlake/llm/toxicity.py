@@ -184,7 +184,9 @@ def _regression(
         map_partitions(examples, partial(_vectors, chosen=ngrams, ratios=ratios), schema, _TEXT_BYTES)
         .withColumn("weight", F.when(F.col("label") == 1, rows / 2 / toxic).otherwise(rows / 2 / clean))
     )
-    learner = LogisticRegression(weightCol="weight", regParam=penalty / rows, standardization=False, maxIter=50, tol=1e-4)
+    learner = LogisticRegression(
+        weightCol="weight", regParam=penalty / rows, standardization=False, maxIter=50, tol=1e-4
+    )
     model = learner.fit(vectors.coalesce(math.ceil(rows / _TRAINING_ROWS_PER_TASK)))
     release(vectors)
     return model.coefficients.toArray(), model.intercept

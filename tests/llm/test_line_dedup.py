@@ -33,7 +33,7 @@ def varied(random: Random, line: str) -> str:
     return " ".join([*words, prose(random, random.randint(0, len(words) // 8 + 1))])
 
 
-@pytest.mark.parametrize(("threshold", "bucket_rows", "counter_bits"), [("0.8", None, 18), ("0.8", 8, 12), ("0.5", 40, 3)])
+@pytest.mark.parametrize("threshold, bucket_rows, counter_bits", [("0.8", None, 18), ("0.8", 8, 12), ("0.5", 40, 3)])
 def test_removed_lines_equal_brute_force(spark, threshold, bucket_rows, counter_bits):
     random = Random(threshold)
     originals = [prose(random, words) for words in (1, 2, 4, 5, 9, 20, 60, 125, 135, 150, 540, 600, 2000)]

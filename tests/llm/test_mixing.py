@@ -51,7 +51,8 @@ def test_the_excess_of_full_sources_is_shared_again_and_again(spark):
 
 def test_the_schedule_has_equal_blocks_and_is_well_mixed_from_the_start(spark):
     rows = corpus(Random(2), a=12_000, b=4000, c=3000, unlisted=1000)
-    weights = spark.createDataFrame([("a", 3), ("a", 3), ("b", 3), ("c", 1), ("absent", 9), (None, None)], "source string, weight int")
+    listed = [("a", 3), ("a", 3), ("b", 3), ("c", 1), ("absent", 9), (None, None)]
+    weights = spark.createDataFrame(listed, "source string, weight int")
     pieces = mix_sources(documents(spark, rows, SCHEMA), weights, volume=0.5, block_tokens=20).schedule().collect()
 
     slots = defaultdict(list)

@@ -20,7 +20,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     item = prose(random, 30)
     clean = [(number, prose(random, 100), "a" if number < 50 else None) for number in range(200)]
     toxic = [(number, insulting(random, prose(random, 100)), "a") for number in range(200, 250)]
-    planted = [(300, clean[7][1].upper(), "a"), (301, f"{prose(random, 70)} {replaced(item, 10, 20)}", "a"), (302, None, None)]
+    leak = f"{prose(random, 70)} {replaced(item, 10, 20)}"
+    planted = [(300, clean[7][1].upper(), "a"), (301, leak, "a"), (302, None, None)]
     labels = [(number, int(number >= 200)) for number in range(20, 240)]
     folder = write_tables(spark, tmp_path, [*clean, clean[3], *toxic, *planted], labels, [(1, item)])
 

@@ -34,7 +34,7 @@ def encoder(spark):
 def test_remembered_words_encode_like_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr(tokenizer, "MEMORY_BYTES", 20_000)
     random = Random(1)
-    parts = [*" \t\n\x0b\x0c\r\x1c\x85  ́ΣİJ̌aB1'\".!🙂", "'s", "'ll", "<|endoftext|>", "word"]
+    parts = [*" \t\n\x0b\x0c\r\x1c\x85  \u0301ΣİJ\u030caB1'\".!🙂", "'s", "'ll", "<|endoftext|>", "word"]
     loaded = Encoder.load(spark, tokenizer_path(name), end_id=1)
     batches = [["".join(random.choices(parts, k=random.randrange(30))) for _ in range(200)] for _ in range(5)]
     found = []

@@ -33,7 +33,8 @@ def clustered(random: Random, count: int) -> list[tuple]:
 @pytest.mark.parametrize(("k", "exclude_own_id", "group_rows"), [(5, True, 40), (2, False, 1000)])
 def test_results_equal_brute_force(spark, k, exclude_own_id, group_rows):
     rows = clustered(Random(1), 400)
-    odd = [(None, [1]), (900, None), (901, [1, None]), (902, []), (903, [0] * 12), (904, [-3, 2]), *[(905, [9] * 14)] * 2]
+    odd = [(None, [1]), (900, None), (901, [1, None]), (902, []), (903, [0] * 12), (904, [-3, 2])]
+    odd += [(905, [9] * 14)] * 2
     data = [*rows, *odd, *((1000 + copy, rows[0][1]) for copy in range(200))]
     asking = [*data[::9], *odd]
     sides = (documents(spark, side, SCHEMA) for side in (asking, data))

@@ -35,7 +35,8 @@ def test_unseen_forms_of_an_insult_go_and_all_else_stays(spark, model):
     random = Random(2)
     long = prose(random, 60_000)
     clean = [*ODD_ROWS, (1, long), (2, "quixotry " * 5), *((10 + n, prose(random, 5 * n)) for n in range(60))]
-    toxic = [(3, f"{prose(random, 50)} GRONXISH, snarfzy gronxes!"), (4, f"{long} {insulting(random, prose(random, 4000))}")]
+    toxic = [(3, f"{prose(random, 50)} GRONXISH, snarfzy gronxes!")]
+    toxic += [(4, f"{long} {insulting(random, prose(random, 4000))}")]
     docs = documents(spark, [*clean, *toxic])
     kept = model.drop_toxic(docs)
     assert kept.dtypes == docs.dtypes
