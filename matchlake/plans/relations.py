@@ -31,6 +31,10 @@ class Relation:
     sort_by: Sequence[str] = ()
     shares: Sequence[str] = ()
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """`rows` in the order of this relation's files."""
+        return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+
 
 # Every relation comes after its inputs.
 RELATIONS = {
@@ -107,10 +111,8 @@ class Relations:
 
     def publish(self, name: str, lake: Lake | Edition) -> DataFrame:
         """Build a relation into `lake`. From then on it is read from there."""
-        relation, rows = RELATIONS[name], self.derive(name)
-        if relation.sort_by:
-            rows = rows.sortWithinPartitions(*relation.sort_by)
-        self._frames[name] = lake.publish(relation.layer, name, rows)
+        relation = RELATIONS[name]
+        self._frames[name] = lake.publish(relation.layer, name, relation.laid_out(self.derive(name)))
         return self._frames[name]
 
     def _get(self, name: str, shared: bool) -> DataFrame:

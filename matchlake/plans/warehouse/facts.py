@@ -80,8 +80,8 @@ def matches_against_odds(linked: DataFrame, closing_odds: DataFrame) -> DataFram
     """
     identified = F.col("match_id").isNotNull()
     repeats = linked.where(identified).groupBy("match_id").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    paired = lookup(linked.withColumn("odds_event_id", F.when(identified, F.col("odds_event_id"))), repeats, ["match_id"])
-    evaluated = against_odds(paired, closing_odds, "odds_event_id", "copies")
+    paired = linked.withColumn("odds_event_id", F.when(identified, F.col("odds_event_id")))
+    evaluated = against_odds(lookup(paired, repeats, ["match_id"]), closing_odds, "odds_event_id", "copies")
     if not repeats.where(F.col("copies") > MILD_FAN_OUT).isEmpty():
         evaluated = spread(evaluated, "match_id", "odds_event_id")
     copy = F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))

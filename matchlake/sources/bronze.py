@@ -47,7 +47,8 @@ class Bronze:
     def announce(self, feed: Feed) -> None:
         """Write a notice for the loads that are complete and have none yet."""
         folder, through = self.notices(feed), self.table(feed).version()
-        after = max((int(path.rpartition("/")[2]) for path in files.matching(self.spark, f"{folder}/[0-9]*")), default=0)
+        written = files.matching(self.spark, f"{folder}/[0-9]*")
+        after = max((int(path.rpartition("/")[2]) for path in written), default=0)
         if through > after:
             files.write_text(self.spark, f"{folder}/{through}", f"{feed.table},{after},{through}\n")
 

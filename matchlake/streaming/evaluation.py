@@ -37,7 +37,9 @@ class LiveEvaluation(LiveJob):
         self.map_teams = map_teams
         self.map_participants = map_participants
         self.matches = self.state("matches", ["match_id"], staging.current_matches, "match_at_utc", linking.LINK)
-        self.events = self.state("events", ["odds_event_id"], staging.current_events, "event_at_utc", linking.EVENT_LINK)
+        self.events = self.state(
+            "events", ["odds_event_id"], staging.current_events, "event_at_utc", linking.EVENT_LINK
+        )
         self.prices = self.state("prices", ["price_id"], staging.current_prices, "event_at_utc", ["odds_event_id"])
         self.evaluation = GroupedTable(spark, f"{self.folder}/evaluation", ["match_id"])
 

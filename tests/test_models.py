@@ -143,11 +143,16 @@ def test_matches_after_the_cut_teach_the_models_nothing(spark, tables):
 
 
 def test_title_chances_are_close_to_those_of_every_possible_season(spark, tables):
-    priced = {("Ash", "Birch"): (-200, 500, 300), ("Birch", "Cedar"): (150, 150, 200), ("Cedar", "Ash"): (100, 300, 250)}
-    events = [
-        event(home, home, away, markets=[market(1, {n: {"3": price(home + n, p)} for n, p in zip((home, away, "Draw"), ps)})])
-        for (home, away), ps in priced.items()
-    ]
+    def snapshot(home, away, prices):
+        offers = {name: {"3": price(home + name, value)} for name, value in zip((home, away, "Draw"), prices)}
+        return row(event(home, home, away, markets=[market(1, offers)]))
+
+    priced = {
+        ("Ash", "Birch"): (-200, 500, 300),
+        ("Birch", "Cedar"): (150, 150, 200),
+        ("Cedar", "Ash"): (100, 300, 250),
+    }
+    events = [snapshot(*sides, prices) for sides, prices in priced.items()]
     # Without odds, the draw between Elm and Ash stands.
     matches = [*(match(number, *sides) for number, sides in enumerate(priced)), match(9, "Elm", "Ash", (2, 2))]
     expected = defaultdict(lambda: np.zeros(3))
@@ -161,7 +166,7 @@ def test_title_chances_are_close_to_those_of_every_possible_season(spark, tables
             position = 1 + sum(other > own for other in points.values())
             expected[club_id(club)] += chance * np.array([position == 1, own == min(points.values()), position])
 
-    found = rows_of(models.season_title_chances(spark, tables(matches_raw=[*map(row, matches)], odds_raw=[*map(row, events)])))
+    found = rows_of(models.season_title_chances(spark, tables(matches_raw=[*map(row, matches)], odds_raw=events)))
     real = {"Ash": 4, "Birch": 3, "Cedar": 3, "Elm": 1}
     assert {line[:4] for line in found} == {("PL", 2024, club_id(club), points) for club, points in real.items()}
     for _, _, club, _, *estimates in found:

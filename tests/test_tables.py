@@ -88,8 +88,8 @@ def test_folding_leaves_a_large_history_alone_and_still_hides_its_withdrawn_grou
     table = GroupedTable(spark, str(tmp_path), ["id"])
     table.replace_groups(spark.range(50_000), spark.range(50_000))
     [history] = table.commits()
-    for groups, rows in ((spark.range(5), spark.range(0)), (spark.range(2), spark.range(2)), (spark.range(1), spark.range(0))):
-        table.replace_groups(groups, rows)
+    for groups, rows in ((5, 0), (2, 2), (1, 0)):
+        table.replace_groups(spark.range(groups), spark.range(rows))
         table.compact_if_due()
     assert (table.commits()[0], len(table.commits()), len(table.superseded())) == (history, 2, 3)
     assert rows_of(table.read().where("id < 7")) == [(1,), (5,), (6,)]
@@ -109,7 +109,8 @@ def test_a_lookup_of_recent_keys_reads_no_more_of_a_longer_history(spark, tmp_pa
 
 def test_an_iteration_keeps_only_its_last_state(spark):
     equations = spark.createDataFrame([(n, 3.0, float(n)) for n in range(4)], ["row", "diagonal", "constant"])
-    links = spark.createDataFrame([(n + a, n + 1 - a, -1.0) for n in range(3) for a in (0, 1)], ["row", "column", "value"])
+    neighbours = [(n + a, n + 1 - a, -1.0) for n in range(3) for a in (0, 1)]
+    links = spark.createDataFrame(neighbours, ["row", "column", "value"])
     with scratch.workspace(spark, "solver") as folder:
         assert conjugate_gradient(equations, links, 1e-9).count() == 4
         assert len(list(Path(folder.removeprefix("file:")).iterdir())) == 1

@@ -102,11 +102,11 @@ def test_flat_stakes_back_the_draw_when_there_is_no_favourite(spark, tables):
 
 
 def test_line_movement_ends_at_the_close(spark, tables):
-    def snapshot(poll, hour, first, second):
-        prices = {book: price(book, value, f"2025-01-10T{hour}:00:00Z") for book, value in (("3", first), ("19", second))}
-        return row(event("e", markets=[market(1, {"Ash": prices})]), poll)
+    def snapshot(hour, *values):
+        prices = {book: price(book, value, f"2025-01-10T{hour}:00:00Z") for book, value in zip(("3", "19"), values)}
+        return row(event("e", markets=[market(1, {"Ash": prices})]), poll=hour)
 
-    history = [snapshot(0, 10, 300, 100), snapshot(1, 12, 150, 100), snapshot(2, 18, 100, 150), snapshot(3, 19, -900, 900)]
+    history = [snapshot(10, 300, 100), snapshot(12, 150, 100), snapshot(18, 100, 150), snapshot(19, -900, 900)]
     moved = market_queries.line_movement(spark, tables(odds_raw=history))
     assert rows_of(moved) == [("e", "Ash", 2, 3, approx(0.375), approx(0.45), 1, 1)]
 
