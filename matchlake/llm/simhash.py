@@ -2,8 +2,8 @@
 
 Searching every tree for every fingerprint would be quadratic. So the 64 bits are cut into blocks, of
 which two close fingerprints must share all but `max_distance`. Each choice of shared blocks gives
-buckets, each bucket is cut into shards of bounded size, and each shard's tree is broadcast to the
-shards of its own bucket. Trees travel from executor to executor and are never collected.
+buckets, a crowded bucket is cut into shards, and each shard's tree is broadcast to the other shards
+of its own bucket. Trees travel from executor to executor and are never collected.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from matchlake.operators.skew import spread
 from matchlake.sources.scratch import materialize, materialize_measured, release
 
 HASH_SEED = 42
+
+# A larger bucket is cut into shards. Their number grows with the root of its size, so their pairs grow linearly.
 SHARD_SIZE = 256
 
 # Blocks are added until unrelated fingerprints fill a bucket with no more than this many.
@@ -91,7 +93,7 @@ def hamming_components(
     entries = fingerprints.select("fingerprint", F.posexplode(shared_bits).alias("choice", "bits")).select(
         "fingerprint", F.xxhash64("choice", "bits").alias("bucket")
     )
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
+    sizes = entries.groupBy("bucket").agg(F.ceil(F.sqrt(F.count("*") / shard_size)).alias("shards"))
     large, found = materialize_measured(sizes.where("shards > 1"), buckets=F.count("*"))
     shards = (
         entries.join(broadcast_if_few(large, found["buckets"]), "bucket", "left")
