@@ -61,7 +61,7 @@ class ToxicityModel:
         labels: DataFrame,
         max_training_rows: int = 100_000,
         max_features: int = 20_000,
-        penalty: float = 10.0,
+        penalty: float = 30.0,
         id_column: str = "doc_id",
         text_column: str = "text",
         label_column: str = "toxic",
@@ -185,7 +185,7 @@ def _regression(
         .withColumn("weight", F.when(F.col("label") == 1, rows / 2 / toxic).otherwise(rows / 2 / clean))
     )
     learner = LogisticRegression(
-        weightCol="weight", regParam=penalty / rows, standardization=False, maxIter=50, tol=1e-4
+        weightCol="weight", regParam=penalty / rows, standardization=False, maxIter=300, tol=1e-4
     )
     model = learner.fit(vectors.coalesce(math.ceil(rows / _TRAINING_ROWS_PER_TASK)))
     release(vectors)
