@@ -50,7 +50,7 @@ def least_reachable(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> D
     while size["edges"] or not levels:
         draws = [F.xxhash64(F.lit(len(levels)), end) for end in "ab"]
         tasks = max(1, math.ceil(size["edges"] / edges_per_task))
-        dealt = edges.repartitionByRange(tasks, F.least(*draws), F.greatest(*draws))
+        dealt = edges.distinct().repartitionByRange(tasks, F.least(*draws), F.greatest(*draws))
         stars = map_partitions(dealt, _contract, "node bigint, centre bigint")
         tied = F.col("centre") != F.col("root")
         level, size = materialize_measured(
