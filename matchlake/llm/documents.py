@@ -45,7 +45,9 @@ def keyed_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def first_per_key(rows: DataFrame, order: Column) -> DataFrame:
     """One row for each `key`. Spark drops repeats inside each task before it shuffles."""
     number = F.row_number().over(Window.partitionBy("key").orderBy(order))
-    return rows.withColumn("repeat", number).where("repeat = 1").drop("repeat")
+    # A stored key has nullable fields. With any other type, a later join would shuffle the texts a second time.
+    typed = rows.withColumn("key", F.col("key").cast(KEY_TYPE))
+    return typed.withColumn("repeat", number).where("repeat = 1").drop("repeat")
 
 
 def take_rows(docs: DataFrame, copies: DataFrame, id_column: str, text_column: str) -> DataFrame:
