@@ -46,7 +46,7 @@ def as_text(leaf: Column) -> Column:
 
 def is_numeric(leaf: Column) -> Column:
     """Whether a leaf is of a kind that the integer readers accept: a JSON number or a quoted integer."""
-    return leaf.rlike(_NUMBER) | spells_integer(as_text(leaf))
+    return leaf.rlike(_NUMBER) | spells_integer(leaf)
 
 
 def spells_integer(text: Column) -> Column:
@@ -81,5 +81,5 @@ def as_time(leaf: Column) -> Column:
 
 def _as_integer(leaf: Column, width: str) -> Column:
     # A decimal stays exact where a double would lose the low bits of a long id.
-    rounded = as_text(leaf).try_cast("decimal(38,0)").try_cast(width)
-    return F.coalesce(leaf.try_cast(width), F.when(is_numeric(leaf), rounded))
+    # A quoted fraction starts with the mark, so neither cast takes it.
+    return F.coalesce(leaf.try_cast(width), leaf.try_cast("decimal(38,0)").try_cast(width))
