@@ -30,7 +30,8 @@ _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*)(?:\.\
 
 def mark_quoted(document: Column) -> Column:
     """JSON text with `QUOTED` at the start of each field's string that resembles a fraction, flag or container."""
-    return F.regexp_replace(document, _LOOK_ALIKE, f"$0{QUOTED}")
+    # As a JSON escape the mark leaves ASCII text in ASCII, which the JVM copies and decodes faster.
+    return F.regexp_replace(document, _LOOK_ALIKE, rf"$0\\u{ord(QUOTED):04x}")
 
 
 def spell_numbers(document: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.plans.market import closing, movement
 from matchlake.plans.results import played
 from matchlake.plans.warehouse import dimensions, facts, linking, payloads, staging
-from matchlake.session import apply_defaults
+from matchlake.session import apply_defaults, split_scans_finely
 from matchlake.sources.feeds import INPUTS, read_input
 from matchlake.sources.lake import GOLD, SILVER, Edition, Lake, Source
 from matchlake.sources.scratch import materialize
@@ -87,7 +87,7 @@ class Relations:
     """
 
     def __init__(self, spark: SparkSession, source: Source):
-        self.spark = apply_defaults(spark)
+        self.spark = split_scans_finely(apply_defaults(spark))
         self._source = source
         self._frames: dict[str, DataFrame] = {}
 

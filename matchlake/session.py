@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from matchlake.operators.skew import task_count
+
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -38,6 +40,11 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DE
     return spark
 
 
+def split_scans_finely(spark: SparkSession) -> SparkSession:
+    """Aim for two scan tasks per core. Row groups cannot be cut, so with one some task gets twice the others' work."""
+    return apply_defaults(spark, {"spark.sql.files.minPartitionNum": str(2 * task_count(spark))})
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without `master`, `spark-submit` decides where it runs."""
     builder = SparkSession.builder.appName("matchlake").config(map={**STARTUP_DEFAULTS, **(settings or {})})
