@@ -69,6 +69,12 @@ def price(price_id, value, updated="2025-01-10T17:00:00Z", closed=KICKOFF, main=
     return {"id": price_id, "price": value, "is_main_line": main, "updated_at": updated, "closed_at": closed}
 
 
+def moneyline(event_id, book, closed=KICKOFF, **prices) -> dict:
+    """One sportsbook's moneyline, with a price for each named participant."""
+    offers = {name: {book: price(f"{event_id}-{book}-{name}", value, closed=closed)} for name, value in prices.items()}
+    return market(1, offers)
+
+
 def poll_time(poll: int) -> datetime:
     return datetime(2025, 1, 1, 6) + timedelta(days=poll)
 

@@ -11,16 +11,12 @@ from matchlake.plans.models.queries import odds_recalibration
 from matchlake.plans.quality import queries as quality
 from matchlake.plans.quality.suite import SUITE
 from matchlake.plans.results import queries as results
-from tests.builders import batch_id, club_id, event, market, match, poll_time, price, row
+from tests.builders import batch_id, club_id, event, market, match, moneyline, poll_time, price, row
 from tests.comparison import rows_of
 
 ASH, BIRCH, CEDAR, ELM = map(club_id, ("Ash", "Birch", "Cedar", "Elm"))
 
 
-def moneyline(event_id, book, **prices):
-    return market(1, {name: {book: price(f"{event_id}-{book}-{name}", value)} for name, value in prices.items()})
-
-
 @pytest.fixture
 def league(tables):
     matches = [
@@ -73,6 +69,38 @@ def test_pre_match_form_knows_only_earlier_results(spark, league):
     ]
 
 
+def test_monthly_rollup_averages_matches_not_months(spark, league):
+    january, july, overall = (3, 1, 1, 1, 4, 1.0, approx(2 / 3)), (1, 0, 1, 0, 2, 3.0, 3.0), (4, 1, 2, 1, 4, 1.5, 1.25)
+    assert rows_of(results.competition_month_rollup(spark, league)) == [
+        ("competition", "PL", None, *overall),
+        ("competition_month", "PL", date(2025, 1, 1), *january),
+        ("competition_month", "PL", date(2025, 7, 1), *july),
+        ("month", None, date(2025, 1, 1), *january),
+        ("month", None, date(2025, 7, 1), *july),
+        ("total", None, None, *overall),
+    ]
+
+
+def test_teams_in_equal_form_share_a_rank(spark, league):
+    assert set(rows_of(results.current_form_ranking(spark, league))) == {
+        ("PL", ASH, "WWD", 7, 2.0, datetime(2025, 7, 1), 1),
+        ("PL", BIRCH, "LLD", 1, 1.0, datetime(2025, 7, 1), 2),
+        ("PL", CEDAR, "D", 1, 1.0, datetime(2025, 1, 1, 23, 30), 2),
+        ("PL", ELM, "D", 1, 1.0, datetime(2025, 1, 1, 23, 30), 2),
+    }
+
+
+def test_a_state_that_returns_is_a_new_version_whenever_it_was_loaded(spark, tables):
+    polled = [(0, (1, 0)), (1, (1, 0)), (2, (0, 5)), (2, (2, 0)), (3, (1, 0))]
+    versions = [row(match(1, score=score), poll, loaded_at=poll_time(9 - poll)) for poll, score in polled]
+    history = results.match_state_history(spark, tables(matches_raw=[*versions, row(match(None))]))
+    assert rows_of(history, "version_no", "home_score", "from_batch_id", "to_batch_id", "batches") == [
+        (1, 1, batch_id(0), batch_id(2), 2),
+        (2, 2, batch_id(2), batch_id(3), 1),
+        (3, 1, batch_id(3), None, 1),
+    ]
+
+
 def test_lines_are_settled_against_a_final_score_of_two_to_one(spark, tables):
     lines = [(2, "Ash", "-1"), (2, "Birch", "+1.5"), (2, "Ash", "-0.25"), (3, "Over", "2.5"), (3, "Under", "2.5")]
     markets = [market(kind, {name: {"3": price(name + line, 100)}}, line) for kind, name, line in lines]
