@@ -1,7 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, mix and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder with the
-side tables `labels` and `benchmark`. All but the last return rows with the columns of the documents.
+side tables `labels` and `benchmark`. All but the last return rows with the columns of the documents,
+whatever further columns those have and however they are named. Texts of any length are read whole, a
+null text counts as an empty one, and a table without rows gives a result without rows.
 """
 
 from __future__ import annotations
@@ -16,27 +18,44 @@ from matchlake.sources.scratch import materialize, new_path, release
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier, trained on those with a label, does not reject."""
+    """The documents that a classifier, trained on those with a label, does not reject.
+
+    Every row is judged by its text alone, so repeated rows and rows without an id stay or go like any
+    other. Null labels are ignored, and without labels of both kinds nothing is rejected.
+    """
     return queries.toxicity_model(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
+    """The document with the least id of each group of near duplicates.
+
+    A repeated row stays once, and all texts without words form one group. A null id loses to any other,
+    and a hash of the text decides between equal ids.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no passage of the benchmark."""
+    """The documents that hold no passage of the benchmark.
+
+    Repeated rows and rows without an id stay or go like any other. Empty texts and items overlap nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as its source's weight asks: not at all, once or twice, under its own id."""
+    """Each document as often as its source's weight asks: not at all, once or twice, under its own id.
+
+    Null is a source like any other. Every row counts on its own, and one without words is never taken.
+    """
     return queries.training_mix(docs).documents()
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str, destination: str | None = None) -> DataFrame:
-    """Write the token files, and return where each document lies in them."""
+    """Write the token files, and return where each document lies in them.
+
+    Every row is written, repeated ones too. Null ids come first, and an empty text is the end id alone.
+    """
     return queries.store_and_verify(docs, destination or new_path(spark, "tokens"))
 
 

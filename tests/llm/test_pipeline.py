@@ -5,7 +5,7 @@ from itertools import accumulate
 from random import Random
 
 import corpus_pipeline
-from tests.llm.corpus import documents, insulting, prose, replaced
+from tests.llm.corpus import ODD_ROWS, documents, insulting, prose, replaced
 
 
 def write_tables(spark, folder, rows, labels, items) -> str:
@@ -35,5 +35,22 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert list((tmp_path / "tokens").glob("*.arrows"))
 
 
+def test_every_stage_gives_odd_rows_a_defined_result(spark, tmp_path):
+    rows = [(*row, None) for row in [*ODD_ROWS, (1, prose(Random(2), 40_000))]]
+    docs = documents(spark, rows, "doc_id bigint, text string, source string")
+    folder = write_tables(spark, tmp_path, [], [(None, 1), (1, None)], [(1, None), (None, "")])
+    found = {}
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, folder)
+        assert result.columns == docs.columns or name == "token_output"
+        found[name] = Counter(row.doc_id for row in result.select("doc_id").collect())
+
+    everything = Counter(row[0] for row in rows)
+    assert found["toxicity"] == found["decontamination"] == found["token_output"] == everything
+    assert found["near_duplicates"] == everything - Counter([9002, 9003, 9004])
+    worded = everything - Counter([9001, 9002, 9003])
+    assert worded <= found["mixing"] <= worded + worded
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).collect() == []
