@@ -26,6 +26,7 @@ from matchlake.llm.arrays import offsets_of
 from matchlake.llm.counters import count_hashes
 from matchlake.llm.documents import text_of
 from matchlake.llm.tasks import broadcast_if_few, map_partitions, pieces, prepare_executors
+from matchlake.sources.files import literal
 from matchlake.sources.scratch import materialize, materialize_measured, release
 
 NGRAM_LENGTHS = range(3, 9)
@@ -44,6 +45,7 @@ PRIOR_WORDS = 50
 
 _TEXT_BYTES = 128 << 10
 _TRAINING_ROWS_PER_TASK = 10_000
+_SAVED = "ngrams array<int>, weights array<float>, intercept double"
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -71,6 +73,9 @@ class ToxicityModel:
         Null ids and labels other than 0 and 1 are ignored, and an id with both labels is toxic. Both classes
         weigh the same, and `penalty` is the L2 term beside the summed loss. Without examples of both
         classes or without a telling n-gram, the model gives every text the same score below one half.
+
+        Tasks add up their sums in no fixed order, so two fits can disagree on texts that score very near
+        the threshold. Where reruns must keep the same rows, `save` one model and `load` it.
         """
         ids, label = F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")
         known = labels.select(ids, label).where("id is not null and label in (0, 1)")
@@ -91,6 +96,20 @@ class ToxicityModel:
         release(examples)
         return cls(weights, intercept)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as a Parquet table of one row. A folder that exists is refused."""
+        ngrams = np.flatnonzero(self.weights)
+        row = ngrams.tolist(), self.weights[ngrams].tolist(), self.intercept
+        spark.createDataFrame([row], _SAVED).coalesce(1).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model that `save` wrote."""
+        saved = spark.read.schema(_SAVED).parquet(literal(folder)).first()
+        weights = np.zeros(1 << HASH_BITS, dtype=np.float32)
+        weights[saved.ngrams] = saved.weights
+        return cls(weights, saved.intercept)
+
     def score(self, spark: SparkSession, text_column: str = "text") -> Column:
         """From 0 to 1, how likely the whole text is toxic. It depends on the text alone; null scores like empty."""
         prepare_executors(spark)

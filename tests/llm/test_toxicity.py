@@ -52,6 +52,13 @@ def test_a_score_depends_on_its_own_text_alone(spark, model):
     assert 0 < scores[0] < scores[1] <= 1
 
 
+def test_a_saved_model_comes_back_bit_for_bit(spark, model, tmp_path):
+    for name, saved in {"fitted": model, "blank": ToxicityModel(0 * model.weights, -0.7)}.items():
+        saved.save(spark, str(tmp_path / name))
+        loaded = ToxicityModel.load(spark, str(tmp_path / name))
+        assert loaded.intercept == saved.intercept and (loaded.weights == saved.weights).all()
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 1), (2, 0)]], ids=["no labels", "one class", "no evidence"])
 def test_with_nothing_to_learn_nothing_is_rejected(spark, labels):
     docs = documents(spark, [(1, None), (2, "")])
