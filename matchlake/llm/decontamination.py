@@ -3,6 +3,9 @@
 A spaced seed is a mask such as 1111011 that hashes the words under its ones and ignores those under
 its zeros. Seeds of documents are joined with seeds of benchmark items, and the words around each hit
 are then compared one by one. All of it runs in Spark's built-in functions.
+
+Items that follow a template share seeds, and pairing every hit with all of them would be quadratic.
+Around such a crowded seed, both sides leave out each allowed choice of words and are joined on the rest.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.documents import keyed_rows, keyed_texts, text_of
 from matchlake.llm.tasks import broadcast_if_few
+from matchlake.operators.joins import lookup
+from matchlake.operators.skew import spread
 from matchlake.sources.scratch import materialize_measured, release
 
 # Words are runs of letters, marks and digits in lower case, so neither case nor punctuation hides a passage.
@@ -23,6 +28,11 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 # The most benchmark seeds that are broadcast; beyond this the seeds of the documents are shuffled.
 BROADCAST_SEEDS = 4_000_000
 
+# A seed with more surroundings than this in the benchmark is crowded. That changes the plan, not the result.
+CROWDED_SEED = 128
+
+_OVERLAP = ("key", "item_id", "first_word", "end_word", "substitutions")
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -52,6 +62,16 @@ class OverlapRule:
         """How many words before a seed a window that holds it can start."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def full_masks(self) -> list[str]:
+        """A mask for each length that an overlap can have and each choice of its replaced words."""
+        return [
+            "".join("0" if at in replaced else "1" for at in range(length))
+            for length in range(self.window - self.lead, self.window + 1)
+            for count in range(max(length - self.window + self.substitutions, 0) + 1)
+            for replaced in combinations(range(length), count)
+        ]
+
 
 def contamination_report(
     docs: DataFrame,
@@ -64,7 +84,7 @@ def contamination_report(
 
     Returns `doc_id`, `contaminated`, the number of overlapping items `n_items`, the least of them as
     `item_id`, the words `first_word` up to `end_word` that hold all overlaps, and the fewest
-    `substitutions` in any window. Items that share a passage count as the one with the least id.
+    `substitutions` in any window. Of the items that overlap from the same word on, only the least counts.
     Null and empty texts overlap nothing, on either side; null ids are checked like any other.
     """
     texts = keyed_texts(docs, id_column, text_column)
@@ -120,17 +140,29 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFra
         .select("key", "words", F.inline("hits"))
         .select("key", "at", "seed", _around(rule).alias("seen"))
     )
-    extent = [F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word")]
-    closest = F.min("substitutions").alias("substitutions")
+    crowded, size = materialize_measured(
+        passages.groupBy("seed").count().where(F.col("count") > CROWDED_SEED),
+        seeds=F.count("*"),
+        passages=F.sum("count"),
+    )
+    in_crowd = broadcast_if_few(crowded, size["seeds"])
+    overlaps = _verified(surroundings.join(passages.join(in_crowd, "seed", "left_anti"), "seed"), rule)
+    if size["seeds"]:
+        sides = (side.join(in_crowd, "seed", "left_semi") for side in (surroundings, passages))
+        overlaps = overlaps.unionByName(_verified_in_crowd(*sides, size["passages"], rule))
+
+    item, first, closest = (F.min(name).alias(name) for name in ("item_id", "first_word", "substitutions"))
+    end = F.max("end_word").alias("end_word")
     leaks, size = materialize_measured(
-        _verified(surroundings.join(passages, "seed"), rule)
+        overlaps.groupBy("key", "first_word")
+        .agg(item, end, closest)
         .groupBy("key", "item_id")
-        .agg(*extent, closest)
+        .agg(first, end, closest)
         .groupBy("key")
-        .agg(F.count("*").alias("n_items"), F.min("item_id").alias("item_id"), *extent, closest),
+        .agg(F.count("*").alias("n_items"), item, first, end, closest),
         leaks=F.count("*"),
     )
-    release(passages, hits)
+    release(passages, hits, crowded)
     return broadcast_if_few(leaks, size["leaks"])
 
 
@@ -172,4 +204,38 @@ def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
         .select("key", "item_id", "at", "length", F.posexplode(totals).alias("shift", "substitutions"))
         .where(F.col("substitutions") <= F.greatest(F.col("length") - rule.window + rule.substitutions, F.lit(0)))
         .withColumns({"first_word": first_word, "end_word": first_word + F.col("length")})
+        .select(*_OVERLAP)
+    )
+
+
+def _verified_in_crowd(hits: DataFrame, passages: DataFrame, n_passages: int, rule: OverlapRule) -> DataFrame:
+    """Like `_verified`, but a hit costs the same however many passages share its seed."""
+    shift = F.explode(F.sequence(F.lit(0), F.lit(rule.lead)))
+
+    def outlines(rows: DataFrame, around: str, *keep: Column | str) -> DataFrame:
+        """Each distinct window under each full mask: its words, with blanks in place of the ignored ones."""
+        start = F.slice(around, F.col("shift") + 1, rule.window).alias("window")
+        blanked = F.zip_with("window", F.split("mask", ""), lambda word, bit: F.when(bit == "1", word).otherwise(""))
+        return (
+            spread(rows.withColumn("shift", shift).select(*keep, start).distinct())
+            .withColumn("mask", F.explode(F.lit(rule.full_masks)))
+            .withColumn("window", F.slice("window", 1, F.length("mask")))
+            .where(~F.array_contains("window", ""))
+            .withColumn("outline", F.array_join(blanked, " "))
+        )
+
+    known = (
+        outlines(passages, "expected", "item_id", "length")
+        .where(F.length("mask") == F.col("length"))
+        .groupBy("outline")
+        .agg(F.min("item_id").alias("item_id"))
+    )
+    at_most = n_passages * (rule.lead + 1) * len(rule.full_masks)
+    hashes = broadcast_if_few(known.select(F.xxhash64("outline").alias("hash")), at_most, BROADCAST_SEEDS)
+    seen = outlines(hits, "seen", "key", (F.col("at") + F.col("shift") - rule.lead).alias("first_word"))
+    return (
+        lookup(seen.join(hashes, F.xxhash64("outline") == F.col("hash"), "left_semi"), known, ["outline"], "inner")
+        .withColumn("end_word", F.col("first_word") + F.length("mask"))
+        .withColumn("substitutions", F.regexp_count("mask", F.lit("0")))
+        .select(*_OVERLAP)
     )

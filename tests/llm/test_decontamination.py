@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from matchlake.llm import decontamination
 from matchlake.llm.decontamination import OverlapRule, contamination_report, drop_contaminated
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, ordered, prose, replaced
@@ -25,12 +26,15 @@ def plain_report(doc_id: int | None, text: str | None, items: list[tuple]) -> tu
     if not found:
         return doc_id, False, 0, None, None, None, None
     ids, starts, ends, differences = zip(*found)
-    return doc_id, True, len(set(ids)), min(ids), min(starts), max(ends), min(differences)
+    counted = {min(item_id for item_id, at, *_ in found if at == start) for start in set(starts)}
+    return doc_id, True, len(counted), min(ids), min(starts), max(ends), min(differences)
 
 
-@pytest.mark.parametrize("broadcasts", ["10m", "-1"])
-def test_the_report_equals_brute_force(spark, configure, broadcasts):
+@pytest.mark.parametrize("broadcasts, all_crowded", [("10m", False), ("-1", False), ("-1", True)])
+def test_the_report_equals_brute_force(spark, configure, monkeypatch, broadcasts, all_crowded):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcasts)
+    if all_crowded:
+        monkeypatch.setattr(decontamination, "CROWDED_SEED", 0)
     random = Random(1)
     items = [(number, prose(random, words)) for number, words in enumerate([3, 6, 7, 10, 12, 13, 13, 14, 30])]
     rows = list(ODD_ROWS)
@@ -46,6 +50,25 @@ def test_the_report_equals_brute_force(spark, configure, broadcasts):
     assert rows_of(contamination_report(documents(spark, rows), documents(spark, items, ITEMS))) == ordered(expected)
 
 
+def test_hits_on_a_template_are_not_paired_with_all_its_items(spark, monkeypatch):
+    random, compare, pairs = Random(3), decontamination._verified, []
+
+    def counting(hits, rule):
+        pairs.append(hits.count())
+        return compare(hits, rule)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    openings = ["which of the following statements is true about", prose(random, 11)]
+    items = [(number, f"{openings[number % 2]} {prose(random, 6)}") for number in range(400)]
+    rows = [(number, f"{prose(random, 2)} {openings[number % 2]} {prose(random, 5)}") for number in range(40)]
+    rows += [(100 + number, replaced(items[7 * number][1], *range(number % 4))) for number in range(12)]
+
+    expected = [plain_report(*row, items) for row in rows]
+    assert {row[-1] for row in expected} == {None, 0, 1, 2}
+    assert rows_of(contamination_report(documents(spark, rows), documents(spark, items, ITEMS))) == ordered(expected)
+    assert pairs[0] < 10 * len(rows)
+
+
 def test_a_leak_at_the_end_of_a_long_text_goes_and_clean_rows_stay(spark):
     random = Random(2)
     item, long = prose(random, 20), prose(random, 200_000)
