@@ -43,8 +43,10 @@ COUNTED_REPEATS = 3
 TYPICAL_WORDS = 300
 PRIOR_WORDS = 50
 
+# The default sample then fills five tasks, whose gradients Spark adds up without a shuffle in every step.
+_TRAINING_ROWS_PER_TASK = 20_000
+
 _TEXT_BYTES = 128 << 10
-_TRAINING_ROWS_PER_TASK = 10_000
 _SAVED = "ngrams array<int>, weights array<float>, intercept double"
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
