@@ -22,7 +22,11 @@ _INTEGER = r"^[+-]?\d+\z"
 _NUMBER = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?\z"
 
 # What follows here can only be the inside of a string, so the quote is an opening one.
-_LOOK_ALIKE = r':\s*"(?=[\[{\ufdd0]|true"|false"|[-+\d]*+(?:\\|[.eE ][-+.\deE ]*+["\\]))'
+# The first look-ahead only saves time: most strings fail it at their first character.
+_LOOK_ALIKE = (
+    r':\s*+"(?=[-+.0-9eEtf \\\[{\ufdd0])'
+    r'(?=[\[{\ufdd0]|true"|false"|[-+0-9]*+(?:\\|[.eE ][-+.0-9eE ]*+["\\]))'
+)
 
 # All from the end of the last match up to the next number outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}\]])'
