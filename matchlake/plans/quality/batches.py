@@ -51,13 +51,14 @@ def batch_audit(tables: Mapping[Feed, DataFrame], late_after_hours: int = 1) ->
     )
 
 
-def overdue_matches(matches: DataFrame, matches_raw: DataFrame, lookback_days: int = 1) -> DataFrame:
+def overdue_matches(matches: DataFrame, lookback_days: int = 1) -> DataFrame:
     """The matches that still lack a result although their day lies before the window of the latest poll.
 
     Regular polls will not ask for those days again, so these matches stay open until they are fetched.
+    The latest poll is taken from `matches` too, so a poll that is loaded but not yet staged does not count.
     """
     polled_at = clock.compact_time(F.col("batch_id"))
-    latest_poll = matches_raw.select("batch_id").distinct().agg(F.max(polled_at).cast("date")).first()[0]
+    latest_poll = matches.agg(F.max(polled_at).cast("date")).first()[0]
     status = F.col("match_status")
     has_result = (status == FINISHED) & F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
     age = F.date_diff(F.lit(latest_poll), F.col("match_at_utc").cast("date"))

@@ -46,7 +46,7 @@ def bronze_batch_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 def overdue_results(spark: SparkSession, source: Source, lookback_days: int = 1) -> DataFrame:
     """The matches whose result the polls have missed, and that must be fetched again."""
-    return batches.overdue_matches(*Relations(spark, source).get("stg_matches", "matches_raw"), lookback_days)
+    return batches.overdue_matches(Relations(spark, source).sharing("stg_matches")["stg_matches"], lookback_days)
 
 
 def feed_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ SELECT
     match_status,
     try_strptime(batch_id, '%Y%m%d_%H%M%S') AS last_polled_at,
     date_diff('day', match_at_utc::DATE, (
-        SELECT max(try_strptime(batch_id, '%Y%m%d_%H%M%S'))::DATE FROM matches_raw
+        SELECT max(try_strptime(batch_id, '%Y%m%d_%H%M%S'))::DATE FROM stg_matches
     ))::INTEGER AS days_since_kickoff
 FROM stg_matches
 WHERE match_id IS NOT NULL AND days_since_kickoff > 1
