@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +36,8 @@ SUITE = (
     Expectations("dim_date", "calendar_date"),
 )
 
-_STAGED = ("stg_matches", "stg_odds_events", "stg_odds_market_lines")
-_READ_BY_OTHERS = (*_STAGED, "int_matches_with_odds")
+_READ_BY_OTHERS = ("stg_matches", "stg_odds_events", "stg_odds_market_lines", "int_matches_with_odds")
+_UNREADABLE = (PySparkException, Py4JJavaError, FileNotFoundError)
 
 
 def run_suite(relations: Relations) -> Report:
@@ -49,14 +48,13 @@ def run_suite(relations: Relations) -> Report:
             if expectations.relation in _READ_BY_OTHERS:
                 relations.sharing(expectations.relation)
             return expectations.evaluate(relations[expectations.relation])
-        except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
+        except _UNREADABLE as error:
             logger.error("Cannot test %s: %s", expectations.relation, error)
             return expectations.not_evaluated(relations.spark)
 
-    # Staged relations do not depend on each other. One that fails here fails again, and is reported, below.
-    with ThreadPoolExecutor() as pool:
-        for name in _STAGED:
-            pool.submit(inheritable_thread_target(relations.spark)(relations.sharing), name)
+    # A relation that fails here fails again, and is reported, below.
+    with suppress(*_UNREADABLE):
+        relations.sharing(*_READ_BY_OTHERS)
     return report_checks(map(results, SUITE))
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.plans.market import closing, movement
@@ -79,6 +82,28 @@ RELATIONS = {
 }
 
 
+def run_together(
+    spark: SparkSession, names: Sequence[str], step: Callable[[str, Sequence[Future]], DataFrame | None]
+) -> dict[str, Future]:
+    """Run `step` for all named relations at once, each with the futures of those that it is built on.
+
+    The steps keep the caller's job group and scratch workspace, and all have ended on return.
+    """
+    steps: dict[str, Future] = {}
+    with ThreadPoolExecutor(len(RELATIONS)) as pool:
+        for name in filter(names.__contains__, RELATIONS):
+            upstream = [steps[earlier] for earlier in _ancestors(name) if earlier in steps]
+            steps[name] = pool.submit(copy_context().run, inheritable_thread_target(spark)(step), name, upstream)
+    return steps
+
+
+def _ancestors(name: str) -> Iterator[str]:
+    for parent in RELATIONS[name].inputs:
+        if parent in RELATIONS:
+            yield parent
+            yield from _ancestors(parent)
+
+
 class Relations:
     """The inputs and relations of one source, by name.
 
@@ -99,9 +124,18 @@ class Relations:
         return [self[name] for name in names]
 
     def sharing(self, *names: str) -> Relations:
-        """Compute the named relations once, because the caller is about to read each several times."""
-        for name in names:
-            self._get(name, shared=True)
+        """Compute the named relations once, because the caller is about to read each several times.
+
+        Those that do not depend on each other are submitted together and share the cluster.
+        """
+
+        def share(name: str, upstream: Sequence[Future]) -> DataFrame:
+            for earlier in upstream:
+                earlier.result()
+            return self._get(name, shared=True)
+
+        for shared in run_together(self.spark, [name for name in names if name not in self._frames], share).values():
+            shared.result()
         return self
 
     def derive(self, name: str) -> DataFrame:
