@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, text_of
@@ -68,6 +68,22 @@ class PiiDetector:
         release(sample, labelled, held_back)
         return cls(trees, calibration, thresholds)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the detector, so that later runs redact alike without training. A saved one is never replaced."""
+        self.trees.save(f"{folder}/trees")
+        self.calibration.save(f"{folder}/calibration")
+        thresholds = spark.createDataFrame(list(self.thresholds.items()), "kind string, threshold double")
+        thresholds.coalesce(1).write.parquet(f"{folder}/thresholds")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> PiiDetector:
+        """The detector that `save` wrote."""
+        return cls(
+            GBTClassificationModel.load(f"{folder}/trees"),
+            IsotonicRegressionModel.load(f"{folder}/calibration"),
+            dict(spark.read.parquet(f"{folder}/thresholds").collect()),
+        )
+
     def find(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """The `doc_id` and `spans` of every row, repeated rows and null ids included.
 

@@ -107,3 +107,13 @@ def test_the_query_counts_and_digests_only_plain_spans(spark, tmp_path, monkeypa
 def test_no_examples_are_refused(spark):
     with pytest.raises(ValueError, match="too few"):
         PiiDetector.fit(synthetic_examples(spark, 0))
+
+
+def test_a_saved_detector_finds_the_same_spans(spark, detector, tmp_path):
+    detector.save(spark, str(tmp_path / "detector"))
+    loaded = PiiDetector.load(spark, str(tmp_path / "detector"))
+    docs = documents(spark, [(number, example(Random(number))[0]) for number in range(200)])
+    found = dict(detector.find(docs).collect())
+    assert any(not span.plain for spans in found.values() for span in spans)
+    assert loaded.thresholds == detector.thresholds
+    assert dict(loaded.find(docs).collect()) == found
