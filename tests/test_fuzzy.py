@@ -1,6 +1,7 @@
 """Name matching against scoring every pair one by one. All names are made up for the tests."""
 
 import math
+from itertools import product
 from random import Random
 
 import pytest
@@ -13,6 +14,7 @@ from matchlake.operators.prefix_filter import able_to_reach_bar, meetings
 from matchlake.plans.names.matcher import NameMatcher
 from matchlake.plans.names.queries import team_mappings_approx
 from matchlake.statements import statement
+from tests.builders import event, row, team
 from tests.comparison import rows_of, run_duckdb
 
 ODD_NAMES = ["", " ", "a", "ab", "Köln", "KÖLN ", "東京", "𝔸sh", "ab" * 90, "ab" * 89 + "ac", "zzzz"]
@@ -63,6 +65,26 @@ def clubs(count: int) -> tuple[list[str], list[str]]:
     return official, [f"{name[:at]}x{name[at + 1 :]}" for name, at in zip(official[::10], places[::10])]
 
 
+def look_alike_clubs(count: int) -> tuple[list[str], list[str]]:
+    """Official names made of few parts, and 200 of them with a letter dropped, swapped or replaced."""
+    random = Random(count)
+    parts = [
+        "real sporting racing union dynamo inter atletico olympic lokomotiv academica",
+        "north south east west upper lower old new great little",
+        "ash birch elm oak stone mill brook fair green red black white",
+        "ford ton bury field ham wick mouth bridge dale port",
+        "united city town rovers rangers athletic albion county wanderers fc",
+    ]
+    official = random.sample(["{} {} {}{} {}".format(*name) for name in product(*map(str.split, parts))], count)
+    misspelt = []
+    for name in official[:200]:
+        at = random.randrange(len(name) - 1)
+        first, second = name[at : at + 2]
+        typo = random.choice([second, second + first, random.choice("aeinorst") + second])
+        misspelt.append(name[:at] + typo + name[at + 2 :])
+    return official, misspelt
+
+
 def frame(spark, names, column="name"):
     return spark.createDataFrame([(name,) for name in names], f"{column} string")
 
@@ -138,3 +160,17 @@ def test_approximate_proposals_are_exact_where_they_are_confident(spark, folder)
     for (name, proposal, confidence), best in zip(approximate, exact):
         assert confidence == plain_score(name, proposal, containment=True)[0]
         assert confidence == best[2] or confidence < best[2] < 90
+
+
+@pytest.mark.parametrize("count", [10_000, 100_000])
+def test_confident_proposals_stay_exact_among_many_look_alikes(spark, tables, count):
+    official, misspelt = look_alike_clubs(count)
+    folder = tables(
+        teams_raw=[row({**team(name), "id": number}) for number, name in enumerate(official)],
+        odds_raw=[row(event(str(number), name, name)) for number, name in enumerate(misspelt)],
+    )
+    exact = rows_of(run_duckdb(statement("diag_missing_team_mappings"), folder))
+    confident = {best for best in exact if best[2] >= 90}
+    missed = confident - set(rows_of(team_mappings_approx(spark, folder)))
+    assert len(confident) > 0.9 * len(misspelt)
+    assert not missed, f"{len(missed)} of {len(confident)} names lack their best match"
