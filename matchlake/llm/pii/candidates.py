@@ -7,9 +7,6 @@ from collections.abc import Iterator
 
 from matchlake.llm.pii.patterns import KINDS, Span, is_octet, passes_luhn
 
-# A text without a match of this has neither a plain span nor a candidate.
-TRIGGER = r"[0-9@]|[\[({](?i:at)[\])}]| AT | (?i:dot) |:[A-Fa-f]*:"
-
 CONTEXT_CHARS = 32
 MAX_DIGIT_GROUPS = 7
 
@@ -39,6 +36,11 @@ _IP_V6 = re.compile(r"(?<![\w:])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w
 _NUMBER = re.compile(r"[0-9][0-9]*(?:[ \u00a0()./-]{1,3}[0-9]+)*")
 _LONGEST_LOCAL_PART = 64
 
+# A text without a match of `TRIGGER` has neither a plain span nor a candidate. Arrow evaluates it and
+# knows only ASCII word characters, so all beyond ASCII count as part of a label.
+_IN_LABEL = r"(?:[\w-]|[^\x00-\x7f\w])"
+TRIGGER = rf"[0-9@]|(?:{_AT.pattern}){_IN_LABEL}+{_DOT}{_IN_LABEL}|:[A-Fa-f]*:"
+
 
 def propose(text: str) -> Iterator[Span]:
     """Every stretch that could be personal data. Stretches overlap, and one may be offered as two kinds."""

@@ -23,6 +23,7 @@ FORMATS = {
     "email": (
         "W@W.Z", "W.W@W.Z", "W.##@W#.W.Z", "W_W#@W-W.Z", "W @ W.Z", "W [at] W [dot] Z", "W.W[at]W.Z", "W(at)W(dot)Z",
         "W (at) W.Z", "W at W dot Z", "W dot W at W dot W dot Z", "W.## at W# dot W dot Z", "W{at}W[.]Z",
+        "W at W [dot] Z", "W at W(dot)Z", "W at W[.]Z",
     ),
     "ip": (
         "O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "O(.)O(.)O(.)O", "O dot O dot O dot O", "2XXX:XXX::XXXX:XXX",

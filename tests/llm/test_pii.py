@@ -4,6 +4,7 @@ import hashlib
 import re
 from random import Random
 
+import pyarrow.compute as pc
 import pytest
 
 from matchlake.llm import queries
@@ -64,6 +65,25 @@ def test_every_true_span_is_among_the_overlapping_candidates():
     assert proposed > 2 * true
 
 
+def test_every_text_with_a_span_or_a_candidate_passes_the_trigger():
+    random = Random(3)
+    parts = [" at ", " AT ", "(At)", " [dot] ", "(dot)", "[.]", " DOT ", "ann", "fe", "é", "東", "٣", *".-_: \n@1"]
+    texts = [f"ann at {host}{dot}org" for host in ("example", "exämple") for dot in (" [dot] ", "(dot)", "[.]", ".")]
+    assert all(any(propose(text)) for text in texts)
+    texts += ["".join(random.choices(parts, k=random.randrange(9))) for _ in range(50_000)]
+    passed = pc.match_substring_regex(texts, TRIGGER).to_pylist()
+    assert [text for text, passes in zip(texts, passed) if not passes and [*propose(text), *plain_spans(text)]] == []
+    assert not pc.match_substring_regex("We met at noon. It rained.", TRIGGER).as_py()
+
+
+def test_an_unrelated_digit_does_not_decide_whether_an_address_is_found(spark, detector):
+    texts = [f"Write to ann at example{dot}org today" for dot in (" [dot] ", "(dot)", "[.]")]
+    texts = [f"{text}, and we will answer you as soon as we can{end}" for end in ("", " 7") for text in texts]
+    found = [row.spans for row in sorted(detector.find(documents(spark, list(enumerate(texts)))).collect())]
+    assert found[:3] == found[3:]
+    assert all(found)
+
+
 def test_unseen_examples_are_judged_well(spark, detector):
     examples = [example(Random(f"unseen {number}")) for number in range(1500)]
     truth = {(number, *span) for number, (_, spans) in enumerate(examples) for span in spans}
