@@ -56,28 +56,35 @@ class Context:
 
     `claim` is how firmly it is marked as the article: 3 by <article>, 2 by <main>, 1 by a class name or id.
     `suspect` counts the forms around it and the elements whose names suggest furniture.
-    `container` numbers the innermost element that groups blocks, or is 0.
+    `container` numbers the innermost element that groups blocks, or is 0, and `depth` counts all such elements.
+    `level` is 1 to 6 inside a heading, and otherwise 0.
     """
 
     tag: str = ""
     claim: int = 0
     container: int = 0
+    depth: int = 0
     unseen: bool = False
     furniture: bool = False
     suspect: int = 0
     header: bool = False
     heading: bool = False
+    level: int = 0
     title: bool = False
     link: bool = False
 
 
 @dataclass(slots=True)
 class Block:
-    """A run of text with single spaces, and the share of its characters that are link text."""
+    """A run of text with single spaces, and the share of its characters that are link text.
+
+    `shared_depth` counts the containers that hold both this block and the one before it.
+    """
 
     text: str
     link_density: float
     context: Context
+    shared_depth: int
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -97,6 +104,7 @@ class _BlockReader(HTMLParser):
         self._runs: list[tuple[str, Context]] = []
         self._after_break = False
         self._numbers = count(1)
+        self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS or (tag == "br" and self._after_break):
@@ -138,6 +146,7 @@ class _BlockReader(HTMLParser):
         remaining = self._open[tag] - 1
         while self._open[tag] > remaining >= 0:
             self._open[self._stack.pop().tag] -= 1
+        self._shared_depth = min(self._shared_depth, self._stack[-1].depth)
 
     def _end_block(self) -> None:
         runs, self._runs = self._runs, []
@@ -148,7 +157,8 @@ class _BlockReader(HTMLParser):
             runs = [(run, each.link) for run, each in runs if each.suspect <= context.suspect]
             text = " ".join("".join(run for run, _ in runs).split())
             linked = sum(len(" ".join(run.split())) for run, link in runs if link)
-            self.blocks.append(Block(text, linked / len(text), context))
+            self.blocks.append(Block(text, linked / len(text), context, self._shared_depth))
+            self._shared_depth = self._stack[-1].depth
 
 
 def _entered(outer: Context, tag: str, attrs: dict[str, str | None], number: int) -> Context:
@@ -169,11 +179,13 @@ def _entered(outer: Context, tag: str, attrs: dict[str, str | None], number: int
         tag,
         claim=max(outer.claim, claim),
         container=number if tag in CONTAINER_TAGS else outer.container,
+        depth=outer.depth + (tag in CONTAINER_TAGS),
         unseen=outer.unseen or hidden or tag in UNSEEN_TAGS,
         furniture=outer.furniture or tag in FURNITURE_TAGS or role in FURNITURE_ROLES,
         suspect=outer.suspect + (tag == "form" or not names.isdisjoint(FURNITURE_NAMES)),
         header=outer.header or tag == "header" or "header" in names,
         heading=outer.heading or tag in HEADING_TAGS,
+        level=int(tag[1]) if tag in HEADING_TAGS else outer.level,
         title=outer.title or tag == "h1",
         link=outer.link or (tag == "a" and "href" in attrs),
     )

@@ -37,9 +37,11 @@ STOP_WORDS = frozenset(
 )
 _PUNCTUATION = string.punctuation + "«»“”„‘’¿¡…"
 
-# Headings under which readers' comments begin.
+# Headings under which readers' comments begin. One with a section number, as in "3. Comments", is the author's.
 _COMMENTS_HEADING = re.compile(
-    r"[\W\d]*(?:(?:reader )?comments?|leave a (?:comment|reply)|kommentare?|commentaires?|comentarios?)[\W\d]*", re.I
+    r"(?!\d+(?:(?:\.\d\d?)+\.?|[.)])\s)"
+    r"[\W\d]*(?:(?:reader )?comments?|leave a (?:comment|reply)|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.I,
 )
 
 
@@ -84,34 +86,62 @@ def extract_main_text(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks = split_blocks(html)
-    possible = _may_be_content(blocks)
-    claim = _credible_claim([block for block, may in zip(blocks, possible) if may], rules)
+    possible = _without_comments(blocks, _may_be_content(blocks), rules)
+    content = [block for block, may in zip(blocks, possible) if may]
+    claim = _credible_claim(content, rules)
+    kept = _judged(blocks, possible, claim, rules)
+    if claim and not _covers_body(content, claim, rules):
+        kept = [marked or measured for marked, measured in zip(kept, _judged(blocks, possible, 0, rules))]
+    return "\n".join(block.text for block, stays in zip(blocks, kept) if stays)
+
+
+def _judged(blocks: list[Block], possible: list[bool], claim: int, rules: BlockRules) -> list[bool]:
+    """Which blocks stay if `claim` marks the article, or if it is 0 and nothing does."""
     in_article = [claim > 0 and block.context.claim == claim for block in blocks]
     labels = [
         _first_pass(block, inside, rules) if may and (inside or not claim or block.context.title) else Label.BAD
         for block, may, inside in zip(blocks, possible, in_article)
     ]
-    kept = _second_pass(blocks, labels, in_article if claim else _beside_most_prose(blocks, labels))
-    return "\n".join(block.text for block, stays in zip(blocks, kept) if stays)
+    return _second_pass(blocks, labels, in_article if claim else _beside_most_prose(blocks, labels))
 
 
 def _may_be_content(blocks: list[Block]) -> list[bool]:
-    """False for the blocks that their markup, or a heading before them, shows to be furniture or comments."""
+    """False for the blocks that their markup shows to be furniture or comments."""
     # Some sites wrap the whole page, article included, in a form or an element with a name like furniture.
     in_page = [block.context for block in blocks if not block.context.furniture]
     wrappers = min((context.suspect for context in in_page), default=0)
     wrappers *= any(context.suspect == wrappers and context.claim > 1 for context in in_page)
 
-    possible, in_comments = [], False
+    possible = []
     for block in blocks:
         context = block.context
         in_page_header = context.header and not (context.heading and context.claim)
-        may = not (context.furniture or context.suspect > wrappers or in_page_header)
-        in_comments |= may and context.heading and not context.title and bool(_COMMENTS_HEADING.fullmatch(block.text))
-        possible.append(may and not in_comments)
+        possible.append(not (context.furniture or context.suspect > wrappers or in_page_header))
     return possible
 
 
+def _without_comments(blocks: list[Block], possible: list[bool], rules: BlockRules) -> list[bool]:
+    """`possible`, but false for each comments heading and the comments under it.
+
+    They end with the heading's container, or at the next heading of the same or a higher level. Comments
+    follow a text, so such a heading above the text is a mere counter or label and goes alone.
+    """
+    remaining, opener, text_length = [], None, 0
+    for block, may in zip(blocks, possible):
+        context = block.context
+        if opener and (block.shared_depth < opener.depth or (may and 0 < context.level <= opener.level)):
+            opener = None
+        may = may and not opener
+        if may and context.title:
+            text_length = 0
+        elif may and context.heading and _COMMENTS_HEADING.fullmatch(block.text):
+            may, opener = False, context if text_length >= rules.short_length else None
+        elif may and not context.heading and block.link_density <= rules.max_article_link_density:
+            text_length += len(block.text)
+        remaining.append(may)
+    return remaining
+
+
 def _credible_claim(blocks: list[Block], rules: BlockRules) -> int:
     """The firmest marking as the article that covers a title or a third of the text; 0 if none does."""
     sizes, titled = Counter(), set()
@@ -122,6 +152,15 @@ def _credible_claim(blocks: list[Block], rules: BlockRules) -> int:
     return max((claim for claim, size in sizes.items() if claim in titled or 3 * size >= sizes.total()), default=0)
 
 
+def _covers_body(blocks: list[Block], claim: int, rules: BlockRules) -> bool:
+    """Whether a marking holds text besides headings. A mere class name must hold a third of all such text."""
+    sizes = Counter()
+    for block in blocks:
+        if not block.context.heading and block.link_density <= rules.max_article_link_density:
+            sizes[block.context.claim] += len(block.text)
+    return sizes[claim] > 0 and (claim > 1 or 3 * sizes[claim] >= sizes.total())
+
+
 def _beside_most_prose(blocks: list[Block], labels: list[Label]) -> list[bool]:
     """Where nothing marks the article, the element that holds the most good text stands in for it."""
     prose = Counter()

@@ -60,6 +60,37 @@ def test_an_unmarked_article_keeps_its_short_ends_and_loses_its_comments():
     assert main_text(page).split("\n") == ["Monday.", FIRST, "The end."]
 
 
+@pytest.mark.parametrize(
+    ("head", "kept"),
+    [
+        ('<h1 class="entry-title">Flood</h1>', ["Flood"]),
+        ('<header><h1 class="entry-title">Flood</h1></header>', ["Flood"]),
+        ("<article><h1>Flood</h1><h2>Hay lost</h2></article>", ["Flood", "Hay lost"]),
+        ('<div class="post-title"><h1>Flood</h1>Monday.</div>', ["Flood", "Monday."]),
+    ],
+)
+@pytest.mark.parametrize("body", [[FIRST, "The end."], [MIDDLING]])
+def test_a_marked_title_leaves_the_rest_of_the_page_to_the_measures(head, kept, body):
+    page = f'{head}{LINKS}<div class="text">{paragraphs(*body)}</div><p>{KEYWORDS}</p>'
+    assert main_text(page).split("\n") == [*kept, *body]
+
+
+@pytest.mark.parametrize(
+    ("blocks", "kept"),
+    [
+        (["<h4>12 Comments</h4>", FIRST, "<h4>12 Comments</h4>", SECOND], [FIRST]),
+        (["Monday.", "<h2>Kommentar</h2>", FIRST], ["Monday.", FIRST]),
+        ([FIRST, "<h2>3. Comments</h2>", SECOND], [FIRST, "3. Comments", SECOND]),
+        ([FIRST, "<h3>Comments</h3>", MIDDLING, "<h3>Later</h3>", SECOND], [FIRST, "Later", SECOND]),
+        ([FIRST, "<h3>Comments</h3>", MIDDLING, "<h2>Later</h2>", SECOND], [FIRST, "Later", SECOND]),
+        ([FIRST, f"<div><h3>Comments</h3><div>{MIDDLING}</div>Reply</div><div>{SECOND}</div>"], [FIRST, SECOND]),
+        ([FIRST, "<h2>1.234 Kommentare</h2><h3>Leave a reply</h3><h3>Ann</h3>", SECOND], [FIRST]),
+    ],
+)
+def test_a_comments_heading_takes_only_the_comments_along(blocks, kept):
+    assert main_text(f"<article><h1>Flood</h1>{paragraphs(*blocks)}</article>").split("\n") == ["Flood", *kept]
+
+
 def test_a_teaser_that_is_marked_as_an_article_does_not_displace_the_text():
     assert main_text(paragraphs(FIRST, SECOND, LINKS, "<article>Next week: drought</article>")) == f"{FIRST}\n{SECOND}"
 
