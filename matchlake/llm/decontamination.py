@@ -6,21 +6,23 @@ are then compared one by one. All of it runs in Spark's built-in functions.
 
 Items that follow a template share seeds, and pairing every hit with all of them would be quadratic.
 Around such a crowded seed, both sides leave out each allowed choice of words and are joined on the rest.
+For the same reason a hit names a class, the set of all items that hold its passage, and not each of them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.documents import keyed_rows, keyed_texts, text_of
 from matchlake.llm.tasks import broadcast_if_few
-from matchlake.operators.joins import lookup
+from matchlake.operators.joins import exclude, lookup, restrict, union_all
 from matchlake.operators.skew import spread
-from matchlake.sources.scratch import materialize_measured, release
+from matchlake.sources.scratch import materialize, materialize_measured, release
 
 # Words are runs of letters, marks and digits in lower case, so neither case nor punctuation hides a passage.
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -31,7 +33,11 @@ BROADCAST_SEEDS = 4_000_000
 # A seed with more surroundings than this in the benchmark is crowded. That changes the plan, not the result.
 CROWDED_SEED = 128
 
-_OVERLAP = ("key", "item_id", "first_word", "end_word", "substitutions")
+# Classes with more items are counted once for all documents that match the same ones, with the same result.
+LARGE_CLASS = 16
+
+_CLASS = ("class_id", "class_size", "least_item")
+_OVERLAP = ("key", *_CLASS, "first_word", "end_word", "substitutions")
 
 
 @dataclass(frozen=True)
@@ -73,6 +79,13 @@ class OverlapRule:
         ]
 
 
+class Leaks(NamedTuple):
+    """The classes of items that documents overlap, and the `item_id` of all `members` of each `class_id`."""
+
+    matches: DataFrame
+    members: DataFrame
+
+
 def contamination_report(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -84,13 +97,13 @@ def contamination_report(
 
     Returns `doc_id`, `contaminated`, the number of overlapping items `n_items`, the least of them as
     `item_id`, the words `first_word` up to `end_word` that hold all overlaps, and the fewest
-    `substitutions` in any window. Of the items that overlap from the same word on, only the least counts.
+    `substitutions` in any window. `leaked_items` names all the items.
     Null and empty texts overlap nothing, on either side; null ids are checked like any other.
     """
     texts = keyed_texts(docs, id_column, text_column)
     return (
         texts.select("key")
-        .join(_leaks(texts, benchmark, rule), "key", "left")
+        .join(_per_document(_leaks(texts, benchmark, rule)), "key", "left")
         .select(
             "key.doc_id",
             F.col("n_items").isNotNull().alias("contaminated"),
@@ -103,6 +116,22 @@ def contamination_report(
     )
 
 
+def leaked_items(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: OverlapRule = OverlapRule(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> Leaks:
+    """Every link between a document and an item that it overlaps, as two tables to be joined on `class_id`.
+
+    `matches` has `doc_id`, `class_id`, `first_word`, `end_word` and `substitutions`, once for a repeated row.
+    An item can be in several of the classes that a document matches.
+    """
+    matches, members = _leaks(keyed_texts(docs, id_column, text_column), benchmark, rule)
+    return Leaks(matches.select("key.doc_id", "class_id", "first_word", "end_word", "substitutions"), members)
+
+
 def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -111,20 +140,88 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows that `contamination_report` finds clean, repeated ones too, with all their columns."""
-    leaks = _leaks(keyed_texts(docs, id_column, text_column), benchmark, rule)
+    search = _search(keyed_texts(docs, id_column, text_column), benchmark, rule)
+    leaks, size = materialize_measured(search.overlaps.select("key").distinct(), leaks=F.count("*"))
+    release(*search.stored)
+    leaks = broadcast_if_few(leaks, size["leaks"])
     return keyed_rows(docs, id_column, text_column).join(leaks, "key", "left_anti").select("row.*")
 
 
-def _leaks(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
-    """One row for the `key` of each contaminated document."""
+class _Search(NamedTuple):
+    """All `overlaps`, the pairs of holders and classes in which they were found, and the `stored` rows behind both."""
+
+    overlaps: DataFrame
+    indexes: list[tuple[DataFrame, DataFrame]]
+    stored: list[DataFrame]
+
+
+def _leaks(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Leaks:
+    """One match for each document's `key` and each class that it overlaps."""
+    search = _search(texts, benchmark, rule)
+    matches = materialize(search.overlaps.groupBy("key", *_CLASS).agg(*_extent()))
+    members = materialize(union_all(_members(*index, matches) for index in search.indexes).distinct())
+    release(*search.stored)
+    return Leaks(matches, members)
+
+
+def _per_document(leaks: Leaks) -> DataFrame:
+    """One row for the `key` of each contaminated document.
+
+    Its items are those of its `combination` of large classes, and those that only its small classes add.
+    """
+    large = F.col("class_size") > LARGE_CLASS
+    docs = materialize(
+        leaks.matches.groupBy("key")
+        .agg(
+            F.sort_array(F.collect_set(F.when(large, F.col("class_id")))).alias("large"),
+            F.collect_set(F.when(~large, F.col("class_id"))).alias("small"),
+            F.min("least_item").alias("item_id"),
+            *_extent(),
+        )
+        .withColumn("combination", F.sha2(F.array_join("large", " "), 256))
+    )
+
+    def items(rows: DataFrame, classes: str, *keep: str) -> DataFrame:
+        listed = rows.select(*keep, F.explode(classes).alias("class_id")).distinct()
+        return listed.join(leaks.members, "class_id").select(*keep, "item_id").distinct()
+
+    shared = items(docs, "large", "combination")
+    added = exclude(items(docs, "small", "key", "combination"), shared)
+    counted, size = materialize_measured(
+        lookup(docs, shared.groupBy("combination").agg(F.count("*").alias("shared")), ["combination"])
+        .join(added.groupBy("key").agg(F.count("*").alias("added")), "key", "left")
+        .withColumn("n_items", F.zeroifnull("shared") + F.zeroifnull("added"))
+        .select("key", "n_items", "item_id", "first_word", "end_word", "substitutions"),
+        leaks=F.count("*"),
+    )
+    release(docs, *leaks)
+    return broadcast_if_few(counted, size["leaks"])
+
+
+def _extent() -> list[Column]:
+    first, closest = (F.min(name).alias(name) for name in ("first_word", "substitutions"))
+    return [first, F.max("end_word").alias("end_word"), closest]
+
+
+def _classes(holders: DataFrame) -> DataFrame:
+    """The class of each passage, from distinct rows of a passage and an `item_id`. Its id hashes the set of items."""
+    halves = (F.lpad(F.hex(F.bit_xor(F.xxhash64(F.lit(half), "item_id"))), 16, "0") for half in range(2))
+    return holders.groupBy(*holders.drop("item_id").columns).agg(
+        F.concat(*halves).alias("class_id"), F.count("*").alias("class_size"), F.min("item_id").alias("least_item")
+    )
+
+
+def _members(holders: DataFrame, classes: DataFrame, matches: DataFrame) -> DataFrame:
+    """The items of each matched class, which are the holders of any one of its passages."""
+    examples = restrict(classes, matches.select("class_id")).dropDuplicates(["class_id"])
+    return holders.join(examples, holders.drop("item_id").columns).select("class_id", "item_id")
+
+
+def _search(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> _Search:
     items = _with_seeds(benchmark.select("item_id", _padded_words(text_of("text"), rule)), rule)
     length = F.least(F.size("words") - rule.lead - rule.window, F.lit(rule.window))
-    passages, size = materialize_measured(
-        items.groupBy("seed", _around(rule).alias("expected"), length.alias("length")).agg(
-            F.min("item_id").alias("item_id")
-        ),
-        seeds=F.count("*"),
-    )
+    holders = items.select("seed", _around(rule).alias("expected"), length.alias("length"), "item_id").distinct()
+    passages, size = materialize_measured(_classes(holders), seeds=F.count("*"))
 
     # Only positions leave the search, so that no words are shuffled even if the seeds are.
     seeds = _with_seeds(texts.select("key", _padded_words(F.col("text"), rule)), rule).select("key", "at", "seed")
@@ -147,23 +244,15 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFra
     )
     in_crowd = broadcast_if_few(crowded, size["seeds"])
     overlaps = _verified(surroundings.join(passages.join(in_crowd, "seed", "left_anti"), "seed"), rule)
+    indexes = [(holders, passages)]
     if size["seeds"]:
-        sides = (side.join(in_crowd, "seed", "left_semi") for side in (surroundings, passages))
-        overlaps = overlaps.unionByName(_verified_in_crowd(*sides, size["passages"], rule))
-
-    item, first, closest = (F.min(name).alias(name) for name in ("item_id", "first_word", "substitutions"))
-    end = F.max("end_word").alias("end_word")
-    leaks, size = materialize_measured(
-        overlaps.groupBy("key", "first_word")
-        .agg(item, end, closest)
-        .groupBy("key", "item_id")
-        .agg(first, end, closest)
-        .groupBy("key")
-        .agg(F.count("*").alias("n_items"), item, first, end, closest),
-        leaks=F.count("*"),
-    )
-    release(passages, hits, crowded)
-    return broadcast_if_few(leaks, size["leaks"])
+        seen, held = (side.join(in_crowd, "seed", "left_semi") for side in (surroundings, holders))
+        outlines = _outlines(held, "expected", rule, "item_id", "length").where(F.length("mask") == F.col("length"))
+        outlines = outlines.select("outline", "item_id").distinct()
+        known = _classes(outlines)
+        overlaps = overlaps.unionByName(_verified_in_crowd(seen, known, size["passages"], rule))
+        indexes.append((outlines, known))
+    return _Search(overlaps, indexes, [passages, hits, crowded])
 
 
 def _padded_words(text: Column, rule: OverlapRule) -> Column:
@@ -200,39 +289,33 @@ def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
     totals = F.transform(F.sequence(F.lit(0), F.lit(rule.lead)), total)
     first_word = F.col("at") + F.col("shift") - rule.lead
     return (
-        hits.select("key", "item_id", "at", "length", F.zip_with("seen", "expected", cost).alias("costs"))
-        .select("key", "item_id", "at", "length", F.posexplode(totals).alias("shift", "substitutions"))
+        hits.select("key", *_CLASS, "at", "length", F.zip_with("seen", "expected", cost).alias("costs"))
+        .select("key", *_CLASS, "at", "length", F.posexplode(totals).alias("shift", "substitutions"))
         .where(F.col("substitutions") <= F.greatest(F.col("length") - rule.window + rule.substitutions, F.lit(0)))
         .withColumns({"first_word": first_word, "end_word": first_word + F.col("length")})
         .select(*_OVERLAP)
     )
 
 
-def _verified_in_crowd(hits: DataFrame, passages: DataFrame, n_passages: int, rule: OverlapRule) -> DataFrame:
-    """Like `_verified`, but a hit costs the same however many passages share its seed."""
+def _outlines(rows: DataFrame, around: str, rule: OverlapRule, *keep: Column | str) -> DataFrame:
+    """Each distinct window under each full mask: its words, with blanks in place of the ignored ones."""
     shift = F.explode(F.sequence(F.lit(0), F.lit(rule.lead)))
+    start = F.slice(around, F.col("shift") + 1, rule.window).alias("window")
+    blanked = F.zip_with("window", F.split("mask", ""), lambda word, bit: F.when(bit == "1", word).otherwise(""))
+    return (
+        spread(rows.withColumn("shift", shift).select(*keep, start).distinct())
+        .withColumn("mask", F.explode(F.lit(rule.full_masks)))
+        .withColumn("window", F.slice("window", 1, F.length("mask")))
+        .where(~F.array_contains("window", ""))
+        .withColumn("outline", F.array_join(blanked, " "))
+    )
 
-    def outlines(rows: DataFrame, around: str, *keep: Column | str) -> DataFrame:
-        """Each distinct window under each full mask: its words, with blanks in place of the ignored ones."""
-        start = F.slice(around, F.col("shift") + 1, rule.window).alias("window")
-        blanked = F.zip_with("window", F.split("mask", ""), lambda word, bit: F.when(bit == "1", word).otherwise(""))
-        return (
-            spread(rows.withColumn("shift", shift).select(*keep, start).distinct())
-            .withColumn("mask", F.explode(F.lit(rule.full_masks)))
-            .withColumn("window", F.slice("window", 1, F.length("mask")))
-            .where(~F.array_contains("window", ""))
-            .withColumn("outline", F.array_join(blanked, " "))
-        )
 
-    known = (
-        outlines(passages, "expected", "item_id", "length")
-        .where(F.length("mask") == F.col("length"))
-        .groupBy("outline")
-        .agg(F.min("item_id").alias("item_id"))
-    )
+def _verified_in_crowd(hits: DataFrame, known: DataFrame, n_passages: int, rule: OverlapRule) -> DataFrame:
+    """Like `_verified`, but by the `known` outlines, so a hit costs the same however many passages share its seed."""
     at_most = n_passages * (rule.lead + 1) * len(rule.full_masks)
     hashes = broadcast_if_few(known.select(F.xxhash64("outline").alias("hash")), at_most, BROADCAST_SEEDS)
-    seen = outlines(hits, "seen", "key", (F.col("at") + F.col("shift") - rule.lead).alias("first_word"))
+    seen = _outlines(hits, "seen", rule, "key", (F.col("at") + F.col("shift") - rule.lead).alias("first_word"))
     return (
         lookup(seen.join(hashes, F.xxhash64("outline") == F.col("hash"), "left_semi"), known, ["outline"], "inner")
         .withColumn("end_word", F.col("first_word") + F.length("mask"))

@@ -26,8 +26,7 @@ def plain_report(doc_id: int | None, text: str | None, items: list[tuple]) -> tu
     if not found:
         return doc_id, False, 0, None, None, None, None
     ids, starts, ends, differences = zip(*found)
-    counted = {min(item_id for item_id, at, *_ in found if at == start) for start in set(starts)}
-    return doc_id, True, len(counted), min(ids), min(starts), max(ends), min(differences)
+    return doc_id, True, len(set(ids)), min(ids), min(starts), max(ends), min(differences)
 
 
 @pytest.mark.parametrize("broadcasts, all_crowded", [("10m", False), ("-1", False), ("-1", True)])
@@ -69,6 +68,20 @@ def test_hits_on_a_template_are_not_paired_with_all_its_items(spark, monkeypatch
     assert pairs[0] < 10 * len(rows)
 
 
+def test_all_items_that_share_a_passage_are_counted_and_can_be_named(spark):
+    random = Random(4)
+    common, rare = prose(random, 20), prose(random, 14)
+    items = [(number, f"{common} {prose(random, 14)}") for number in range(40)]
+    items += [(50, rare), (51, rare), (52, replaced(rare, 5))]
+    rows = [(1, common), (2, rare), (3, f"{items[7][1]} {rare}"), (4, prose(random, 30))]
+    docs, benchmark = documents(spark, rows), documents(spark, items, ITEMS)
+    assert rows_of(contamination_report(docs, benchmark), "doc_id", "n_items") == [(1, 40), (2, 3), (3, 43), (4, 0)]
+
+    matches, members = decontamination.leaked_items(docs, benchmark)
+    links = {(row[0], item[0]) for row in rows for item in items if plain_report(*row, [item])[1]}
+    assert set(rows_of(matches.join(members, "class_id"), "doc_id", "item_id")) == links
+
+
 def test_a_leak_at_the_end_of_a_long_text_goes_and_clean_rows_stay(spark):
     random = Random(2)
     item, long = prose(random, 20), prose(random, 200_000)
