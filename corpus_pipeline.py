@@ -72,10 +72,20 @@ def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> Dat
     """Apply the stages to the table `documents`, passing each result on as Parquet.
 
     The token files go to `destination`. Without one they last only as long as the application.
+    They are in id order, so the mix's order goes beside them as the Parquet table `schedule`. Read by `slot`
+    and `slot_offset`, it gives each stretch of words, and the `start` and `n_tokens` of its document's ids.
     """
+    destination = destination or new_path(spark, "tokens")
     docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, output) = STAGES
-    for _, stage in filters:
+    for _, stage in STAGES[:-2]:
         before, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(before)
-    return output(spark, docs, sf_dir, destination)
+
+    # The last two stages share one mix, whose schedule the rows alone cannot carry.
+    mix = queries.training_mix(docs)
+    taken = materialize(mix.documents())
+    release(docs)
+    stored = materialize(encoded(spark, taken, sf_dir, destination))
+    release(taken)
+    mix.stored_schedule(stored).orderBy("slot", "slot_offset").write.parquet(f"{destination}/schedule")
+    return stored

@@ -61,6 +61,21 @@ class Mix:
         copies = self._usage().where("taken > 0").groupBy("key").agg(times.alias("copies"))
         return take_rows(self.docs, copies, self.id_column, self.text_column)
 
+    def stored_schedule(self, stored: DataFrame) -> DataFrame:
+        """The `schedule` of the copies in `documents`, with the `start` and `n_tokens` of each in a token store.
+
+        `stored` lists the store's documents. Each of them has exactly one row whose `doc_offset` is 0.
+        """
+        # A store orders equal ids by the hash of their texts, and copies of one text are interchangeable.
+        same_id = Window.partitionBy("doc_id")
+        places = stored.select("doc_id", "start", "n_tokens", F.rank().over(same_id.orderBy("start")).alias("copy"))
+        pieces = (
+            self._pieces.where(2 * (F.col("end") - F.col("begin")) >= F.col("size"))
+            .withColumn("doc_id", F.col("key.doc_id"))
+            .withColumn("copy", F.dense_rank().over(same_id.orderBy("key.text_hash", "stream", "begin")))
+        )
+        return lookup(pieces, places, ["doc_id", "copy"]).select(*self.schedule().columns, "start", "n_tokens")
+
     def _usage(self) -> DataFrame:
         taken = self._pieces.groupBy("row").agg(F.sum("tokens").alias("taken"), F.min("slot").alias("first_slot"))
         return self._sizes.join(taken, "row", "left").fillna({"taken": 0})

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from matchlake.llm.mixing import cyclic_weights, mix_sources
-from matchlake.llm.queries import training_mix
+from matchlake.llm.queries import store_and_verify, training_mix
 from tests.comparison import rows_of
 from tests.llm.corpus import documents
 
@@ -75,3 +75,15 @@ def test_tables_without_words(spark):
     assert training_mix(documents(spark, [], SCHEMA)).usage().collect() == []
     usage = training_mix(documents(spark, [(1, None, None)], SCHEMA)).usage()
     assert rows_of(usage, "doc_id", "size", "source_size", "target", "taken") == [(1, 0, 0, 0.0, 0)]
+
+
+def test_the_stored_schedule_tells_null_and_repeated_ids_apart(spark, tmp_path):
+    rows = [(doc_id, "word " * 10 * size, "a") for size, doc_id in enumerate([None, None, 1, 1, 2], 1)]
+    docs = documents(spark, [*rows, rows[-1]], SCHEMA)
+    mix = mix_sources(docs, cyclic_weights(docs, [1]), volume=1.02, block_tokens=16)
+    stored = store_and_verify(mix.documents(), str(tmp_path / "tokens"))
+    words = Counter()
+    for piece in mix.stored_schedule(stored).collect():
+        words[piece.doc_id, piece.start, piece.n_tokens] += piece.tokens
+    assert words.keys() == set(rows_of(stored, "doc_id", "start", "n_tokens"))
+    assert [words[copy] for copy in sorted(words, key=lambda copy: copy[2])] == [10, 20, 30, 40, 50, 50]

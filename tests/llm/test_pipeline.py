@@ -34,6 +34,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored)][:-1]
     assert list((tmp_path / "tokens").glob("*.arrows"))
 
+    schedule = sorted(spark.read.parquet(str(tmp_path / "tokens" / "schedule")).collect())
+    order = [piece for piece in schedule if piece.doc_offset == 0]
+    assert sorted((piece.doc_id, piece.start, piece.n_tokens) for piece in order) == [row[:3] for row in stored]
+    assert sum(piece.tokens for piece in schedule) == 30_000
+    # In id order source a would fill the first third alone.
+    assert all(20 <= sum(piece.source == "a" for piece in order[at : at + 100]) <= 47 for at in (0, 100, 200))
+
 
 def test_every_stage_gives_odd_rows_a_defined_result(spark, tmp_path):
     rows = [(*row, None) for row in [*ODD_ROWS, (1, prose(Random(2), 40_000))]]
