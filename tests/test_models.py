@@ -10,8 +10,10 @@ from random import Random
 import numpy as np
 import pytest
 
+from matchlake.operators.regression import SoftmaxModel
 from matchlake.plans.market.queries import approx_price_quantiles, approx_sportsbook_coverage
 from matchlake.plans.models import queries as models
+from matchlake.plans.names.matcher import FEATURES, NameMatcher
 from matchlake.plans.names.queries import team_name_matcher
 from matchlake.plans.results.queries import team_elo_ratings, team_strength_ratings
 from matchlake.statements import statement
@@ -193,6 +195,21 @@ def test_the_name_matcher_learns_its_fillers_from_the_map(spark, tables):
     assert unknown == ("Xyzzy", None, None)
 
 
+@pytest.mark.parametrize("weights", [[0.0, 10.0, 20.0], [12.0, 6.0, 12.0]])
+def test_the_name_matcher_scores_few_look_alikes_and_loses_none_that_reaches_the_bar(spark, weights):
+    # The clubs are made up, from so few syllables that every trigram is common.
+    syllables = ("bfhlmr", ("alv", "erm", "isk"), ("holt", "wick", "mere", "ton"), (" larks", " otters", " foxes ii"))
+    clubs = ["".join(parts) for parts in product(*syllables)]
+    misspelt = [club[:3] + club[4:] for club in clubs[::31]] + [club[:-1] for club in clubs[::47]] + ["alvholt  larks"]
+    left, right = (spark.createDataFrame(zip(names), [side]) for names, side in ((misspelt, "left"), (clubs, "right")))
+    matcher = NameMatcher(None, SoftmaxModel(FEATURES, [3.0, -24.0], [[0.0] * 3, weights]))
+    scored = rows_of(matcher.score(left.coalesce(1).crossJoin(right.coalesce(1))), "probability", "left", "right")
+    bars = {name: probability for probability, name, _ in scored}
+    found = set(rows_of(matcher._able_to_reach(spark.createDataFrame(bars.items(), ["left", "bar"]), right)))
+    assert found >= {(name, club) for probability, name, club in scored if probability >= bars[name]}
+    assert len(found) <= 4 * len(misspelt)
+
+
 def test_planted_price_faults_are_found_and_a_dear_sportsbook_is_not_one(spark, tables):
     random = Random(9)
 
