@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.operators.joins import union_all
@@ -60,7 +60,7 @@ class LiveEvaluation(LiveJob):
 
     def _affected_matches(self, matches: DataFrame, events: DataFrame, prices: DataFrame) -> KeySet:
         """Follow what arrived from prices to events to team names, through old versions as well as new."""
-        repriced = KeySet.of(prices.select("price_id")).pick(self.prices.versions())
+        repriced = KeySet.of(prices.select("price_id")).pick(self.prices.versions().where(closing.is_closing_price()))
         event_ids = KeySet.of(events.select("odds_event_id").union(repriced.select("odds_event_id")))
         pairings = event_ids.pick(self.events.versions()).select(*linking.EVENT_LINK).toDF(*linking.LINK)
         relinked = KeySet.of(pairings.dropna()).pick(self.matches.versions())
@@ -70,6 +70,26 @@ class LiveEvaluation(LiveJob):
         matches = materialize(played_matches(self.matches.read_matching(match_ids)))
         pairings = KeySet.of(matches.select(*linking.LINK).toDF(*linking.EVENT_LINK).dropna())
         events = materialize(self.events.read_matching(pairings))
-        quotes = closing.closing_quotes(self.prices.read_matching(KeySet.of(events.select("odds_event_id"))), events)
+        quotes = closing.closing_quotes(self._closing_prices(KeySet.of(events.select("odds_event_id"))), events)
         evaluated = closing.evaluated_matches(linking.with_nearest_event(matches, events), quotes)
         return evaluated.select(*closing.EVALUATION_COLUMNS)
+
+    def _closing_prices(self, event_ids: KeySet) -> DataFrame:
+        """The current offers behind the prices that have ever been closing prices of these events.
+
+        Versions are ranked by their stamps, and only a closing price takes its offer along. Whole rows are
+        merged just for the prices whose two latest versions have the same stamps.
+        """
+        versions, is_closing = self.prices.versions(), closing.is_closing_price()
+        price_ids = KeySet.of(event_ids.pick(versions.where(is_closing)).select("price_id"))
+        stamps = ["loaded_at", "batch_id", "odds_updated_at"]
+        latest_first = Window.partitionBy("price_id").orderBy(F.desc_nulls_first(stamps[0]), *map(F.desc, stamps[1:]))
+        tied = F.struct(*stamps).eqNullSafe(F.lead(F.struct(*stamps)).over(latest_first))
+        offer = F.when(is_closing, F.struct(*closing.OFFER)).alias("offer")
+        latest = materialize(
+            price_ids.pick(versions.select("price_id", *stamps, offer))
+            .select("price_id", "offer", tied.alias("tied"), F.row_number().over(latest_first).alias("place"))
+            .where(F.col("place") == 1)
+        )
+        merged = self.prices.read_matching(KeySet.of(latest.where("tied").select("price_id")))
+        return latest.where("not tied").select("price_id", "offer.*").union(merged.select("price_id", *closing.OFFER))

@@ -115,6 +115,27 @@ def test_a_match_loses_its_odds_when_another_event_takes_over_a_price(spark, arr
     assert rows_of(job.read(), "odds_event_id", "sportsbooks") == [("e", 0)]
 
 
+def test_the_evaluation_merges_whole_prices_only_where_their_stamps_tie(spark, arrive, tables, tmp_path, monkeypatch):
+    def snapshot(poll, **prices):
+        offers = {name: {"3": price(name, value)} for name, value in prices.items()}
+        return row(event("e", markets=[market(1, offers)]), poll)
+
+    def recording(wanted):
+        rows = read_matching(wanted)
+        merged.extend(rows_of(rows, "price_id"))
+        return rows
+
+    maps = [read_input(spark, tables(), name) for name in ("map_teams", "map_participants")]
+    job = LiveEvaluation(spark, str(tmp_path / "live"), *maps)
+    merged, read_matching = [], job.prices.read_matching
+    monkeypatch.setattr(job.prices, "read_matching", recording)
+    first, later = snapshot(1, Ash=100, Birch=300, Draw=300), [snapshot(1, Ash=150, Birch=100), snapshot(0, Draw=900)]
+    job.catch_up(arrive([MATCHES, ODDS], matches_raw=[row(match(1))], odds_raw=[first]))
+    job.catch_up(arrive([MATCHES, ODDS], odds_raw=later))
+    assert rows_of(job.read(), "home_implied_prob", "away_implied_prob", "draw_implied_prob") == [(0.4, 0.25, 0.25)]
+    assert merged == [("Ash",), ("Birch",)]
+
+
 def test_streamed_files_load_once_and_a_bad_one_does_not_end_the_stream(lake, tmp_path):
     inbox, job = tmp_path / "inbox", LiveIngest(lake.bronze)
     land(inbox, MATCHES, ["deliberately not JSON"])
