@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.football import HOME, OUTCOMES, season
 from matchlake.functions.numbers import comparable
-from matchlake.operators.skew import spread
+from matchlake.operators.joins import lookup
+from matchlake.operators.skew import measure_skew, spread
 from matchlake.plans.market.closing import fair
 from matchlake.plans.results.standings import LEAGUE
 from matchlake.plans.warehouse.facts import sides
@@ -17,6 +20,8 @@ from matchlake.plans.warehouse.facts import sides
 # Replays are dealt out in sets of this many, so that even one team's matches are spread over tasks.
 REPLAYS_PER_SET = 50
 
+_TEAM = [*LEAGUE, "team_id"]
+
 
 def title_chances(evaluated: DataFrame, replays: int = 2_500) -> DataFrame:
     """Each team's real points, its chances of finishing top and bottom, and its mean position.
@@ -31,7 +36,6 @@ def title_chances(evaluated: DataFrame, replays: int = 2_500) -> DataFrame:
         )
         for side, result in OUTCOMES.items()
     }
-    team = [*LEAGUE, "team_id"]
     matches = sides(evaluated).select(
         "competition",
         season(F.col("match_at_utc")).alias("season"),
@@ -41,24 +45,63 @@ def title_chances(evaluated: DataFrame, replays: int = 2_500) -> DataFrame:
         F.when(F.col("match_location") == HOME, 3).otherwise(0).alias("if_home_wins"),
         chance["home"].alias("home_below"),
         (1 - chance["away"]).alias("away_from"),
-        F.explode(F.sequence(F.lit(0), F.lit(math.ceil(replays / REPLAYS_PER_SET) - 1))).alias("set"),
     )
+    sets = math.ceil(replays / REPLAYS_PER_SET)
+    shares = {"top_prob": "tops", "bottom_prob": "bottoms", "expected_position": "positions"}
+    return (
+        spread(_replayed_points(matches, sets), *LEAGUE, "set")
+        .groupBy(*LEAGUE, "set")
+        .agg(F.collect_list(F.struct("team_id", "points", "replayed")).alias("teams"))
+        .select(*LEAGUE, "teams.team_id", "teams.points", _placings(F.col("teams.replayed")).alias("placings"))
+        .select(*LEAGUE, F.inline(F.arrays_zip("team_id", "points", "placings")))
+        .groupBy(*_TEAM, "points")
+        .agg(*((F.sum(f"placings.{total}") / (sets * REPLAYS_PER_SET)).alias(name) for name, total in shares.items()))
+    )
+
+
+def _replayed_points(matches: DataFrame, sets: int) -> DataFrame:
+    """One row per team and `set`, with its real `points` and the array of those `replayed`.
+
+    A team's matches are shuffled once. Only a hot team's are copied, to `lane`s that share out the sets.
+    """
+    matches, hot, _ = measure_skew(matches, _TEAM)
+    matches = matches.withColumn("parts", F.lit(1)) if hot is None else lookup(matches, hot, _TEAM).fillna(1, ["parts"])
+    lanes = matches.withColumn("lane", F.explode(F.sequence(F.lit(0), F.least("parts", F.lit(sets)) - 1)))
 
-    draw = F.shiftrightunsigned(F.xxhash64("match_id", "set", "replay"), 11) / 2**53
-    won = F.col("if_home_wins")
-    replayed = F.when(draw < F.col("home_below"), won).when(draw >= F.col("away_from"), 3 - won).otherwise(1)
-    table = Window.partitionBy(*LEAGUE, "set", "replay").orderBy(F.desc("replayed"))
-    fewest = F.min("replayed").over(table.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    def total(replay: int) -> Column:
+        draw = F.shiftrightunsigned(F.xxhash64("match_id", "set", F.lit(replay)), 11) * 2.0**-53
+        won = F.col("if_home_wins")
+        return F.sum(F.when(draw < F.col("home_below"), won).when(draw >= F.col("away_from"), 3 - won).otherwise(1))
+
+    totals = F.array(*(total(replay).cast("int") for replay in range(1, REPLAYS_PER_SET + 1)))
     return (
-        spread(matches, *team, "set")
-        .withColumn("replay", F.explode(F.sequence(F.lit(1), F.lit(REPLAYS_PER_SET))))
-        .groupBy(*team, "set", "replay")
-        .agg(F.sum("points").alias("points"), F.sum(replayed).alias("replayed"))
-        .withColumns({"position": F.rank().over(table), "bottom": F.col("replayed") == fewest})
-        .groupBy(*team, "points")
-        .agg(
-            F.avg((F.col("position") == 1).cast("int")).alias("top_prob"),
-            F.avg(F.col("bottom").cast("int")).alias("bottom_prob"),
-            F.avg("position").alias("expected_position"),
-        )
+        spread(lanes, *_TEAM, "lane")
+        .withColumn("set", F.explode(F.sequence("lane", F.lit(sets - 1), "parts")))
+        .groupBy(*_TEAM, "lane", "set")
+        .agg(F.sum("points").alias("points"), totals.alias("replayed"))
+        .drop("lane")
     )
+
+
+def _placings(replayed: Column) -> Column:
+    """For a table of points by team and replay, each team's `tops`, `bottoms` and sum of `positions`."""
+
+    @F.arrow_udf("array<struct<tops: bigint, bottoms: bigint, positions: bigint>>")
+    def placings_batch(tables: pa.Array) -> pa.Array:
+        sizes = tables.value_lengths().to_numpy()
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        table = np.repeat(np.arange(len(sizes)), sizes)
+        first, end = edges[table], edges[table + 1]
+        tops, bottoms, positions = np.zeros((3, len(table)), dtype=np.int64)
+        for points in tables.flatten().flatten().to_numpy().reshape(-1, REPLAYS_PER_SET).T:
+            # With the table's number in the high bits, one sort orders all tables of the batch.
+            keys = (table << 32) + points
+            ordered = np.sort(keys)
+            ahead = end - np.searchsorted(ordered, keys, side="right")
+            tops += ahead == 0
+            bottoms += keys == ordered[first]
+            positions += ahead + 1
+        teams = pa.StructArray.from_arrays([tops, bottoms, positions], ["tops", "bottoms", "positions"])
+        return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), teams)
+
+    return placings_batch(replayed)
