@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,84 +19,89 @@ KEYED_BY_DATA = "prices"
 # How many levels one pass opens. That reaches the fields of a price; deeper values take further passes.
 LEVELS_PER_PASS = 9
 
-_SIGHTINGS = ["source_table", "occurrences", "first_batch_id", "last_batch_id"]
+_NAMES = [f"name_{level}" for level in range(LEVELS_PER_PASS + 1)]
+_LEAF = ["source_table", "root_path", *_NAMES[1:], "depth", "counts_from", "leaf_kind", "shut"]
 
 
 def field_drift(tables: Mapping[Feed, DataFrame]) -> DataFrame:
     """Every field path at any depth with each JSON kind that it had, and its first and last batch."""
-    values = union_all(_roots(rows, feed) for feed, rows in tables.items())
+    roots = union_all(_roots(rows, feed) for feed, rows in tables.items())
     passes = []
     while True:
-        for _ in range(LEVELS_PER_PASS):
-            values = _opened(values)
-        # Values are counted before they are stored. Only containers that are still shut keep their JSON.
+        # Leaves are counted before they are stored. Only containers that are still shut keep their JSON.
         counted, left = materialize_measured(
-            _summed(values.withColumn("shut", F.to_json("shut")), "keyed_by_data", "shut"), containers=F.count("shut")
+            _leaves(roots).groupBy("batch_id", *_LEAF).agg(F.sum("occurrences").alias("occurrences")),
+            containers=F.count("shut"),
         )
-        passes.append(counted.where("shut is null and field_path is not null"))
+        passes.append(counted)
         if not left["containers"]:
-            return _summed(union_all(passes))
-        values = counted.where("shut is not null").withColumn("shut", F.parse_json("shut"))
+            return _by_path(union_all(passes))
+        roots = counted.where("shut is not null").select(
+            "source_table",
+            "batch_id",
+            "occurrences",
+            _path(F.col("depth")).alias("root_path"),
+            F.col(_NAMES[-1]).alias(_NAMES[0]),
+            F.parse_json("shut").alias("node"),
+        )
 
 
 def _roots(rows: DataFrame, feed: Feed) -> DataFrame:
     objects = with_payload(rows, shape_of([feed.record_id]), F.col("data")).where(F.col(PAYLOAD).isNotNull())
     return objects.select(
         F.lit(feed.table).alias("source_table"),
+        "batch_id",
         F.lit(1).alias("occurrences"),
-        F.col("batch_id").alias("first_batch_id"),
-        F.col("batch_id").alias("last_batch_id"),
-        F.lit(None).cast("string").alias("field_path"),
-        F.lit("object").alias("json_kind"),
-        F.lit(False).alias("keyed_by_data"),
-        F.try_parse_json("data").alias("shut"),
+        F.lit("").alias("root_path"),
+        F.lit("").alias(_NAMES[0]),
+        F.try_parse_json("data").alias("node"),
     )
 
 
-def _opened(values: DataFrame) -> DataFrame:
-    """Keep every value, and add a row for each child of the containers that are `shut`."""
-    kind, path, key, child = map(F.col, ("json_kind", "field_path", "key", "value"))
-    elements = F.transform(_elements(F.col("shut")), lambda value: _entry(F.lit(None), value))
-    children = F.when(kind == "object", F.map_entries(_fields(F.col("shut")))).otherwise(elements)
-    itself = F.array(_entry(F.lit(None), F.lit(None)))
-    rows = values.select("*", F.inline(F.when(F.col("shut").isNull(), itself).otherwise(F.concat(itself, children))))
-
-    name = F.when(F.col("keyed_by_data"), "*").otherwise(key)
-    child_path = F.when(kind == "array", F.concat(path, F.lit("[]"))).otherwise(F.concat_ws(".", path, name))
-    return rows.select(
-        *_SIGHTINGS,
-        F.when(child.isNull(), path).otherwise(child_path).alias("field_path"),
-        F.when(child.isNull(), kind).otherwise(_kind(child)).alias("json_kind"),
-        name.eqNullSafe(KEYED_BY_DATA).alias("keyed_by_data"),
-        child.alias("shut"),
-    ).withColumn("shut", F.when(kind.isin("object", "array"), F.col("shut")))
-
-
-def _summed(values: DataFrame, *also_by: str) -> DataFrame:
-    return values.groupBy("source_table", "field_path", "json_kind", *also_by).agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.min("first_batch_id").alias("first_batch_id"),
-        F.max("last_batch_id").alias("last_batch_id"),
-    )
-
-
-def _kind(value: Column) -> Column:
-    # Containers are told apart first, because their schema would take a walk over all that they hold.
-    scalars = F.create_map(*map(F.lit, ("STRING", "string", "BOOLEAN", "boolean", "VOID", "null")))
+def _leaves(roots: DataFrame) -> DataFrame:
+    """One row per value that has no children or lies on the last level, with the names on the way to it.
+
+    A container needs no row of its own, because its first leaf counts for it: a leaf stands for all values on
+    its way from the level `counts_from` to its own `depth`. An array's element has no name.
+    """
+    rows = roots.withColumns({"depth": F.lit(0), "counts_from": F.lit(1)})
+    place, key = F.col("pos"), F.col("key")
+    for level, (parent, name) in enumerate(pairwise(_NAMES), 1):
+        step = {
+            name: F.when(key.isNotNull() & (F.col(parent) == KEYED_BY_DATA), "*").otherwise(key),
+            "depth": F.when(place.isNotNull(), level).otherwise(F.col("depth")),
+            "counts_from": F.when(place > 0, level).otherwise(F.col("counts_from")),
+            "node": F.coalesce("value", "node"),
+        }
+        children = roots.sparkSession.tvf.variant_explode_outer(F.col("node").outer())
+        rows = rows.lateralJoin(children).withColumns(step).drop("pos", "key", "value")
+    unopened = (F.col("depth") == LEVELS_PER_PASS) & F.col("leaf_kind").isin("object", "array")
+    return rows.withColumn("leaf_kind", _kind(F.col("node"))).withColumn("shut", F.when(unopened, F.to_json("node")))
+
+
+def _by_path(leaves: DataFrame) -> DataFrame:
+    level = F.col("level")
+    container = F.when(F.get(F.array(*_NAMES[1:]), level).isNull(), "array").otherwise("object")
+    kind = F.when(level == F.col("depth"), F.col("leaf_kind")).otherwise(container)
     return (
-        F.when(_fields(value).isNotNull(), "object")
-        .when(_elements(value).isNotNull(), "array")
-        .otherwise(F.coalesce(F.try_element_at(scalars, F.schema_of_variant(value)), F.lit("number")))
+        leaves.where(F.col("depth") > 0)
+        .withColumn("level", F.explode(F.sequence("counts_from", "depth")))
+        .groupBy("source_table", F.substr(_path(level), F.lit(2)).alias("field_path"), kind.alias("json_kind"))
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.min("batch_id").alias("first_batch_id"),
+            F.max("batch_id").alias("last_batch_id"),
+        )
     )
 
 
-def _fields(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "map<string, variant>")
-
+def _path(level: Column) -> Column:
+    """The way to a leaf as far as `level`, with a dot before every key."""
+    steps = F.array(*(F.coalesce(F.concat(F.lit("."), name), F.lit("[]")) for name in _NAMES[1:]))
+    return F.concat("root_path", F.array_join(F.slice(steps, 1, level), ""))
 
-def _elements(value: Column) -> Column:
-    return F.try_variant_get(value, "$", "array<variant>")
 
-
-def _entry(key: Column, value: Column) -> Column:
-    return F.struct(key.cast("string").alias("key"), value.cast("variant").alias("value"))
+def _kind(value: Column) -> Column:
+    kinds = {"OBJ": "object", "ARR": "array", "STR": "string", "BOO": "boolean", "VOI": "null"}
+    by_type = F.create_map(*(F.lit(part) for entry in kinds.items() for part in entry))
+    return F.coalesce(F.try_element_at(by_type, F.substring(F.schema_of_variant(value), 1, 3)), F.lit("number"))
