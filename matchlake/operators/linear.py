@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchlake.operators.joins import lookup, union_all
-from matchlake.sources.scratch import materialize_measured, release
+from matchlake.sources.scratch import materialize, materialize_measured, release
+
+# The unknowns are hashed into blocks that have about this many entries of the matrix each.
+BLOCK_ENTRIES = 250_000
 
-_STATE = ("diagonal", "solution", "residual", "direction", "direction_image")
+_VECTORS = ("diagonal", "solution", "residual", "direction", "direction_image", "image")
+_MEASURES = ("worst", "energy", "curvature")
 
 
 def conjugate_gradient(
@@ -23,43 +32,95 @@ def conjugate_gradient(
     and should be materialized. Returns `row` and `solution`.
 
     This is the diagonally preconditioned method in the form of Chronopoulos and Gear (1989), whose
-    inner products all fall after the matrix product. One step is therefore one join, one aggregation
-    and one write, and only three numbers per step leave the executors.
+    inner products all fall after the matrix product. One step is therefore two shuffles
+    and one write, and only three numbers per step leave the executors. Matrix and vectors are packed
+    into blocks of arrays once, so a step shuffles a few rows per block instead of one per entry.
     """
-    zero = F.lit(0.0)
-    state = equations.select("row", "diagonal", F.col("constant").alias("residual")).withColumns(
-        {"solution": zero, "direction": zero, "direction_image": zero, "image": zero}
-    )
-    scaled = F.col("residual") / F.col("diagonal")
+    equations, size = materialize_measured(equations, unknowns=F.count("*"))
+    blocks = (size["unknowns"] + off_diagonal.count()) // BLOCK_ENTRIES + 1
+    place = F.row_number().over(Window.partitionBy("block").orderBy("row")) - 1
+    placed = materialize(equations.withColumn("block", F.pmod(F.xxhash64("row"), blocks)).withColumn("place", place))
+    matrix = materialize(_packed_matrix(off_diagonal, placed))
+    state = _packed_start(placed)
     step = momentum = energy = 0.0
     for _ in range(max_steps):
-        direction = scaled + momentum * F.col("direction")
-        direction_image = F.col("image") + momentum * F.col("direction_image")
-        moved = state.select(
-            "row",
-            "diagonal",
-            (F.col("solution") + step * direction).alias("solution"),
-            (F.col("residual") - step * direction_image).alias("residual"),
-            direction.alias("direction"),
-            direction_image.alias("direction_image"),
-        )
-        vector = moved.select(F.col("row").alias("column"), scaled.alias("scaled"))
-        terms = lookup(off_diagonal, vector, ["column"], "inner").select(
-            "row", (F.col("value") * F.col("scaled")).alias("image")
-        )
         earlier = state
         state, measured = materialize_measured(
-            union_all([moved.withColumn("image", F.col("residual")), terms])
-            .groupBy("row")
-            .agg(*(F.sum(name).alias(name) for name in (*_STATE, "image"))),
-            worst=F.max(F.abs("residual")),
-            energy=F.sum(scaled * F.col("residual")),
-            curvature=F.sum(scaled * F.col("image")),
+            _advanced(state, matrix, blocks, step, momentum),
+            worst=F.max("worst"),
+            energy=F.sum("energy"),
+            curvature=F.sum("curvature"),
         )
         release(earlier)
         if (measured["worst"] or 0.0) <= tolerance:
-            return state.select("row", "solution")
+            values = state.select("block", F.posexplode("solution").alias("place", "solution"))
+            solved = materialize(placed.join(values.hint("merge"), ["block", "place"]).select("row", "solution"))
+            release(equations, placed, matrix, state)
+            return solved
         momentum = measured["energy"] / energy if energy else 0.0
         energy = measured["energy"]
         step = energy / (measured["curvature"] - (momentum * energy / step if step else 0.0))
     raise ArithmeticError(f"The system was not solved to {tolerance} in {max_steps} steps")
+
+
+def _packed_matrix(off_diagonal: DataFrame, placed: DataFrame) -> DataFrame:
+    """One row per `block` of columns, whose `tiles` hold its entries for each `target` block of rows."""
+    places = placed.select("row", "block", "place")
+    entries = lookup(off_diagonal, places.toDF("column", "block", "source"), ["column"], "inner")
+    entries = lookup(entries, places.toDF("row", "target", "place"), ["row"], "inner")
+    entry = F.struct("place", "source", F.col("value").cast("double").alias("value"))
+    tile = F.struct("target", *(F.col(f"entries.{name}").alias(name) for name in ("place", "source", "value")))
+    tiles = entries.dropna(subset=["value"]).groupBy("block", "target").agg(F.collect_list(entry).alias("entries"))
+    return tiles.groupBy("block").agg(F.collect_list(tile).alias("tiles"))
+
+
+def _packed_start(placed: DataFrame) -> DataFrame:
+    """One row per `block` with its part of every vector, for the solution 0."""
+    rows = F.sort_array(F.collect_list(F.struct("place", "diagonal", "constant"))).alias("rows")
+    given = {"diagonal": F.col("rows.diagonal"), "residual": F.col("rows.constant")}
+    zeros = F.array_repeat(F.lit(0.0), F.size("rows"))
+    vectors = (given.get(name, zeros).cast("array<double>").alias(name) for name in _VECTORS)
+    return placed.groupBy("block").agg(rows).select("block", *vectors)
+
+
+def _advanced(state: DataFrame, matrix: DataFrame, blocks: int, step: float, momentum: float) -> DataFrame:
+    """The blocks after one step, each with the `image` of its scaled residual and its share of the measures."""
+    numbers = pa.list_(pa.float64())
+    sent = pa.schema({"block": pa.int64(), **dict.fromkeys(_VECTORS, numbers), "places": pa.list_(pa.int32())})
+    kept = pa.schema([*sent.remove(len(sent) - 1), *(pa.field(name, pa.float64()) for name in _MEASURES)])
+
+    def flat(rows: pa.Table, name: str) -> pa.Array:
+        return rows[name].combine_chunks().flatten()
+
+    def one_row(values: dict, schema: pa.Schema) -> pa.Table:
+        return pa.table({name: [values.get(name)] for name in schema.names}, schema)
+
+    def products(tiles: pa.Array, scaled: np.ndarray) -> Iterator[dict]:
+        for tile in tiles:
+            place, source, value = (tile[name].values.to_numpy() for name in ("place", "source", "value"))
+            sums = np.bincount(place, value * scaled[source])
+            places = np.flatnonzero(sums).astype(np.int32)
+            yield {"block": tile["target"].as_py(), "places": places, "image": sums[places]}
+
+    def move(rows: pa.Table) -> pa.Table:
+        diagonal, solution, residual, direction, direction_image, image = (flat(rows, v).to_numpy() for v in _VECTORS)
+        direction = residual / diagonal + momentum * direction
+        direction_image = image + momentum * direction_image
+        solution, residual = solution + step * direction, residual - step * direction_image
+        # The diagonal's part of the new image is the residual itself.
+        own = dict(zip(_VECTORS, (diagonal, solution, residual, direction, direction_image, residual)))
+        own |= {"block": rows["block"][0].as_py(), "places": np.arange(len(diagonal), dtype=np.int32)}
+        parts = [own, *products(flat(rows, "tiles"), residual / diagonal)]
+        return pa.concat_tables(one_row(part, sent) for part in parts)
+
+    def gather(rows: pa.Table) -> pa.Table:
+        block = {name: flat(rows, name).to_numpy() for name in _VECTORS}
+        image = np.bincount(flat(rows, "places").to_numpy(), block["image"])
+        residual, scaled = block["residual"], block["residual"] / block["diagonal"]
+        measures = zip(_MEASURES, (np.abs(residual).max(), (scaled * residual).sum(), (scaled * image).sum()))
+        return one_row({**block, **dict(measures), "block": rows["block"][0].as_py(), "image": image}, kept)
+
+    def per_block(rows: DataFrame, apply: Callable[[pa.Table], pa.Table], schema: pa.Schema) -> DataFrame:
+        return rows.repartition(blocks, "block").groupBy("block").applyInArrow(apply, from_arrow_schema(schema))
+
+    return per_block(per_block(union_all([state.drop(*_MEASURES), matrix]), move, sent), gather, kept)
