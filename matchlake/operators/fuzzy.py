@@ -4,6 +4,9 @@ First a shortlist is scored: the candidates that equal or contain a name, or sha
 it. The best of them sets a bar. Then a lossless filter finds the other candidates that could still
 reach the bar, so the shortlist decides the cost and not the result. All pairs come from equi-joins
 on blocking keys, and each task passes on only its best pair per name.
+
+A low bar filters out little. So such a name first tries one half way up to 1, and what it finds
+there sets the bar for a second search.
 """
 
 from __future__ import annotations
@@ -23,6 +26,9 @@ from matchlake.sources.scratch import materialize, materialize_measured
 # The confidence of two names that are equal, and of two of which one contains the other.
 EQUAL_CONFIDENCE, CONTAINED_CONFIDENCE = 100, 95
 
+# A bar of this similarity leaves so few pairs that it is not worth raising first.
+SELECTIVE_BAR = 0.89
+
 
 def best_matches(names: DataFrame, candidates: DataFrame, containment: bool, exact_from: int = 0) -> DataFrame:
     """For each distinct `name`, the best `match` among the candidates' names and its `confidence`.
@@ -42,12 +48,23 @@ def best_matches(names: DataFrame, candidates: DataFrame, containment: bool, exa
 
     shortlist = _shortlist(names.select("left").distinct(), offered, found["smallest"], containment)
     leaders = materialize(_best(_scored(shortlist, containment)))
-    bars = leaders.where(F.col("left") != F.col("right")).select("left", _bar(exact_from).alias("bar"))
-    rivals = _scored(able_to_reach_bar(bars, offered), containment)
-    best = _best(leaders.unionByName(rivals.where(F.col("similarity") >= F.col("bar")).drop("bar")))
+    to_tie = _bar(exact_from)
+    hopeful = F.when(to_tie < SELECTIVE_BAR, (1 + to_tie) / 2).otherwise(to_tie)
+    first = leaders.where(F.col("left") != F.col("right")).select("left", to_tie.alias("to_tie"), hopeful.alias("bar"))
+    best = materialize(_challenged(leaders, first, offered, containment))
+    undecided = best.join(first, "left").where(to_tie < F.col("bar"))
+    if not undecided.isEmpty():
+        second = undecided.select("left", to_tie.alias("to_tie"), to_tie.alias("bar"))
+        best = materialize(_challenged(best, second, offered, containment))
     return lookup(names, best, ["left"]).select("name", "match", "confidence")
 
 
+def _challenged(leaders: DataFrame, bars: DataFrame, offered: DataFrame, containment: bool) -> DataFrame:
+    """For each name, the best of its leader and of all candidates that might reach its `bar`."""
+    rivals = _scored(able_to_reach_bar(bars, offered), containment).where(F.col("similarity") >= F.col("to_tie"))
+    return _best(leaders.unionByName(rivals.drop("bar", "to_tie")))
+
+
 def _shortlist(wanted: DataFrame, offered: DataFrame, smallest: str | None, containment: bool) -> DataFrame:
     unsettled = wanted.join(offered, F.col("left") == F.col("right"), "left_anti")
     # The smallest candidate wins wherever all of them score 0.

@@ -37,11 +37,14 @@ SUITE = (
 )
 
 _READ_BY_OTHERS = ("stg_matches", "stg_odds_events", "stg_odds_market_lines", "int_matches_with_odds")
+# What the tests of the prices and the closing odds read.
+_PRICE_COLUMNS = ("price_id", "odds_event_id", "market_id", "participant_name", "odds_price", "odds_closed_at")
 _UNREADABLE = (PySparkException, Py4JJavaError, FileNotFoundError)
 
 
 def run_suite(relations: Relations) -> Report:
     """Run every test. A relation that cannot be read fails its own tests, and the others still run."""
+    relations = relations.keeping("stg_odds_market_lines", _PRICE_COLUMNS)
 
     def results(expectations: Expectations) -> DataFrame:
         try:
