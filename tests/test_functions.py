@@ -59,6 +59,17 @@ def test_times_keep_their_written_clock(spark):
     assert applied(spark, leaves.as_time, expected) == expected
 
 
+def test_whole_utc_seconds_need_no_pattern_and_look_alikes_read_as_the_pattern_says(spark, monkeypatch):
+    # Made up for the test: a time with any two neighbouring characters corrupted.
+    plain, marks = "2025-03-09T02:30:15Z", ["", *"09 -+:.TZé\n"]
+    texts = [(plain[:at] + a + b + plain[at + 2 :],) for at in range(len(plain)) for a in marks for b in marks]
+    by_pattern = F.regexp_extract("text", leaves.ISO_TIME, 1).try_cast("timestamp_ntz")
+    assert spark.createDataFrame(texts, ["text"]).where(~by_pattern.eqNullSafe(leaves.as_time(F.col("text")))).isEmpty()
+
+    monkeypatch.setattr(leaves, "ISO_TIME", "(never)")
+    assert applied(spark, leaves.as_time, [plain]) == {plain: datetime(2025, 3, 9, 2, 30, 15)}
+
+
 def test_local_time_follows_summer_time(spark):
     expected = {
         "2024-08-16 23:30": "01:30",
