@@ -51,6 +51,20 @@ def test_a_failure_skips_what_depends_on_it_and_nothing_else(lake, awkward_folde
     assert lake.table(GOLD, "dim_competition").exists() and not lake.table(GOLD, "dim_team").exists()
 
 
+def test_a_full_build_parses_the_snapshots_once_for_both_event_tables(lake, awkward_folder, monkeypatch):
+    def recording(layer, name, rows):
+        read.extend(rows.inputFiles())
+        return publish(layer, name, rows)
+
+    read, publish, names = [], lake.publish, ["stg_odds_events", "odds_events_latest"]
+    monkeypatch.setattr(lake, "publish", recording)
+    built = build_relations(awkward_folder, lake, names)
+    assert read and not any(ODDS.table in path for path in read)
+    assert list(built) == names
+    for name, rows in built.items():
+        assert_same_rows(rows, run_duckdb(statement(name), awkward_folder))
+
+
 def test_empty_inputs_give_empty_relations(spark, tables):
     assert rows_of(queries.transform_run(spark, tables()), "row_count") == [(0,)] * 14
 
