@@ -104,6 +104,24 @@ def test_alerts_remember_the_last_accepted_quote_and_are_raised_once(spark, arri
     assert alerts == [(batch_id(2), 105, 300), (batch_id(4), 300, 400)]
 
 
+def test_alerts_and_their_memory_are_written_from_one_ordering(spark, arrive, tmp_path, monkeypatch, any_group_size):
+    def quote(hour, value):
+        prices = {"Ash": {"3": price("p", value, f"2025-01-10T{hour:02d}:00:00Z")}}
+        return row(event("e", markets=[market(1, prices)]), hour)
+
+    def recording(table, rows, tag=""):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        append(table, rows, tag)
+
+    job = LivePriceAlerts(spark, str(tmp_path / "live"))
+    plans, append = [], type(job.alerts).append
+    monkeypatch.setattr(type(job.alerts), "append", recording)
+    job.catch_up(arrive([ODDS], odds_raw=[quote(hour, hour + (100 if hour < 9 else 300)) for hour in range(20)]))
+    assert rows_of(job.read(), "previous_price", "odds_price") == [(108, 309)]
+    assert rows_of(job.last_accepted.versions(), "price_id", "odds_price") == [("p", 319)]
+    assert len(plans) == 2 and not any("Window" in plan for plan in plans)
+
+
 def test_a_match_loses_its_odds_when_another_event_takes_over_a_price(spark, arrive, tables, tmp_path):
     moneyline = market(1, {name: {"3": price(name, 150)} for name in ("Ash", "Birch", "Draw")})
     relisted = event("other", "Elm", "Fir", markets=[market(2, {"Elm": {"3": price("Draw", 150)}})])
