@@ -88,7 +88,9 @@ def _scored(pairs: DataFrame, containment: bool) -> DataFrame:
             .when(left.contains(right) | right.contains(left), CONTAINED_CONFIDENCE)
             .otherwise(confidence)
         )
-    return pairs.withColumn("similarity", jaro_winkler(left, right)).withColumn("confidence", confidence)
+    # A generator keeps the optimizer from scoring the pairs once more for a filter on the result.
+    similarity = F.explode(F.array(jaro_winkler(left, right)))
+    return pairs.withColumn("similarity", similarity).withColumn("confidence", confidence)
 
 
 def _best(scored: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.similarity import MAX_PREFIX, PREFIX_WEIGHT
 from matchlake.operators.joins import lookup, salted_join
-from matchlake.operators.skew import task_count
-from matchlake.sources.scratch import materialize_measured
+from matchlake.operators.skew import spread, task_count
+from matchlake.sources.scratch import materialize
 
 # Every probe of a block meets all of its texts, so blocks are salted into parts of about this size.
 BLOCK_ROWS = 5_000
@@ -38,22 +38,23 @@ def able_to_reach_bar(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     jaro = (matches / F.col("left_size") + matches / F.col("right_size") + 1) / 3
     # A pair counts in one block only: that of its prefix, or else that of its rarest shared token.
     first_meeting = (F.col("key") < 0) | ((prefix == 0) & (_shared_with_right("rarer_bits") == 0))
-    reachable = meetings(wanted, offered).where(first_meeting & (_with_bonus(jaro, prefix) >= F.col("bar")))
+    # Nearly all pairs fail this test on integers, which follows from the bound and costs far less.
+    hopeful = (matches >= F.col("needed")) | (difference < 1 << (MAX_PREFIX - 1) * _HEAD_BITS)
+    reachable = meetings(wanted, offered).where(hopeful & first_meeting & (_with_bonus(jaro, prefix) >= F.col("bar")))
     return reachable.select(*wanted.columns, *offered.columns)
 
 
 def meetings(wanted: DataFrame, offered: DataFrame) -> DataFrame:
     """A row for every block that a wanted and an offered text share. This is the work that the filter does."""
-    right, found = materialize_measured(
-        _with_profile(offered, "right"), texts=F.count("*"), sizes=F.collect_set("right_size")
-    )
+    right = materialize(_with_profile(offered, "right"))
+    texts_by_size = dict(right.groupBy("right_size").count().collect())
     prefixes = F.array(*(_prefix_key("right", F.lit(length)) for length in range(MAX_PREFIX + 1)))
     index = right.withColumn("key", F.explode(F.concat("right_tokens", prefixes))).drop("right_tokens")
 
     own, other, place = F.col("left_size"), F.col("right_size"), F.col("place")
     best_jaro = (2 + F.least(own, other) / F.greatest(own, other)) / 3
     least_prefix = F.coalesce(*(F.when(_with_bonus(best_jaro, n) >= F.col("bar"), n) for n in range(MAX_PREFIX + 1)))
-    least_matches = F.greatest(F.ceil((3 * F.col("bar") - 1) / (1 / own + 1 / other)), F.lit(1))
+    least_matches = F.greatest(F.ceil((3 * F.col("bar") - 1) / (1 / own + 1 / other) - 1e-9), F.lit(1))
     tokens = F.when(least_prefix == 0, own - least_matches + 1).otherwise(0)
     wide = tokens > F.col("selective")
     keys = F.array(
@@ -61,13 +62,15 @@ def meetings(wanted: DataFrame, offered: DataFrame) -> DataFrame:
         F.when(place == 1, _prefix_key("left", F.when(wide, 0).otherwise(F.greatest(least_prefix, F.lit(1))))),
     )
     probes = (
-        _by_rarity(_with_profile(wanted, "left"), index, found["texts"])
-        .withColumn("right_size", F.explode(F.lit(sorted(found["sizes"])).cast("array<int>")))
+        _by_rarity(_with_profile(wanted, "left"), index, sum(texts_by_size.values()))
+        .withColumn("right_size", F.explode(F.lit(sorted(texts_by_size)).cast("array<int>")))
         .where(least_prefix.isNotNull())
         .withColumn("key", F.explode(keys))
         .dropna(subset=["key"])
+        .withColumn("needed", least_matches)
     )
-    parts = min(found["texts"] // BLOCK_ROWS + 1, task_count(offered.sparkSession))
+    # Each part costs a copy of every probe, and no block is larger than all texts of one length.
+    parts = min(max(texts_by_size.values(), default=0) // BLOCK_ROWS + 1, task_count(offered.sparkSession))
     return salted_join(probes, index, ["key", "right_size"], F.lit(parts))
 
 
@@ -79,8 +82,9 @@ def _by_rarity(left: DataFrame, index: DataFrame, texts: int) -> DataFrame:
     token = F.col("key").cast("int")
     rarer_bits = {f"rarer_bits_{word}": F.bit_or(_bit(token, word)).over(rarer) for word in _WORDS}
     reached = F.sum("holders").over(rarest_first)
+    tokens = left.withColumn("key", F.explode_outer("left_tokens")).drop("left_tokens")
     return (
-        lookup(left.withColumn("key", F.explode_outer("left_tokens")).drop("left_tokens"), holders, ["key"])
+        spread(lookup(tokens, holders, ["key"]), "left")
         .fillna(0, ["holders"])
         .withColumns({"place": F.row_number().over(rarest_first), "reached": reached, **rarer_bits})
         .fillna(0, list(rarer_bits))

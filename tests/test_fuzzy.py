@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions.similarity import jaro_winkler
 from matchlake.operators import blocking
-from matchlake.operators.fuzzy import best_matches
+from matchlake.operators.fuzzy import _scored, best_matches
 from matchlake.operators.prefix_filter import able_to_reach_bar, meetings
 from matchlake.plans.names.matcher import NameMatcher
 from matchlake.plans.names.queries import team_mappings_approx
@@ -139,6 +139,25 @@ def test_the_exact_search_joins_fewer_rows_than_a_cross_join(spark, bar, share):
     assert joined.count() <= share * len(official) * len(misspelt)
 
 
+def test_probes_are_copied_only_for_the_parts_of_the_largest_block(spark, monkeypatch):
+    def recording(probes, index, keys, parts):
+        copies.append(spark.range(1).select(parts).first()[0])
+        return probes.join(index, keys)
+
+    copies, offered = [], [letter * size for letter in "abc" for size in range(1, 11)]
+    monkeypatch.setattr("matchlake.operators.prefix_filter.BLOCK_ROWS", 2)
+    monkeypatch.setattr("matchlake.operators.prefix_filter.salted_join", recording)
+    meetings(frame(spark, ["abc"], "left").withColumn("bar", F.lit(0.5)), frame(spark, offered, "right"))
+    assert copies == [2]
+
+
+def test_rivals_are_scored_once(spark):
+    pairs = spark.createDataFrame([("martha", "marhta"), ("dwayne", "duane")], ["left", "right"])
+    rivals = _scored(pairs, containment=True).where(F.col("similarity") >= 0.9)
+    assert rivals._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert rows_of(rivals, "left", "confidence") == [("martha", 96)]
+
+
 def test_the_name_model_proposes_its_likeliest_candidate_among_any_number_of_look_alikes(spark):
     official, misspelt = clubs(300)
     team_map = spark.createDataFrame(list(zip(official[::10], misspelt)), ["football_api_name", "odds_api_name"])
