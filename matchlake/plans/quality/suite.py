@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.football import DRAW, LOSS, WIN
 from matchlake.operators.checks import Expectations, Report, report, report_checks
 from matchlake.plans.relations import Relations
+from matchlake.plans.warehouse.staging import detailed_on_moneyline
 from matchlake.sources.feeds import SEEDS
 from matchlake.sources.seeds import seed_expectations
 
@@ -37,14 +38,14 @@ SUITE = (
 )
 
 _READ_BY_OTHERS = ("stg_matches", "stg_odds_events", "stg_odds_market_lines", "int_matches_with_odds")
-# What the tests of the prices and the closing odds read.
+# What the tests of the prices and the closing odds read; the last three only on the moneyline.
 _PRICE_COLUMNS = ("price_id", "odds_event_id", "market_id", "participant_name", "odds_price", "odds_closed_at")
 _UNREADABLE = (PySparkException, Py4JJavaError, FileNotFoundError)
 
 
 def run_suite(relations: Relations) -> Report:
     """Run every test. A relation that cannot be read fails its own tests, and the others still run."""
-    relations = relations.keeping("stg_odds_market_lines", _PRICE_COLUMNS)
+    relations = relations.keeping("stg_odds_market_lines", _PRICE_COLUMNS).trimming("quotes", detailed_on_moneyline)
 
     def results(expectations: Expectations) -> DataFrame:
         try:
