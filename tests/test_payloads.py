@@ -1,12 +1,15 @@
 """Flattening against a plain walk, on made-up payloads whose structure is corrupted on purpose."""
 
+import json
 from random import Random
 
+from matchlake.operators.joins import union_all
+from matchlake.plans.market.movement import delivered_updates
 from matchlake.plans.quality.queries import null_key_quarantine, payload_type_check
 from matchlake.plans.warehouse import payloads
 from matchlake.sources.feeds import read_input
 from tests.builders import event, market, price, row
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 
 NAMES = ("Ash", "Draw", "Birch")
 
@@ -55,3 +58,30 @@ def test_a_broken_part_costs_only_the_quotes_below_it(spark, tables):
     with_teams = sum(bool(child(payload, "teams", list)) for payload in snapshots)
     assert payloads.event_snapshots(odds_raw).count() == with_teams
     assert null_key_quarantine(spark, source).where("reason = 'NO_TEAMS'").count() == len(snapshots) - with_teams
+
+
+def test_readers_get_the_same_rows_from_one_shared_parse_as_from_their_own(spark, tables):
+    random = Random(5)
+    odd_leaves = ["150", "+150", "007", " 7", "2.5", 2.5, 1e2, 2**31, 2**63, "", "true", True, "[]", [], {}, None]
+
+    def with_odd_leaves(value):
+        if isinstance(value, dict):
+            return {key: with_odd_leaves(part) for key, part in value.items()}
+        if isinstance(value, list):
+            return [with_odd_leaves(part) for part in value]
+        return random.choice(odd_leaves) if random.random() < 0.02 else value
+
+    plain = event("e", markets=[market(1, {"Ash": {book: price(book, 150) for book in "12"}})])
+    text = json.dumps(plain)
+    repeated_book = json.dumps(plain | {"teams": 7}).replace('"2": {', '"1": {')
+    snapshots = [None, "", "null", "[]", text[:-1], text + text, f"{text},{text}", repeated_book]
+    snapshots += [with_odd_leaves(plain) for _ in range(2000)]
+    snapshots += [{key: mangled(random, part) for key, part in plain.items()} for _ in range(500)]
+    rows = [row(payload, batch_id=str(number)) for number, payload in enumerate(snapshots)]
+    rows += [row(text, batch_id="plain"), row(text.replace(": 150", ': "150"'), batch_id="quoted")]
+    odds_raw = read_input(spark, tables(odds_raw=rows), "odds_raw")
+
+    with payloads.parsed_odds(odds_raw) as (parsed, unparsed):
+        assert {("plain",), ("quoted",)} <= set(rows_of(parsed.select("batch_id")))
+        for read in (payloads.event_snapshots, payloads.quotes, delivered_updates):
+            assert_same_rows(union_all([read(parsed), read(unparsed)]), read(odds_raw))
